@@ -1,0 +1,40 @@
+"""Where a job puts the tables, exports and models that it delivers besides its result."""
+
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfrank.runtime import scratch_dir
+from shelfrank.sources.csv_files import write_csv
+from shelfrank.sources.tables import DatedTable, KeyedTable, Snapshot
+
+log = logging.getLogger(__name__)
+
+
+class Outputs:
+    """The stores in a job's output folder. Without one, the job gets a fresh folder in the shared scratch space."""
+
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        self.spark = spark
+        self.folder = folder or scratch_dir(spark, "output")
+        log.info("outputs go to %s", self.folder)
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
+    def snapshot(self, name: str) -> Snapshot:
+        return Snapshot(self.spark, self.path(name))
+
+    def keyed(self, name: str, key: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), key)
+
+    def dated(self, name: str, date_column: str) -> DatedTable:
+        return DatedTable(self.spark, self.path(name), date_column)
+
+    def export_csv(self, name: str, rows: DataFrame) -> str:
+        """Replace the export ``name`` wholly with ``rows`` in their order, and return the folder of its files."""
+        export = self.snapshot(name)
+        export.replace_with(lambda folder: write_csv(rows, folder))
+        log.info("exported %s to %s", name, export.folder())
+        return export.folder()
