@@ -51,7 +51,7 @@ class Dataset:
 
     def train_test(self) -> "Split":
         """Hold out 30% of the rows, rounded up."""
-        held_out = test_size(self.count)
+        held_out = held_out_count(self.count)
         return self._split(F.col(PLACE) > self.count - held_out, held_out)
 
     def reshuffled(self, repeat_no: int, seed: int = SEED) -> "Dataset":
@@ -132,7 +132,7 @@ def shuffle_order(key: str, seed: int, repeat_no: int | Column) -> Order:
     return [F.xxhash64(F.lit(seed), F.lit(repeat_no), key), key]
 
 
-def test_size(count: int) -> int:
+def held_out_count(count: int) -> int:
     """How many of ``count`` rows are held out."""
     return math.ceil(count * TEST_SHARE)
 

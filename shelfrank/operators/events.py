@@ -84,8 +84,9 @@ def in_trailing_windows(dated: DataFrame, days: int, name: str = "as_of") -> Dat
 def count_unreadable_times(feeds: Feeds, fields: Sequence[str] = ("event_date",)) -> dict[str, dict[str, int]]:
     """Per feed and time field, the number of rows in which it is missing or can't be read."""
     counts = [F.count_if(F.col(field).isNull()).alias(field) for field in fields]
-    found = {row.feed: row for row in conform_all(feeds, fields).groupBy("feed").agg(*counts).collect()}
-    return {feed.name: {field: found[feed.name][field] if feed.name in found else 0 for field in fields} for feed in feeds}
+    per_feed = conform_all(feeds, fields).groupBy("feed").agg(*counts).collect()
+    found = {row.feed: {field: row[field] for field in fields} for row in per_feed}
+    return {feed.name: found.get(feed.name, dict.fromkeys(fields, 0)) for feed in feeds}
 
 
 def _field(rows: DataFrame, feed: Feed, field: str) -> Column:

@@ -46,7 +46,8 @@ def join_lookup(
         return rows.join(lookup.hint("merge"), list(on), "left")
 
     busiest = rows.groupBy(*on).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows")).limit(_SALTED_KEYS)
-    salts = materialize(busiest.select(F.struct(*on).alias("_key"), F.ceil(F.col("_rows") / rows_per_salt).alias("_salts")))
+    salt_count = F.ceil(F.col("_rows") / rows_per_salt)
+    salts = materialize(busiest.select(F.struct(*on).alias("_key"), salt_count.alias("_salts")))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         counted = side.withColumn("_key", F.struct(*on)).join(F.broadcast(salts), "_key", "left").fillna({"_salts": 1})

@@ -45,7 +45,8 @@ def variance_inflation(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """
     indices = range(len(inputs))
     matrix = [[F.col(f"r_{a}_{b}") for b in indices] for a in indices]
-    correlations = _moments(rows, inputs).withColumns({f"r_{a}_{b}": _correlation(a, b) for a in indices for b in indices})
+    pairwise = {f"r_{a}_{b}": _correlation(a, b) for a in indices for b in indices}
+    correlations = _moments(rows, inputs).withColumns(pairwise)
     unexplained = [F.try_divide(_determinant(matrix), _determinant(_minor(matrix, i, i))) for i in indices]
     shares = correlations.select("row_count", F.array(*unexplained).alias("unexplained"))
 

@@ -13,12 +13,11 @@ from shelfrank.models.grids import effort_named, random_hubers
 from shelfrank.models.importance import importances
 from shelfrank.models.metrics import regression_metrics, rmse_per_round
 from shelfrank.models.regressors import Boosting
-from shelfrank.models.validation import mean_of_known, out_of_fold_predictions, search
+from shelfrank.models.validation import mean_of_known, out_of_fold_predictions, search, search_table
 from shelfrank.operators.joins import union_labelled
 from shelfrank.operators.modes import Mode, fortnight, recency
 from shelfrank.plans.defaults import AS_OF_TIME, EFFORT
-from shelfrank.plans.feature_tables import load_features
-from shelfrank.plans.product_tuning import search_table
+from shelfrank.plans.steps import load_features
 from shelfrank.runtime import materialize, run_concurrently, small_frame
 
 log = logging.getLogger(__name__)

@@ -32,7 +32,7 @@ from shelfrank.operators.scoring import (
     score_within_groups,
 )
 from shelfrank.plans.defaults import AS_OF_TIME, HOUSE_IMPORTANCES
-from shelfrank.plans.supplied_scores import mode_scores
+from shelfrank.plans.steps import mode_scores
 from shelfrank.runtime import materialize, run_concurrently
 from shelfrank.sources.feeds import read_feeds
 from shelfrank.sources.schemas import VIEWS

@@ -1,40 +1,22 @@
 """Jobs that deliver the feature tables which scores and models are built on."""
 
-from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.recency import DEFAULT_RATE
 from shelfrank.models.datasets import LABEL, SEED, assign_folds, prepare, training_table
-from shelfrank.operators.features import Features, build_features, entity_totals, scorable_signals
-from shelfrank.operators.modes import ALL_TIME, Mode, fortnight, recency
+from shelfrank.operators.modes import ALL_TIME, fortnight, recency
 from shelfrank.operators.scaling import min_max_scale, scale_numeric_columns
 from shelfrank.operators.signals import AMOUNTS
 from shelfrank.plans.defaults import AS_OF_DATE, AS_OF_TIME
 from shelfrank.plans.outputs import Outputs
+from shelfrank.plans.steps import load_features, load_product_features, load_signals
 from shelfrank.runtime import run_concurrently
-from shelfrank.sources.feeds import read_feeds
 
 _SCALED_NAMES = ("scaled_clicks", "scaled_wishlist", "scaled_cart", "scaled_unique_purchases", "scaled_purchases")
 
 
-def load_features(spark: SparkSession, data_dir: str, mode: Mode, key: str, extra: Sequence[str] = ()) -> Features:
-    """Read a mode's feeds and build its feature table."""
-    return build_features(read_feeds(spark, data_dir, mode.feeds), mode, key, extra)
-
-
-def load_product_features(spark: SparkSession, data_dir: str) -> Features:
-    """The all-time feature table of products, which most jobs start from."""
-    return load_features(spark, data_dir, ALL_TIME, "product_id")
-
-
-def load_signals(spark: SparkSession, data_dir: str, mode: Mode, key: str, extra: Sequence[str] = ()) -> DataFrame:
-    """The rows of a feature table as a lazy plan, for jobs that read them only once."""
-    totals = entity_totals(read_feeds(spark, data_dir, mode.feeds), mode, key, extra)
-    return scorable_signals(totals, mode, key, extra)
-
-
 def product_feature_tables(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Total the four all-time feeds per product, and deliver the raw feature table and the scaled training table.
 

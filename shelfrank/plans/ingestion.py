@@ -49,7 +49,8 @@ def csv_delivery_ingest(spark: SparkSession, data_dir: str, *, output_dir: str |
     batches["quarantine"] = malformed_records(parsed)
     run_concurrently(spark, lambda name: outputs.keyed(name, ["record_id"]).insert_new(batches[name]), batches)
     cells = ["id", "product_id", "brand", "category", "price", "quantity", "original_timestamp", "products"]
-    return parsed.withColumn("product_id", F.coalesce("product_id", "f0_")).select("record_id", "feed", "status", *cells)
+    records = parsed.withColumn("product_id", F.coalesce("product_id", "f0_"))
+    return records.select("record_id", "feed", "status", *cells)
 
 
 def feed_event_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.models.datasets import LABEL, MIN_TRAINING_ROWS, Split, prepare, trainable
+from shelfrank.models.datasets import LABEL, MIN_TRAINING_ROWS, Split, prepare
 from shelfrank.models.importance import importances, positions, shares
 from shelfrank.models.metrics import PREDICTION, huber_objective, regression_metrics
 from shelfrank.models.regressors import Boosting, Forest, Huber, Regressor, Ridge
@@ -13,7 +13,7 @@ from shelfrank.operators.joins import union_labelled
 from shelfrank.operators.modes import ALL_TIME
 from shelfrank.operators.scaling import min_max_scale
 from shelfrank.operators.statistics import ridge_per_group
-from shelfrank.plans.feature_tables import load_product_features, load_signals
+from shelfrank.plans.steps import load_product_features, load_product_split, load_signals
 from shelfrank.runtime import materialize, run_concurrently, small_frame
 from shelfrank.sources.feeds import read_feed
 from shelfrank.sources.schemas import VIEWS
@@ -23,11 +23,6 @@ _LEARNED_FROM = (*_INPUTS, ALL_TIME.signals.label)
 _PREDICTED = ("product_id", LABEL, "is_test", PREDICTION)
 
 
-def load_product_split(spark: SparkSession, data_dir: str) -> Split:
-    """The training and test products that all product models share."""
-    return trainable(load_product_features(spark, data_dir)).train_test()
-
-
 def forest_purchase_predictions(spark: SparkSession, data_dir: str, *, trees: int = Forest.tree_count) -> DataFrame:
     """Predict every product's purchases with a random forest that saw only the training products."""
     return _predictions(Forest(tree_count=trees), load_product_split(spark, data_dir))
@@ -56,7 +51,12 @@ def holdout_regression_metrics(
 ) -> DataFrame:
     """Judge the untuned regressors by R2, MAE and RMSE on training and held-out products."""
     split = load_product_split(spark, data_dir)
-    lineup = {"forest": Forest(tree_count=trees), "boosting": Boosting(rounds=rounds), "huber": Huber(), "ridge": Ridge()}
+    lineup = {
+        "forest": Forest(tree_count=trees),
+        "boosting": Boosting(rounds=rounds),
+        "huber": Huber(),
+        "ridge": Ridge(),
+    }
     predictions = run_concurrently(spark, lambda regressor: _predictions(regressor, split), lineup.values())
     labelled = union_labelled("model", dict(zip(lineup, predictions, strict=True)))
     subsets = labelled.withColumn("subset", F.when(F.col("is_test"), "test").otherwise("train"))

@@ -1,7 +1,6 @@
 """Jobs that tune, compare and cross-validate the product models."""
 
 import logging
-from dataclasses import astuple, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,28 +8,14 @@ from shelfrank.models.grids import effort_named
 from shelfrank.models.importance import positions
 from shelfrank.models.regressors import Huber
 from shelfrank.models.selection import choose_model, selection_values, tune_contenders
-from shelfrank.models.validation import Search, mean_of_known, repeated_cross_validate, search
+from shelfrank.models.validation import mean_of_known, repeated_cross_validate, search, search_table
 from shelfrank.plans.defaults import EFFORT
 from shelfrank.plans.outputs import Outputs
-from shelfrank.plans.product_models import load_product_split
+from shelfrank.plans.steps import load_product_split
 from shelfrank.runtime import small_frame
 
 log = logging.getLogger(__name__)
 
-_SQL_TYPES = {int: "int", float: "double"}
-
-
-def search_table(spark: SparkSession, tuned: Search, metric: str) -> DataFrame:
-    """One row per candidate: its parameters, its ``metric`` per fold and on average, and the winner's on the test."""
-    parameters = ", ".join(f"{field.name} {_SQL_TYPES[field.type]}" for field in fields(tuned.best.regressor))
-    rows = []
-    for trial in tuned.trials:
-        is_best = trial is tuned.best
-        tested = getattr(tuned.test, metric) if is_best else None
-        rows.append((*astuple(trial.regressor), trial.scores(metric), trial.mean(metric), is_best, tested))
-    outcome = f"fold_{metric} array<double>, mean_{metric} double, is_best boolean, test_{metric} double"
-    return small_frame(spark, rows, f"{parameters}, {outcome}")
-
 
 def forest_grid_search(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, effort: str = EFFORT

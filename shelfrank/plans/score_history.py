@@ -9,38 +9,23 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import comparable
 from shelfrank.functions.times import parse_event_date
-from shelfrank.operators.events import within_dates
-from shelfrank.operators.history import (
-    daily_totals,
-    date_range,
-    fortnight_start,
-    fortnight_totals,
-    score_fortnights,
-    view_peaks,
-)
-from shelfrank.operators.modes import FORTNIGHT_DAYS, RECENT_FEEDS, RECENT_PURCHASE_WEIGHT, fortnight
+from shelfrank.operators.history import daily_totals, date_range, score_fortnights, view_peaks
+from shelfrank.operators.modes import FORTNIGHT_DAYS, RECENT_PURCHASE_WEIGHT, fortnight
 from shelfrank.operators.ranking import score_order, with_position
 from shelfrank.operators.scoring import SCORE, Importances, fixed_weights, importance_shares
 from shelfrank.operators.signals import UNITS
 from shelfrank.operators.statistics import rank_correlation_matrix
 from shelfrank.plans.defaults import AS_OF_DATE, FIRST_AS_OF_DATE, HOUSE_IMPORTANCES
 from shelfrank.plans.outputs import Outputs
+from shelfrank.plans.steps import fortnight_scores, load_brand_fortnights
 from shelfrank.runtime import materialize
 from shelfrank.sources.feeds import read_feed, read_feeds
 from shelfrank.sources.schemas import EVENT_FEEDS, VIEWS, Feeds
-from shelfrank.sources.tables import BatchId, DatedTable
+from shelfrank.sources.tables import BatchId
 
 _FORTNIGHT = timedelta(days=FORTNIGHT_DAYS)
 
 
-def fortnight_scores(
-    spark: SparkSession, data_dir: str, as_of_dates: Sequence[date], importances: Importances
-) -> DataFrame:
-    """Brand scores over the 14 dates that end on each of ``as_of_dates``, from one pass over those dates."""
-    weights = fixed_weights(importance_shares(importances), RECENT_PURCHASE_WEIGHT)
-    return score_fortnights(_brand_fortnights(spark, data_dir, as_of_dates), "brand", weights)
-
-
 def fortnight_scores_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -95,7 +80,7 @@ def fortnight_score_backtest(
     Gives each predictor's Spearman correlation with the units that the scored brands sold in the next 14 days.
     """
     weights = fixed_weights(importance_shares(importances), RECENT_PURCHASE_WEIGHT)
-    totals = materialize(_brand_fortnights(spark, data_dir, date_range(first_as_of, last_as_of + _FORTNIGHT)))
+    totals = materialize(load_brand_fortnights(spark, data_dir, date_range(first_as_of, last_as_of + _FORTNIGHT)))
     scores = score_fortnights(totals.where(F.col("as_of") <= last_as_of), "brand", weights).dropna()
     outcomes = totals.select(F.date_sub("as_of", FORTNIGHT_DAYS).alias("as_of"), "brand", F.col(UNITS).alias("outcome"))
     cases = scores.join(outcomes, ["as_of", "brand"], "left").fillna({"outcome": 0.0})
@@ -132,20 +117,11 @@ def daily_signals_incremental_merge(
     feeds = read_feeds(spark, data_dir, EVENT_FEEDS)
     table = Outputs(spark, output_dir).dated("daily_product_signals", "event_date")
     for number, (start, end) in enumerate(pairwise([None, *sorted(cutoffs), None])):
-        merge_daily_signals(table, _arrived_between(feeds, start, end), BatchId(data_dir, number))
+        increments = daily_totals(_arrived_between(feeds, start, end), "product_id")
+        table.accumulate(increments, ["product_id"], BatchId(data_dir, number))
     return table.read()
 
 
-def merge_daily_signals(table: DatedTable, arrivals: Feeds, batch: BatchId) -> None:
-    """Add one batch of new feed rows to the daily product signals, once. Only the days it touches are rewritten."""
-    table.accumulate(daily_totals(arrivals, "product_id"), ["product_id"], batch)
-
-
-def _brand_fortnights(spark: SparkSession, data_dir: str, as_of_dates: Sequence[date]) -> DataFrame:
-    feeds = within_dates(read_feeds(spark, data_dir, RECENT_FEEDS), fortnight_start(min(as_of_dates)), max(as_of_dates))
-    return fortnight_totals(daily_totals(feeds, "brand"), "brand", as_of_dates)
-
-
 def _arrived_between(feeds: Feeds, start: date | None, end: date | None) -> Feeds:
     text = F.col("timestamp")
     readable = parse_event_date(text).isNotNull()

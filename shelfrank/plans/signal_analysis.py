@@ -12,7 +12,7 @@ from shelfrank.operators.modes import ALL_TIME, FORTNIGHT_DAYS, Mode, fortnight
 from shelfrank.operators.sketches import frequent_values, quantile_estimates, trailing_distinct_estimates
 from shelfrank.operators.statistics import correlation_matrix, variance_inflation
 from shelfrank.plans.defaults import AS_OF_DATE, FIRST_AS_OF_DATE
-from shelfrank.plans.feature_tables import load_signals
+from shelfrank.plans.steps import load_signals
 from shelfrank.sources.feeds import read_feed, read_feeds
 from shelfrank.sources.schemas import VIEWS
 

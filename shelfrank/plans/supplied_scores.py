@@ -9,41 +9,18 @@ from pyspark.sql import functions as F
 from shelfrank.functions.recency import DEFAULT_RATE
 from shelfrank.operators.categories import with_product_category
 from shelfrank.operators.joins import repeat_for_each, union_labelled
-from shelfrank.operators.modes import ALL_TIME, Mode, recency, trailing
+from shelfrank.operators.modes import ALL_TIME, recency, trailing
 from shelfrank.operators.ranking import score_order, top_rows
 from shelfrank.operators.scaling import stretch
-from shelfrank.operators.scoring import (
-    SCORE,
-    Importances,
-    Weights,
-    adaptive_weights,
-    best_first,
-    fixed_weights,
-    importance_shares,
-    popularity_score,
-    profile_weights,
-    score_features,
-)
+from shelfrank.operators.scoring import SCORE, Importances, Weights, best_first, popularity_score, profile_weights
 from shelfrank.plans.defaults import AS_OF_DATE, AS_OF_TIME, HOUSE_IMPORTANCES
-from shelfrank.plans.feature_tables import load_features, load_product_features
 from shelfrank.plans.outputs import Outputs
+from shelfrank.plans.steps import all_time_product_scores, load_product_features, mode_scores
 from shelfrank.runtime import run_concurrently
 from shelfrank.sources.feeds import read_feed
 from shelfrank.sources.schemas import IMPORTANCE_PROFILES, VIEWS
 
 
-def all_time_product_scores(spark: SparkSession, data_dir: str, importances: Importances) -> DataFrame:
-    """The all-time score of every product, with the adaptive purchase weight."""
-    weights = adaptive_weights(importance_shares(importances))
-    return score_features(load_product_features(spark, data_dir), weights)
-
-
-def mode_scores(spark: SparkSession, data_dir: str, mode: Mode, key: str, importances: Importances) -> DataFrame:
-    """The score of every entity of a mode, with the mode's fixed purchase weight."""
-    weights = fixed_weights(importance_shares(importances), mode.purchase_weight)
-    return score_features(load_features(spark, data_dir, mode, key), weights)
-
-
 def trailing_product_scores(
     spark: SparkSession,
     data_dir: str,

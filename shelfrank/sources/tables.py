@@ -85,7 +85,8 @@ class VersionedStore:
         struct = StructType.fromJson(schema).add(_WRITE, StringType())
         if not writes:
             return small_frame(self.spark, [], struct)
-        return self.spark.read.schema(struct).option("basePath", f"{self.path}/data").parquet(*map(self._folder, writes))
+        reader = self.spark.read.schema(struct).option("basePath", f"{self.path}/data")
+        return reader.parquet(*map(self._folder, writes))
 
     def _commit(self, previous: Version, **changes: object) -> None:
         version = replace(previous, number=previous.number + 1, **changes)
