@@ -64,7 +64,7 @@ def ridge_per_group(rows: DataFrame, inputs: Sequence[str], label: str, by: Sequ
     equations are solved on the group's moments, so a group may be of any size.
     """
     indices, target = range(len(inputs)), len(inputs)
-    penalty = alpha / F.col("row_count")
+    penalty = F.try_divide(F.lit(float(alpha)), "row_count")
     system = [[_covariance(a, b) + penalty if a == b else _covariance(a, b) for b in indices] for a in indices]
     with_label = [_covariance(a, target) for a in indices]
     solved = _moments(rows, [*inputs, label], by).withColumn("coefficients", F.array(*_solve(system, with_label)))

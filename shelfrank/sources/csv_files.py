@@ -15,6 +15,8 @@ from shelfrank.sources.schemas import Feed, column_type
 
 # Spark's defaults escape quotes with a backslash and trim cells on writing; both would alter payloads and brands.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Left unset, the character that escapes the escape is NUL, which the reader would then drop from quoted cells.
+_READING = {"multiLine": True, "enforceSchema": False, "charToEscapeQuoteEscaping": '"'}
 
 # A file whose cells hold line breaks is read by a single task, so no file may grow without bound.
 MAX_ROWS_PER_FILE = 1_000_000
@@ -27,7 +29,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: str | None = None) -> DataFrame:
     """Read files that share one header. Without a schema, every column is text."""
-    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(paths, schema)
+    return spark.read.options(**_DIALECT, **_READING).csv(paths, schema)
 
 
 def read_feed_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:

@@ -1,9 +1,13 @@
-"""Comparing results."""
+"""Comparing results, and computing expected ones by brute force."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 
 from shelfrank.statements import statement
 
@@ -36,7 +40,50 @@ def assert_matches_statement(frame, name, data_dir):
 
 
 def physical_plan(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def statement_table(name, data_dir):
+    columns, rows = run_statement(name, data_dir)
+    return pd.DataFrame(rows, columns=columns)
+
+
+def min_max(table):
+    return (table - table.min()) / (table.max() - table.min())
+
+
+def r2_by_hand(label, prediction):
+    label, prediction = np.asarray(label), np.asarray(prediction)
+    return float(1 - ((label - prediction) ** 2).sum() / ((label - label.mean()) ** 2).sum())
+
+
+def ridge_by_hand(inputs, label, alpha=1.0):
+    """The coefficients, the intercept and R2."""
+    design = np.c_[inputs, np.ones(len(label))]
+    penalty = np.diag([alpha] * inputs.shape[1] + [0])
+    solution = np.linalg.solve(design.T @ design + penalty, design.T @ np.asarray(label))
+    return *solution.tolist(), r2_by_hand(label, design @ solution)
+
+
+def huber_loss(residuals, coefficients, sigma, epsilon=1.35, alpha=0.0001):
+    size = np.abs(residuals) / sigma
+    losses = np.where(size < epsilon, size**2, 2 * epsilon * size - epsilon**2)
+    return float((sigma * (1 + losses)).sum() + alpha * np.square(coefficients).sum())
+
+
+def huber_by_hand(inputs, label, epsilon=1.35, alpha=0.0001):
+    """The coefficients followed by the intercept, and the lowest objective, by reweighted least squares."""
+    design, label = np.c_[inputs, np.ones(len(label))], np.asarray(label)
+    weights, sigma = np.ones(len(label)), label.std()
+    for _ in range(2000):
+        weighted = design.T * weights
+        solution = np.linalg.solve(weighted @ design + np.diag([alpha * sigma] * 3 + [0]), weighted @ label)
+        residuals = np.abs(label - design @ solution)
+        sigma = np.sqrt(np.mean(np.minimum(residuals, epsilon * sigma) ** 2))
+        weights = epsilon * sigma / np.maximum(residuals, epsilon * sigma)
+    return solution, huber_loss(residuals, solution[:3], sigma, epsilon, alpha)
 
 
 def _same(a, b):

@@ -23,8 +23,8 @@ from shelfrank.sources.schemas import (
 NAN = float("nan")
 RECENTLY = "2023-06-25 10:00:00 UTC"
 
-BRANDS = ["Velmorrix", "velmorrix", "Velmorrix ", "Café", "Café", "", "0", 'Say "Hi", Co', "$$ o'k", "निखार"]
-BRANDS += ["\U0001f338", "Ａ", "None", "back\\slash", "Plain"]
+BRANDS = ["Velmorrix", "velmorrix", "Velmorrix ", "Café", "Cafe\u0301", "", "0", 'Say "Hi", Co', "$$ o'k", "निखार"]
+BRANDS += ["\U0001f338", "\uff21", "None", "back\\slash", "Plain"]
 CATEGORIES = ["skin", "Skin", "hands, feet", "", "not set", "0"]
 PRODUCTS = [0, -5, 2**40, 2**53 + 1, *range(101, 127)]
 
@@ -106,10 +106,10 @@ def write_shop(folder, shop):
 
 
 def land_files(folder, shop, file_name):
-    """Add one file to each feed's folder, as a collector would, and return the data folder."""
-    for feed in EVENT_FEEDS:
+    """Add one file to the folder of each feed in ``shop``, as a collector would, and return the data folder."""
+    for feed, rows in shop.items():
         Path(f"{folder}/{feed.name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(feed_table(feed, shop[feed]), f"{folder}/{feed.name}.parquet/{file_name}.parquet")
+        pq.write_table(feed_table(feed, rows), f"{folder}/{feed.name}.parquet/{file_name}.parquet")
     return str(folder)
 
 
@@ -189,6 +189,6 @@ def _dirty_item(rng):
         "price": _mostly(rng, 12.5, ["12.5", "n/a", "NaN", "1,249.00", None, 0]),
         "quantity": _mostly(rng, rng.randint(1, 4), ["3", "two", 0, -1, None, 0.5]),
     }
-    fallback = dict(zip(["item_id", "item_brand", "item_name", "item_price", "item_quantity"], main.values(), strict=True))
+    fallback = {f"item_{key.removeprefix('product_')}": value for key, value in main.items()}
     placeholders = dict.fromkeys([*main, "category"], rng.choice([0, "0"]))
     return _mostly(rng, {**main, "category": event["category"]}, [fallback, {**placeholders, **fallback}])
