@@ -4,7 +4,7 @@ A payload is a JSON list of objects, in which strings may also be single-quoted
 ``False`` stand for their JSON counterparts. It is parsed by Spark's JSON reader and never evaluated.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,10 +14,14 @@ _DOUBLE_QUOTED_REST = r'(?:[^"\\]++|\\.)*+"'
 _SINGLE_QUOTED_REST = r"(?:[^'\\]++|\\.)*+'"
 _STRING = f"\"{_DOUBLE_QUOTED_REST}|'{_SINGLE_QUOTED_REST}"
 
-# Bare numbers that the JSON reader would pass through a double and spell differently.
-_RESPELLED_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
+# The JSON reader passes bare fractions through a double. Short, plain ones come out as they were written; the others
+# would lose digits or be spelled differently.
+_PLAIN_FRACTION = r"-?(?!0\.000)\d{1,7}+\.(?:0|\d{0,6}[1-9])(?![\deE])"
+_FRAGILE_NUMBER = rf"(?!{_PLAIN_FRACTION})(?:-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0)"
 
 _JSON_WORDS = {"None": "null", "True": "true", "False": "false"}
+_MAY_NEED_RESPELLING = rf"[:,\[]\s*+(?![\"'{{])(?:{'|'.join(_JSON_WORDS)}|{_FRAGILE_NUMBER})"
+
 _JSON_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _TEXT_MARK = "~"
 
@@ -25,7 +29,7 @@ _TEXT_MARK = "~"
 def payload_items(payload: Column, keys: Sequence[str]) -> Column:
     """The payload's items as structs holding ``keys`` as written, or null if the payload is null or unreadable."""
     item_type = StructType([StructField(key, StringType()) for key in keys])
-    return _whole_list(_quote_respelled_numbers(_with_json_words(payload)), item_type)
+    return _whole_list(_as_json(payload), item_type)
 
 
 def payload_value_kinds(payload: Column) -> Column:
@@ -34,11 +38,8 @@ def payload_value_kinds(payload: Column) -> Column:
     ``kind`` is 'null', 'text', 'number' or 'other'. Of a key repeated within an item, the last counts.
     """
     # Marking the start of every string keeps '12' apart from 12 once both have been read as text.
-    marked = F.regexp_replace(
-        _with_json_words(payload),
-        f"(\")({_DOUBLE_QUOTED_REST})|(')({_SINGLE_QUOTED_REST})",
-        f"$1$3{_TEXT_MARK}$2$4",
-    )
+    any_string = f"(\")({_DOUBLE_QUOTED_REST})|(')({_SINGLE_QUOTED_REST})"
+    marked = _once(F.regexp_replace(payload, any_string, f"$1$3{_TEXT_MARK}$2$4"), _as_json)
     entries = F.flatten(F.transform(_whole_list(marked, MapType(StringType(), StringType())), _last_entry_per_key))
     return F.transform(
         entries,
@@ -46,18 +47,19 @@ def payload_value_kinds(payload: Column) -> Column:
     )
 
 
-def _with_json_words(payload: Column) -> Column:
-    """Respell the Python constants. Each match starts where the last ended and steps over whole strings."""
-    respelled, has_word = payload, F.lit(False)
-    for word, json_word in _JSON_WORDS.items():
-        respelled = F.regexp_replace(respelled, rf"\G((?:[^\"'{word[0]}]++|{_STRING})*+){word}", f"$1{json_word}")
-        has_word |= payload.contains(word)
-    return F.when(has_word, respelled).otherwise(payload)
-
+def _as_json(payload: Column) -> Column:
+    """Quote fragile numbers and respell the Python constants. One quick scan spares most payloads the work.
 
-def _quote_respelled_numbers(payload: Column) -> Column:
-    before = rf"(?:[^\"':]++|{_STRING}|:(?!\s*+(?:{_RESPELLED_NUMBER})))*+:\s*+"
-    return F.regexp_replace(payload, rf"\G({before})({_RESPELLED_NUMBER})", '$1"$2"')
+    Each match starts where the last ended and steps over whole strings, so nothing inside a string is touched. The
+    constants are marked with a tab, which is white space outside a JSON string and can't occur inside one.
+    """
+    up_to_number = rf"(?:[^\"':]++|{_STRING}|:(?!\s*+{_FRAGILE_NUMBER}))*+:\s*+"
+    up_to_constant = rf"(?:[^\"'NTF]++|{_STRING})*+"
+    respelled = F.regexp_replace(payload, rf"\G({up_to_number})({_FRAGILE_NUMBER})", '$1"$2"')
+    respelled = F.regexp_replace(respelled, rf"\G({up_to_constant})([NTF]|\z)", "$1\t$2")
+    for word, json_word in _JSON_WORDS.items():
+        respelled = F.replace(respelled, F.lit(f"\t{word}"), F.lit(f"\t{json_word}"))
+    return F.when(payload.rlike(_MAY_NEED_RESPELLING), respelled).otherwise(payload)
 
 
 def _whole_list(text: Column, item_type: DataType) -> Column:
@@ -74,8 +76,12 @@ def _whole_list(text: Column, item_type: DataType) -> Column:
         intact = parsed["fault"].isNull() & (F.size(parsed["lists"]) == 2)
         return F.when(intact & ~F.exists(items, lambda item: item.isNull()), items)
 
-    # Going through a lambda binds the parsed value once, however often unwrap looks at it.
-    return F.transform(F.array(envelope), unwrap)[0]
+    return _once(envelope, unwrap)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` looks at it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _last_entry_per_key(item: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfrank.errors import TrainingError
 from shelfrank.operators.features import Features
 from shelfrank.operators.ranking import Order, with_position
-from shelfrank.runtime import materialize
+from shelfrank.runtime import freeze
 
 SEED = 123
 TEST_SHARE = Fraction(3, 10)
@@ -154,7 +154,7 @@ def laid_out(rows: DataFrame, key: str, count: int) -> DataFrame:
     grow together until the size reaches its limit.
     """
     partitions = max(math.isqrt(count // 1000), math.ceil(count / _MAX_ROWS_PER_PARTITION), 1)
-    return materialize(rows.repartition(partitions, key).sortWithinPartitions(key))
+    return freeze(rows.repartition(partitions, key).sortWithinPartitions(key))
 
 
 def _level(scaled: Column, floor: float | None) -> Column:

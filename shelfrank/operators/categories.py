@@ -5,9 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.events import conform, line_events
+from shelfrank.operators.events import conform
 from shelfrank.operators.joins import join_lookup
-from shelfrank.operators.order_lines import LINE_FIELDS
 from shelfrank.runtime import materialize
 from shelfrank.sources.schemas import ORDERS, VIEWS
 
@@ -36,10 +35,9 @@ def fill_line_categories(events: DataFrame, lookup: DataFrame) -> DataFrame:
     return joined.withColumn("category", F.coalesce("category", by_brand)).select(*events.columns)
 
 
-def clean_order_lines(orders: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The repaired lines of all readable orders, each with a category. Works on streams too."""
-    lines = line_events(orders, ["id", "item_no", "event_time", *LINE_FIELDS]).where(F.col("feed") == ORDERS.name)
-    return fill_line_categories(lines, lookup).drop("feed").withColumnRenamed("id", "order_id")
+def clean_order_lines(lines: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Line events without the stand-ins for unreadable orders, each with a category. Works on streams too."""
+    return fill_line_categories(lines.where(F.col("feed") == ORDERS.name), lookup).drop("feed")
 
 
 def totals_with_line_categories(

@@ -49,6 +49,11 @@ def line_events(orders: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
+def whole_lines(orders: DataFrame) -> DataFrame:
+    """:func:`line_events` with everything that is known about a line."""
+    return line_events(orders, ["id", "item_no", "event_time", *LINE_FIELDS]).withColumnRenamed("id", "order_id")
+
+
 def shop_events(feeds: Feeds, fields: Sequence[str]) -> DataFrame:
     """Everything that counts towards a score: the rows of the feeds, with orders taken as their lines.
 

@@ -1,9 +1,11 @@
 """Signals along the calendar. Events are totalled per day first, and only those totals are spread over windows."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
+from itertools import starmap
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.errors import SettingError
@@ -12,12 +14,11 @@ from shelfrank.operators.events import conform, in_trailing_windows, shop_events
 from shelfrank.operators.modes import FORTNIGHT_DAYS, RECENT_FEEDS, RECENT_SIGNALS
 from shelfrank.operators.scoring import Weights, score_within_groups
 from shelfrank.operators.signals import (
-    COUNTS,
+    MEASURES,
     WEIGHT_SUMS,
     in_every_feed,
     plain_measures,
     signal_totals,
-    sum_or_zero,
     with_weighted_signals,
 )
 from shelfrank.runtime import materialize
@@ -58,24 +59,23 @@ def score_fortnights(totals: DataFrame, key: str, weights: Weights) -> DataFrame
 
 
 def signals_per_rate(feeds: Feeds, key: str, as_of: datetime, rates: Sequence[float]) -> DataFrame:
-    """Recency-weighted signals of the scorable entities under each ``rate``, from one pass over the feeds."""
-    distinct_rates = sorted({check_rate(rate) for rate in rates})
-    if not distinct_rates:
+    """Recency-weighted signals of the scorable entities under each ``rate``, from one pass and one shuffle."""
+    weight_fields = {check_rate(rate): f"weight_{index}" for index, rate in enumerate(rates)}
+    if not weight_fields:
         raise SettingError("at least one inverse decay rate is needed")
-    measures = plain_measures(RECENT_FEEDS)
     events = shop_events(feeds, [key, "quantity", "event_time"])
     aged = events.withColumn("age_days", age_in_days(F.col("event_time"), as_of))
-    per_age = signal_totals(aged, [key, "age_days"], measures).where(F.col(key).isNotNull())
+    weights = {field: recency_weight(F.col("age_days"), rate) for rate, field in weight_fields.items()}
 
-    weighed = per_age.withColumn("rate", F.explode(F.lit(distinct_rates))).withColumn(
-        "weight", recency_weight(F.col("age_days"), F.col("rate"))
-    )
-    weight_sums = [
-        sum_or_zero(F.col(COUNTS[feed]) * F.col("weight")).alias(name)
-        for feed, name in zip(RECENT_FEEDS, WEIGHT_SUMS, strict=True)
-    ]
-    totals = weighed.groupBy("rate", key).agg(*(F.sum(name).alias(name) for name in measures), *weight_sums)
-    return with_weighted_signals(totals.where(in_every_feed(RECENT_FEEDS)))
+    def weight_sums(rate: float, field: str) -> Column:
+        sums = (replace(MEASURES[name], field=field).aggregate().alias(name) for name in WEIGHT_SUMS)
+        return F.struct(F.lit(rate).alias("rate"), *sums)
+
+    volumes = [MEASURES[name].aggregate().alias(name) for name in plain_measures(RECENT_FEEDS)]
+    per_rate = F.array(*starmap(weight_sums, weight_fields.items())).alias("per_rate")
+    totals = aged.withColumns(weights).groupBy(key).agg(*volumes, per_rate)
+    scorable = totals.where(F.col(key).isNotNull() & in_every_feed(RECENT_FEEDS))
+    return with_weighted_signals(scorable.select("*", F.inline("per_rate")).drop("per_rate"))
 
 
 def view_peaks(views: DataFrame, days: int, recent_from: date) -> DataFrame:

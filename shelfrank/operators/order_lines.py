@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.numbers import read_as
+from shelfrank.functions.numbers import read_as, whole_number
 from shelfrank.functions.payloads import payload_items, payload_value_kinds
 from shelfrank.functions.times import parse_event_date
 from shelfrank.sources.schemas import ORDERS, column_type
@@ -23,6 +23,8 @@ FALLBACK_KEYS = {
 # What the apps write into a field they have no value for.
 PLACEHOLDER = "0"
 
+ITEM_COUNTS = ("item_count", "items_without_id", "items_without_brand")
+
 
 def item_keys(fields: Sequence[str]) -> dict[str, str]:
     """The payload keys that ``fields`` are read from, with their types."""
@@ -43,13 +45,10 @@ def explode_items(orders: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def flat_items(orders: DataFrame) -> DataFrame:
-    """The items of readable payloads with their main and fallback keys typed, but not repaired."""
-    items = explode_items(ORDERS.require(orders, "id", "original_timestamp"), LINE_FIELDS)
+def flat_items(items: DataFrame) -> DataFrame:
+    """The exploded items of readable payloads with all main and fallback keys typed, but not repaired."""
     typed = [read_as(F.col("item")[key], kind).alias(key) for key, kind in item_keys(LINE_FIELDS).items()]
-    return items.where(F.col("item").isNotNull()).select(
-        F.col("id").alias("order_id"), "original_timestamp", "item_no", *typed
-    )
+    return items.where(F.col("item").isNotNull()).select("*", *typed).drop("item")
 
 
 def repair_items(items: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -73,32 +72,28 @@ def unreadable_orders(orders: DataFrame) -> DataFrame:
     return _with_payload(orders).where(payload_items(F.col("products"), ["product_id"]).isNull())
 
 
-def payload_audit(orders: DataFrame) -> DataFrame:
-    """Orders and items per event date and payload status: 'missing', 'unreadable', 'empty' or 'ok'."""
-    parsed = ORDERS.require(orders, "original_timestamp", "products").select(
-        parse_event_date(F.col("original_timestamp")).alias("event_date"),
-        F.col("products").isNull().alias("missing"),
-        payload_items(F.col("products"), item_keys(["product_id", "brand"])).alias("items"),
+def inspect_orders(orders: DataFrame) -> DataFrame:
+    """Each order's ``event_date``, the ``status`` of its payload and the ``ITEM_COUNTS`` of its items.
+
+    The status is 'missing', 'unreadable', 'empty' or 'ok'. An unreadable order is kept whole in ``broken_order``.
+    """
+    parsed = ORDERS.require(orders, "original_timestamp", "products").withColumn(
+        "items", payload_items(F.col("products"), item_keys(["product_id", "brand"]))
     )
     status = (
-        F.when(F.col("missing"), "missing")
+        F.when(F.col("products").isNull(), "missing")
         .when(F.col("items").isNull(), "unreadable")
         .when(F.size("items") == 0, "empty")
         .otherwise("ok")
     )
-    items = parsed.select("event_date", status.alias("status"), "items").select(
-        "event_date", "status", F.posexplode_outer("items").alias("index", "item")
-    )
-    is_item = F.col("index").isNotNull()
-    return (
-        repair_items(items, ["product_id", "brand"])
-        .groupBy("event_date", "status")
-        .agg(
-            F.count_if(~is_item | (F.col("index") == 0)).alias("orders"),
-            F.count("index").alias("item_count"),
-            F.count_if(is_item & F.col("product_id").isNull()).alias("items_without_id"),
-            F.count_if(is_item & F.col("brand").isNull()).alias("items_without_brand"),
-        )
+    without_id = F.filter("items", lambda item: whole_number(_field_text(item, "product_id")).isNull())
+    without_brand = F.filter("items", lambda item: _field_text(item, "brand").isNull())
+    sizes = [F.coalesce(F.array_size(items), F.lit(0)) for items in ("items", without_id, without_brand)]
+    return parsed.select(
+        parse_event_date(F.col("original_timestamp")).alias("event_date"),
+        status.alias("status"),
+        *(size.alias(name) for name, size in zip(ITEM_COUNTS, sizes, strict=True)),
+        F.when(status == "unreadable", F.struct(*orders.columns)).alias("broken_order"),
     )
 
 

@@ -9,12 +9,13 @@ from shelfrank.operators.events import conform, conform_all, line_events
 from shelfrank.operators.features import entity_totals
 from shelfrank.operators.joins import union_labelled
 from shelfrank.operators.modes import ALL_TIME, fortnight
-from shelfrank.operators.order_lines import item_key_profile, payload_audit, unreadable_orders
+from shelfrank.operators.order_lines import ITEM_COUNTS, inspect_orders, item_key_profile
 from shelfrank.operators.quality import delay_profile, profile_columns, repeat_profile, spelling_variants
 from shelfrank.operators.ranking import top_rows, with_position
 from shelfrank.operators.signals import in_every_feed
 from shelfrank.plans.defaults import AS_OF_DATE
 from shelfrank.plans.outputs import Outputs
+from shelfrank.runtime import materialize
 from shelfrank.sources.feeds import read_feed, read_feeds
 from shelfrank.sources.schemas import EVENT_FEEDS, ORDERS, VIEWS
 
@@ -27,9 +28,12 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_payload_audit(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Show per day how many orders are lost to missing or broken payloads, and quarantine the broken ones."""
-    orders = read_feed(spark, data_dir, ORDERS)
-    Outputs(spark, output_dir).snapshot("quarantine").replace(unreadable_orders(orders))
-    return payload_audit(orders)
+    inspected = materialize(inspect_orders(read_feed(spark, data_dir, ORDERS)))
+    broken = inspected.where(F.col("status") == "unreadable").select("broken_order.*")
+    Outputs(spark, output_dir).snapshot("order_quarantine").replace(broken)
+    return inspected.groupBy("event_date", "status").agg(
+        F.count("*").alias("orders"), *(F.sum(name).alias(name) for name in ITEM_COUNTS)
+    )
 
 
 def order_item_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 from shelfrank.functions.recency import DEFAULT_RATE, Decay
 from shelfrank.operators.categories import brand_categories, brand_category_details, clean_order_lines
 from shelfrank.operators.deliveries import feed_records, malformed_records, parse_records
-from shelfrank.operators.events import conform, conform_all, count_unreadable_times, with_recency
-from shelfrank.operators.order_lines import flat_items, unreadable_orders
+from shelfrank.operators.events import (
+    UNREADABLE_ORDER,
+    conform,
+    conform_all,
+    count_unreadable_times,
+    whole_lines,
+    with_recency,
+)
+from shelfrank.operators.order_lines import LINE_FIELDS, explode_items, flat_items
 from shelfrank.plans.defaults import AS_OF_TIME
 from shelfrank.plans.outputs import Outputs
 from shelfrank.runtime import materialize, run_concurrently
@@ -46,7 +53,7 @@ def csv_delivery_ingest(spark: SparkSession, data_dir: str, *, output_dir: str |
     outputs = Outputs(spark, output_dir)
     parsed = materialize(parse_records(read_feed(spark, data_dir, CSV_RECORDS)))
     batches = {feed.name: feed_records(parsed, feed) for feed in EVENT_FEEDS}
-    batches["quarantine"] = malformed_records(parsed)
+    batches["record_quarantine"] = malformed_records(parsed)
     run_concurrently(spark, lambda name: outputs.keyed(name, ["record_id"]).insert_new(batches[name]), batches)
     cells = ["id", "product_id", "brand", "category", "price", "quantity", "original_timestamp", "products"]
     records = parsed.withColumn("product_id", F.coalesce("product_id", "f0_"))
@@ -63,16 +70,18 @@ def feed_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_items_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every readable order to one row per item, with main and fallback keys side by side and unrepaired."""
-    orders = read_feed(spark, data_dir, ORDERS)
-    _log_unreadable(orders)
-    return flat_items(orders)
+    orders = conform(read_feed(spark, data_dir, ORDERS), ORDERS, ["id", "original_timestamp", "products"]).drop("feed")
+    items = materialize(explode_items(orders.withColumnRenamed("id", "order_id"), LINE_FIELDS))
+    log.info("skipped %d unreadable order payloads", items.where(F.col("item").isNull()).count())
+    return flat_items(items)
 
 
 def order_lines_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw orders into repaired lines: fallback keys, typed numbers, defaults, and a category from the brand."""
     feeds = read_feeds(spark, data_dir, [ORDERS, VIEWS])
-    _log_unreadable(feeds[ORDERS])
-    return clean_order_lines(feeds[ORDERS], brand_categories(feeds[VIEWS]))
+    lines = materialize(whole_lines(feeds[ORDERS]))
+    log.info("skipped %d unreadable order payloads", lines.where(F.col("feed") == UNREADABLE_ORDER).count())
+    return clean_order_lines(lines, brand_categories(feeds[VIEWS]))
 
 
 def brand_category_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +96,3 @@ def view_recency_weights(
     decay = Decay(as_of, rate)
     views = conform(read_feed(spark, data_dir, VIEWS), VIEWS, ["id", "product_id", "event_time"])
     return with_recency(views, decay).drop("feed")
-
-
-def _log_unreadable(orders: DataFrame) -> None:
-    log.info("skipped %d unreadable order payloads", unreadable_orders(orders).count())

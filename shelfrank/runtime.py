@@ -38,12 +38,23 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_dir(spark).rstrip('/')}/shelfrank/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. All those of one application lie in one subfolder."""
+    application = f"shelfrank-{spark.sparkContext.applicationId}"
+    return f"{shared_dir(spark).rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it outlives any executor."""
+    """Compute ``frame`` once into a table in the shared folder, where it outlives any executor.
+
+    Unlike a checkpoint, a Parquet table lets each later pass read only its columns, and tells the planner its size.
+    """
+    folder = scratch_dir(frame.sparkSession, "table")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def freeze(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, as a checkpoint that keeps the partitions and the order of their rows."""
     spark = frame.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))

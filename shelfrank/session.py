@@ -9,7 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.checkpoint.compress": "true",
+    # Recording the Python call site of every column operation takes longer than building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.recency import DEFAULT_RATE
 from shelfrank.operators.categories import brand_categories, clean_order_lines
-from shelfrank.operators.events import conform, in_trailing_windows
+from shelfrank.operators.events import conform, in_trailing_windows, whole_lines
 from shelfrank.operators.features import Features, entity_totals, scorable_signals
 from shelfrank.operators.modes import ALL_TIME, FORTNIGHT_DAYS, recency
 from shelfrank.operators.order_lines import unreadable_orders
@@ -45,8 +45,8 @@ def stream_order_lines(
     outputs = Outputs(spark, output_dir)
     orders = stream_feeds(spark, data_dir, [ORDERS], outputs, batches)[ORDERS]
     streams = {
-        "order_lines": clean_order_lines(orders, brand_categories(read_feed(spark, data_dir, VIEWS))),
-        "order_quarantine": unreadable_orders(orders),
+        "order_lines": clean_order_lines(whole_lines(orders), brand_categories(read_feed(spark, data_dir, VIEWS))),
+        "unreadable_orders": unreadable_orders(orders),
     }
     run_concurrently(
         spark, lambda name: append_rows(streams[name], outputs.path(name), outputs.path(f"progress/{name}")), streams

@@ -19,7 +19,7 @@ def test_the_training_table_has_no_rows_with_nulls(spark, flat_dir, tmp_path):
 
 def test_unreadable_orders_are_quarantined_with_their_text(spark, dirty_dir, tmp_path):
     audit = audits.order_payload_audit(spark, dirty_dir, output_dir=str(tmp_path))
-    quarantined = [row.products for row in Snapshot(spark, f"{tmp_path}/quarantine").read().collect()]
+    quarantined = [row.products for row in Snapshot(spark, f"{tmp_path}/order_quarantine").read().collect()]
     assert len(quarantined) == sum(row.orders for row in audit.collect() if row.status == "unreadable")
     assert "[object Object]" in quarantined and set(quarantined) <= set(ODD_PAYLOADS)
 

@@ -93,7 +93,7 @@ def test_a_delivery_is_typed_and_its_broken_records_are_quarantined(spark, tmp_p
         return sorted(rows_of(KeyedTable(spark, f"{tmp_path}/out/{name}", ["record_id"]).read()))
 
     assert stored("wishlist_to_cart") == [(3, "w1", 7, "two\nlines", "skin", 2.5, "t1", "t2")]
-    assert stored("quarantine") == [(n, feed, "a.csv", text) for n, (feed, text) in enumerate(DELIVERY) if n >= 5]
+    assert stored("record_quarantine") == [(n, feed, "a.csv", text) for n, (feed, text) in enumerate(DELIVERY)][5:]
     assert stored("product_viewed") == []
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.errors import SettingError
 from shelfrank.operators.categories import brand_categories, clean_order_lines
-from shelfrank.operators.events import count_unreadable_times, within_dates
+from shelfrank.operators.events import count_unreadable_times, whole_lines, within_dates
 from shelfrank.operators.features import build_features, entity_totals
 from shelfrank.operators.joins import join_lookup
 from shelfrank.operators.modes import ALL_TIME, fortnight, month, recency, trailing
@@ -65,8 +65,8 @@ def example(spark):
 def test_order_lines_are_repaired(example):
     lookup = brand_categories(example[VIEWS])
     assert dict(rows_of(lookup.select("brand", "category"))) == {"A": "makeup", "B": "hair", "C": None, "D": "bath"}
-    lines = clean_order_lines(example[ORDERS], lookup).select("product_id", "brand", "category", "price", "quantity")
-    assert sorted(rows_of(lines)) == [
+    lines = clean_order_lines(whole_lines(example[ORDERS]), lookup)
+    assert sorted(rows_of(lines.select("product_id", "brand", "category", "price", "quantity"))) == [
         (1, "A", "makeup", 10, 1),
         (1, "A", "skin", 10, 2),
         (2, "B", "hair", 20, 5),

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
-from shelfrank.plans import audits, feature_tables, ingestion, supplied_scores, totals
+from shelfrank.operators.events import whole_lines
+from shelfrank.operators.order_lines import inspect_orders, item_key_profile, unreadable_orders
+from shelfrank.plans import audits, feature_tables, supplied_scores, totals
+from shelfrank.sources.feeds import read_feed
+from shelfrank.sources.schemas import ORDERS
 from tests.helpers import physical_plan
 
 
@@ -21,21 +25,16 @@ def test_the_window_and_the_needed_columns_reach_the_scans(spark, dirty_dir):
     assert read == {"brand", "original_timestamp", "price", "quantity", "products"}
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        ingestion.order_items_flat,
-        ingestion.order_lines_clean,
-        audits.order_payload_audit,
-        audits.order_item_key_profile,
-        audits.unscored_products,
-        totals.brand_purchase_lookup,
-    ],
-)
-def test_a_payload_is_parsed_once(spark, dirty_dir, job):
+@pytest.mark.parametrize("job", [audits.unscored_products, totals.brand_purchase_lookup])
+def test_a_filter_on_lines_does_not_parse_payloads_again(spark, dirty_dir, job):
     assert physical_plan(job(spark, dirty_dir)).count("from_json(") == 1
 
 
+@pytest.mark.parametrize("operator", [whole_lines, inspect_orders, item_key_profile, unreadable_orders])
+def test_a_payload_is_parsed_once(spark, dirty_dir, operator):
+    assert physical_plan(operator(read_feed(spark, dirty_dir, ORDERS))).count("from_json(") == 1
+
+
 @pytest.mark.parametrize(
     "job", [audits.views_newest_first, totals.click_counts_by_grain, supplied_scores.product_scores_by_profile]
 )

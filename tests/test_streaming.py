@@ -56,7 +56,7 @@ def test_order_lines_and_quarantine_hold_each_order_once_after_a_repeated_batch(
 
     lines = jobs.stream_order_lines(spark, data_dir, output_dir=output_dir)
     assert_matches_statement(lines, "stream_order_lines", data_dir)
-    quarantined = rows_of(spark.read.parquet(f"{output_dir}/order_quarantine"))
+    quarantined = rows_of(spark.read.parquet(f"{output_dir}/unreadable_orders"))
     assert len(quarantined) >= 9
     assert_same_rows(quarantined, rows_of(unreadable_orders(read_feed(spark, data_dir, ORDERS))))
 
