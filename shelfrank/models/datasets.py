@@ -7,12 +7,13 @@ sizes are exact and they depend on neither the order of the input nor the size o
 import math
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from itertools import product
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.errors import TrainingError
+from shelfrank.errors import SettingError, TrainingError
 from shelfrank.operators.features import Features
 from shelfrank.operators.ranking import Order, with_position
 from shelfrank.runtime import freeze
@@ -22,6 +23,7 @@ TEST_SHARE = Fraction(3, 10)
 MIN_TRAINING_ROWS = 8
 
 LABEL = "label"
+PREDICTION = "prediction"
 PLACE = "place"
 INPUT_VECTOR = "input_vector"
 LEVEL_VECTOR = "level_vector"
@@ -42,24 +44,13 @@ class Dataset:
     inputs: tuple[str, ...]
     count: int
 
-    def fold_count(self, wanted: int) -> int:
-        return usable_folds(wanted, self.count)
-
-    def hold_out(self, fold_no: int, folds: int) -> "Split":
-        """Split off one of ``folds`` balanced folds, numbered from 1. The places must run from 1 without gaps."""
-        return self._split(fold_of(folds) == fold_no, len(range(fold_no, self.count + 1, folds)))
-
     def train_test(self) -> "Split":
-        """Hold out 30% of the rows, rounded up."""
-        held_out = held_out_count(self.count)
-        return self._split(F.col(PLACE) > self.count - held_out, held_out)
-
-    def reshuffled(self, repeat_no: int, seed: int = SEED) -> "Dataset":
-        """The same rows with the places of another repeat. Repeat 1 is the order they were first given."""
-        placed = with_position(self.rows.drop(PLACE), shuffle_order(self.key, seed, repeat_no), name=PLACE)
-        return replace(self, rows=laid_out(placed, self.key, self.count))
+        """Hold out the last 30% of the places, rounded up."""
+        held_out = math.ceil(self.count * TEST_SHARE)
+        return self.split(F.col(PLACE) > self.count - held_out, held_out)
 
-    def _split(self, is_test: Column, test_count: int) -> "Split":
+    def split(self, is_test: Column, test_count: int) -> "Split":
+        """Hold out the ``test_count`` rows that meet ``is_test``."""
         return Split(
             train=replace(self, rows=self.rows.where(~is_test), count=self.count - test_count),
             test=replace(self, rows=self.rows.where(is_test), count=test_count),
@@ -76,6 +67,25 @@ class Split:
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class Folds:
+    """A dataset dealt into ``count`` folds ``repeats`` times. It has every row once per ``repeat_no``."""
+
+    dealt: Dataset
+    count: int
+    repeats: int
+
+    @property
+    def numbers(self) -> list[tuple[int, int]]:
+        """Every ``(repeat_no, fold_no)``, in order."""
+        return list(product(range(1, self.repeats + 1), range(1, self.count + 1)))
+
+    def split(self, repeat_no: int, fold_no: int) -> Split:
+        """One fold, and the other folds of its repeat."""
+        repeat = replace(self.dealt, rows=self.dealt.rows.where(F.col("repeat_no") == repeat_no))
+        return repeat.split(F.col("fold_no") == fold_no, len(range(fold_no, repeat.count + 1, self.count)))
+
+
 def training_table(features: Features) -> DataFrame:
     """The key, the three scaled inputs and the scaled label. A constant signal scales to null and leaves no rows."""
     signals = features.mode.signals
@@ -89,7 +99,7 @@ def prepare(features: Features, seed: int = SEED) -> Dataset:
     count, *floors = table.agg(F.count("*"), *smallest).first()
 
     levels = {f"_level_{name}": _level(F.col(name), floor) for name, floor in zip(inputs, floors, strict=True)}
-    rows = with_position(table, shuffle_order(key, seed, 1), name=PLACE).withColumns(levels)
+    rows = with_position(table, _shuffled(key, seed, F.lit(1)), name=PLACE).withColumns(levels)
     rows = VectorAssembler(inputCols=list(inputs), outputCol=INPUT_VECTOR).transform(rows)
     rows = VectorAssembler(inputCols=list(levels), outputCol=LEVEL_VECTOR).transform(rows)
     return Dataset(laid_out(rows.drop(*levels), key, count), key, inputs, count)
@@ -115,36 +125,23 @@ def require_scorable(features: Features) -> None:
         raise TrainingError(f"{subject}: constant signal {', '.join(constant)}")
 
 
-def assign_folds(split: Split, folds: int, repeats: int, seed: int = SEED) -> DataFrame:
-    """The ``fold_no`` of every row in each ``repeat_no``, as :meth:`Dataset.reshuffled` deals them.
+def deal_folds(data: Dataset, folds: int, repeats: int = 1, seed: int = SEED) -> Folds:
+    """Deal a whole dataset or its training part into balanced folds; fewer if one would hold under two rows."""
+    if folds < 2 or repeats < 1:
+        raise SettingError(f"cross-validation needs two folds and one repeat at least, not {folds} and {repeats}")
+    count = max(1, min(folds, data.count // 2))
+    rows = with_repeat_numbers(data.rows, repeats)
+    # The places that the rows already have are those of repeat 1.
+    if repeats > 1:
+        rows = with_position(rows.drop(PLACE), _shuffled(data.key, seed, F.col("repeat_no")), ["repeat_no"], PLACE)
+        rows = laid_out(rows, data.key, data.count * repeats)
+    dealt = rows.withColumn("fold_no", ((F.col(PLACE) - 1) % count + 1).cast("int"))
+    return Folds(replace(data, rows=dealt), count, repeats)
 
-    Test rows are in no fold.
-    """
-    key = split.train.key
-    repeated = split.rows.select(key, "is_test", F.explode(F.sequence(F.lit(1), F.lit(repeats))).alias("repeat_no"))
-    order = ["is_test", *shuffle_order(key, seed, F.col("repeat_no"))]
-    fold_no = F.when(~F.col("is_test"), fold_of(split.train.fold_count(folds)))
-    return with_position(repeated, order, ["repeat_no"], PLACE).select(key, "repeat_no", fold_no.alias("fold_no"))
-
-
-def shuffle_order(key: str, seed: int, repeat_no: int | Column) -> Order:
-    """A random order of the keys that only the seed and the repeat decide."""
-    return [F.xxhash64(F.lit(seed), F.lit(repeat_no), key), key]
-
-
-def held_out_count(count: int) -> int:
-    """How many of ``count`` rows are held out."""
-    return math.ceil(count * TEST_SHARE)
 
-
-def usable_folds(wanted: int, count: int) -> int:
-    """``wanted``, or fewer if a fold would hold under two of the ``count`` rows."""
-    return max(1, min(wanted, count // 2))
-
-
-def fold_of(folds: int) -> Column:
-    """Deal the places into ``folds`` folds in turn."""
-    return ((F.col(PLACE) - 1) % folds + 1).cast("int")
+def with_repeat_numbers(rows: DataFrame, repeats: int) -> DataFrame:
+    """Every row once per ``repeat_no``, from 1."""
+    return rows.withColumn("repeat_no", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
 
 
 def laid_out(rows: DataFrame, key: str, count: int) -> DataFrame:
@@ -157,6 +154,10 @@ def laid_out(rows: DataFrame, key: str, count: int) -> DataFrame:
     return freeze(rows.repartition(partitions, key).sortWithinPartitions(key))
 
 
+def _shuffled(key: str, seed: int, repeat_no: Column) -> Order:
+    return [F.xxhash64(F.lit(seed), repeat_no, key), key]
+
+
 def _level(scaled: Column, floor: float | None) -> Column:
     """0 for the lowest value; the others, which run from ``floor`` to 1, get 1 to ``INPUT_LEVELS - 1``."""
     steps_per_log = (INPUT_LEVELS - 2) / -math.log(floor) if floor and floor < 1 else 0.0

@@ -7,12 +7,13 @@ from pyspark.ml.regression import GBTRegressionModel, LinearRegressionModel
 from pyspark.sql import SparkSession
 
 from shelfrank.errors import TrainingError
+from shelfrank.models.huber import HuberModel
 from shelfrank.models.trees import split_statistics
 
 
 def importances(spark: SparkSession, model: Model) -> list[float]:
     """Signed coefficients for a linear model, mean gain per split for boosting, impurity decrease for a forest."""
-    if isinstance(model, LinearRegressionModel):
+    if isinstance(model, LinearRegressionModel | HuberModel):
         return model.coefficients.toArray().tolist()
     if isinstance(model, GBTRegressionModel):
         return [mean_gain for _, mean_gain in split_statistics(spark, model)]

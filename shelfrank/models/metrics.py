@@ -5,15 +5,14 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml import Model
-from pyspark.ml.regression import GBTRegressionModel, LinearRegressionModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.models.datasets import LABEL, Dataset
+from shelfrank.models.datasets import LABEL, PREDICTION, Dataset
+from shelfrank.models.huber import HuberModel
 from shelfrank.models.regressors import Huber
 
-PREDICTION = "prediction"
-
 
 class Metrics(NamedTuple):
     """``r2`` is signed, and None where the labels are constant."""
@@ -48,11 +47,8 @@ def rmse_per_round(model: GBTRegressionModel, data: Dataset) -> list[float]:
     return [math.sqrt(error) for error in model.evaluateEachIteration(rows, "squared")]
 
 
-def huber_objective(model: LinearRegressionModel, settings: Huber, data: Dataset) -> float:
-    """``sum(sigma * (1 + H(residual / sigma))) + alpha * sum(coefficient^2)``, with sigma the fitted scale.
-
-    ``H(z)`` is ``z^2`` while ``|z|`` is below epsilon, and continues as a straight line beyond it.
-    """
+def huber_objective(model: HuberModel, settings: Huber, data: Dataset) -> float:
+    """The value on ``data`` of the objective that :mod:`shelfrank.models.huber` minimises."""
     sigma, epsilon = model.scale, settings.epsilon
     size = F.abs(F.col(LABEL) - F.col(PREDICTION))
     loss = F.when(size < epsilon * sigma, size * size / sigma).otherwise(2 * epsilon * size - epsilon**2 * sigma)

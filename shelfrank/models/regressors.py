@@ -1,4 +1,4 @@
-"""The regressors, each a set of parameters that knows how to state itself to MLlib."""
+"""The regressors, each a set of parameters that knows how to fit a model."""
 
 from dataclasses import asdict, dataclass
 
@@ -16,6 +16,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import functions as F
 
 from shelfrank.models.datasets import INPUT_LEVELS, INPUT_VECTOR, LABEL, LEVEL_VECTOR, SEED, Dataset, laid_out
+from shelfrank.models.huber import HuberFit, HuberModel, solve_hubers
 from shelfrank.models.trees import GRADIENT_FACTOR, without_small_splits
 
 UNLIMITED_DEPTH = 0
@@ -103,26 +104,16 @@ class Tree(Regressor):
 
 @dataclass(frozen=True)
 class Huber(Regressor):
-    """Outlier-resistant linear regression, which minimises :func:`shelfrank.models.metrics.huber_objective`.
-
-    By default it runs until it has converged.
-    """
+    """Outlier-resistant linear regression. By default it runs until it has converged."""
 
     alpha: float = 0.0001
     epsilon: float = 1.35
     max_iter: int = 500
     tol: float = 1e-8
 
-    def fit(self, data: Dataset) -> LinearRegressionModel:
-        return LinearRegression(
-            **_LINEAR_SETTINGS,
-            loss="huber",
-            standardization=False,
-            epsilon=self.epsilon,
-            regParam=self.alpha / data.count,
-            maxIter=self.max_iter,
-            tol=self.tol,
-        ).fit(data.rows)
+    def fit(self, data: Dataset) -> HuberModel:
+        rows = data.rows.withColumns({"repeat_no": F.lit(1), "fold_no": F.lit(1)})
+        return HuberModel(*solve_hubers(rows, data.inputs, [HuberFit(**asdict(self))]))
 
 
 @dataclass(frozen=True)

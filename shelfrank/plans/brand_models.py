@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.recency import DEFAULT_RATE
-from shelfrank.models.datasets import SEED, Dataset, trainable
+from shelfrank.models.datasets import SEED, Dataset, deal_folds, trainable
 from shelfrank.models.grids import effort_named, random_hubers
 from shelfrank.models.importance import importances
 from shelfrank.models.metrics import regression_metrics, rmse_per_round
@@ -44,7 +44,7 @@ def brand_boosting_cross_validation(
     """Estimate the error of the fortnightly and recency brand models by shuffled cross-validation over all brands."""
 
     def validate(_: Mode, brands: Dataset) -> DataFrame:
-        predictions = materialize(out_of_fold_predictions(Boosting(rounds=rounds), brands, folds))
+        predictions = materialize(out_of_fold_predictions(Boosting(rounds=rounds), deal_folds(brands, folds)))
         errors = [fold.rmse for fold in sorted(regression_metrics(predictions, ["fold_no"]).collect())]
         return predictions.withColumns(
             {"fold_rmse": F.element_at(F.lit(errors), F.col("fold_no")), "mean_rmse": F.lit(mean_of_known(errors))}

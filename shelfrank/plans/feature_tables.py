@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.functions.recency import DEFAULT_RATE
-from shelfrank.models.datasets import LABEL, SEED, assign_folds, prepare, training_table
+from shelfrank.models.datasets import LABEL, SEED, deal_folds, prepare, training_table, with_repeat_numbers
 from shelfrank.operators.modes import ALL_TIME, fortnight, recency
 from shelfrank.operators.scaling import min_max_scale, scale_numeric_columns
 from shelfrank.operators.signals import AMOUNTS
@@ -56,4 +56,7 @@ def product_fold_assignment(
     spark: SparkSession, data_dir: str, *, folds: int = 10, repeats: int = 10, seed: int = SEED
 ) -> DataFrame:
     """Deal the training products into balanced random folds, several times over, for cross-validation."""
-    return assign_folds(prepare(load_product_features(spark, data_dir), seed).train_test(), folds, repeats, seed)
+    split = prepare(load_product_features(spark, data_dir), seed).train_test()
+    in_folds = deal_folds(split.train, folds, repeats, seed).dealt.rows.select("product_id", "repeat_no", "fold_no")
+    held_out = with_repeat_numbers(split.test.rows.select("product_id"), repeats)
+    return in_folds.unionByName(held_out, allowMissingColumns=True)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.models.datasets import LABEL, MIN_TRAINING_ROWS, Split, prepare
+from shelfrank.models.datasets import LABEL, MIN_TRAINING_ROWS, PREDICTION, Split, prepare
 from shelfrank.models.importance import importances, positions, shares
-from shelfrank.models.metrics import PREDICTION, huber_objective, regression_metrics
+from shelfrank.models.metrics import huber_objective, regression_metrics
 from shelfrank.models.regressors import Boosting, Forest, Huber, Regressor, Ridge
 from shelfrank.models.trees import split_statistics
 from shelfrank.operators.categories import with_product_category

@@ -4,11 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.models.datasets import deal_folds
 from shelfrank.models.grids import effort_named
 from shelfrank.models.importance import positions
 from shelfrank.models.regressors import Huber
 from shelfrank.models.selection import choose_model, selection_values, tune_contenders
-from shelfrank.models.validation import mean_of_known, repeated_cross_validate, search, search_table
+from shelfrank.models.validation import cross_validate, mean_of_known, search, search_table
 from shelfrank.plans.defaults import EFFORT
 from shelfrank.plans.outputs import Outputs
 from shelfrank.plans.steps import load_product_split
@@ -82,14 +83,10 @@ def huber_repeated_cross_validation(
     spark: SparkSession, data_dir: str, *, folds: int = 10, repeats: int = 10
 ) -> DataFrame:
     """Estimate how stable Huber regression is, by cross-validating it on repeatedly dealt training products."""
-    trials = repeated_cross_validate(Huber(), load_product_split(spark, data_dir).train, folds, repeats)
-    known = [r2 for trial in trials for r2 in trial.scores("r2") if r2 is not None]
-    means = (mean_of_known(known), mean_of_known(map(abs, known)))
-    rows = [
-        (repeat_no, fold_no, fold.row_count, fold.r2, *means)
-        for repeat_no, trial in enumerate(trials, start=1)
-        for fold_no, fold in enumerate(trial.folds, start=1)
-    ]
+    dealt = deal_folds(load_product_split(spark, data_dir).train, folds, repeats)
+    (trial,) = cross_validate([Huber()], dealt)
+    means = (trial.mean("r2"), mean_of_known(abs(r2) for r2 in trial.scores("r2") if r2 is not None))
+    rows = [(*number, fold.row_count, fold.r2, *means) for number, fold in zip(dealt.numbers, trial.folds, strict=True)]
     return small_frame(
         spark, rows, "repeat_no int, fold_no int, product_count bigint, r2 double, mean_r2 double, mean_abs_r2 double"
     )

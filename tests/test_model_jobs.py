@@ -2,10 +2,13 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressionModel, LinearRegressionModel, RandomForestRegressionModel
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 
 from shelfrank.errors import TrainingError
+from shelfrank.models.huber import HuberModel
+from shelfrank.models.metrics import evaluate
 from shelfrank.plans import brand_models, feature_tables, product_models, product_tuning
+from shelfrank.plans.steps import load_product_split
 from shelfrank.sources.tables import Snapshot
 from tests.helpers import huber_by_hand, huber_loss, min_max, r2_by_hand, ridge_by_hand, statement_table
 
@@ -140,18 +143,20 @@ def best_of(table, metric):
     return table.loc[best]
 
 
-def test_the_selection_compares_the_winners_of_the_three_searches(spark, run, tmp_path):
+def test_the_selection_compares_the_winners_of_the_three_searches(spark, run, planted_dir, tmp_path):
+    held_out = load_product_split(spark, planted_dir).test
     selection = run(product_tuning.best_model_selection).set_index("model")
     assert selection.index[selection.chosen].tolist() == selection.index[selection.best_signed].tolist() == ["huber"]
     assert set(selection.test_count) == {18}
     for name, job, model_class in [
         ("forest", product_tuning.forest_grid_search, RandomForestRegressionModel),
         ("boosting", product_tuning.boosting_grid_search, GBTRegressionModel),
-        ("huber", product_tuning.huber_grid_search, LinearRegressionModel),
+        ("huber", product_tuning.huber_grid_search, HuberModel),
     ]:
         best = best_of(run(job, output_dir=str(tmp_path)), "r2")
         assert (best.mean_r2, best.test_r2) == (selection.cv_r2[name], selection.test_r2[name])
-        assert model_class.load(Snapshot(spark, f"{tmp_path}/{name}_model").folder()).numFeatures == 3
+        delivered = model_class.load(Snapshot(spark, f"{tmp_path}/{name}_model").folder())
+        assert evaluate(delivered, held_out).r2 == pytest.approx(best.test_r2)
 
 
 def test_linear_models_lead_where_purchases_are_linear(run):

@@ -2,20 +2,21 @@
 
 from collections import Counter
 from dataclasses import replace
+from itertools import starmap
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.errors import SettingError, TrainingError
-from shelfrank.models.datasets import LABEL, PLACE, assign_folds, prepare, trainable
+from shelfrank.models.datasets import LABEL, PLACE, deal_folds, prepare, trainable
 from shelfrank.models.grids import EFFORTS, effort_named, random_hubers
 from shelfrank.models.importance import importances, positions, require_usable, shares
 from shelfrank.models.metrics import evaluate, huber_objective, regression_metrics, rmse_per_round
 from shelfrank.models.regressors import Boosting, ElasticNet, Forest, Huber, Ridge, Tree
 from shelfrank.models.selection import choose_model
 from shelfrank.models.trees import split_statistics
-from shelfrank.models.validation import cross_validate, fold_splits, index_of_best, search
+from shelfrank.models.validation import cross_validate, index_of_best, search
 from shelfrank.operators.features import Features
 from shelfrank.operators.modes import ALL_TIME
 from shelfrank.runtime import small_frame
@@ -70,17 +71,20 @@ def test_the_split_depends_on_the_seed_but_not_on_the_layout(features, split):
 
 
 def test_folds_are_balanced_and_differ_between_repeats(split):
-    folds = assign_folds(split, folds=9, repeats=3).toPandas().pivot(index="product_id", columns="repeat_no").fold_no
-    assert set(folds.index[folds.isna().any(axis=1)]) == keys_of(split.test)
+    dealt = deal_folds(split.train, folds=9, repeats=3)
+    rows = dealt.dealt.rows.select("product_id", "repeat_no", "fold_no").toPandas()
+    folds = rows.pivot(index="product_id", columns="repeat_no").fold_no
+    assert set(folds.index) == keys_of(split.train)
     for repeat_no in (1, 2, 3):
         assert sorted(folds[repeat_no].value_counts()) == [15] * 4 + [16] * 5
-    assert len(folds.dropna().groupby([1, 2])) > 50
-    assert set(folds.index[folds[1] == 4]) == keys_of(split.train.hold_out(4, 9).test)
-    assert set(folds.index[folds[3] == 4]) == keys_of(split.train.reshuffled(3).hold_out(4, 9).test)
+    assert len(folds.groupby([1, 2])) > 50
+    assert set(folds.index[folds[1] == 4]) == keys_of(deal_folds(split.train, 9).split(1, 4).test)
+    assert set(folds.index[folds[3] == 4]) == keys_of(dealt.split(3, 4).test)
 
 
 def test_there_are_fewer_folds_when_one_would_hold_a_single_row(spark):
-    splits = fold_splits(trainable(features_from(spark, planted_counts(9))), 10)
+    folds = deal_folds(trainable(features_from(spark, planted_counts(9))), 10)
+    splits = [folds.split(*number) for number in folds.numbers]
     assert [(len(keys_of(fold.test)), fold.test.count) for fold in splits] == [(3, 3), (2, 2), (2, 2), (2, 2)]
 
 
@@ -115,6 +119,20 @@ def test_huber_reaches_its_minimum_and_resists_outliers(spark, huber):
     assert evaluate(model, ordinary).mae < evaluate(Ridge(alpha=0.0).fit(data), ordinary).mae / 10
 
 
+def test_huber_reaches_its_minimum_beside_a_dwarfing_best_seller(spark):
+    data = trainable(features_from(spark, {**planted_counts(300), 0: (10**7, 10**6, 10**6, 10**5)}))
+    table = table_of(data)
+    _, lowest = huber_by_hand(table[INPUTS], table[LABEL])
+    assert huber_objective(Huber().fit(data), Huber(), data) == pytest.approx(lowest, rel=1e-6)
+
+
+def test_huber_copes_with_an_exact_fit_and_copied_inputs(spark):
+    data = trainable(features_from(spark, {product: (product, product, product % 3, product) for product in range(12)}))
+    model = Huber().fit(data)
+    assert [*model.coefficients, model.intercept] == pytest.approx([0.5, 0.5, 0, 0], abs=1e-6)
+    assert 0 < model.scale < 1e-9
+
+
 @pytest.mark.parametrize("regressor", [Forest(tree_count=10), Boosting(rounds=4), Tree()])
 def test_trees_find_the_signal_and_never_see_test_labels(spark, products, split, regressor):
     model = regressor.fit(split.train)
@@ -157,13 +175,17 @@ def test_metrics_per_group(spark):
 
 
 def test_each_fold_is_judged_by_a_model_of_the_others(split):
-    (trial,) = cross_validate([Ridge()], split.train, 3)
-    expected = []
-    for fold in fold_splits(split.train, 3):
-        train, test = table_of(fold.train), table_of(fold.test)
-        *slopes, intercept, _ = ridge_by_hand(train[INPUTS], train[LABEL])
-        expected.append(r2_by_hand(test[LABEL], test[INPUTS] @ slopes + intercept))
-    assert trial.scores("r2") == pytest.approx(expected)
+    folds = deal_folds(split.train, folds=2, repeats=2)
+    by_hand = {
+        Ridge(): lambda inputs, label: ridge_by_hand(inputs, label)[:4],
+        Huber(): lambda inputs, label: huber_by_hand(inputs, label)[0],
+        Huber(alpha=20.0, epsilon=1.9): lambda inputs, label: huber_by_hand(inputs, label, 1.9, 20.0)[0],
+    }
+    tables = [(table_of(fold.train), table_of(fold.test)) for fold in starmap(folds.split, folds.numbers)]
+    for trial in cross_validate(list(by_hand), folds):
+        for r2, (train, test) in zip(trial.scores("r2"), tables, strict=True):
+            *slopes, intercept = by_hand[trial.regressor](train[INPUTS], train[LABEL])
+            assert r2 == pytest.approx(r2_by_hand(test[LABEL], test[INPUTS] @ slopes + intercept))
 
 
 @pytest.mark.parametrize("metric", ["r2", "mae"])
