@@ -108,7 +108,7 @@ class Huber(Regressor):
 
     alpha: float = 0.0001
     epsilon: float = 1.35
-    max_iter: int = 500
+    max_iter: int = 100
     tol: float = 1e-8
 
     def fit(self, data: Dataset) -> HuberModel:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.errors import SettingError
@@ -14,10 +14,12 @@ from shelfrank.operators.events import shop_events, with_recency, within_dates
 from shelfrank.operators.modes import Mode
 from shelfrank.operators.scaling import min_max_scale
 from shelfrank.operators.signals import (
+    COUNTS,
     GRAINS,
     MEASURES,
     UNREADABLE_PAYLOADS,
     WEIGHT_SUMS,
+    WEIGHTED_SIGNALS,
     in_every_feed,
     plain_measures,
     signal_totals,
@@ -86,3 +88,31 @@ def build_features(feeds: Feeds, mode: Mode, key: str, extra: Sequence[str] = ()
     skipped = totals.agg(F.sum(UNREADABLE_PAYLOADS)).first()[0] or 0
     log.info("%s features by %s: skipped %d unreadable order payloads", mode.name, key, skipped)
     return Features(scorable_signals(totals, mode, key, extra), key, mode, skipped)
+
+
+def signals_per_mode(feeds: Feeds, modes: Sequence[Mode], key: str) -> DataFrame:
+    """The signals of products or brands in several modes, from one pass over the feeds and one shuffle.
+
+    There is one row per ``mode`` and entity that is scorable in it. The columns are named after the parts they play:
+    clicks, wishlist, cart, label and units. At most one of the modes may weigh by recency.
+    """
+    if all(mode.first_date for mode in modes):
+        feeds = within_dates(feeds, min(mode.first_date for mode in modes))
+    events = shop_events(feeds, [key, "quantity", "event_time"])
+    if decays := {mode.decay for mode in modes} - {None}:
+        events = with_recency(events, *decays)
+
+    def totals_in(mode: Mode) -> Column:
+        counts = F.col("event_time").cast("date") >= mode.first_date if mode.first_date else F.lit(True)
+        names = [*plain_measures(mode.feeds), *(WEIGHT_SUMS if mode.decay else ())]
+        totals = {name: MEASURES[name].aggregate(counts) for name in names}
+        if mode.decay:
+            totals |= {name: totals[volume] * totals[weight] for name, (volume, weight) in WEIGHTED_SIGNALS.items()}
+        return F.struct(
+            F.lit(mode.name).alias("mode"),
+            (F.least(*(totals[COUNTS[feed]] for feed in mode.feeds)) > 0).alias("scorable"),
+            *(totals[name].cast("double").alias(part) for part, name in mode.signals._asdict().items()),
+        )
+
+    entities = events.groupBy(key).agg(F.array(*map(totals_in, modes)).alias("modes"))
+    return entities.select(key, F.inline("modes")).where(F.col(key).isNotNull() & F.col("scorable")).drop("scorable")

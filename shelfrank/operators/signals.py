@@ -41,9 +41,12 @@ class Measure:
     feeds: tuple[str, ...]
     field: str | None = None
 
-    def aggregate(self) -> Column:
-        in_feed = F.col("feed").isin(*self.feeds)
-        return F.count_if(in_feed) if self.field is None else sum_or_zero(F.when(in_feed, F.col(self.field)))
+    def aggregate(self, condition: Column | None = None) -> Column:
+        """The measure of the events that meet ``condition``, or of all."""
+        counts = F.col("feed").isin(*self.feeds)
+        if condition is not None:
+            counts &= condition
+        return F.count_if(counts) if self.field is None else sum_or_zero(F.when(counts, F.col(self.field)))
 
 
 MEASURES = {

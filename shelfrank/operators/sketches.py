@@ -70,6 +70,7 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
             F.count("*").alias("total"),
         )
     )
+    # Grouping by a constant leaves no row, and so no empty sketch to estimate from, when there are no values.
     merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("total").alias("total"),

@@ -43,13 +43,16 @@ def variance_inflation(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
 
     Both are null throughout if there are too few rows, or an input is constant or a linear function of the others.
     """
-    indices = range(len(inputs))
-    matrix = [[F.col(f"r_{a}_{b}") for b in indices] for a in indices]
-    pairwise = {f"r_{a}_{b}": _correlation(a, b) for a in indices for b in indices}
-    correlations = _moments(rows, inputs).withColumns(pairwise)
-    unexplained = [F.try_divide(_determinant(matrix), _determinant(_minor(matrix, i, i))) for i in indices]
-    shares = correlations.select("row_count", F.array(*unexplained).alias("unexplained"))
 
+    def unexplained(target: int) -> Column:
+        others = [index for index in range(len(inputs)) if index != target]
+        with_target = [_covariance(index, target) for index in others]
+        slopes = _solve([[_covariance(a, b) for b in others] for a in others], with_target)
+        explained = F.try_divide(_dot(slopes, with_target), _covariance(target, target))
+        return F.when(F.col(f"varies_{target}"), 1 - explained)
+
+    per_input = F.array(*map(unexplained, range(len(inputs))))
+    shares = _moments(rows, inputs).select("row_count", per_input.alias("unexplained"))
     defined = (F.col("row_count") > len(inputs)) & F.forall("unexplained", lambda share: share > _COLLINEAR)
     share = F.when(defined, F.least(F.col("unexplained")[F.col("index")], F.lit(1.0)))
     return shares.select("*", F.posexplode(F.lit(list(inputs))).alias("index", "feature")).select(
@@ -103,19 +106,14 @@ def _dot(left: Sequence[Column], right: Sequence[Column]) -> Column:
     return reduce(operator.add, map(operator.mul, left, right))
 
 
-def _minor(matrix: Matrix, row: int, column: int) -> Matrix:
-    return [cells[:column] + cells[column + 1 :] for index, cells in enumerate(matrix) if index != row]
-
-
-def _determinant(matrix: Matrix) -> Column:
-    if len(matrix) == 1:
-        return matrix[0][0]
-    signed = [-cell if index % 2 else cell for index, cell in enumerate(matrix[0])]
-    return _dot(signed, [_determinant(_minor(matrix, 0, index)) for index in range(len(matrix))])
-
-
-def _solve(symmetric: Matrix, right_side: list[Column]) -> list[Column]:
-    """Cramer's rule, which suits the three inputs of a score."""
-    whole = _determinant(symmetric)
-    replaced = ([*symmetric[:i], right_side, *symmetric[i + 1 :]] for i in range(len(symmetric)))
-    return [F.try_divide(_determinant(matrix), whole) for matrix in replaced]
+def _solve(matrix: Matrix, right_side: Sequence[Column]) -> list[Column]:
+    """Gaussian elimination, written out as expressions; null where the matrix is singular. Meant for a few inputs."""
+    (pivot, *first), *others = matrix
+    if not others:
+        return [F.try_divide(right_side[0], pivot)]
+    factors = [F.try_divide(row[0], pivot) for row in others]
+    rest = _solve(
+        [[row[j + 1] - factors[i] * cell for j, cell in enumerate(first)] for i, row in enumerate(others)],
+        [right_side[i + 1] - factor * right_side[0] for i, factor in enumerate(factors)],
+    )
+    return [F.try_divide(right_side[0] - _dot(first, rest), pivot), *rest]

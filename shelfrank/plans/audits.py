@@ -14,9 +14,9 @@ from shelfrank.operators.quality import delay_profile, profile_columns, repeat_p
 from shelfrank.operators.ranking import top_rows, with_position
 from shelfrank.operators.signals import in_every_feed
 from shelfrank.plans.defaults import AS_OF_DATE
-from shelfrank.plans.outputs import Outputs
 from shelfrank.runtime import materialize
 from shelfrank.sources.feeds import read_feed, read_feeds
+from shelfrank.sources.outputs import Outputs
 from shelfrank.sources.schemas import EVENT_FEEDS, ORDERS, VIEWS
 
 

@@ -12,8 +12,9 @@ from shelfrank.models.datasets import SEED, Dataset, deal_folds, trainable
 from shelfrank.models.grids import effort_named, random_hubers
 from shelfrank.models.importance import importances
 from shelfrank.models.metrics import regression_metrics, rmse_per_round
-from shelfrank.models.regressors import Boosting
-from shelfrank.models.validation import mean_of_known, out_of_fold_predictions, search, search_table
+from shelfrank.models.regressors import Boosting, Huber
+from shelfrank.models.reports import leaderboard, search_table, stability_table
+from shelfrank.models.validation import mean_of_known, out_of_fold_predictions, search
 from shelfrank.operators.joins import union_labelled
 from shelfrank.operators.modes import Mode, fortnight, recency
 from shelfrank.plans.defaults import AS_OF_TIME, EFFORT
@@ -95,6 +96,29 @@ def recency_huber_random_search(
     )
 
 
+def recency_huber_repeated_cross_validation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF_TIME,
+    rate: float = DEFAULT_RATE,
+    folds: int = 10,
+    repeats: int = 10,
+) -> DataFrame:
+    """Estimate how stable Huber regression is on recency-weighted brand signals, by repeated cross-validation."""
+    brands = trainable(load_features(spark, data_dir, recency(as_of, rate), "brand"))
+    dealt = deal_folds(brands.train_test().train, folds, repeats)
+    return stability_table(Huber(), dealt).withColumnRenamed("row_count", "brand_count")
+
+
+def brand_regressor_leaderboard(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF_TIME, effort: str = EFFORT
+) -> DataFrame:
+    """Compare eight kinds of regressor on fortnightly and on recency-weighted brands, to check boosting's place."""
+    searches = effort_named(effort)
+    return _for_both_modes(spark, data_dir, as_of, lambda _, brands: leaderboard(brands.train_test(), searches))
+
+
 def _for_both_modes(
     spark: SparkSession, data_dir: str, as_of: datetime, study: Callable[[Mode, Dataset], DataFrame]
 ) -> DataFrame:

@@ -10,7 +10,6 @@ from shelfrank.functions.recency import DEFAULT_RATE
 from shelfrank.operators.events import conform
 from shelfrank.operators.features import entity_totals, scorable_signals
 from shelfrank.operators.history import signals_per_rate
-from shelfrank.operators.joins import union_labelled
 from shelfrank.operators.modes import (
     ALL_TIME,
     RECENCY_SIGNALS,
@@ -32,8 +31,8 @@ from shelfrank.operators.scoring import (
     score_within_groups,
 )
 from shelfrank.plans.defaults import AS_OF_TIME, HOUSE_IMPORTANCES
-from shelfrank.plans.steps import mode_scores
-from shelfrank.runtime import materialize, run_concurrently
+from shelfrank.plans.steps import scores_per_mode
+from shelfrank.runtime import materialize
 from shelfrank.sources.feeds import read_feeds
 from shelfrank.sources.schemas import VIEWS
 
@@ -48,9 +47,8 @@ def brand_ranks_across_modes(
 ) -> DataFrame:
     """Compare each brand's score and rank over all time, the fortnight, the month and with recency weighting."""
     modes = [ALL_TIME, fortnight(as_of.date()), month(as_of.date()), recency(as_of, rate)]
-    scores = run_concurrently(spark, lambda mode: mode_scores(spark, data_dir, mode, "brand", importances), modes)
-    by_mode = {mode.name: frame.select("brand", SCORE) for mode, frame in zip(modes, scores, strict=True)}
-    ranked = with_position(union_labelled("mode", by_mode), score_order(SCORE, "brand"), ["mode"])
+    scores = scores_per_mode(spark, data_dir, modes, "brand", importances).select("mode", "brand", SCORE)
+    ranked = with_position(scores, score_order(SCORE, "brand"), ["mode"])
     all_time_position = F.max(F.when(F.col("mode") == ALL_TIME.name, F.col("position")))
     return ranked.withColumn("all_time_position", all_time_position.over(Window.partitionBy("brand")))
 

@@ -10,9 +10,9 @@ from shelfrank.operators.modes import ALL_TIME, fortnight, recency
 from shelfrank.operators.scaling import min_max_scale, scale_numeric_columns
 from shelfrank.operators.signals import AMOUNTS
 from shelfrank.plans.defaults import AS_OF_DATE, AS_OF_TIME
-from shelfrank.plans.outputs import Outputs
 from shelfrank.plans.steps import load_features, load_product_features, load_signals
 from shelfrank.runtime import run_concurrently
+from shelfrank.sources.outputs import Outputs
 
 _SCALED_NAMES = ("scaled_clicks", "scaled_wishlist", "scaled_cart", "scaled_unique_purchases", "scaled_purchases")
 

@@ -19,10 +19,10 @@ from shelfrank.operators.events import (
 )
 from shelfrank.operators.order_lines import LINE_FIELDS, explode_items, flat_items
 from shelfrank.plans.defaults import AS_OF_TIME
-from shelfrank.plans.outputs import Outputs
 from shelfrank.runtime import materialize, run_concurrently
 from shelfrank.sources.csv_files import read_feed_csv
 from shelfrank.sources.feeds import read_feed, read_feeds
+from shelfrank.sources.outputs import Outputs
 from shelfrank.sources.schemas import CSV_RECORDS, EVENT_FEEDS, ORDERS, VIEWS, Feed
 
 log = logging.getLogger(__name__)

@@ -1,21 +1,16 @@
 """Jobs that tune, compare and cross-validate the product models."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.models.datasets import deal_folds
 from shelfrank.models.grids import effort_named
-from shelfrank.models.importance import positions
 from shelfrank.models.regressors import Huber
+from shelfrank.models.reports import leaderboard, search_table, stability_table
 from shelfrank.models.selection import choose_model, selection_values, tune_contenders
-from shelfrank.models.validation import cross_validate, mean_of_known, search, search_table
 from shelfrank.plans.defaults import EFFORT
-from shelfrank.plans.outputs import Outputs
 from shelfrank.plans.steps import load_product_split
 from shelfrank.runtime import small_frame
-
-log = logging.getLogger(__name__)
+from shelfrank.sources.outputs import Outputs
 
 
 def forest_grid_search(
@@ -66,17 +61,7 @@ def best_model_selection(spark: SparkSession, data_dir: str, *, effort: str = EF
 def regressor_leaderboard(spark: SparkSession, data_dir: str, *, effort: str = EFFORT) -> DataFrame:
     """Compare eight kinds of regressor on the same folds, as a second opinion on the choice of model."""
     searches = effort_named(effort)
-    names = list(searches.leaderboard)
-    tuned = search(list(searches.leaderboard.values()), load_product_split(spark, data_dir), searches.leaderboard_folds)
-    places = positions(names, [trial.mean("r2") for trial in tuned.trials])
-    log.info("the leader, %s, has a test R2 of %s", names[places.index(1)], tuned.test.r2)
-    rows = [
-        (name, len(trial.folds), trial.mean("r2"), trial.mean("mae"), trial.mean("rmse"), place)
-        for name, trial, place in zip(names, tuned.trials, places, strict=True)
-    ]
-    return small_frame(
-        spark, rows, "model string, fold_count int, mean_r2 double, mean_mae double, mean_rmse double, position int"
-    )
+    return leaderboard(load_product_split(spark, data_dir), searches)
 
 
 def huber_repeated_cross_validation(
@@ -84,12 +69,7 @@ def huber_repeated_cross_validation(
 ) -> DataFrame:
     """Estimate how stable Huber regression is, by cross-validating it on repeatedly dealt training products."""
     dealt = deal_folds(load_product_split(spark, data_dir).train, folds, repeats)
-    (trial,) = cross_validate([Huber()], dealt)
-    means = (trial.mean("r2"), mean_of_known(abs(r2) for r2 in trial.scores("r2") if r2 is not None))
-    rows = [(*number, fold.row_count, fold.r2, *means) for number, fold in zip(dealt.numbers, trial.folds, strict=True)]
-    return small_frame(
-        spark, rows, "repeat_no int, fold_no int, product_count bigint, r2 double, mean_r2 double, mean_abs_r2 double"
-    )
+    return stability_table(Huber(), dealt).withColumnRenamed("row_count", "product_count")
 
 
 def _grid_search(spark: SparkSession, data_dir: str, model: str, effort: str, output_dir: str | None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +15,11 @@ from shelfrank.operators.scoring import SCORE, Importances, fixed_weights, impor
 from shelfrank.operators.signals import UNITS
 from shelfrank.operators.statistics import rank_correlation_matrix
 from shelfrank.plans.defaults import AS_OF_DATE, FIRST_AS_OF_DATE, HOUSE_IMPORTANCES
-from shelfrank.plans.outputs import Outputs
 from shelfrank.plans.steps import fortnight_scores, load_brand_fortnights
 from shelfrank.runtime import materialize
+from shelfrank.sources import files
 from shelfrank.sources.feeds import read_feed, read_feeds
+from shelfrank.sources.outputs import Outputs
 from shelfrank.sources.schemas import EVENT_FEEDS, VIEWS, Feeds
 from shelfrank.sources.tables import BatchId
 
@@ -112,19 +112,20 @@ def daily_signals_incremental_merge(
     """Bring the stored table of daily product signals up to date with the delivery in ``data_dir``.
 
     The delivery is merged in batches cut at the given arrival dates; rows without one go with the last. Late events
-    raise earlier days. A batch that was merged before is skipped, so a stopped run resumes where it was.
+    raise earlier days. The table remembers how far each folder has been merged, so a stopped run resumes where it
+    was and a repeated one adds nothing. New rows must therefore come in a new folder.
     """
-    feeds = read_feeds(spark, data_dir, EVENT_FEEDS)
+    feeds, delivery = read_feeds(spark, data_dir, EVENT_FEEDS), files.qualified(spark, data_dir)
     table = Outputs(spark, output_dir).dated("daily_product_signals", "event_date")
-    for number, (start, end) in enumerate(pairwise([None, *sorted(cutoffs), None])):
-        increments = daily_totals(_arrived_between(feeds, start, end), "product_id")
-        table.accumulate(increments, ["product_id"], BatchId(data_dir, number))
+    for end in [*sorted(cutoffs), date.max]:
+        merged = table.last_batch(delivery)
+        arrivals = _arrived_between(feeds, date.fromordinal(merged) if merged else date.min, end)
+        table.accumulate(daily_totals(arrivals, "product_id"), ["product_id"], BatchId(delivery, end.toordinal()))
     return table.read()
 
 
-def _arrived_between(feeds: Feeds, start: date | None, end: date | None) -> Feeds:
+def _arrived_between(feeds: Feeds, start: date, end: date) -> Feeds:
     text = F.col("timestamp")
-    readable = parse_event_date(text).isNotNull()
-    from_start = text >= start.isoformat() if start else F.lit(True)
-    kept = from_start & (text < end.isoformat()) & readable if end else from_start | ~readable
+    readable, from_start = parse_event_date(text).isNotNull(), text >= start.isoformat()
+    kept = from_start | ~readable if end == date.max else from_start & (text < end.isoformat()) & readable
     return {feed: feed.require(rows, "timestamp").where(kept) for feed, rows in feeds.items()}

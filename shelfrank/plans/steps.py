@@ -4,13 +4,24 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.models.datasets import Split, trainable
 from shelfrank.operators.events import within_dates
-from shelfrank.operators.features import Features, build_features, entity_totals, scorable_signals
+from shelfrank.operators.features import Features, build_features, entity_totals, scorable_signals, signals_per_mode
 from shelfrank.operators.history import daily_totals, fortnight_start, fortnight_totals, score_fortnights
-from shelfrank.operators.modes import ALL_TIME, RECENT_FEEDS, RECENT_PURCHASE_WEIGHT, Mode
-from shelfrank.operators.scoring import Importances, adaptive_weights, fixed_weights, importance_shares, score_features
+from shelfrank.operators.modes import ALL_TIME, RECENT_FEEDS, RECENT_PURCHASE_WEIGHT, Mode, Signals
+from shelfrank.operators.scaling import min_max_scale
+from shelfrank.operators.scoring import (
+    SCORE,
+    Importances,
+    adaptive_weights,
+    fixed_weights,
+    importance_shares,
+    popularity_score,
+    score_features,
+)
+from shelfrank.runtime import materialize
 from shelfrank.sources.feeds import read_feeds
 
 
@@ -54,6 +65,18 @@ def mode_scores(spark: SparkSession, data_dir: str, mode: Mode, key: str, import
     return score_features(load_features(spark, data_dir, mode, key), weights)
 
 
+def scores_per_mode(
+    spark: SparkSession, data_dir: str, modes: Sequence[Mode], key: str, importances: Importances
+) -> DataFrame:
+    """Like :func:`mode_scores` for several modes at once: ``mode``, the key, four scaled signals and the score."""
+    purchase_weights = F.create_map(*(F.lit(value) for mode in modes for value in (mode.name, mode.purchase_weight)))
+    weights = fixed_weights(importance_shares(importances), purchase_weights[F.col("mode")])
+    feeds = read_feeds(spark, data_dir, list(dict.fromkeys(feed for mode in modes for feed in mode.feeds)))
+    parts = Signals(*Signals._fields).scored
+    scaled = min_max_scale(materialize(signals_per_mode(feeds, modes, key)), parts, by=["mode"])
+    return scaled.select("mode", key, *parts, popularity_score(parts, weights).alias(SCORE))
+
+
 def fortnight_scores(
     spark: SparkSession, data_dir: str, as_of_dates: Sequence[date], importances: Importances
 ) -> DataFrame:

@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.recency import DEFAULT_RATE
 from shelfrank.operators.categories import with_product_category
-from shelfrank.operators.joins import repeat_for_each, union_labelled
-from shelfrank.operators.modes import ALL_TIME, recency, trailing
+from shelfrank.operators.joins import repeat_for_each
+from shelfrank.operators.modes import ALL_TIME, RECENT_SIGNALS, recency, trailing
 from shelfrank.operators.ranking import score_order, top_rows
 from shelfrank.operators.scaling import stretch
 from shelfrank.operators.scoring import SCORE, Importances, Weights, best_first, popularity_score, profile_weights
 from shelfrank.plans.defaults import AS_OF_DATE, AS_OF_TIME, HOUSE_IMPORTANCES
-from shelfrank.plans.outputs import Outputs
-from shelfrank.plans.steps import all_time_product_scores, load_product_features, mode_scores
-from shelfrank.runtime import run_concurrently
+from shelfrank.plans.steps import all_time_product_scores, load_product_features, mode_scores, scores_per_mode
 from shelfrank.sources.feeds import read_feed
+from shelfrank.sources.outputs import Outputs
 from shelfrank.sources.schemas import IMPORTANCE_PROFILES, VIEWS
 
 
@@ -30,9 +29,9 @@ def trailing_product_scores(
     importances: Importances = HOUSE_IMPORTANCES,
 ) -> DataFrame:
     """Score products on the last fortnight and the last month, each period best first."""
-    modes = [trailing(period, as_of) for period in periods]
-    scores = run_concurrently(spark, lambda mode: mode_scores(spark, data_dir, mode, "product_id", importances), modes)
-    return best_first(union_labelled("period", dict(zip(periods, scores, strict=True))), "product_id", by=["period"])
+    modes = [trailing(period, as_of) for period in dict.fromkeys(periods)]
+    scores = scores_per_mode(spark, data_dir, modes, "product_id", importances)
+    return best_first(scores.toDF("period", "product_id", *RECENT_SIGNALS.scored, SCORE), "product_id", by=["period"])
 
 
 def recency_product_scores(

@@ -179,7 +179,7 @@ class DatedTable(VersionedStore):
         if wanted:
             # At most one row per calendar date, however large the table is.
             in_force = small_frame(self.spark, wanted.items(), f"{self.date_column} date, {_WRITE} string")
-            rows = rows.where(F.col(self.date_column).between(min(wanted), max(wanted)))
+            rows = rows.where(F.col(self.date_column).between(min(wanted).isoformat(), max(wanted).isoformat()))
             rows = rows.join(F.broadcast(in_force), in_force.columns, "left_semi")
         return rows.select(*StructType.fromJson(version.schema).names)
 
@@ -190,8 +190,9 @@ class DatedTable(VersionedStore):
             raise BatchKeyError(f"the batch has rows without {self.date_column}")
         return sorted(dates)
 
-    def has_applied(self, batch: BatchId) -> bool:
-        return self.version().last_batch.get(batch.source, -1) >= batch.number
+    def last_batch(self, source: str) -> int | None:
+        """The number of the last batch that was added from ``source``."""
+        return self.version().last_batch.get(source)
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date], batch: BatchId | None = None) -> None:
         """Make ``rows`` the whole content of ``dates``. A date without rows becomes empty."""
@@ -210,7 +211,8 @@ class DatedTable(VersionedStore):
 
     def accumulate(self, increments: DataFrame, key: Sequence[str], batch: BatchId) -> None:
         """Add ``increments`` to the stored totals of their date and ``key``, unless the batch was applied before."""
-        if self.has_applied(batch):
+        last = self.last_batch(batch.source)
+        if last is not None and batch.number <= last:
             return
         totals = materialize(increments)
         dates = self.dates_in(totals)

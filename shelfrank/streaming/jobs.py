@@ -15,9 +15,9 @@ from shelfrank.operators.ranking import top_rows
 from shelfrank.operators.scoring import Importances, fixed_weights, importance_shares, score_features
 from shelfrank.operators.signals import in_every_feed
 from shelfrank.plans.defaults import AS_OF_TIME, HOUSE_IMPORTANCES
-from shelfrank.plans.outputs import Outputs
 from shelfrank.runtime import materialize, run_concurrently
 from shelfrank.sources.feeds import read_feed
+from shelfrank.sources.outputs import Outputs
 from shelfrank.sources.schemas import ORDERS, VIEWS
 from shelfrank.sources.tables import BatchId
 from shelfrank.streaming.sinks import append_rows, apply_changes, upsert_changes

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.errors import SettingError
-from shelfrank.plans.outputs import Outputs
 from shelfrank.runtime import run_concurrently
 from shelfrank.sources import files
 from shelfrank.sources.feeds import read_feed
+from shelfrank.sources.outputs import Outputs
 from shelfrank.sources.schemas import Feed, Feeds
 
 MAX_FILES_PER_BATCH = 10_000

@@ -41,6 +41,7 @@ ODD_TIMES = [
     "2023-06-20 10:00:00\n",
     "0000-00-00 00:00:00 UTC",
     "Invalid Date",
+    "0002-01-01 00:00:00 UTC",
     "1970-01-01 00:00:01 UTC",
     "2023-09-03 00:30:00 UTC",
     "2023-06-17 23:59:59.999999",

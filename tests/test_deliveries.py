@@ -53,11 +53,12 @@ def test_publishing_twice_equals_publishing_once(spark, sample_dir, tmp_path, jo
 
 
 def test_the_database_serves_the_published_scores_and_keeps_other_brands(spark, planted_dir, dirty_dir):
-    url = Database.embedded(spark).url
+    database = Database.embedded(spark)
     for data_dir in (planted_dir, dirty_dir):
-        served = publishing.scores_database_upload(spark, data_dir, url=url)
+        publishing.scores_database_upload(spark, data_dir, url=database.url)
+    served = [(brand, *map(float, values)) for brand, *values in rows_of(database.read("brand_scores"))]
     expected = [row for shop in (planted_dir, dirty_dir) for row in run_statement("brand_scores_publish", shop)[1]]
-    assert_same_rows([(brand, *map(float, values)) for brand, *values in rows_of(served)], expected)
+    assert_same_rows(served, expected)
 
 
 def test_rebuilding_some_days_replaces_only_those(spark, dirty_dir, empty_dir, tmp_path):
@@ -83,7 +84,7 @@ def test_the_daily_merge_resumes_with_the_first_unapplied_batch(spark, dirty_dir
         patch.setattr(DatedTable, "replace_dates", stop_at_second_batch)
         score_history.daily_signals_incremental_merge(spark, dirty_dir, output_dir=str(tmp_path))
 
-    for _ in range(2):
-        table = score_history.daily_signals_incremental_merge(spark, dirty_dir, output_dir=str(tmp_path))
+    for folder, cutoffs in [(dirty_dir, [date(2023, 5, 1), date(2023, 6, 10)]), (f"{dirty_dir}/", [])]:
+        table = score_history.daily_signals_incremental_merge(spark, folder, output_dir=str(tmp_path), cutoffs=cutoffs)
         assert_matches_statement(table, "daily_signals_incremental_merge", dirty_dir)
     assert DatedTable(spark, f"{tmp_path}/daily_product_signals", "event_date").version().number == 3

@@ -98,6 +98,9 @@ def test_brands_are_scored_three_ways(spark, planted_dir):
         (learned_scores.fortnightly_brand_scoring_job, "fortnight", "brand"),
         (learned_scores.monthly_brand_scoring_job, "month", "brand"),
         (learned_scores.recency_brand_scoring_job, "recency", "brand"),
+        (learned_scores.fortnightly_product_scoring_job, "fortnight", "product"),
+        (learned_scores.monthly_product_scoring_job, "month", "product"),
+        (learned_scores.recency_product_scoring_job, "recency", "product"),
     ],
 )
 def test_split_counts_weigh_the_recent_scores(spark, dirty_dir, caplog, job, mode, grain):

@@ -16,14 +16,38 @@ INPUTS = ["clicks", "adds_to_cart_from_wishlist", "no_of_adds_to_cart"]
 SCALED_INPUTS = ["scaled_clicks", "scaled_wishlist", "scaled_cart"]
 TREES, ROUNDS = 10, 3
 
+JOB_OPTIONS = {
+    feature_tables.product_train_test_split: {},
+    product_models.forest_purchase_predictions: {"trees": TREES},
+    product_models.boosted_purchase_predictions: {"rounds": ROUNDS},
+    product_models.huber_purchase_predictions: {},
+    product_models.holdout_regression_metrics: {"trees": TREES, "rounds": ROUNDS},
+    product_models.forest_signal_importance: {"trees": TREES},
+    product_models.boosted_signal_importance: {"rounds": ROUNDS},
+    product_tuning.best_model_selection: {},
+    product_tuning.regressor_leaderboard: {},
+    feature_tables.product_fold_assignment: {"folds": 3, "repeats": 2},
+    product_tuning.huber_repeated_cross_validation: {"folds": 3, "repeats": 2},
+    brand_models.brand_boosting_cross_validation: {"folds": 4, "rounds": ROUNDS},
+    brand_models.boosting_learning_curve: {"rounds": ROUNDS},
+    brand_models.brand_boosting_mae_search: {},
+    brand_models.recency_huber_random_search: {"draws": 2, "folds": 3},
+    brand_models.brand_regressor_leaderboard: {},
+    brand_models.recency_huber_repeated_cross_validation: {},
+}
+
 
 @pytest.fixture(scope="module")
 def run(spark, planted_dir):
-    def result_of(job, **options):
-        table = job(spark, planted_dir, **options).toPandas()
+    """The result of a job. All start at once, since a fit on so few rows mostly waits for the scheduler."""
+
+    def result_of(job):
+        table = job(spark, planted_dir, **JOB_OPTIONS[job]).toPandas()
         return table.set_index("product_id").sort_index() if "product_id" in table else table
 
-    return result_of
+    with ThreadPoolExecutor(4) as pool:
+        results = {job: pool.submit(result_of, job) for job in JOB_OPTIONS}
+        yield lambda job: results[job].result()
 
 
 @pytest.fixture(scope="module")
@@ -34,8 +58,8 @@ def split(run):
 @pytest.fixture(scope="module")
 def predictions(run):
     return {
-        "forest": run(product_models.forest_purchase_predictions, trees=TREES),
-        "boosting": run(product_models.boosted_purchase_predictions, rounds=ROUNDS),
+        "forest": run(product_models.forest_purchase_predictions),
+        "boosting": run(product_models.boosted_purchase_predictions),
         "huber": run(product_models.huber_purchase_predictions),
     }
 
@@ -65,7 +89,7 @@ def test_holdout_metrics_agree_with_the_predictions(run, split, predictions):
     train = split[~split.is_test]
     *slopes, intercept, _ = ridge_by_hand(train[INPUTS], train.label)
     predicted = {**predictions, "ridge": split.assign(prediction=split[INPUTS] @ slopes + intercept)}
-    metrics = run(product_models.holdout_regression_metrics, trees=TREES, rounds=ROUNDS)
+    metrics = run(product_models.holdout_regression_metrics)
     assert len(metrics) == 8
     for model, subset, *found in metrics.itertuples(index=False):
         part = predicted[model][split.is_test == (subset == "test")]
@@ -75,11 +99,11 @@ def test_holdout_metrics_agree_with_the_predictions(run, split, predictions):
 
 
 def test_tree_importances_name_the_wishlist(run):
-    forest = run(product_models.forest_signal_importance, trees=TREES).set_index("feature")
+    forest = run(product_models.forest_signal_importance).set_index("feature")
     assert forest.importance.sum() == pytest.approx(1)
     assert forest.position[INPUTS[1]] == 1 and forest.importance[INPUTS[1]] > 0.5
 
-    boosting = run(product_models.boosted_signal_importance, rounds=ROUNDS).set_index("feature")
+    boosting = run(product_models.boosted_signal_importance).set_index("feature")
     assert boosting.gain_share.idxmax() == INPUTS[1]
     assert boosting.split_share.to_numpy() == pytest.approx(boosting.split_count / boosting.split_count.sum())
     assert set(boosting.rounds) == {ROUNDS} and boosting.split_count.sum() <= 63 * ROUNDS
@@ -143,20 +167,26 @@ def best_of(table, metric):
     return table.loc[best]
 
 
-def test_the_selection_compares_the_winners_of_the_three_searches(spark, run, planted_dir, tmp_path):
-    held_out = load_product_split(spark, planted_dir).test
+def test_the_linear_model_is_selected(run):
     selection = run(product_tuning.best_model_selection).set_index("model")
     assert selection.index[selection.chosen].tolist() == selection.index[selection.best_signed].tolist() == ["huber"]
     assert set(selection.test_count) == {18}
-    for name, job, model_class in [
+
+
+@pytest.mark.parametrize(
+    ("name", "job", "model_class"),
+    [
         ("forest", product_tuning.forest_grid_search, RandomForestRegressionModel),
         ("boosting", product_tuning.boosting_grid_search, GBTRegressionModel),
         ("huber", product_tuning.huber_grid_search, HuberModel),
-    ]:
-        best = best_of(run(job, output_dir=str(tmp_path)), "r2")
-        assert (best.mean_r2, best.test_r2) == (selection.cv_r2[name], selection.test_r2[name])
-        delivered = model_class.load(Snapshot(spark, f"{tmp_path}/{name}_model").folder())
-        assert evaluate(delivered, held_out).r2 == pytest.approx(best.test_r2)
+    ],
+)
+def test_a_search_delivers_the_model_that_competes(spark, run, planted_dir, tmp_path, name, job, model_class):
+    best = best_of(job(spark, planted_dir, output_dir=str(tmp_path)).toPandas(), "r2")
+    delivered = model_class.load(Snapshot(spark, f"{tmp_path}/{name}_model").folder())
+    assert evaluate(delivered, load_product_split(spark, planted_dir).test).r2 == pytest.approx(best.test_r2)
+    entered = run(product_tuning.best_model_selection).set_index("model").loc[name]
+    assert (best.mean_r2, best.test_r2) == (entered.cv_r2, entered.test_r2)
 
 
 def test_linear_models_lead_where_purchases_are_linear(run):
@@ -167,8 +197,8 @@ def test_linear_models_lead_where_purchases_are_linear(run):
 
 
 def test_repeated_validation_uses_the_published_folds(run, split):
-    folds = run(feature_tables.product_fold_assignment, folds=3, repeats=2).dropna().join(split)
-    result = run(product_tuning.huber_repeated_cross_validation, folds=3, repeats=2)
+    folds = run(feature_tables.product_fold_assignment).dropna().join(split)
+    result = run(product_tuning.huber_repeated_cross_validation)
     assert len(result) == 6
     for row in result.itertuples():
         repeat = folds[folds.repeat_no == row.repeat_no]
@@ -180,7 +210,7 @@ def test_repeated_validation_uses_the_published_folds(run, split):
 
 
 def test_brand_cross_validation_reports_the_errors_of_its_predictions(run):
-    result = run(brand_models.brand_boosting_cross_validation, folds=4, rounds=ROUNDS)
+    result = run(brand_models.brand_boosting_cross_validation)
     assert result.groupby(["mode", "fold_no"]).size().tolist() == [15] * 8
     for _, brands in result.groupby("mode"):
         errors = ((brands.label - brands.prediction) ** 2).groupby(brands.fold_no).mean() ** 0.5
@@ -190,7 +220,7 @@ def test_brand_cross_validation_reports_the_errors_of_its_predictions(run):
 
 
 def test_training_error_falls_with_every_tree(run):
-    curves = run(brand_models.boosting_learning_curve, rounds=ROUNDS)
+    curves = run(brand_models.boosting_learning_curve)
     assert set(curves["mode"]) == {"fortnight", "recency"}
     for _, curve in curves.groupby("mode"):
         assert curve.round_no.tolist() == [1, 2, 3]
@@ -201,6 +231,15 @@ def test_training_error_falls_with_every_tree(run):
 def test_brand_searches_mark_one_best_candidate(run):
     by_mode = run(brand_models.brand_boosting_mae_search).groupby("mode")
     assert [best_of(table, "mae").test_mae < 0.1 for _, table in by_mode] == [True, True]
-    drawn = run(brand_models.recency_huber_random_search, draws=2, folds=3)
+    drawn = run(brand_models.recency_huber_random_search)
     assert drawn.candidate_no.tolist() == [0, 1, 2]
     assert best_of(drawn, "r2").test_r2 > 0.9
+
+
+def test_brand_models_are_compared_and_validated_on_training_brands(run):
+    boards = run(brand_models.brand_regressor_leaderboard)
+    assert boards.groupby("mode").position.agg(sorted).tolist() == [list(range(1, 9))] * 2
+    assert (boards.mean_r2[boards.position == 1] > 0.99).all()
+    stability = run(brand_models.recency_huber_repeated_cross_validation)
+    assert stability.groupby("repeat_no").brand_count.sum().tolist() == [42] * 10
+    assert stability.r2.median() > 0.9

@@ -241,6 +241,13 @@ def test_variance_inflation_is_null_where_no_fit_is_determined(spark, measured,
     assert rows_of(variance_inflation(rows, ["a", "b", "c"])) == [(feature, count, None, None) for feature in "abc"]
 
 
+def test_exact_collinearity_is_seen_beside_a_dwarfing_best_seller(spark, measured):
+    counts = (measured[["a", "b"]] * 50).round()
+    counts.loc[0] = [3e5, 7e4]
+    rows = spark.createDataFrame(counts.assign(c=2 * counts.a + 3 * counts.b))
+    assert rows_of(variance_inflation(rows, ["a", "b", "c"])) == [(feature, 200, None, None) for feature in "abc"]
+
+
 def test_ridge_per_group(spark, measured):
     models = ridge_per_group(spark.createDataFrame(measured), ["a", "b", "c"], "y", ["g"], alpha=1.0).collect()
     expected = [(int(g), 100, *ridge_by_hand(part[["a", "b", "c"]], part.y)) for g, part in measured.groupby("g")]

@@ -1,6 +1,10 @@
 """Stored tables and the serving database."""
 
+import json
+import uuid
+from contextlib import contextmanager
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfrank.errors import BatchKeyError, SettingError
 from shelfrank.runtime import small_frame
 from shelfrank.sources import files
+from shelfrank.sources.cassandra import Keyspace
 from shelfrank.sources.database import Database
 from shelfrank.sources.tables import BatchId, DatedTable, KeyedTable, Snapshot
 from tests.helpers import rows_of
@@ -114,7 +119,8 @@ def test_the_database_holds_every_spelling_apart_and_every_value_as_text(spark,
         database.upsert(scores(("Velmorrix", None), ("new", 1.0)), "served", "brand")
     expected = {**dict.fromkeys(BRANDS, "0.30000000000000004"), "Velmorrix": None, "new": "1.0"}
     assert sorted(rows_of(database.read("served"))) == sorted(expected.items())
-    assert rows_of(database.read("(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t")) == [("SERVED",)]
+    left_behind = spark.read.jdbc(database.url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t")
+    assert rows_of(left_behind) == [("SERVED",)]
 
 
 def test_the_database_refuses_bad_keys_and_names(spark, scores):
@@ -123,3 +129,23 @@ def test_the_database_refuses_bad_keys_and_names(spark, scores):
         database.upsert(scores(("A", 1.0), ("A", 2.0)), "served", "brand")
     with pytest.raises(SettingError):
         database.upsert(scores(("A", 1.0)), "two words", "brand")
+
+
+def test_cassandra_gets_every_row_as_bound_text(spark, scores, tmp_path):
+    @contextmanager
+    def recording_session():
+        """A stand-in for a session, which notes what it is sent in a file of its own."""
+        with (tmp_path / uuid.uuid4().hex).open("w") as record:
+
+            def send(statement, values=()):
+                print(json.dumps([statement, *values]), file=record)
+                return SimpleNamespace(result=lambda: None)
+
+            yield SimpleNamespace(execute=send, execute_async=send, prepare=lambda statement: statement)
+
+    rows = [*((brand, 0.5) for brand in BRANDS), *((f"brand {number}", None) for number in range(600))]
+    Keyspace(recording_session).upsert(scores(*rows).repartition(2), "served", "brand")
+    create, *inserts = sorted(json.loads(line) for file in tmp_path.iterdir() for line in file.read_text().splitlines())
+    assert create[0].startswith("CREATE TABLE IF NOT EXISTS served (grain text, brand text, score text")
+    assert {insert[0] for insert in inserts} == {"INSERT INTO served (grain, brand, score) VALUES ('brand', ?, ?)"}
+    assert [tuple(values) for _, *values in inserts] == sorted((brand, score and str(score)) for brand, score in rows)
