@@ -73,24 +73,32 @@ class HuberFit(NamedTuple):
     repeat_no: int = 1
     held_out: int = 0
 
+    @property
+    def problem(self) -> "HuberFit":
+        """The fit without its stopping rule. Fits of one problem take the same steps, which are measured once."""
+        return self._replace(max_iter=0, tol=0.0)
+
 
 def solve_hubers(rows: DataFrame, inputs: Sequence[str], fits: Sequence[HuberFit]) -> list[np.ndarray]:
     """The coefficients, intercept and scale of each fit, on rows that carry a ``repeat_no`` and a ``fold_no``.
 
     A fit stops once a pass lowers its objective by less than the share ``tol``, or after ``max_iter`` passes.
     """
-    best: dict[HuberFit, _Point] = {}
-    trials = [(fit, np.append(np.zeros(len(inputs) + 1), 1.0)) for fit in dict.fromkeys(fits)]
-    passes = 0
-    while trials:
-        before = {fit: best[fit].objective if fit in best else math.inf for fit, _ in trials}
+    flat_plane = np.append(np.zeros(len(inputs) + 1), 1.0)
+    starts = [(problem, flat_plane) for problem in dict.fromkeys(fit.problem for fit in fits)]
+    best = {point.fit: point for point in _measure(rows, inputs, starts)}
+    solved, passes = {}, 0
+    while running := [fit for fit in fits if fit not in solved]:
+        before = {fit.problem: best[fit.problem] for fit in running}
+        trials = [(problem, step) for problem, point in before.items() for step in point.next_steps()]
         for point in _measure(rows, inputs, trials):
-            if point.fit not in best or point.objective < best[point.fit].objective:
+            if point.objective < best[point.fit].objective:
                 best[point.fit] = point
-        improving = [fit for fit, objective in before.items() if best[fit].objective < objective * (1 - fit.tol)]
-        trials = [(fit, step) for fit in improving if passes < fit.max_iter for step in best[fit].next_steps()]
         passes += 1
-    return [best[fit].solution for fit in fits]
+        for fit in running:
+            if passes >= fit.max_iter or best[fit.problem].objective >= before[fit.problem].objective * (1 - fit.tol):
+                solved[fit] = best[fit.problem].solution
+    return [solved[fit] for fit in fits]
 
 
 def with_plane_predictions(

@@ -1,5 +1,6 @@
 """The five feeds as one table of events, and the filters and weights that apply to all of them alike."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -13,6 +14,8 @@ from shelfrank.operators.joins import union_all
 from shelfrank.operators.order_lines import LINE_FIELDS, explode_items, repair_items
 from shelfrank.sources.schemas import ORDERS, Feed, Feeds, column_type
 
+log = logging.getLogger(__name__)
+
 # The value of ``feed`` for the stand-in of an unreadable order. It has no product, brand or category.
 UNREADABLE_ORDER = "unreadable_order"
 
@@ -94,6 +97,18 @@ def count_unreadable_times(feeds: Feeds, fields: Sequence[str] = ("event_date",)
     return {feed.name: found.get(feed.name, dict.fromkeys(fields, 0)) for feed in feeds}
 
 
+def log_unreadable_times(feeds: Feeds, fields: Sequence[str] = ("event_date",)) -> None:
+    """Count and log the times that can't be read."""
+    for feed, counts in count_unreadable_times(feeds, fields).items():
+        for field, count in counts.items():
+            log_unreadable(f"times in {feed}.{_TIME_FIELDS[field][0]}", count)
+
+
+def log_unreadable(what: str, count: int) -> None:
+    """Log how many values had to be skipped, as a warning if there were any."""
+    log.log(logging.WARNING if count else logging.INFO, "skipped %d unreadable %s", count, what)
+
+
 def _field(rows: DataFrame, feed: Feed, field: str) -> Column:
     if field in _TIME_FIELDS:
         column, parse = _TIME_FIELDS[field]

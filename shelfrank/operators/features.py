@@ -1,6 +1,5 @@
 """The feature table: one row of signals per product, brand or category that occurs in all four feeds."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.errors import SettingError
 from shelfrank.operators.categories import brand_categories, totals_with_line_categories
-from shelfrank.operators.events import shop_events, with_recency, within_dates
+from shelfrank.operators.events import log_unreadable, shop_events, with_recency, within_dates
 from shelfrank.operators.modes import Mode
 from shelfrank.operators.scaling import min_max_scale
 from shelfrank.operators.signals import (
@@ -28,8 +27,6 @@ from shelfrank.operators.signals import (
 from shelfrank.runtime import materialize
 from shelfrank.sources.schemas import VIEWS, Feeds
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Features:
@@ -86,7 +83,7 @@ def build_features(feeds: Feeds, mode: Mode, key: str, extra: Sequence[str] = ()
     totals = entity_totals(feeds, mode, key, [*extra, UNREADABLE_PAYLOADS])
     totals = materialize(totals.where(in_every_feed(mode.feeds) | (F.col(UNREADABLE_PAYLOADS) > 0)))
     skipped = totals.agg(F.sum(UNREADABLE_PAYLOADS)).first()[0] or 0
-    log.info("%s features by %s: skipped %d unreadable order payloads", mode.name, key, skipped)
+    log_unreadable(f"order payloads in mode {mode.name}", skipped)
     return Features(scorable_signals(totals, mode, key, extra), key, mode, skipped)
 
 

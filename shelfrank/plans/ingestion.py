@@ -1,6 +1,5 @@
 """Jobs that load, conform and clean the raw feeds."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,8 @@ from shelfrank.operators.events import (
     UNREADABLE_ORDER,
     conform,
     conform_all,
-    count_unreadable_times,
+    log_unreadable,
+    log_unreadable_times,
     whole_lines,
     with_recency,
 )
@@ -25,8 +25,6 @@ from shelfrank.sources.feeds import read_feed, read_feeds
 from shelfrank.sources.outputs import Outputs
 from shelfrank.sources.schemas import CSV_RECORDS, EVENT_FEEDS, ORDERS, VIEWS, Feed
 
-log = logging.getLogger(__name__)
-
 
 def feed_csv_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Export the five feeds as headed CSV and load them from there with their declared types.
@@ -63,7 +61,7 @@ def csv_delivery_ingest(spark: SparkSession, data_dir: str, *, output_dir: str |
 def feed_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conform all five feeds: one name for the product id, parsed event and arrival times, and the event date."""
     feeds = read_feeds(spark, data_dir, EVENT_FEEDS)
-    log.info("unreadable times: %s", count_unreadable_times(feeds, ["event_date", "arrival_date"]))
+    log_unreadable_times(feeds, ["event_date", "arrival_date"])
     events = conform_all(feeds, ["id", "product_id", "event_time", "arrival_time"])
     return events.withColumn("event_date", F.col("event_time").cast("date"))
 
@@ -72,7 +70,7 @@ def order_items_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every readable order to one row per item, with main and fallback keys side by side and unrepaired."""
     orders = conform(read_feed(spark, data_dir, ORDERS), ORDERS, ["id", "original_timestamp", "products"]).drop("feed")
     items = materialize(explode_items(orders.withColumnRenamed("id", "order_id"), LINE_FIELDS))
-    log.info("skipped %d unreadable order payloads", items.where(F.col("item").isNull()).count())
+    log_unreadable("order payloads", items.where(F.col("item").isNull()).count())
     return flat_items(items)
 
 
@@ -80,7 +78,7 @@ def order_lines_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw orders into repaired lines: fallback keys, typed numbers, defaults, and a category from the brand."""
     feeds = read_feeds(spark, data_dir, [ORDERS, VIEWS])
     lines = materialize(whole_lines(feeds[ORDERS]))
-    log.info("skipped %d unreadable order payloads", lines.where(F.col("feed") == UNREADABLE_ORDER).count())
+    log_unreadable("order payloads", lines.where(F.col("feed") == UNREADABLE_ORDER).count())
     return clean_order_lines(lines, brand_categories(feeds[VIEWS]))
 
 
