@@ -31,7 +31,7 @@ def whole_number(text: Column) -> Column:
     Wholeness is decided on the digits, since a double can't tell large neighbouring ids apart.
     """
     digits = F.regexp_replace(text, r"[eE].*|\D", "")
-    significant = F.rtrim(digits, F.lit("0"))
+    significant = F.regexp_extract(digits, r"^\d*[1-9]", 0)
     places_needed = F.length(F.regexp_extract(text, r"\.(\d*)", 1)) - (F.length(digits) - F.length(significant))
     exponent = F.nullif(F.regexp_extract(text, r"[eE](.*)", 1), F.lit("")).try_cast("smallint")
     return (

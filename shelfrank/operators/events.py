@@ -60,11 +60,17 @@ def whole_lines(orders: DataFrame) -> DataFrame:
 def shop_events(feeds: Feeds, fields: Sequence[str]) -> DataFrame:
     """Everything that counts towards a score: the rows of the feeds, with orders taken as their lines.
 
-    Totalling this one table takes a single shuffle, where totalling each feed and joining would take one per feed.
+    Besides ``fields`` there is ``units_sold``, which only lines have. Totalling this one table takes a single
+    shuffle, where totalling each feed and joining would take one per feed.
     """
-    return union_all(
-        line_events(rows, fields) if feed == ORDERS else conform(rows, feed, fields) for feed, rows in feeds.items()
-    )
+
+    def events_of(feed: Feed) -> DataFrame:
+        if feed != ORDERS:
+            return conform(feeds[feed], feed, fields).withColumn("units_sold", F.lit(None).cast("double"))
+        lines = line_events(feeds[feed], list(dict.fromkeys([*fields, "quantity"])))
+        return lines.select("feed", *fields, F.col("quantity").alias("units_sold"))
+
+    return union_all(map(events_of, feeds))
 
 
 def within_dates(feeds: Feeds, first: date, last: date | None = None) -> Feeds:

@@ -55,7 +55,7 @@ def entity_totals(feeds: Feeds, mode: Mode, key: str, extra: Sequence[str] = ())
         feeds = within_dates(feeds, mode.first_date)
 
     measures = [*plain_measures(mode.feeds), *extra]
-    fields = [key, *sorted({MEASURES[name].field for name in measures} - {None})]
+    fields = [key, *sorted({MEASURES[name].field for name in extra} - {None})]
     if key == "category":
         fields.append("brand")
     if mode.decay:
@@ -95,7 +95,7 @@ def signals_per_mode(feeds: Feeds, modes: Sequence[Mode], key: str) -> DataFrame
     """
     if all(mode.first_date for mode in modes):
         feeds = within_dates(feeds, min(mode.first_date for mode in modes))
-    events = shop_events(feeds, [key, "quantity", "event_time"])
+    events = shop_events(feeds, [key, "event_time"])
     if decays := {mode.decay for mode in modes} - {None}:
         events = with_recency(events, *decays)
 

@@ -39,7 +39,7 @@ def fortnight_start(last: date) -> date:
 
 def daily_totals(feeds: Feeds, key: str) -> DataFrame:
     """Row counts per feed and units sold, for each non-null ``key`` and ``event_date``."""
-    events = shop_events(feeds, [key, "event_date", "quantity"])
+    events = shop_events(feeds, [key, "event_date"])
     totals = signal_totals(events, [key, "event_date"], plain_measures(feeds))
     return totals.where(F.col(key).isNotNull() & F.col("event_date").isNotNull())
 
@@ -63,7 +63,7 @@ def signals_per_rate(feeds: Feeds, key: str, as_of: datetime, rates: Sequence[fl
     weight_fields = {check_rate(rate): f"weight_{index}" for index, rate in enumerate(rates)}
     if not weight_fields:
         raise SettingError("at least one inverse decay rate is needed")
-    events = shop_events(feeds, [key, "quantity", "event_time"])
+    events = shop_events(feeds, [key, "event_time"])
     aged = events.withColumn("age_days", age_in_days(F.col("event_time"), as_of))
     weights = {field: recency_weight(F.col("age_days"), rate) for rate, field in weight_fields.items()}
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numbers import read_as, whole_number
 from shelfrank.functions.payloads import payload_items, payload_value_kinds
 from shelfrank.functions.times import parse_event_date
+from shelfrank.runtime import spread_single_file
 from shelfrank.sources.schemas import ORDERS, column_type
 
 LINE_FIELDS = ("product_id", "brand", "name", "category", "price", "quantity")
@@ -31,6 +32,11 @@ def item_keys(fields: Sequence[str]) -> dict[str, str]:
     return {key: column_type(field) for field in fields for key in (field, FALLBACK_KEYS.get(field)) if key}
 
 
+def orders_with_products(orders: DataFrame) -> DataFrame:
+    """The orders that have a payload, ready to be parsed on all cores."""
+    return spread_single_file(ORDERS.require(orders, "products").where(F.col("products").isNotNull()))
+
+
 def explode_items(orders: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per item: the order's columns, ``item_no`` from 1, and ``item`` with the text behind ``fields``.
 
@@ -38,7 +44,7 @@ def explode_items(orders: DataFrame, fields: Sequence[str]) -> DataFrame:
     """
     items = F.coalesce(payload_items(F.col("products"), item_keys(fields)), F.array(F.lit(None)))
     return (
-        _with_payload(orders)
+        orders_with_products(orders)
         .select("*", F.posexplode(items).alias("item_no", "item"))
         .withColumn("item_no", F.col("item_no") + 1)
         .drop("products")
@@ -69,7 +75,7 @@ def repair_items(items: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def unreadable_orders(orders: DataFrame) -> DataFrame:
     """The orders whose payload is present but can't be read, with their raw text."""
-    return _with_payload(orders).where(payload_items(F.col("products"), ["product_id"]).isNull())
+    return orders_with_products(orders).where(payload_items(F.col("products"), ["product_id"]).isNull())
 
 
 def inspect_orders(orders: DataFrame) -> DataFrame:
@@ -77,7 +83,7 @@ def inspect_orders(orders: DataFrame) -> DataFrame:
 
     The status is 'missing', 'unreadable', 'empty' or 'ok'. An unreadable order is kept whole in ``broken_order``.
     """
-    parsed = ORDERS.require(orders, "original_timestamp", "products").withColumn(
+    parsed = spread_single_file(ORDERS.require(orders, "original_timestamp", "products")).withColumn(
         "items", payload_items(F.col("products"), item_keys(["product_id", "brand"]))
     )
     status = (
@@ -99,15 +105,11 @@ def inspect_orders(orders: DataFrame) -> DataFrame:
 
 def item_key_profile(orders: DataFrame) -> DataFrame:
     """Every key that occurs in an item, with the number of items holding each kind of value under it."""
-    entries = _with_payload(orders).select(F.inline(payload_value_kinds(F.col("products"))))
+    entries = orders_with_products(orders).select(F.inline(payload_value_kinds(F.col("products"))))
     kinds = [F.count_if(F.col("kind") == kind).alias(f"{kind}_values") for kind in ("null", "text", "number", "other")]
     return entries.groupBy("item_key").agg(F.count("*").alias("item_count"), *kinds)
 
 
-def _with_payload(orders: DataFrame) -> DataFrame:
-    return ORDERS.require(orders, "products").where(F.col("products").isNotNull())
-
-
 def _field_text(item: Column, field: str) -> Column:
     given = F.when(item[field] != PLACEHOLDER, item[field])
     if field not in FALLBACK_KEYS:

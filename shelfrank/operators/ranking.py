@@ -18,11 +18,6 @@ def sort_descending(rows: DataFrame, column: str, *tie_breaks: str, by: Sequence
     return rows.orderBy(*by, F.desc_nulls_last(column), *tie_breaks)
 
 
-def score_order(score: str, key: str) -> Order:
-    """Best first, with scores compared at nine significant digits; ties and nulls go by ``key``."""
-    return [comparable(F.col(score)).desc_nulls_last(), key]
-
-
 def with_position(rows: DataFrame, order: Order, by: Sequence[str] = (), name: str = "position") -> DataFrame:
     """Number the rows of each group of ``by`` from 1 in ``order``, which should tell all different rows apart.
 
@@ -47,6 +42,15 @@ def with_position(rows: DataFrame, order: Order, by: Sequence[str] = (), name: s
     return numbered.select(*rows.columns, name)
 
 
+def with_score_position(
+    rows: DataFrame, score: str, key: str, by: Sequence[str] = (), name: str = "position"
+) -> DataFrame:
+    """Number rows best first, with scores compared at nine significant digits; ties and nulls go by ``key``."""
+    # As a column the rounding is done once per row; as a sort expression it would be done in every comparison.
+    compared = rows.withColumn("_compared", comparable(F.col(score)))
+    return with_position(compared, [F.desc_nulls_last("_compared"), key], by, name).drop("_compared")
+
+
 def with_mean_rank(rows: DataFrame, value: str, key: str, by: Sequence[str], name: str = "mean_rank") -> DataFrame:
     """Rank each group's rows by ``value``, equal values sharing their mean rank. ``key`` is unique in a group."""
     numbered = with_position(rows, [value, key], by, "_position")
@@ -55,10 +59,12 @@ def with_mean_rank(rows: DataFrame, value: str, key: str, by: Sequence[str], nam
 
 
 def top_rows(rows: DataFrame, order: Order, count: int, by: Sequence[str] = ()) -> DataFrame:
-    """The first ``count`` rows of each group in ``order``, with their ``position``.
+    """The first ``count`` rows in ``order``, overall or of each group of ``by``, with their ``position``.
 
     Spark applies the limit in every task before the shuffle, so a large group moves no more than a small one.
     """
+    if not by:
+        numbered = with_position(rows.orderBy(*order).limit(count), order)
+        return numbered.withColumn("position", F.col("position").cast("int"))
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    candidates = rows if by else rows.orderBy(*order).limit(count)
-    return candidates.withColumn("position", position).where(F.col("position") <= count)
+    return rows.withColumn("position", position).where(F.col("position") <= count)

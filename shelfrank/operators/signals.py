@@ -51,7 +51,7 @@ class Measure:
 
 MEASURES = {
     **{name: Measure((feed.name,)) for feed, name in COUNTS.items()},
-    UNITS: Measure((ORDERS.name,), "quantity"),
+    UNITS: Measure((ORDERS.name,), "units_sold"),
     UNREADABLE_PAYLOADS: Measure((UNREADABLE_ORDER,)),
     "purchase_price": Measure((ORDERS.name,), "price"),
     "wishlist_price": Measure((WISHLIST_ADDS.name, WISHLIST_MOVES.name), "price"),

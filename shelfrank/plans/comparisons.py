@@ -20,7 +20,7 @@ from shelfrank.operators.modes import (
     month,
     recency,
 )
-from shelfrank.operators.ranking import score_order, with_position
+from shelfrank.operators.ranking import with_score_position
 from shelfrank.operators.scaling import min_max_scale
 from shelfrank.operators.scoring import (
     SCORE,
@@ -48,7 +48,7 @@ def brand_ranks_across_modes(
     """Compare each brand's score and rank over all time, the fortnight, the month and with recency weighting."""
     modes = [ALL_TIME, fortnight(as_of.date()), month(as_of.date()), recency(as_of, rate)]
     scores = scores_per_mode(spark, data_dir, modes, "brand", importances).select("mode", "brand", SCORE)
-    ranked = with_position(scores, score_order(SCORE, "brand"), ["mode"])
+    ranked = with_score_position(scores, SCORE, "brand", by=["mode"])
     all_time_position = F.max(F.when(F.col("mode") == ALL_TIME.name, F.col("position")))
     return ranked.withColumn("all_time_position", all_time_position.over(Window.partitionBy("brand")))
 
@@ -89,7 +89,7 @@ def new_product_recency_lift(
         popularity_score(weighted, weights).alias("recency_score"),
     )
     for side in ("plain", "recency"):
-        ranked = with_position(ranked, score_order(f"{side}_score", "product_id"), name=f"{side}_position")
+        ranked = with_score_position(ranked, f"{side}_score", "product_id", name=f"{side}_position")
 
     arrivals = conform(feeds[VIEWS], VIEWS, ["product_id", "arrival_date"])
     first_seen = arrivals.groupBy("product_id").agg(F.min("arrival_date").alias("first_seen"))

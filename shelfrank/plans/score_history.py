@@ -10,7 +10,7 @@ from shelfrank.functions.numbers import comparable
 from shelfrank.functions.times import parse_event_date
 from shelfrank.operators.history import daily_totals, date_range, score_fortnights, view_peaks
 from shelfrank.operators.modes import FORTNIGHT_DAYS, RECENT_PURCHASE_WEIGHT, fortnight
-from shelfrank.operators.ranking import score_order, with_position
+from shelfrank.operators.ranking import with_score_position
 from shelfrank.operators.scoring import SCORE, Importances, fixed_weights, importance_shares
 from shelfrank.operators.signals import UNITS
 from shelfrank.operators.statistics import rank_correlation_matrix
@@ -48,7 +48,7 @@ def fortnight_rank_movers(
     """Find the brands that rose, fell, entered or left the ranking between two consecutive fortnights."""
     sides = {"previous": as_of - _FORTNIGHT, "current": as_of}
     scores = fortnight_scores(spark, data_dir, list(sides.values()), importances).select("as_of", "brand", SCORE)
-    ranked = with_position(scores.dropna(), score_order(SCORE, "brand"), ["as_of"])
+    ranked = with_score_position(scores.dropna(), SCORE, "brand", by=["as_of"])
     side_by_side = ranked.groupBy("brand").agg(
         *(
             F.max(F.when(F.col("as_of") == day, F.col(column))).alias(f"{side}_{name}")
@@ -118,9 +118,10 @@ def daily_signals_incremental_merge(
     feeds, delivery = read_feeds(spark, data_dir, EVENT_FEEDS), files.qualified(spark, data_dir)
     table = Outputs(spark, output_dir).dated("daily_product_signals", "event_date")
     for end in [*sorted(cutoffs), date.max]:
-        merged = table.last_batch(delivery)
-        arrivals = _arrived_between(feeds, date.fromordinal(merged) if merged else date.min, end)
-        table.accumulate(daily_totals(arrivals, "product_id"), ["product_id"], BatchId(delivery, end.toordinal()))
+        merged_until = date.fromordinal(table.last_batch(delivery) or 1)
+        if merged_until < end:
+            increments = materialize(daily_totals(_arrived_between(feeds, merged_until, end), "product_id"))
+            table.accumulate(increments, ["product_id"], BatchId(delivery, end.toordinal()))
     return table.read()
 
 

@@ -6,11 +6,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.functions.numbers import comparable
 from shelfrank.functions.recency import DEFAULT_RATE
 from shelfrank.operators.categories import with_product_category
 from shelfrank.operators.joins import repeat_for_each
 from shelfrank.operators.modes import ALL_TIME, RECENT_SIGNALS, recency, trailing
-from shelfrank.operators.ranking import score_order, top_rows
+from shelfrank.operators.ranking import top_rows
 from shelfrank.operators.scaling import stretch
 from shelfrank.operators.scoring import SCORE, Importances, Weights, best_first, popularity_score, profile_weights
 from shelfrank.plans.defaults import AS_OF_DATE, AS_OF_TIME, HOUSE_IMPORTANCES
@@ -57,7 +58,7 @@ def top_products_per_category(
     """List the most popular products of each category, for category pages."""
     scores = all_time_product_scores(spark, data_dir, importances).where(F.col(SCORE).isNotNull())
     placed = with_product_category(scores, read_feed(spark, data_dir, VIEWS))
-    top = top_rows(placed, score_order(SCORE, "product_id"), count, by=["category"])
+    top = top_rows(placed, [comparable(F.col(SCORE)).desc(), "product_id"], count, by=["category"])
     return top.select("category", "position", "product_id", SCORE)
 
 

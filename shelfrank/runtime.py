@@ -61,6 +61,18 @@ def freeze(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def input_file_count(frame: DataFrame) -> int:
+    """How many files ``frame`` reads, without fetching their names one by one."""
+    return len(frame._jdf.inputFiles())
+
+
+def spread_single_file(frame: DataFrame) -> DataFrame:
+    """Before costly work on each row, deal out a lone file, which may give just one task. Other input stays put."""
+    if frame.isStreaming or input_file_count(frame) != 1:
+        return frame
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A handful of Python rows as a local relation, which needs no Python worker to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -183,12 +183,9 @@ class DatedTable(VersionedStore):
             rows = rows.join(F.broadcast(in_force), in_force.columns, "left_semi")
         return rows.select(*StructType.fromJson(version.schema).names)
 
-    def dates_in(self, rows: DataFrame) -> list[date]:
-        """The dates that ``rows`` touch."""
-        dates = [day for (day,) in rows.select(self.date_column).distinct().collect()]
-        if None in dates:
-            raise BatchKeyError(f"the batch has rows without {self.date_column}")
-        return sorted(dates)
+    def dates(self) -> list[date]:
+        """The dates that have been written."""
+        return sorted(map(date.fromisoformat, self.version().write_of_date))
 
     def last_batch(self, source: str) -> int | None:
         """The number of the last batch that was added from ``source``."""
@@ -209,18 +206,24 @@ class DatedTable(VersionedStore):
             last_batch=version.last_batch | ({batch.source: batch.number} if batch else {}),
         )
 
-    def accumulate(self, increments: DataFrame, key: Sequence[str], batch: BatchId) -> None:
-        """Add ``increments`` to the stored totals of their date and ``key``, unless the batch was applied before."""
-        last = self.last_batch(batch.source)
-        if last is not None and batch.number <= last:
-            return
-        totals = materialize(increments)
-        dates = self.dates_in(totals)
-        if self.exists():
-            totals = totals.unionByName(self.read(dates))
-        by = [self.date_column, *key]
-        sums = [F.sum(column).alias(column) for column in totals.columns if column not in by]
-        self.replace_dates(totals.groupBy(*by).agg(*sums).select(*totals.columns), dates, batch)
+    def accumulate(self, increments: DataFrame, key: Sequence[str], batch: BatchId) -> list[date]:
+        """Add ``increments`` to the stored totals of their date and ``key``, unless the batch was applied before.
+
+        Returns their dates. They are read twice, so pass a materialized table.
+        """
+        dates, last = self._dates_in(increments), self.last_batch(batch.source)
+        if last is None or batch.number > last:
+            parts = increments.unionByName(self.read(dates)) if self.exists() else increments
+            by = [self.date_column, *key]
+            sums = [F.sum(column).alias(column) for column in parts.columns if column not in by]
+            self.replace_dates(parts.groupBy(*by).agg(*sums).select(*parts.columns), dates, batch)
+        return dates
+
+    def _dates_in(self, rows: DataFrame) -> list[date]:
+        dates = [day for (day,) in rows.select(self.date_column).distinct().collect()]
+        if None in dates:
+            raise BatchKeyError(f"the batch has rows without {self.date_column}")
+        return sorted(dates)
 
 
 def require_unique_keys(batch: DataFrame, key: Sequence[str]) -> None:

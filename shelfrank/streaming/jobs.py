@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.recency import DEFAULT_RATE
 from shelfrank.operators.categories import brand_categories, clean_order_lines
-from shelfrank.operators.events import conform, in_trailing_windows, whole_lines
+from shelfrank.operators.events import conform, whole_lines
 from shelfrank.operators.features import Features, entity_totals, scorable_signals
 from shelfrank.operators.modes import ALL_TIME, FORTNIGHT_DAYS, recency
 from shelfrank.operators.order_lines import unreadable_orders
@@ -20,6 +20,7 @@ from shelfrank.sources.feeds import read_feed
 from shelfrank.sources.outputs import Outputs
 from shelfrank.sources.schemas import ORDERS, VIEWS
 from shelfrank.sources.tables import BatchId
+from shelfrank.streaming.increments import changed_windows, new_views, sharing_a_window
 from shelfrank.streaming.sinks import append_rows, apply_changes, upsert_changes
 from shelfrank.streaming.sources import stream_feeds
 
@@ -68,15 +69,23 @@ def stream_brand_category_lookup(
 def stream_sliding_fortnight_clicks(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep each brand's clicks over a 14-day window that slides daily."""
+    """Keep each brand's clicks over a 14-day window that slides daily.
+
+    A view is counted once, into its day. Only the daily totals are spread over the 14 windows they belong to.
+    """
     outputs = Outputs(spark, output_dir)
-    views = conform(stream_feeds(spark, data_dir, [VIEWS], outputs, batches)[VIEWS], VIEWS, ["brand", "event_date"])
-    windows = in_trailing_windows(views, FORTNIGHT_DAYS, "last_date").dropna()
-    clicks = windows.groupBy("last_date", "brand").agg(F.count("*").alias("clicks"))
-    bounded = clicks.select(F.date_sub("last_date", FORTNIGHT_DAYS - 1).alias("first_date"), "*")
-    table = outputs.keyed("fortnight_clicks", ["last_date", "brand"])
-    upsert_changes(bounded, table, outputs.path("progress/fortnight_clicks"))
-    return table.read()
+    daily = outputs.dated("daily_brand_clicks", "event_date")
+    windows = outputs.keyed("fortnight_clicks", ["last_date", "brand"])
+
+    def refresh(batch: DataFrame, batch_no: int) -> None:
+        increments = materialize(batch.groupBy("event_date", "brand").agg(F.count("*").alias("clicks")).dropna())
+        dates = daily.accumulate(increments, ["brand"], BatchId(VIEWS.name, batch_no))
+        nearby = daily.read(sharing_a_window(daily.dates(), dates, FORTNIGHT_DAYS))
+        windows.upsert(changed_windows(nearby, increments, "brand", FORTNIGHT_DAYS))
+
+    views = stream_feeds(spark, data_dir, [VIEWS], outputs, batches)[VIEWS]
+    apply_changes(conform(views, VIEWS, ["brand", "event_date"]), refresh, outputs.path("progress/fortnight_clicks"))
+    return windows.read()
 
 
 def stream_recency_brand_scores(
@@ -115,32 +124,16 @@ def stream_daily_top_products(
 ) -> DataFrame:
     """Keep a live list of each day's most viewed products, counting a view that is sent again only once."""
     outputs = Outputs(spark, output_dir)
-    clicks, lists = outputs.dated("daily_clicks", "event_date"), outputs.dated("daily_top_products", "event_date")
+    clicks = outputs.dated("daily_product_clicks", "event_date")
+    lists = outputs.dated("daily_top_products", "event_date")
 
     def refresh(touched: DataFrame, batch_no: int) -> None:
         new = touched.where(F.col("new_views") > 0).groupBy("event_date", "product_id")
         increments = materialize(new.agg(F.sum("new_views").alias("clicks")))
-        clicks.accumulate(increments, ["product_id"], BatchId(VIEWS.name, batch_no))
-        dates = clicks.dates_in(increments)
+        dates = clicks.accumulate(increments, ["product_id"], BatchId(VIEWS.name, batch_no))
         top = top_rows(clicks.read(dates), [F.desc("clicks"), "product_id"], count, by=["event_date"])
         lists.replace_dates(top.select("event_date", "position", "product_id", "clicks"), dates)
 
     views = stream_feeds(spark, data_dir, [VIEWS], outputs, batches)[VIEWS]
-    apply_changes(_new_views(views), refresh, outputs.path("progress/daily_top_products"))
+    apply_changes(new_views(views), refresh, outputs.path("progress/daily_top_products"))
     return lists.read()
-
-
-def _new_views(views: DataFrame) -> DataFrame:
-    """A streaming aggregate whose changed rows tell, as ``new_views``, how many views a batch added.
-
-    ``dropDuplicates`` would shuffle every copy of a view to one task; an aggregate combines the copies first. A view
-    is new if only the current batch has held it. Views without an id can't be repeats, so each batch counts its own.
-    """
-    dated = conform(views, VIEWS, ["id", "product_id", "event_date"]).dropna(subset=["product_id", "event_date"])
-    anonymous = F.col("id").isNull()
-    stamped = dated.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy("event_date", "product_id", "id", F.when(anonymous, F.col("batch_time")).alias("batch")).agg(
-        F.count("*").alias("copies"), (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    )
-    new_views = F.when(anonymous, F.col("copies")).otherwise(F.col("is_new").cast("bigint"))
-    return seen.select("event_date", "product_id", new_views.alias("new_views"))

@@ -9,7 +9,7 @@ from shelfrank.sources.tables import KeyedTable
 
 
 def apply_changes(totals: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Hand ``apply`` the rows of a streaming aggregate that each batch changed, with the batch's number.
+    """Hand ``apply`` the rows that each batch added or changed, with the batch's number.
 
     After a stop the last batch may be handed over again, with the same rows.
     """

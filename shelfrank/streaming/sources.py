@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.errors import SettingError
-from shelfrank.runtime import run_concurrently
+from shelfrank.runtime import input_file_count, run_concurrently
 from shelfrank.sources import files
 from shelfrank.sources.feeds import read_feed
 from shelfrank.sources.outputs import Outputs
@@ -31,7 +31,7 @@ def stream_feeds(spark: SparkSession, data_dir: str, feeds: Sequence[Feed], outp
 
     def stream(feed: Feed) -> DataFrame:
         stored, folder = feed.require(read_feed(spark, data_dir, feed)), f"{data_dir}/{feed.name}.parquet"
-        file_count = len(stored.inputFiles())
+        file_count = input_file_count(stored)
         if not files.is_folder(spark, folder):
             file_count = max(file_count, batches)
             replay = outputs.snapshot(f"replay/{feed.name}")

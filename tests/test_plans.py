@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfrank.operators.events import whole_lines
 from shelfrank.operators.order_lines import inspect_orders, item_key_profile, unreadable_orders
@@ -10,14 +11,22 @@ from shelfrank.plans import audits, feature_tables, supplied_scores, totals
 from shelfrank.sources.feeds import read_feed
 from shelfrank.sources.schemas import ORDERS
 from tests.helpers import physical_plan
+from tests.shops import dirty_shop, land_files
 
 
-def test_a_feature_table_takes_one_shuffle_and_no_join(spark, dirty_dir):
-    plan = physical_plan(feature_tables.recency_brand_signals(spark, dirty_dir))
-    assert plan.count("hashpartitioning(") == 1
+def test_a_feature_table_takes_one_shuffle_and_no_join(spark, tmp_path):
+    for file_name in ("first", "second"):
+        data_dir = land_files(tmp_path, dirty_shop(), file_name)
+    plan = physical_plan(feature_tables.recency_brand_signals(spark, data_dir))
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
     assert "Join" not in plan and "Python" not in plan
 
 
+def test_orders_in_a_single_file_are_parsed_on_all_cores(spark, dirty_dir):
+    lines = whole_lines(read_feed(spark, dirty_dir, ORDERS))
+    assert lines.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+
+
 def test_the_window_and_the_needed_columns_reach_the_scans(spark, dirty_dir):
     plan = physical_plan(feature_tables.fortnight_brand_signals(spark, dirty_dir))
     assert plan.count("GreaterThanOrEqual(original_timestamp,2023-06-18)") == 4
@@ -25,6 +34,11 @@ def test_the_window_and_the_needed_columns_reach_the_scans(spark, dirty_dir):
     assert read == {"brand", "original_timestamp", "price", "quantity", "products"}
 
 
+def test_counting_a_feed_reads_only_its_key(spark, dirty_dir):
+    schemas = set(re.findall(r"ReadSchema: struct<(.*)>", physical_plan(audits.unscored_products(spark, dirty_dir))))
+    assert schemas == {"f0_:bigint", "product_id:bigint", "products:string"}
+
+
 @pytest.mark.parametrize("job", [audits.unscored_products, totals.brand_purchase_lookup])
 def test_a_filter_on_lines_does_not_parse_payloads_again(spark, dirty_dir, job):
     assert physical_plan(job(spark, dirty_dir)).count("from_json(") == 1

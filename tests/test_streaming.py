@@ -11,7 +11,7 @@ from shelfrank.streaming import jobs
 from tests.helpers import assert_matches_statement, assert_same_rows, rows_of
 from tests.shops import dirty_shop, land_files
 
-STATEFUL_JOBS = [
+TABLE_KEEPING_JOBS = [
     jobs.stream_product_signals,
     jobs.stream_brand_category_lookup,
     jobs.stream_sliding_fortnight_clicks,
@@ -25,7 +25,7 @@ def land_half(folder, half, feeds=EVENT_FEEDS):
     return land_files(folder / "data", {feed: shop[feed][half::2] for feed in feeds}, f"half-{half}")
 
 
-@pytest.mark.parametrize("job", STATEFUL_JOBS)
+@pytest.mark.parametrize("job", TABLE_KEEPING_JOBS)
 def test_a_stream_that_stops_just_after_a_write_recounts_nothing(spark, tmp_path, monkeypatch, job):
     output_dir = f"{tmp_path}/out"
     job(spark, land_half(tmp_path, 0), output_dir=output_dir)
@@ -66,3 +66,19 @@ def test_a_stored_table_is_replayed_in_batches_and_only_once(spark, dirty_dir, t
         lookup = jobs.stream_brand_category_lookup(spark, dirty_dir, output_dir=str(tmp_path), batches=4)
     assert len(list(tmp_path.glob("brand_categories/versions/*.json"))) == 4
     assert_matches_statement(lookup, "stream_brand_category_lookup", dirty_dir)
+
+
+def test_a_late_view_rewrites_only_its_own_windows(spark, tmp_path):
+    def land(file_name, *views):
+        rows = [{"brand": brand, "original_timestamp": f"2023-{day} 10:00:00"} for brand, day in views]
+        data_dir = land_files(tmp_path / "data", {VIEWS: rows}, file_name)
+        return jobs.stream_sliding_fortnight_clicks(spark, data_dir, output_dir=f"{tmp_path}/out")
+
+    land("first", ("A", "05-01"), ("A", "05-02"), ("A", "05-28"), ("A", "05-29"), ("B", "05-15"))
+    windows = land("late", ("A", "05-15")).collect()
+    assert sum(window.clicks for window in windows) == 6 * 14
+
+    last_write = VersionedStore(spark, f"{tmp_path}/out/fortnight_clicks").version().writes[-1]
+    (folder,) = tmp_path.glob(f"out/fortnight_clicks/data/*{last_write}")
+    rewritten = sorted(spark.read.parquet(str(folder)).collect())
+    assert [(window.brand, window.clicks) for window in rewritten] == [("A", 2), *[("A", 1)] * 12, ("A", 2)]
