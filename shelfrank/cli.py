@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from shelfrank.catalog import JOBS
 from shelfrank.errors import ShelfrankError
+from shelfrank.runtime import remove_intermediate_tables
 from shelfrank.session import build_session
 from shelfrank.sources.csv_files import write_csv
 
@@ -58,6 +59,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             run(spark, arguments)
         except ShelfrankError as error:
             raise SystemExit(f"{arguments.job}: {error}") from error
+        finally:
+            remove_intermediate_tables(spark)
 
 
 def _options(job: Callable) -> list[inspect.Parameter]:

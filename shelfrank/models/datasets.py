@@ -95,10 +95,8 @@ def training_table(features: Features) -> DataFrame:
 def prepare(features: Features, seed: int = SEED) -> Dataset:
     """Turn the training table into a dataset, however few rows it has."""
     table, key, inputs = training_table(features), features.key, features.mode.signals.inputs
-    smallest = [F.min(F.when(F.col(name) > 0, F.col(name))) for name in inputs]
-    count, *floors = table.agg(F.count("*"), *smallest).first()
-
-    levels = {f"_level_{name}": _level(F.col(name), floor) for name, floor in zip(inputs, floors, strict=True)}
+    count, *spans = table.agg(F.count("*"), *map(_log_span, inputs)).first()
+    levels = {f"_level_{name}": _level(F.col(name), span) for name, span in zip(inputs, spans, strict=True)}
     rows = with_position(table, _shuffled(key, seed, F.lit(1)), name=PLACE).withColumns(levels)
     rows = VectorAssembler(inputCols=list(inputs), outputCol=INPUT_VECTOR).transform(rows)
     rows = VectorAssembler(inputCols=list(levels), outputCol=LEVEL_VECTOR).transform(rows)
@@ -158,7 +156,16 @@ def _shuffled(key: str, seed: int, repeat_no: Column) -> Order:
     return [F.xxhash64(F.lit(seed), repeat_no, key), key]
 
 
-def _level(scaled: Column, floor: float | None) -> Column:
-    """0 for the lowest value; the others, which run from ``floor`` to 1, get 1 to ``INPUT_LEVELS - 1``."""
-    steps_per_log = (INPUT_LEVELS - 2) / -math.log(floor) if floor and floor < 1 else 0.0
-    return F.when(scaled > 0, INPUT_LEVELS - 1 + F.rint(F.ln(scaled) * steps_per_log)).otherwise(0.0)
+def _log_span(scaled: str) -> Column:
+    """How far the logarithms of an input reach below 0, stray tiny values apart.
+
+    It is a whole number, so that the order of the sums behind it can't move a level.
+    """
+    logs = F.ln(scaled)
+    return F.ceil(-F.greatest(F.min(logs), F.avg(logs) - 2 * F.stddev_pop(logs)))
+
+
+def _level(scaled: Column, log_span: int | None) -> Column:
+    """0 for the lowest value, and from 1 to ``INPUT_LEVELS - 1`` for the others."""
+    steps_below_top = F.rint(-F.ln(scaled) * (INPUT_LEVELS - 2) / (log_span or 1))
+    return F.when(scaled > 0, F.greatest(INPUT_LEVELS - 1 - steps_below_top, F.lit(1.0))).otherwise(0.0)

@@ -37,9 +37,11 @@ class Regressor:
     """Parameters from which a model can be fitted. The model adds ``prediction`` to the rows of any dataset."""
 
     def fit(self, data: Dataset) -> Model:
+        """Learn the label of ``data`` from its inputs."""
         raise NotImplementedError
 
     def describe(self) -> str:
+        """The parameters as text, for reports."""
         return ", ".join(f"{name}={value}" for name, value in asdict(self).items())
 
 

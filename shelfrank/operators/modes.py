@@ -32,10 +32,12 @@ class Signals(NamedTuple):
 
     @property
     def inputs(self) -> tuple[str, str, str]:
+        """What models predict from."""
         return self.clicks, self.wishlist, self.cart
 
     @property
     def scored(self) -> tuple[str, str, str, str]:
+        """What a score is the weighted mean of."""
         return *self.inputs, self.units
 
 

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfrank.errors import SettingError
+from shelfrank.sources.files import locate
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 16
@@ -20,6 +22,8 @@ MAX_CONCURRENT_ACTIONS = 16
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_own_tables: dict[str, list[str]] = defaultdict(list)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -49,10 +53,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a checkpoint, a Parquet table lets each later pass read only its columns, and tells the planner its size.
     """
     folder = scratch_dir(frame.sparkSession, "table")
-    frame.write.parquet(folder)
+    frame.write.mode("errorifexists").parquet(folder)
+    _own_tables[frame.sparkSession.sparkContext.applicationId].append(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def remove_intermediate_tables(spark: SparkSession) -> None:
+    """Remove the tables that :func:`materialize` created in this application, once no result needs them any more."""
+    for folder in _own_tables.pop(spark.sparkContext.applicationId, []):
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def freeze(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, as a checkpoint that keeps the partitions and the order of their rows."""
     spark = frame.sparkSession

@@ -1,4 +1,4 @@
-"""Small-file access on whichever file system the session can reach. Nothing here deletes."""
+"""Small-file access on whichever file system the session can reach."""
 
 import uuid
 from contextlib import closing
@@ -7,27 +7,33 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that ``path`` is on, and the path as it knows it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a folder is at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The full address of ``path``, which is the same however the path was spelled."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of ``folder``, sorted; none if it is absent."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -36,7 +42,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a UTF-8 file, which may be compressed; None if the file is empty."""
     jvm = spark._jvm
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
     with closing(file_system.open(location)) as stored:
         stream = stored if codec is None else codec.createInputStream(stored)
@@ -45,14 +51,9 @@ def first_line(spark: SparkSession, path: str) -> str | None:
 
 def create_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that appears whole or not at all. An existing one is never replaced."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode())
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"another writer created {path} first")
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -21,15 +21,19 @@ class Outputs:
         log.info("outputs go to %s", self.folder)
 
     def path(self, name: str) -> str:
+        """Where the output ``name`` lies."""
         return f"{self.folder}/{name}"
 
     def snapshot(self, name: str) -> Snapshot:
+        """An output that each run replaces wholly."""
         return Snapshot(self.spark, self.path(name))
 
     def keyed(self, name: str, key: Sequence[str]) -> KeyedTable:
+        """A table that runs upsert into."""
         return KeyedTable(self.spark, self.path(name), key)
 
     def dated(self, name: str, date_column: str) -> DatedTable:
+        """A table that runs change date by date."""
         return DatedTable(self.spark, self.path(name), date_column)
 
     def export_csv(self, name: str, rows: DataFrame) -> str:

@@ -34,6 +34,7 @@ class Feed:
 
     @property
     def schema(self) -> str:
+        """The columns and their types, as Spark readers take them."""
         return ", ".join(f"`{column}` {column_type(column)}" for column in self.columns)
 
     @property

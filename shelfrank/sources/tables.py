@@ -51,6 +51,7 @@ class VersionedStore:
         self.path = path
 
     def exists(self) -> bool:
+        """Whether anything has been put in force yet."""
         return self._has_version(1)
 
     def version(self) -> Version:
@@ -114,9 +115,11 @@ class Snapshot(VersionedStore):
         return self._folder(self._existing_version().writes[0])
 
     def replace(self, rows: DataFrame) -> None:
+        """Put ``rows`` in force as a Parquet table."""
         self.replace_with(rows.write.parquet)
 
     def read(self) -> DataFrame:
+        """The table in force."""
         return self.spark.read.parquet(self.folder())
 
 
@@ -130,6 +133,7 @@ class KeyedTable(VersionedStore):
         self.key = list(key)
 
     def read(self) -> DataFrame:
+        """The latest row of every key."""
         version = self._existing_version()
         return self._latest_rows(version.writes, version.schema)
 

@@ -1,7 +1,10 @@
 """Reading feeds from Parquet and CSV, and ingesting raw CSV records. All rows, sound or broken, are made up."""
 
+import csv
 import gzip
+import io
 import random
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -104,3 +107,34 @@ def test_loading_a_delivery_again_adds_nothing(spark, tmp_path):
     cart = KeyedTable(spark, f"{tmp_path}/out/cart_adds", ["record_id"])
     assert sorted(row.id for row in cart.read().collect()) == ["c1", "c2"]
     assert cart.version().number == 2
+
+
+def record_by_hand(feed, text):
+    """The status and main cells of a record, by Python's own CSV reader."""
+    if text == ",".join(feed.columns):
+        return "header", *[None] * 8
+    try:
+        (values,) = csv.reader(io.StringIO(text, newline=""), strict=True)
+        cells = {column: value or None for column, value in zip(feed.columns, values, strict=True)}
+    except (csv.Error, ValueError):
+        return "malformed", *[None] * 8
+
+    def number(column):
+        return float(cells[column]) if re.fullmatch(r"-?\d+(\.\d+)?", cells.get(column) or "") else None
+
+    product = number(feed.product_column)
+    return (
+        *("ok", cells["id"], int(product) if product is not None and product.is_integer() else None),
+        *(cells.get("brand"), cells.get("category"), number("price"), number("quantity")),
+        *(cells["original_timestamp"], cells.get("products")),
+    )
+
+
+def test_the_sample_delivery_is_parsed_as_python_would(spark, sample_dir):
+    feeds = {feed.name: feed for feed in EVENT_FEEDS}
+    expected = [
+        (record["record_id"], record["feed"], *record_by_hand(feeds[record["feed"]], record["record_text"]))
+        for record in pq.read_table(f"{sample_dir}/csv_records.parquet").to_pylist()
+    ]
+    assert {row[2] for row in expected} == {"ok", "header", "malformed"}
+    assert_same_rows(rows_of(csv_delivery_ingest(spark, sample_dir)), expected)

@@ -3,11 +3,15 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfrank.operators.categories import brand_categories
+from shelfrank.operators.joins import join_lookup
 from shelfrank.operators.order_lines import unreadable_orders
 from shelfrank.sources.feeds import read_feed
 from shelfrank.sources.schemas import EVENT_FEEDS, ORDERS, VIEWS
 from shelfrank.sources.tables import VersionedStore
 from shelfrank.streaming import jobs
+from shelfrank.streaming.sinks import append_rows
+from shelfrank.streaming.sources import read_feed_stream
 from tests.helpers import assert_matches_statement, assert_same_rows, rows_of
 from tests.shops import dirty_shop, land_files
 
@@ -82,3 +86,13 @@ def test_a_late_view_rewrites_only_its_own_windows(spark, tmp_path):
     (folder,) = tmp_path.glob(f"out/fortnight_clicks/data/*{last_write}")
     rewritten = sorted(spark.read.parquet(str(folder)).collect())
     assert [(window.brand, window.clicks) for window in rewritten] == [("A", 2), *[("A", 1)] * 12, ("A", 2)]
+
+
+def test_a_stream_joins_a_lookup_that_is_too_large_to_broadcast(spark, tmp_path):
+    data_dir = land_half(tmp_path, 0, [VIEWS])
+    views = read_feed(spark, data_dir, VIEWS)
+    stream = read_feed_stream(spark, f"{data_dir}/{VIEWS.name}.parquet", VIEWS, files_per_batch=1)
+    joined = join_lookup(stream.select("brand", "id"), brand_categories(views), ["brand"], max_broadcast_bytes=0)
+    append_rows(joined, f"{tmp_path}/joined", f"{tmp_path}/progress")
+    expected = views.select("brand", "id").join(brand_categories(views), "brand", "left")
+    assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/joined")), rows_of(expected))
