@@ -10,8 +10,8 @@ from shelfrank.errors import SettingError, TrainingError
 from shelfrank.plans import learned_scores
 from shelfrank.sources.schemas import ORDERS
 from shelfrank.sources.tables import KeyedTable, Snapshot
-from tests.helpers import min_max, statement_table
-from tests.shops import planted_counts, planted_shop, shop_from_counts, write_shop
+from tests.helpers import assert_same_rows, min_max, rows_of, statement_table
+from tests.shops import dirty_shop, land_files, planted_counts, planted_shop, shop_from_counts, write_shop
 
 WEIGHTS = ["w_clicks", "w_wishlist", "w_cart"]
 
@@ -115,6 +115,15 @@ def test_split_counts_weigh_the_recent_scores(spark, dirty_dir, caplog, job, mod
     assert scores.popularity_score.between(0, 1).all()
 
 
+def test_learned_scores_depend_on_neither_row_order_nor_file_layout(spark, dirty_dir, tmp_path):
+    for part in range(3):
+        land_files(tmp_path, {feed: rows[::-1][part::3] for feed, rows in dirty_shop().items()}, f"part-{part}")
+    as_stored, reordered = (
+        learned_scores.recency_brand_scoring_job(spark, data_dir, rounds=3) for data_dir in (dirty_dir, str(tmp_path))
+    )
+    assert_same_rows(rows_of(reordered), rows_of(as_stored))
+
+
 def test_a_bad_rate_is_refused_before_anything_is_read(spark):
     with pytest.raises(SettingError):
         learned_scores.recency_brand_scoring_job(spark, "no such folder", rate=0.5)
