@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import read_as
 from shelfrank.functions.text import csv_cells, unquote_cell
-from shelfrank.runtime import spread_single_file
+from shelfrank.runtime import spread_over_cores
 from shelfrank.sources.schemas import CSV_RECORDS, EVENT_FEEDS, Feed, column_type
 
 OK, HEADER, MALFORMED = "ok", "header", "malformed"
@@ -27,7 +27,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         .otherwise(MALFORMED)
     )
     return (
-        spread_single_file(CSV_RECORDS.require(records))
+        spread_over_cores(CSV_RECORDS.require(records))
         .withColumn("cells", csv_cells(F.col("record_text")))
         .withColumn("status", status)
         .withColumns({column: _cell(column) for column in _ALL_COLUMNS})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numbers import read_as, whole_number
 from shelfrank.functions.payloads import payload_items, payload_value_kinds
 from shelfrank.functions.times import parse_event_date
-from shelfrank.runtime import spread_single_file
+from shelfrank.runtime import spread_over_cores
 from shelfrank.sources.schemas import ORDERS, column_type
 
 LINE_FIELDS = ("product_id", "brand", "name", "category", "price", "quantity")
@@ -34,7 +34,7 @@ def item_keys(fields: Sequence[str]) -> dict[str, str]:
 
 def orders_with_products(orders: DataFrame) -> DataFrame:
     """The orders that have a payload, ready to be parsed on all cores."""
-    return spread_single_file(ORDERS.require(orders, "products").where(F.col("products").isNotNull()))
+    return spread_over_cores(ORDERS.require(orders, "products").where(F.col("products").isNotNull()))
 
 
 def explode_items(orders: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -83,7 +83,7 @@ def inspect_orders(orders: DataFrame) -> DataFrame:
 
     The status is 'missing', 'unreadable', 'empty' or 'ok'. An unreadable order is kept whole in ``broken_order``.
     """
-    parsed = spread_single_file(ORDERS.require(orders, "original_timestamp", "products")).withColumn(
+    parsed = spread_over_cores(ORDERS.require(orders, "original_timestamp", "products")).withColumn(
         "items", payload_items(F.col("products"), item_keys(["product_id", "brand"]))
     )
     status = (

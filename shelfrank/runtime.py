@@ -14,11 +14,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfrank.errors import SettingError
-from shelfrank.sources.files import locate
+from shelfrank.sources.files import file_size, locate
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 16
 
+_ROW_GROUP_BYTES = 128 << 20
+_MIN_TASK_BYTES = 256 << 10
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -78,11 +81,20 @@ def input_file_count(frame: DataFrame) -> int:
     return len(frame._jdf.inputFiles())
 
 
-def spread_single_file(frame: DataFrame) -> DataFrame:
-    """Before costly work on each row, deal out a lone file, which may give just one task. Other input stays put."""
-    if frame.isStreaming or input_file_count(frame) != 1:
+def spread_over_cores(frame: DataFrame) -> DataFrame:
+    """Before costly work on each row, deal out a scan that would leave most cores idle. Any other stays put.
+
+    A file that can be split gives a task per 128 MB, which is as fine as Parquet's row groups usually allow.
+    """
+    if frame.isStreaming:
+        return frame
+    cores, file_count = frame.sparkSession.sparkContext.defaultParallelism, input_file_count(frame)
+    if not 0 < 2 * file_count <= cores:
         return frame
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
+    size = sum(file_size(frame.sparkSession, address) for address in frame.inputFiles())
+    busy = min(frame._jdf.rdd().getNumPartitions(), max(file_count, size // _ROW_GROUP_BYTES))
+    wanted = min(cores, size // _MIN_TASK_BYTES)
+    return frame.repartition(wanted) if 0 < 2 * busy <= wanted else frame
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import uuid
 from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -25,6 +26,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
+def file_size(spark: SparkSession, address: str) -> int:
+    """The bytes of a file, given by the URI that Spark reports for it."""
+    file_system, location = locate(spark, unquote(address))
+    return file_system.getFileStatus(location).getLen()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full address of ``path``, which is the same however the path was spelled."""
     file_system, location = locate(spark, path)
