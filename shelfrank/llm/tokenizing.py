@@ -108,6 +108,8 @@ class PieceEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = (roles[:-1] & _GAP > 0) & (roles[1:] & _WORD_START > 0)
         is_cut[1:-1] |= (roles[:-1] & _LETTER > 0) & (roles[1:] & _PUNCTUATION > 0)
+        # White space at the end of a text doesn't lead the first word of the next.
+        is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
