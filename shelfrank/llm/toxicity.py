@@ -208,4 +208,5 @@ def _pairing_rows(sample: DataFrame, features: pa.Array, identity_terms: Groups,
 def _vectors(size: int, indices: pa.ListArray, values: pa.ListArray) -> pa.StructArray:
     """Sparse vectors in the layout in which MLlib stores them."""
     columns = [np.zeros(len(indices), np.int8), np.full(len(indices), size, np.int32), indices, values]
-    return pa.StructArray.from_arrays(columns, fields=list(to_arrow_type(VectorUDT.sqlType())))
+    layout = to_arrow_type(VectorUDT.sqlType())
+    return pa.StructArray.from_arrays(columns, layout.names).cast(layout)
