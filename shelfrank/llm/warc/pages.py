@@ -52,7 +52,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     A response's size and digest are measured on the ``payload`` that is read; a revisit's are those it states.
     """
-    records = read_warc(spark, folder).where(F.col("record_type").isin("response", "revisit"))
+    records = read_warc(spark, folder, F.col("record_type").isin("response", "revisit"))
     is_response = F.col("record_type") == "response"
     stated_bytes = F.substring_index("http_head", " ", -1).try_cast("bigint")
     stated_digest = F.substring_index("payload_digest", ":", -1)

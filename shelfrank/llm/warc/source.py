@@ -16,8 +16,9 @@ from itertools import chain
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -64,17 +65,24 @@ _FILE_BYTES = 128 << 20
 _BYTES_PER_HEAD = 1 << 10
 
 
-def read_warc(spark: SparkSession, path: str, *, payloads: bool = True, skip_damaged: bool = False) -> DataFrame:
-    """The records of one archive, or of all ``.warc`` and ``.warc.gz`` files under a folder.
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", *, payloads: bool = True, skip_damaged: bool = False
+) -> DataFrame:
+    """The records that meet ``where``, in one archive or in all ``.warc`` and ``.warc.gz`` files under a folder.
 
     ``headers`` holds all WARC headers by their names in lower case. The block of an HTTP record is split into
     ``http_head`` and ``payload``; any other block is the payload. Without ``payloads`` no block is decoded.
     A damaged file fails the job, unless ``skip_damaged`` keeps its records up to the damage and logs a warning.
+
+    Only ``where`` is pushed into the scan. Spark 4.1 keeps the predicates last pushed into a Python source for all
+    queries on the same DataFrame, so pushing those that are added later would silently cost other queries their rows.
     """
     _register(spark)
     options = {"payloads": payloads, "skipDamaged": skip_damaged}
     options["minPartitions"] = spark.sparkContext.defaultParallelism
-    return spark.read.format(WarcDataSource.name()).options(**options).load(qualified(spark, path))
+    records = spark.read.format(WarcDataSource.name()).options(**options).load(qualified(spark, path))
+    # No predicate moves past one that Spark takes for nondeterministic.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, folder: str, *, gzip_level: int = 1, file_bytes: int = _FILE_BYTES) -> None:
