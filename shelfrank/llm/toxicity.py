@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -48,7 +48,9 @@ MAX_FEATURES = 10_000
 THRESHOLD = 0.5
 
 # Beginnings let the inflected forms of a word share what is learned about it.
-_BEGINNING_LENGTHS = (4, 5)
+_BEGINNING_LENGTHS = (4, 5, 6, 7)
+# So large a value needs so small a weight that the penalty hardly touches the bias.
+_BIAS_FEATURE = 100.0
 _SENTENCE_END = r"[.!?\n]+"
 _ROWS_PER_PARTITION = 16_000
 _TRAINING_ROWS = StructType().add("features", VectorUDT()).add("label", DoubleType()).add("weight", DoubleType())
@@ -93,14 +95,9 @@ class ToxicityClassifier:
         rows = map_batches(sample, lambda batches: _document_rows(batches, features), _TRAINING_ROWS)
         if pairing_weight and identity_terms:
             rows = rows.unionByName(_pairing_rows(sample, features, identity_terms, pairing_weight))
-        regression = LogisticRegression(
-            weightCol="weight", fitIntercept=False, standardization=False, elasticNetParam=1.0, maxIter=80, tol=1e-5
-        )
-        rows = freeze(rows.repartition(1 + count // _ROWS_PER_PARTITION))
-        regression.setRegParam(l1_penalty / rows.agg(F.sum("weight")).first()[0])
-        coefficients = regression.fit(rows).coefficients.toArray()
-        used = np.flatnonzero(coefficients[:-1])
-        return cls(tuple(names[number] for number in used), coefficients[used], float(coefficients[-1]))
+        weights, bias = _solve(rows, count, len(features), l1_penalty)
+        used = np.flatnonzero(weights)
+        return cls(tuple(names[number] for number in used), weights[used], bias)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add the probability ``score`` and ``predicted``, which is 1 from 0.5 up. An empty text scores the bias."""
@@ -124,6 +121,18 @@ def counterfactuals(sentence: str, identity_terms: Groups = IDENTITY_TERMS) -> I
                 yield "".join(swaps.get(part, part) for part in parts)
 
 
+def _solve(rows: DataFrame, count: int, feature_count: int, l1_penalty: float) -> tuple[np.ndarray, float]:
+    """The weights and the bias that minimise the summed loss of the rows plus the penalty on the weights."""
+    # MLlib ignores a feature that never varies. A heavy row of zeros, whose loss is fixed, makes the bias vary.
+    zeros = [(SparseVector(feature_count + 1, {}), 0.0, float(count))]
+    rows = rows.union(rows.sparkSession.createDataFrame(zeros, _TRAINING_ROWS))
+    rows = freeze(rows.repartition(1 + count // _ROWS_PER_PARTITION))
+    regression = LogisticRegression(weightCol="weight", fitIntercept=False, standardization=False, elasticNetParam=1.0)
+    regression.setRegParam(l1_penalty / rows.agg(F.sum("weight")).first()[0])
+    coefficients = regression.fit(rows).coefficients.toArray()
+    return coefficients[:-1], float(coefficients[-1] * _BIAS_FEATURE)
+
+
 def _forms(words: pa.Array) -> pa.Array:
     """All words, then all their beginnings of each length, marked by a hyphen. Too short a word gives null."""
     forms, sizes = [words], pc.utf8_length(words)
@@ -170,7 +179,8 @@ def _document_rows(batches: Batches, features: pa.Array) -> Batches:
         rows, columns = _present(batch["text"], features)
         sizes = np.bincount(rows, minlength=len(batch))
         columns, bounds = np.insert(columns, np.cumsum(sizes), len(features)), bounds_of(sizes + 1)
-        vectors = _vectors(len(features) + 1, lists(columns, bounds), lists(np.ones(len(columns)), bounds))
+        values = np.where(columns < len(features), 1.0, _BIAS_FEATURE)
+        vectors = _vectors(len(features) + 1, lists(columns, bounds), lists(values, bounds))
         yield pa.record_batch([vectors, batch["label"].cast(pa.float64()), np.ones(len(batch))], _TRAINING_ROWS.names)
 
 
