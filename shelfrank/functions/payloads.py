@@ -4,6 +4,7 @@ A payload is a JSON list of objects, in which strings may also be single-quoted
 ``False`` stand for their JSON counterparts. It is parsed by Spark's JSON reader and never evaluated.
 """
 
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -24,6 +25,7 @@ _MAY_NEED_RESPELLING = rf"[:,\[]\s*+(?![\"'{{])(?:{'|'.join(_JSON_WORDS)}|{_FRAG
 
 _JSON_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _TEXT_MARK = "~"
+_SEAL = f"s{secrets.token_hex(8)}"
 
 
 def payload_items(payload: Column, keys: Sequence[str]) -> Column:
@@ -66,14 +68,17 @@ def _whole_list(text: Column, item_type: DataType) -> Column:
     """Parse ``text`` if all of it is one list of objects.
 
     On its own the JSON reader ignores what follows the first value and takes a lone object for a list. Inside an
-    envelope that has to close properly, it rejects both.
+    envelope that has to close properly, it rejects both. The envelope's name and last entry are a random seal, so no
+    payload can close it early or open one of its own.
     """
-    schema = StructType([StructField("lists", ArrayType(ArrayType(item_type))), StructField("fault", StringType())])
-    envelope = F.from_json(F.concat(F.lit('{"lists":['), text, F.lit(",null]}")), schema, _JSON_OPTIONS)
+    key = item_type.names[0] if isinstance(item_type, StructType) else "seal"
+    schema = StructType([StructField(_SEAL, ArrayType(ArrayType(item_type))), StructField("fault", StringType())])
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',[{{"{key}":"{_SEAL}"}}]]}}'))
+    envelope = F.from_json(sealed, schema, _JSON_OPTIONS)
 
     def unwrap(parsed: Column) -> Column:
-        items = F.get(parsed["lists"], 0)
-        intact = parsed["fault"].isNull() & (F.size(parsed["lists"]) == 2)
+        items = F.get(parsed[_SEAL], 0)
+        intact = parsed["fault"].isNull() & (F.get(F.get(parsed[_SEAL], 1), 0)[key] == _SEAL)
         return F.when(intact & ~F.exists(items, lambda item: item.isNull()), items)
 
     return _once(envelope, unwrap)

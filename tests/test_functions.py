@@ -114,6 +114,7 @@ def test_anything_but_one_list_of_objects_is_unreadable(apply):
     payloads += ["[", '[{"a": "x', '[{"a": 1}', '[{"a": 1}]]', '[{"a": 1}] x', "[{}], [{}]", "[{}] + [{}]", "[{},]"]
     payloads += ["[{'a': 1 + 1}]", "[{'c': len('ab')}]", '[{"c": NaN}]', '[{"a": 01}]', '[{"a": 1.5.5}]', "[{a: 1}]"]
     payloads += ['[{"a": "\\q"}]', '[{"c": "\\q"}]', '[{"a": "raw\nbreak"}]', '[{"a": Nonesuch}]', "[{}] // note"]
+    payloads += ['[{"a": 1}],null]} junk', '[{"a": 1}],[]]}', '[{"a": 1}],null],"x":[1', '[]],"lists":[[{"a": 1}]']
     assert items_of(apply, payloads) == [None] * len(payloads)
     assert apply(payload_value_kinds, payloads) == [None] * len(payloads)
 
