@@ -10,7 +10,7 @@ class SettingError(ShelfrankError):
 
 
 class FeedError(ShelfrankError):
-    """A feed is absent, or lacks a column that the job needs."""
+    """A feed is absent, lacks a column that the job needs, or has a file that changed after it was counted."""
 
 
 class TrainingError(ShelfrankError):
@@ -19,3 +19,11 @@ class TrainingError(ShelfrankError):
 
 class BatchKeyError(ShelfrankError):
     """A batch for a keyed table holds a null or repeated key."""
+
+
+class ValueSizeError(ShelfrankError):
+    """A value is longer than the serving database can store."""
+
+
+class SavedModelError(ShelfrankError):
+    """A model that should be loaded is absent, or was saved only in part."""

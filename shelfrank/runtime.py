@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,13 +15,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfrank.errors import SettingError
-from shelfrank.sources.files import file_size, locate
+from shelfrank.sources.files import locate, size_of
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 16
 
+# Set to false for CSV exports whose cells hold no line breaks. Many tasks can then read one large file.
+LINE_BREAKS_SETTING = "spark.shelfrank.csv.lineBreaksInCells"
+
 _ROW_GROUP_BYTES = 128 << 20
-_MIN_TASK_BYTES = 256 << 10
+_MIN_TASK_BYTES = 128 << 10
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -88,12 +92,13 @@ def spread_over_cores(frame: DataFrame) -> DataFrame:
     """
     if frame.isStreaming:
         return frame
-    cores, file_count = frame.sparkSession.sparkContext.defaultParallelism, input_file_count(frame)
-    if not 0 < 2 * file_count <= cores:
+    spark, cores = frame.sparkSession, frame.sparkSession.sparkContext.defaultParallelism
+    if 2 * input_file_count(frame) > cores:
         return frame
-    size = sum(file_size(frame.sparkSession, address) for address in frame.inputFiles())
-    busy = min(frame._jdf.rdd().getNumPartitions(), max(file_count, size // _ROW_GROUP_BYTES))
-    wanted = min(cores, size // _MIN_TASK_BYTES)
+    sizes = {address: size_of(spark, unquote(address)) for address in frame.inputFiles()}
+    splittable = (".parquet", ".csv") if spark.conf.get(LINE_BREAKS_SETTING, None) == "false" else ".parquet"
+    busy = sum(max(1, size // _ROW_GROUP_BYTES * address.endswith(splittable)) for address, size in sizes.items())
+    wanted = min(cores, sum(sizes.values()) // _MIN_TASK_BYTES)
     return frame.repartition(wanted) if 0 < 2 * busy <= wanted else frame
 
 

@@ -1,5 +1,6 @@
 """Headed CSV files in the RFC 4180 dialect."""
 
+import uuid
 from collections import defaultdict
 from functools import reduce
 from urllib.parse import unquote
@@ -7,16 +8,18 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.errors import FeedError
-from shelfrank.functions.numbers import nan_to_null, read_as
-from shelfrank.runtime import run_concurrently
+from shelfrank.errors import FeedError, SettingError
+from shelfrank.functions.numbers import read_as
+from shelfrank.runtime import LINE_BREAKS_SETTING, MAX_CONCURRENT_ACTIONS, input_file_count, run_concurrently
 from shelfrank.sources import files
 from shelfrank.sources.schemas import Feed, column_type
 
 # Spark's defaults escape quotes with a backslash and trim cells on writing; both would alter payloads and brands.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Left unset, the character that escapes the escape is NUL, which the reader would then drop from quoted cells.
-_READING = {"multiLine": True, "enforceSchema": False, "charToEscapeQuoteEscaping": '"'}
+_READING = {"enforceSchema": False, "charToEscapeQuoteEscaping": '"'}
+
+_EXPORT_MARK = "_EXPORT"
 
 # A file whose cells hold line breaks is read by a single task, so no file may grow without bound.
 MAX_ROWS_PER_FILE = 1_000_000
@@ -27,12 +30,32 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(folder)
 
 
+def publish_csv(rows: DataFrame, folder: str) -> None:
+    """Make ``rows`` the only CSV files directly in ``folder``, so that readers need to know nothing but that path.
+
+    The files are written beside it and then swapped in. The export that was there is kept under ``<folder>.earlier``.
+    A folder that holds anything but an export is refused.
+    """
+    spark = rows.sparkSession
+    folder = files.qualified(spark, folder)
+    if (present := files.list_names(spark, folder)) and _EXPORT_MARK not in present:
+        raise SettingError(f"{folder} holds something other than an earlier export")
+    export_id = uuid.uuid4().hex
+    draft = f"{folder}.{export_id}.draft"
+    write_csv(rows, draft)
+    files.create_text_file(spark, f"{draft}/{_EXPORT_MARK}", export_id)
+    if files.exists(spark, folder):
+        files.move(spark, folder, f"{folder}.earlier/before-{export_id}")
+    files.move(spark, draft, folder)
+
+
 def read_csv(spark: SparkSession, paths: str | list[str], schema: str | None = None) -> DataFrame:
     """Read files that share one header. Without a schema, every column is text."""
-    return spark.read.options(**_DIALECT, **_READING).csv(paths, schema)
+    reader = spark.read.options(**_DIALECT, **_READING, multiLine=spark.conf.get(LINE_BREAKS_SETTING, "true"))
+    return reader.csv(paths, schema)
 
 
-def read_feed_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+def read_feed_csv(spark: SparkSession, path: str | list[str], feed: Feed) -> DataFrame:
     """Read a feed's file or folder of files by header name, with the feed's declared types.
 
     Files may order their columns differently and have extra ones. The result has the declared columns that every
@@ -46,18 +69,28 @@ def read_feed_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     return text.select(*(_typed(column).alias(column) for column in shared))
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """Group files by their first line, since Spark applies one header to all the files it reads together."""
-    paths = sorted(unquote(uri) for uri in spark.read.text(path).inputFiles())
-    headers = run_concurrently(spark, lambda file: files.first_line(spark, file), paths)
+def _files_by_header(spark: SparkSession, path: str | list[str]) -> list[list[str]]:
+    """Group files by their first line, since Spark applies one header to all the files it reads together.
+
+    A handful of files are simply opened. Of more, the executors find the first lines.
+    """
+    lines = spark.read.text(path)
+    if input_file_count(lines) <= MAX_CONCURRENT_ACTIONS:
+        headers = run_concurrently(spark, lambda uri: (uri, files.first_line(spark, unquote(uri))), lines.inputFiles())
+    else:
+        first_blocks = lines.where(F.col("_metadata.file_block_start") == 0).select(
+            "_metadata.file_path", F.xxhash64("value").alias("line"), F.monotonically_increasing_id().alias("place")
+        )
+        headers = first_blocks.groupBy("file_path").agg(F.min_by("line", "place")).collect()
     groups = defaultdict(list)
-    for file, header in zip(paths, headers, strict=True):
+    for uri, header in sorted(headers):
         if header is not None:
-            groups[header].append(file)
+            groups[header].append(unquote(uri))
     return list(groups.values())
 
 
 def _typed(column: str) -> Column:
+    cell, value = F.col(column), read_as(F.col(column), column_type(column))
     if column_type(column) == "double":
-        return nan_to_null(F.col(column).try_cast("double"))
-    return read_as(F.col(column), column_type(column))
+        return F.when(cell.isin("Infinity", "-Infinity"), cell.try_cast("double")).otherwise(value)
+    return value

@@ -1,6 +1,7 @@
 """Reading feeds from a data folder that holds ``NAME.parquet`` or ``NAME.csv``, each a file or a folder."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +13,59 @@ from shelfrank.sources import files
 from shelfrank.sources.csv_files import read_feed_csv
 from shelfrank.sources.schemas import Feed, Feeds, column_type
 
+_PARQUET_MAGIC = b"PAR1"
+
+
+class FeedPaths(str):
+    """A data folder, and the ``paths`` of feeds that lie elsewhere, by feed name. Every job takes it as its folder."""
+
+    paths: Mapping[str, str]
+
+    def __new__(cls, folder: str, paths: Mapping[str, str]) -> "FeedPaths":
+        located = super().__new__(cls, folder)
+        located.paths = dict(paths)
+        return located
+
+
+class StoredFeed(NamedTuple):
+    """Where a feed lies, as a file or a folder of files, and whether as Parquet or as headed CSV."""
+
+    feed: Feed
+    path: str
+    is_parquet: bool
+
+    def read(self, spark: SparkSession, only: list[str] | None = None) -> DataFrame:
+        """The rows of all its files, or of ``only`` some."""
+        if self.is_parquet:
+            return with_declared_types(spark.read.parquet(*only or [self.path]), self.feed)
+        return read_feed_csv(spark, only or self.path, self.feed)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``size`` and time ``modified`` of every data file at or under ``path``. None is opened."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listed.select("path", F.col("length").alias("size"), F.unix_millis("modificationTime").alias("modified"))
+
+
+def find_feed(spark: SparkSession, data_dir: str, feed: Feed) -> StoredFeed:
+    """Locate a feed. One with a path of its own may have any name, so its content tells its format."""
+    if isinstance(data_dir, FeedPaths) and (path := data_dir.paths.get(feed.name)):
+        first = list_files(spark, path).first() if files.exists(spark, path) else None
+        if first is None:
+            raise FeedError(f"feed {feed.name} has no file at {path}")
+        return StoredFeed(feed, path, files.starts_with(spark, first.path, _PARQUET_MAGIC))
+    for suffix in ("parquet", "csv"):
+        if files.exists(spark, path := f"{data_dir}/{feed.name}.{suffix}"):
+            return StoredFeed(feed, path, suffix == "parquet")
+    raise FeedError(f"{data_dir} holds neither {feed.name}.parquet nor {feed.name}.csv")
+
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The declared columns that the stored feed has, by name and with their declared types.
 
     An absent column is refused by the operator that needs it, so a lean export serves the jobs it can.
     """
-    stem = f"{data_dir}/{feed.name}"
-    if files.exists(spark, f"{stem}.parquet"):
-        return with_declared_types(spark.read.parquet(f"{stem}.parquet"), feed)
-    if files.exists(spark, f"{stem}.csv"):
-        return read_feed_csv(spark, f"{stem}.csv", feed)
-    raise FeedError(f"{data_dir} holds neither {feed.name}.parquet nor {feed.name}.csv")
+    return find_feed(spark, data_dir, feed).read(spark)
 
 
 def read_feeds(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> Feeds:

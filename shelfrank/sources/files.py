@@ -1,8 +1,9 @@
 """Small-file access on whichever file system the session can reach."""
 
+import hashlib
 import uuid
+from collections.abc import Callable
 from contextlib import closing
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -26,10 +27,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
-def file_size(spark: SparkSession, address: str) -> int:
-    """The bytes of a file, given by the URI that Spark reports for it."""
-    file_system, location = locate(spark, unquote(address))
-    return file_system.getFileStatus(location).getLen()
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def starts_with(spark: SparkSession, path: str, magic: bytes) -> bool:
+    """Whether a file begins with the given bytes."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readNBytes(len(magic)) == magic
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -38,6 +46,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def digest_of(value: object) -> str:
+    """A short name, fit for a file, that stands for the printed form of ``value``."""
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:32]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of ``folder``, sorted; none if it is absent."""
     file_system, location = locate(spark, folder)
@@ -62,5 +75,20 @@ def create_text_file(spark: SparkSession, path: str, text: str) -> None:
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode())
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(f"another writer created {path} first")
+    move(spark, draft.toString(), path)
+
+
+def create_folder(spark: SparkSession, path: str, save: Callable[[str], None]) -> None:
+    """Have ``save`` write a hidden folder, which then appears whole at ``path``."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    draft = f"{parent}/.{name}.{uuid.uuid4().hex}.draft"
+    save(draft)
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path at which there is nothing yet."""
+    file_system, location = locate(spark, target)
+    file_system.mkdirs(file_system.makeQualified(location).getParent())
+    if file_system.exists(location) or not file_system.rename(locate(spark, source)[1], location):
+        raise FileExistsError(f"another writer created {target} first")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.runtime import scratch_dir
-from shelfrank.sources.csv_files import write_csv
+from shelfrank.sources.csv_files import publish_csv
 from shelfrank.sources.tables import DatedTable, KeyedTable, Snapshot
 
 log = logging.getLogger(__name__)
@@ -37,8 +37,7 @@ class Outputs:
         return DatedTable(self.spark, self.path(name), date_column)
 
     def export_csv(self, name: str, rows: DataFrame) -> str:
-        """Replace the export ``name`` wholly with ``rows`` in their order, and return the folder of its files."""
-        export = self.snapshot(name)
-        export.replace_with(lambda folder: write_csv(rows, folder))
-        log.info("exported %s to %s", name, export.folder())
-        return export.folder()
+        """Replace the export ``name`` wholly with ``rows`` in their order. Its folder, returned, is always the same."""
+        publish_csv(rows, self.path(name))
+        log.info("exported %s", self.path(name))
+        return self.path(name)

@@ -64,6 +64,10 @@ class VersionedStore:
             return Version()
         return Version(**json.loads(files.first_line(self.spark, self._version_file(number))))
 
+    def last_batch(self, source: str) -> int | None:
+        """The number of the last batch that was added from ``source``."""
+        return self.version().last_batch.get(source)
+
     def unused_folders(self) -> list[str]:
         """Data folders of superseded versions and of writes that were refused, interrupted or are under way."""
         in_force = {self._folder(write) for write in self.version().writes}
@@ -89,8 +93,9 @@ class VersionedStore:
         reader = self.spark.read.schema(struct).option("basePath", f"{self.path}/data")
         return reader.parquet(*map(self._folder, writes))
 
-    def _commit(self, previous: Version, **changes: object) -> None:
-        version = replace(previous, number=previous.number + 1, **changes)
+    def _commit(self, previous: Version, batch: BatchId | None = None, **changes: object) -> None:
+        last_batch = previous.last_batch | ({batch.source: batch.number} if batch else {})
+        version = replace(previous, number=previous.number + 1, last_batch=last_batch, **changes)
         files.create_text_file(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
 
     def _has_version(self, number: int) -> bool:
@@ -104,7 +109,7 @@ class VersionedStore:
 
 
 class Snapshot(VersionedStore):
-    """A result that each run replaces wholly: a table, a CSV export or a saved model."""
+    """A result that each run replaces wholly: a table or a saved model."""
 
     def replace_with(self, save: Callable[[str], None]) -> None:
         """Put in force whatever ``save`` writes to the folder it is given."""
@@ -124,7 +129,11 @@ class Snapshot(VersionedStore):
 
 
 class KeyedTable(VersionedStore):
-    """One row per key. An upsert writes only its batch; now and then the batches are folded into one folder."""
+    """One row per key. An upsert writes only its batch.
+
+    Now and then the latest batches are folded together. An older folder joins them only once they have reached half
+    its size, so small changes never rewrite a large table.
+    """
 
     MAX_WRITES = 16
 
@@ -137,7 +146,7 @@ class KeyedTable(VersionedStore):
         version = self._existing_version()
         return self._latest_rows(version.writes, version.schema)
 
-    def upsert(self, batch: DataFrame) -> None:
+    def upsert(self, batch: DataFrame, batch_id: BatchId | None = None) -> None:
         """Add or replace the batch's rows and keep all others, creating the table if it is absent."""
         version = self.version()
         schema = version.schema or batch.schema.toNullable().jsonValue()
@@ -146,8 +155,8 @@ class KeyedTable(VersionedStore):
         require_unique_keys(self._scan([write], schema), self.key)
         writes = [*version.writes, write]
         if len(writes) > self.MAX_WRITES:
-            writes = [self._write(self._latest_rows(writes, schema).write.parquet)]
-        self._commit(version, schema=schema, writes=writes)
+            writes = self._folded(writes, schema)
+        self._commit(version, batch_id, schema=schema, writes=writes)
 
     def insert_new(self, batch: DataFrame) -> None:
         """Add the rows whose key isn't stored yet, and leave the table alone if there are none."""
@@ -157,6 +166,12 @@ class KeyedTable(VersionedStore):
                 return
         self.upsert(batch)
 
+    def _folded(self, writes: list[str], schema: dict) -> list[str]:
+        sizes, kept = [files.size_of(self.spark, self._folder(write)) for write in writes], len(writes) - 2
+        while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+            kept -= 1
+        return [*writes[:kept], self._write(self._latest_rows(writes[kept:], schema).write.parquet)]
+
     def _latest_rows(self, writes: list[str], schema: dict) -> DataFrame:
         rows = self._scan(writes[:1], schema)
         if len(writes) > 1:
@@ -191,10 +206,6 @@ class DatedTable(VersionedStore):
         """The dates that have been written."""
         return sorted(map(date.fromisoformat, self.version().write_of_date))
 
-    def last_batch(self, source: str) -> int | None:
-        """The number of the last batch that was added from ``source``."""
-        return self.version().last_batch.get(source)
-
     def replace_dates(self, rows: DataFrame, dates: Collection[date], batch: BatchId | None = None) -> None:
         """Make ``rows`` the whole content of ``dates``. A date without rows becomes empty."""
         version = self.version()
@@ -204,10 +215,10 @@ class DatedTable(VersionedStore):
         write_of_date = version.write_of_date | {day.isoformat(): write for day in dates}
         self._commit(
             version,
+            batch,
             schema=rows.schema.jsonValue(),
             writes=sorted(set(write_of_date.values())),
             write_of_date=write_of_date,
-            last_batch=version.last_batch | ({batch.source: batch.number} if batch else {}),
         )
 
     def accumulate(self, increments: DataFrame, key: Sequence[str], batch: BatchId) -> list[date]:

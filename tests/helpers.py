@@ -2,7 +2,8 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+import re
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -45,6 +46,33 @@ def physical_plan(frame):
     return printed.getvalue()
 
 
+@contextmanager
+def scans_during(spark):
+    """A list that afterwards has the location and columns of each different file scan of every query that ran."""
+    store, scans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().reverseIterator()
+
+    spark.range(1).collect()
+    before = executions().next().executionId()
+    with session_setting(spark, "spark.sql.maxMetadataStringLength", 1000):
+        yield scans
+    newest_first = executions()
+    while (execution := newest_first.next()).executionId() > before:
+        scans += set(re.findall(r"Output \[\d+\]: .*\nBatched: .*\nLocation: .*", execution.physicalPlanDescription()))
+
+
+@contextmanager
+def session_setting(spark, name, value):
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def statement_table(name, data_dir):
     columns, rows = run_statement(name, data_dir)
     return pd.DataFrame(rows, columns=columns)

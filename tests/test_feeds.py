@@ -14,12 +14,13 @@ from shelfrank.errors import FeedError
 from shelfrank.plans.feature_tables import product_feature_tables
 from shelfrank.plans.ingestion import csv_delivery_ingest
 from shelfrank.plans.totals import cart_totals_by_grain
+from shelfrank.runtime import LINE_BREAKS_SETTING
 from shelfrank.sources.csv_files import read_feed_csv, write_csv
-from shelfrank.sources.feeds import read_feed
+from shelfrank.sources.feeds import FeedPaths, read_feed
 from shelfrank.sources.schemas import CART_ADDS, CSV_RECORDS, EVENT_FEEDS, VIEWS
 from shelfrank.sources.tables import KeyedTable
-from tests.helpers import assert_matches_statement, assert_same_rows, rows_of
-from tests.shops import feed_frame, write_shop
+from tests.helpers import assert_matches_statement, assert_same_rows, rows_of, session_setting
+from tests.shops import feed_frame, planted_shop, write_shop
 
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
@@ -33,7 +34,12 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     assert_same_rows(rows_of(read_feed_csv(spark, str(tmp_path / "with space"), VIEWS)), rows_of(views))
 
 
-def test_csv_files_are_read_by_their_own_header(spark, tmp_path):
+@pytest.mark.parametrize("further_files", [0, 20])
+def test_csv_files_are_read_by_their_own_header(spark, tmp_path, monkeypatch, further_files):
+    for number in range(further_files):
+        (tmp_path / f"no rows {number}.csv").write_text("price,brand,product_id\n")
+        # Among this many files, only the executors may look for headers.
+        monkeypatch.delattr("shelfrank.sources.files.first_line", raising=False)
     (tmp_path / "a.csv").write_text("product_id,brand,price\n1,A,2.5\n")
     (tmp_path / "b.csv").write_bytes(b'\xef\xbb\xbfprice,channel,brand,product_id\r\nNaN,web,"B, Ltd",2.0\r\n')
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"brand,price,product_id\n,n/a,2.5\n"))
@@ -43,6 +49,32 @@ def test_csv_files_are_read_by_their_own_header(spark, tmp_path):
     assert_same_rows(rows_of(cart), [(1, "A", 2.5), (2, "B, Ltd", None), (None, None, None)])
 
 
+def test_only_decimal_numbers_are_read_from_number_cells(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("price\n12d\n1f\n0x10\ninf\n1e2\n-Infinity\n")
+    assert rows_of(read_feed_csv(spark, str(tmp_path), CART_ADDS)) == [*[(None,)] * 4, (100.0,), (float("-inf"),)]
+
+
+def test_a_file_declared_free_of_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("brand,product_id\n" + "".join(f'"A, ""B""",{n}\n' for n in range(3000)))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 10_000):
+        assert read_feed_csv(spark, str(tmp_path), CART_ADDS).rdd.getNumPartitions() == 1
+        with session_setting(spark, LINE_BREAKS_SETTING, "false"):
+            cart = read_feed_csv(spark, str(tmp_path), CART_ADDS)
+        assert cart.rdd.getNumPartitions() > 3
+        assert sorted(rows_of(cart)) == [(n, 'A, "B"') for n in range(3000)]
+
+
+def test_each_feed_can_have_a_path_and_format_of_its_own(spark, planted_dir, tmp_path):
+    paths = {VIEWS.name: f"{tmp_path}/looks", CART_ADDS.name: f"{tmp_path}/baskets.csv"}
+    write_csv(read_feed(spark, planted_dir, VIEWS), paths[VIEWS.name])
+    read_feed(spark, planted_dir, CART_ADDS).write.parquet(paths[CART_ADDS.name])
+    others = write_shop(tmp_path / "others", {**planted_shop(), VIEWS: [], CART_ADDS: []})
+    features = product_feature_tables(spark, FeedPaths(others, paths))
+    assert_matches_statement(features, "product_feature_tables", planted_dir)
+    with pytest.raises(FeedError, match="cart_adds has no file"):
+        read_feed(spark, FeedPaths(others, {CART_ADDS.name: f"{tmp_path}/absent"}), CART_ADDS)
+
+
 def test_a_job_reads_csv_exports_like_tables(spark, planted_dir, tmp_path):
     for feed in EVENT_FEEDS:
         write_csv(read_feed(spark, planted_dir, feed).select(*reversed(feed.columns)), f"{tmp_path}/{feed.name}.csv")

@@ -10,10 +10,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shelfrank.errors import BatchKeyError, SettingError
+from shelfrank.errors import BatchKeyError, SettingError, ValueSizeError
 from shelfrank.runtime import small_frame
 from shelfrank.sources import files
 from shelfrank.sources.cassandra import Keyspace
+from shelfrank.sources.csv_files import publish_csv
 from shelfrank.sources.database import Database
 from shelfrank.sources.tables import BatchId, DatedTable, KeyedTable, Snapshot
 from tests.helpers import rows_of
@@ -79,6 +80,26 @@ def test_batches_are_folded_together_once_there_are_many(keyed, scores):
     assert dict(rows_of(keyed.read())) == {"latest": 5.0, **{f"only {number}": 0.0 for number in range(6)}}
 
 
+def test_small_batches_never_rewrite_a_large_table(keyed, scores):
+    keyed.MAX_WRITES = 3
+    keyed.upsert(scores(*((f"brand {number}", float(number)) for number in range(5000))))
+    (base,) = keyed.version().writes
+    for number in range(6):
+        keyed.upsert(scores(("brand 0", -1.0 - number), (f"brand {number + 1}", None)))
+        assert keyed.version().writes[0] == base and len(keyed.version().writes) <= 3
+    stored = dict(rows_of(keyed.read()))
+    assert len(stored) == 5000 and [stored[f"brand {number}"] for number in range(8)] == [-6.0, *[None] * 6, 7.0]
+
+
+def test_an_export_takes_the_place_of_an_earlier_one_but_of_nothing_else(spark, scores, tmp_path):
+    for rows in (scores(("A", 1.0), ("B", 2.0)).repartition(2), scores(("C", 3.0))):
+        publish_csv(rows, f"{tmp_path}/ranking")
+    assert [file.read_text() for file in tmp_path.glob("ranking/*.csv")] == ["brand,score\nC,3.0\n"]
+    assert len(list(tmp_path.glob("ranking.earlier/*/*.csv"))) == 2
+    with pytest.raises(SettingError, match="other than an earlier export"):
+        publish_csv(scores(), str(tmp_path))
+
+
 def test_a_snapshot_is_replaced_wholly(spark, scores, tmp_path):
     snapshot = Snapshot(spark, str(tmp_path))
     snapshot.replace(scores(("A", 1.0), ("B", 2.0)))
@@ -131,7 +152,18 @@ def test_the_database_refuses_bad_keys_and_names(spark, scores):
         database.upsert(scores(("A", 1.0)), "two words", "brand")
 
 
-def test_cassandra_gets_every_row_as_bound_text(spark, scores, tmp_path):
+def test_the_database_refuses_text_that_it_would_cut(spark, scores):
+    database = Database.embedded(spark)
+    database.upsert(scores(("x" * 4000, 1.0)), "served", "brand")
+    with pytest.raises(ValueSizeError, match="brand has a value of 4001 bytes"):
+        database.upsert(scores(("x" * 4001, 2.0), ("short", 2.0)), "served", "brand")
+    assert rows_of(database.read("served")) == [("x" * 4000, "1.0")]
+
+
+@pytest.mark.parametrize(
+    ("columns", "values"), [(["grain", "brand", "score"], "'brand', ?, ?"), (["brand", "score"], "?, ?")]
+)
+def test_cassandra_gets_every_row_as_bound_text(spark, scores, tmp_path, columns, values):
     @contextmanager
     def recording_session():
         """A stand-in for a session, which notes what it is sent in a file of its own."""
@@ -139,13 +171,18 @@ def test_cassandra_gets_every_row_as_bound_text(spark, scores, tmp_path):
 
             def send(statement, values=()):
                 print(json.dumps([statement, *values]), file=record)
-                return SimpleNamespace(result=lambda: None)
+                return SimpleNamespace(result=lambda: None, column_names=columns)
 
             yield SimpleNamespace(execute=send, execute_async=send, prepare=lambda statement: statement)
 
     rows = [*((brand, 0.5) for brand in BRANDS), *((f"brand {number}", None) for number in range(600))]
+    if "grain" not in columns:
+        with pytest.raises(BatchKeyError, match="empty key"):
+            Keyspace(recording_session).upsert(scores(*rows), "served", "brand")
+        rows.remove(("", 0.5))
     Keyspace(recording_session).upsert(scores(*rows).repartition(2), "served", "brand")
-    create, *inserts = sorted(json.loads(line) for file in tmp_path.iterdir() for line in file.read_text().splitlines())
+    sent = sorted(json.loads(line) for file in tmp_path.iterdir() for line in file.read_text().splitlines())
+    create, inserts = sent[0], [message for message in sent if message[0].startswith("INSERT")]
     assert create[0].startswith("CREATE TABLE IF NOT EXISTS served (grain text, brand text, score text")
-    assert {insert[0] for insert in inserts} == {"INSERT INTO served (grain, brand, score) VALUES ('brand', ?, ?)"}
+    assert {insert[0] for insert in inserts} == {f"INSERT INTO served ({', '.join(columns)}) VALUES ({values})"}
     assert [tuple(values) for _, *values in inserts] == sorted((brand, score and str(score)) for brand, score in rows)
