@@ -5,6 +5,7 @@ sizes are exact and they depend on neither the order of the input nor the size o
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import product
@@ -26,18 +27,13 @@ LABEL = "label"
 PREDICTION = "prediction"
 PLACE = "place"
 INPUT_VECTOR = "input_vector"
-LEVEL_VECTOR = "level_vector"
-
-# Trees see each input as one of this many levels, evenly spaced on a log scale. MLlib's own bins hold equal numbers
-# of rows, which would put all best sellers, and with them most of the variance, into the last bin.
-INPUT_LEVELS = 64
 
 _MAX_ROWS_PER_PARTITION = 2_000_000
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """Rows ready for MLlib: ``key``, the scaled ``inputs``, the label, both vectors and a shuffled ``place``."""
+    """Rows ready for MLlib: ``key``, the scaled ``inputs``, their vector, the label and a shuffled ``place``."""
 
     rows: DataFrame
     key: str
@@ -95,12 +91,14 @@ def training_table(features: Features) -> DataFrame:
 def prepare(features: Features, seed: int = SEED) -> Dataset:
     """Turn the training table into a dataset, however few rows it has."""
     table, key, inputs = training_table(features), features.key, features.mode.signals.inputs
-    count, *spans = table.agg(F.count("*"), *map(_log_span, inputs)).first()
-    levels = {f"_level_{name}": _level(F.col(name), span) for name, span in zip(inputs, spans, strict=True)}
-    rows = with_position(table, _shuffled(key, seed, F.lit(1)), name=PLACE).withColumns(levels)
-    rows = VectorAssembler(inputCols=list(inputs), outputCol=INPUT_VECTOR).transform(rows)
-    rows = VectorAssembler(inputCols=list(levels), outputCol=LEVEL_VECTOR).transform(rows)
-    return Dataset(laid_out(rows.drop(*levels), key, count), key, inputs, count)
+    placed = with_position(table, _shuffled(key, seed, F.lit(1)), name=PLACE)
+    count = table.count()
+    return Dataset(laid_out(assembler(inputs).transform(placed), key, count), key, inputs, count)
+
+
+def assembler(inputs: Sequence[str]) -> VectorAssembler:
+    """The stage that turns the named input columns into the vector that every model reads."""
+    return VectorAssembler(inputCols=list(inputs), outputCol=INPUT_VECTOR)
 
 
 def trainable(features: Features, seed: int = SEED) -> Dataset:
@@ -111,6 +109,12 @@ def trainable(features: Features, seed: int = SEED) -> Dataset:
     return dataset
 
 
+def scorable_split(features: Features) -> Split:
+    """The split of features that are to be scored, for which none of the five signals may be constant."""
+    require_scorable(features)
+    return prepare(features).train_test()
+
+
 def require_scorable(features: Features) -> None:
     """Refuse a feature table with too few rows or a constant signal, saying which."""
     signals = features.mode.signals
@@ -154,18 +158,3 @@ def laid_out(rows: DataFrame, key: str, count: int) -> DataFrame:
 
 def _shuffled(key: str, seed: int, repeat_no: Column) -> Order:
     return [F.xxhash64(F.lit(seed), repeat_no, key), key]
-
-
-def _log_span(scaled: str) -> Column:
-    """How far the logarithms of an input reach below 0, stray tiny values apart.
-
-    It is a whole number, so that the order of the sums behind it can't move a level.
-    """
-    logs = F.ln(scaled)
-    return F.ceil(-F.greatest(F.min(logs), F.avg(logs) - 2 * F.stddev_pop(logs)))
-
-
-def _level(scaled: Column, log_span: int | None) -> Column:
-    """0 for the lowest value, and from 1 to ``INPUT_LEVELS - 1`` for the others."""
-    steps_below_top = F.rint(-F.ln(scaled) * (INPUT_LEVELS - 2) / (log_span or 1))
-    return F.when(scaled > 0, F.greatest(INPUT_LEVELS - 1 - steps_below_top, F.lit(1.0))).otherwise(0.0)

@@ -43,8 +43,18 @@ def evaluate(model: Model, data: Dataset) -> Metrics:
 
 def rmse_per_round(model: GBTRegressionModel, data: Dataset) -> list[float]:
     """The error on ``data`` of the model cut off after one tree, two trees and so on, from a single pass."""
-    rows = data.rows.withColumn(model.getWeightCol(), F.lit(1.0))
-    return [math.sqrt(error) for error in model.evaluateEachIteration(rows, "squared")]
+    return [math.sqrt(error) for error in _loss_per_round(model, data, "squared")]
+
+
+def metrics_per_round(model: GBTRegressionModel, data: Dataset) -> list[Metrics]:
+    """Like :func:`rmse_per_round`, with all metrics."""
+    count, variance = data.rows.agg(F.count("*"), F.when(F.max(LABEL) > F.min(LABEL), F.var_pop(LABEL))).first()
+    errors = zip(_loss_per_round(model, data, "absolute"), rmse_per_round(model, data), strict=True)
+    return [Metrics(count, 1 - rmse**2 / variance if variance else None, mae, rmse) for mae, rmse in errors]
+
+
+def _loss_per_round(model: GBTRegressionModel, data: Dataset, loss: str) -> list[float]:
+    return list(model.evaluateEachIteration(data.rows.withColumn(model.getWeightCol(), F.lit(1.0)), loss))
 
 
 def huber_objective(model: HuberModel, settings: Huber, data: Dataset) -> float:

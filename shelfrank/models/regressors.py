@@ -1,6 +1,6 @@
 """The regressors, each a set of parameters that knows how to fit a model."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, fields, replace
 
 from pyspark.ml import Model
 from pyspark.ml.regression import (
@@ -15,21 +15,18 @@ from pyspark.ml.regression import (
 )
 from pyspark.sql import functions as F
 
-from shelfrank.models.datasets import INPUT_LEVELS, INPUT_VECTOR, LABEL, LEVEL_VECTOR, SEED, Dataset, laid_out
+from shelfrank.models.datasets import INPUT_VECTOR, LABEL, SEED, Dataset, laid_out
 from shelfrank.models.huber import HuberFit, HuberModel, solve_hubers
-from shelfrank.models.trees import GRADIENT_FACTOR, without_small_splits
+from shelfrank.models.trees import GRADIENT_FACTOR, SavedForest
 
 UNLIMITED_DEPTH = 0
 _DEEPEST_TREE = 30
 
-# MLlib looks for thresholds in a sample of maxBins^2 rows. A high value makes it see the rare top levels, and costs
-# nothing else because it keeps only as many bins as there are levels.
-_TREE_SETTINGS = {"featuresCol": LEVEL_VECTOR, "labelCol": LABEL, "maxBins": 32_768, "seed": SEED}
-_LINEAR_SETTINGS = {"featuresCol": INPUT_VECTOR, "labelCol": LABEL}
+# An input with up to this many different values can be split between any two of them. Beyond that, MLlib picks as
+# many thresholds by quantiles. The time to grow a tree rises with the number of thresholds.
+MAX_BINS = 4096
 
-# Boosting stops splitting once a split of all rows lowers the summed squared error by less than this. Otherwise
-# the split counts, which weight the scores, would mostly count fits to rounding noise.
-_MIN_BOOSTING_GAIN = 1e-6
+_COLUMNS = {"featuresCol": INPUT_VECTOR, "labelCol": LABEL}
 
 
 @dataclass(frozen=True)
@@ -40,13 +37,32 @@ class Regressor:
         """Learn the label of ``data`` from its inputs."""
         raise NotImplementedError
 
+    @property
+    def parameters(self) -> dict[str, int | float]:
+        """The parameters that searches vary, in order."""
+        return {own.name: own.type(getattr(self, own.name)) for own in fields(self) if not own.kw_only}
+
+    @property
+    def family(self) -> "Regressor":
+        """The same value for all regressors whose models can be cut from one fit."""
+        return self
+
     def describe(self) -> str:
         """The parameters as text, for reports."""
-        return ", ".join(f"{name}={value}" for name, value in asdict(self).items())
+        return ", ".join(f"{name}={value}" for name, value in self.parameters.items())
+
+
+@dataclass(frozen=True)
+class _Trees(Regressor):
+    max_bins: int = field(default=MAX_BINS, kw_only=True)
+
+    @property
+    def _settings(self) -> dict:
+        return {**_COLUMNS, "maxBins": self.max_bins, "seed": SEED}
 
 
 @dataclass(frozen=True)
-class Forest(Regressor):
+class Forest(_Trees):
     """A random forest on bootstrap samples. Trees stop at depth 30, also when it is unlimited."""
 
     max_depth: int = UNLIMITED_DEPTH
@@ -55,22 +71,32 @@ class Forest(Regressor):
     min_samples_split: int = 2
     tree_count: int = 100
 
+    @property
+    def family(self) -> "Forest":
+        depth = min(self.max_depth or _DEEPEST_TREE, _DEEPEST_TREE)
+        return replace(self, max_depth=depth, min_samples_split=2, tree_count=0)
+
+    @property
+    def cut(self) -> tuple[int, int]:
+        """How many of its family's trees the forest has, and how many samples a node needs to be split."""
+        return self.tree_count, max(self.min_samples_split, 2 * self.min_samples_leaf)
+
     def fit(self, data: Dataset) -> RandomForestRegressionModel:
         model = RandomForestRegressor(
-            **_TREE_SETTINGS,
+            **self._settings,
             numTrees=self.tree_count,
-            maxDepth=min(self.max_depth or _DEEPEST_TREE, _DEEPEST_TREE),
+            maxDepth=self.family.max_depth,
             featureSubsetStrategy=str(self.max_features),
             minInstancesPerNode=self.min_samples_leaf,
             cacheNodeIds=True,
         ).fit(data.rows)
         if self.min_samples_split > 2 * self.min_samples_leaf:
-            return without_small_splits(data.rows.sparkSession, model, self.min_samples_split)
+            return SavedForest(data.rows.sparkSession, model).cut(*self.cut)
         return model
 
 
 @dataclass(frozen=True)
-class Boosting(Regressor):
+class Boosting(_Trees):
     """Gradient-boosted trees with squared loss. The first tree counts in full, each later one by the learning rate."""
 
     max_depth: int = 6
@@ -78,30 +104,33 @@ class Boosting(Regressor):
     rounds: int = 100
     feature_fraction: float = 1.0
 
+    @property
+    def family(self) -> "Boosting":
+        return replace(self, rounds=0)
+
     def fit(self, data: Dataset) -> GBTRegressionModel:
-        # Rows with equal levels always share a leaf, so under squared loss their count and mean label stand in for
-        # them exactly. The hundreds of passes then run over at most INPUT_LEVELS^3 rows, whatever the data's size.
+        # Rows with equal inputs always share a leaf, so under squared loss their count and mean label stand in for
+        # them exactly. In a long tail most rows have such twins, which spares the hundreds of passes much work.
         # Single precision keeps the order in which labels were summed from deciding between equally good splits.
-        cells = data.rows.groupBy(LEVEL_VECTOR).agg(F.avg(LABEL).cast("float").alias(LABEL), F.count("*").alias("rows"))
+        cells = data.rows.groupBy(INPUT_VECTOR).agg(F.avg(LABEL).cast("float").alias(LABEL), F.count("*").alias("rows"))
         return GBTRegressor(
-            **_TREE_SETTINGS,
+            **self._settings,
             weightCol="rows",
             maxIter=self.rounds,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate / GRADIENT_FACTOR,
             featureSubsetStrategy=str(max(1, int(self.feature_fraction * len(data.inputs)))),
-            minInfoGain=_MIN_BOOSTING_GAIN * GRADIENT_FACTOR**2 / data.count,
-        ).fit(laid_out(cells, LEVEL_VECTOR, min(data.count, INPUT_LEVELS ** len(data.inputs))))
+        ).fit(laid_out(cells, INPUT_VECTOR, data.count))
 
 
 @dataclass(frozen=True)
-class Tree(Regressor):
+class Tree(_Trees):
     """A single regression tree."""
 
     max_depth: int = _DEEPEST_TREE
 
     def fit(self, data: Dataset) -> DecisionTreeRegressionModel:
-        return DecisionTreeRegressor(**_TREE_SETTINGS, maxDepth=self.max_depth).fit(data.rows)
+        return DecisionTreeRegressor(**self._settings, maxDepth=self.max_depth).fit(data.rows)
 
 
 @dataclass(frozen=True)
@@ -127,9 +156,7 @@ class Ridge(Regressor):
     def fit(self, data: Dataset) -> LinearRegressionModel:
         # MLlib averages the residuals and divides its penalty by the label's standard deviation.
         penalty = self.alpha and self.alpha * data.rows.agg(F.stddev_pop(LABEL)).first()[0] / data.count
-        return LinearRegression(**_LINEAR_SETTINGS, solver="normal", standardization=False, regParam=penalty).fit(
-            data.rows
-        )
+        return LinearRegression(**_COLUMNS, solver="normal", standardization=False, regParam=penalty).fit(data.rows)
 
 
 @dataclass(frozen=True)
@@ -141,6 +168,5 @@ class ElasticNet(Regressor):
 
     def fit(self, data: Dataset) -> LinearRegressionModel:
         penalty = self.alpha * data.rows.agg(F.stddev_pop(LABEL)).first()[0]
-        return LinearRegression(
-            **_LINEAR_SETTINGS, solver="normal", regParam=penalty, elasticNetParam=self.l1_ratio
-        ).fit(data.rows)
+        regression = LinearRegression(**_COLUMNS, solver="normal", regParam=penalty, elasticNetParam=self.l1_ratio)
+        return regression.fit(data.rows)

@@ -1,7 +1,6 @@
 """Searches and validations as small tables."""
 
 import logging
-from dataclasses import astuple, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,12 +18,13 @@ _SQL_TYPES = {int: "int", float: "double"}
 
 def search_table(spark: SparkSession, tuned: Search, metric: str) -> DataFrame:
     """One row per candidate: its parameters, its ``metric`` per fold and on average, and the winner's on the test."""
-    parameters = ", ".join(f"{field.name} {_SQL_TYPES[field.type]}" for field in fields(tuned.best.regressor))
+    best = tuned.best.regressor.parameters
+    parameters = ", ".join(f"{name} {_SQL_TYPES[type(value)]}" for name, value in best.items())
     rows = []
     for trial in tuned.trials:
         is_best = trial is tuned.best
         tested = getattr(tuned.test, metric) if is_best else None
-        rows.append((*astuple(trial.regressor), trial.scores(metric), trial.mean(metric), is_best, tested))
+        rows.append((*trial.regressor.parameters.values(), trial.scores(metric), trial.mean(metric), is_best, tested))
     outcome = f"fold_{metric} array<double>, mean_{metric} double, is_best boolean, test_{metric} double"
     return small_frame(spark, rows, f"{parameters}, {outcome}")
 

@@ -20,21 +20,26 @@ def split_statistics(spark: SparkSession, model: GBTRegressionModel) -> list[tup
     return [statistics.get(index, (0, 0.0)) for index in range(model.numFeatures)]
 
 
-def without_small_splits(
-    spark: SparkSession, model: RandomForestRegressionModel, min_samples_split: int
-) -> RandomForestRegressionModel:
-    """The forest that would have grown had nodes of fewer than ``min_samples_split`` samples not been split.
-
-    MLlib has no such setting, but as trees grow from the top, turning those nodes into leaves is the same thing.
-    """
-    grown, pruned = _saved(spark, model), scratch_dir(spark, "pruned-forest")
-    node = F.col("nodeData")
-    as_leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
-    cut = F.when(node["rawCount"] < min_samples_split, as_leaf).otherwise(node)
-    _nodes(spark, grown).withColumn("nodeData", cut).write.parquet(f"{pruned}/data")
-    spark.read.parquet(f"{grown}/treesMetadata").write.parquet(f"{pruned}/treesMetadata")
-    spark.read.text(f"{grown}/metadata").write.text(f"{pruned}/metadata")
-    return RandomForestRegressionModel.load(pruned)
+class SavedForest:
+    """A grown forest from which smaller ones are cut."""
+
+    def __init__(self, spark: SparkSession, model: RandomForestRegressionModel) -> None:
+        self.spark, self.folder = spark, _saved(spark, model)
+
+    def cut(self, tree_count: int, min_samples_split: int) -> RandomForestRegressionModel:
+        """The first trees, as they would have grown had nodes of fewer than ``min_samples_split`` not been split.
+
+        MLlib has no such setting, but as trees grow from the top, turning those nodes into leaves is the same thing.
+        """
+        read, target = self.spark.read, scratch_dir(self.spark, "cut-forest")
+        node, is_kept = F.col("nodeData"), F.col("treeID") < tree_count
+        as_leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
+        pruned = F.when(node["rawCount"] < min_samples_split, as_leaf).otherwise(node)
+        _nodes(self.spark, self.folder).where(is_kept).withColumn("nodeData", pruned).write.parquet(f"{target}/data")
+        read.parquet(f"{self.folder}/treesMetadata").where(is_kept).write.parquet(f"{target}/treesMetadata")
+        recounted = F.regexp_replace("value", r'"numTrees":\d+', f'"numTrees":{tree_count}')
+        read.text(f"{self.folder}/metadata").select(recounted).write.text(f"{target}/metadata")
+        return RandomForestRegressionModel.load(target)
 
 
 def _saved(spark: SparkSession, model: GBTRegressionModel | RandomForestRegressionModel) -> str:

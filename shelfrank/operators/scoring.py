@@ -2,7 +2,7 @@
 
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -17,6 +17,16 @@ from shelfrank.operators.scaling import min_max_scale
 
 SCORE = "popularity_score"
 
+# The columns of a serving table, after its key.
+SERVED_VALUES = (
+    "clicks",
+    "no_of_purchases",
+    "no_of_unique_purchases",
+    "adds_to_cart_from_wishlist",
+    "no_of_adds_to_cart",
+    SCORE,
+)
+
 # The adaptive purchase weight is the largest share, lowered by the shift above the pivot and raised by it otherwise.
 ADAPTIVE_PIVOT = 0.5
 ADAPTIVE_SHIFT = 0.15
@@ -79,6 +89,11 @@ def score_within_groups(rows: DataFrame, signals: Sequence[str], weights: Weight
     return min_max_scale(rows, scaled, by).select(*rows.columns, score.alias(SCORE))
 
 
+def with_details(scores: DataFrame, details: Mapping[str, Column]) -> DataFrame:
+    """Insert the columns that explain a score just before it."""
+    return scores.withColumns(dict(details)).select(*scores.drop(SCORE).columns, *details, SCORE)
+
+
 def best_first(scores: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     """Sort scores for delivery: highest first, ties by ``key``."""
     return sort_descending(scores, SCORE, key, by=by)

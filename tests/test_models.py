@@ -15,7 +15,7 @@ from shelfrank.models.importance import importances, positions, require_usable,
 from shelfrank.models.metrics import evaluate, huber_objective, regression_metrics, rmse_per_round
 from shelfrank.models.regressors import Boosting, ElasticNet, Forest, Huber, Ridge, Tree
 from shelfrank.models.selection import choose_model
-from shelfrank.models.trees import split_statistics
+from shelfrank.models.trees import SavedForest, split_statistics
 from shelfrank.models.validation import cross_validate, index_of_best, search
 from shelfrank.operators.features import Features
 from shelfrank.operators.modes import ALL_TIME
@@ -150,6 +150,67 @@ def test_trees_tell_best_sellers_apart_in_a_long_tail(spark):
     assert evaluate(Tree().fit(data), data).r2 > 0.99
 
 
+def test_boosting_learns_beside_a_held_out_best_seller(spark):
+    data = trainable(features_from(spark, {**planted_counts(300), 0: (50, 50, 50, 10**6)}))
+    training = data.split(F.col("product_id") == 0, 1).train
+    model = Boosting(rounds=3).fit(training)
+    assert evaluate(model, training).r2 > 0.9
+    assert shares(importances(spark, model))[1] > 0.5
+
+
+def test_the_last_of_a_hundred_boosted_trees_still_split(spark):
+    data = trainable(features_from(spark, {**planted_counts(300), 0: (50, 50, 50, 10**4)}))
+    model = Boosting(max_depth=2).fit(data)
+    assert model.getNumTrees == 100 and all(tree.numNodes > 1 for tree in model.trees)
+
+
+def test_a_tree_can_split_between_any_two_values_unless_bins_are_limited(spark):
+    data = trainable(features_from(spark, {n: (1000 + n, 1 + (n == 0), 1 + (n == 0), n) for n in range(500)}))
+    assert len(set(predictions_of(Tree().fit(data), data))) == 500
+    assert len(set(predictions_of(Tree(max_bins=10).fit(data), data))) <= 11
+
+
+def counting_fits(monkeypatch, kind):
+    fitted, fit = [], kind.fit
+    monkeypatch.setattr(kind, "fit", lambda regressor, data: fitted.append(regressor) or fit(regressor, data))
+    return fitted
+
+
+@pytest.mark.parametrize(
+    "candidates",
+    [
+        [Boosting(max_depth=2, rounds=rounds, feature_fraction=0.7) for rounds in (1, 3, 6)],
+        [Forest(max_depth=6, min_samples_split=size, tree_count=3) for size in (2, 8, 40)],
+    ],
+)
+def test_candidates_that_share_a_fit_score_as_if_fitted_alone(split, monkeypatch, candidates):
+    folds, fitted = deal_folds(split.train, 2), counting_fits(monkeypatch, type(candidates[0]))
+    trials = cross_validate(candidates, folds)
+    assert len(fitted) == 2 and len({trial.mean("r2") for trial in trials}) == 3
+    fold = folds.split(1, 2)
+    for trial in trials:
+        assert trial.folds[1] == pytest.approx(evaluate(trial.regressor.fit(fold.train), fold.test))
+
+
+def test_a_smaller_forest_is_the_first_trees_of_a_larger_one(spark, split):
+    grown = Forest(max_depth=3, tree_count=5).fit(split.train)
+    first_two = np.mean([predictions_of(tree, split.test) for tree in grown.trees[:2]], axis=0)
+    assert predictions_of(SavedForest(spark, grown).cut(2, 2), split.test) == pytest.approx(first_two)
+
+
+def test_a_search_resumes_from_its_journal_but_never_from_another_one(split, products, monkeypatch, tmp_path):
+    folds, fitted = deal_folds(split.train, 3), counting_fits(monkeypatch, Ridge)
+    begun = cross_validate([Ridge(1.0)], folds, str(tmp_path))
+    resumed = cross_validate([Ridge(1.0), Ridge(9.0)], folds, str(tmp_path))
+    assert fitted == [Ridge(1.0)] * 3 + [Ridge(9.0)] * 3
+    assert resumed[:1] == begun and resumed == cross_validate([Ridge(1.0), Ridge(9.0)], folds)
+
+    fitted.clear()
+    for others in (deal_folds(split.train, 2), deal_folds(products, 3)):
+        cross_validate([Ridge(1.0)], others, str(tmp_path))
+    assert len(fitted) == 5
+
+
 def test_small_nodes_are_not_split(split):
     forests = [Forest(max_depth=5, min_samples_split=size, tree_count=2).fit(split.train) for size in (2, 30, 1000)]
     grown, pruned, stumps = (len(set(predictions_of(forest, split.train))) for forest in forests)
