@@ -8,12 +8,14 @@ from shelfrank.plans import (
     audits,
     brand_models,
     comparisons,
+    daily_runs,
     feature_tables,
     ingestion,
     learned_scores,
     product_models,
     product_tuning,
     publishing,
+    saved_models,
     score_history,
     signal_analysis,
     supplied_scores,
@@ -24,7 +26,9 @@ from shelfrank.streaming import jobs as streams
 _MODULES = (
     learned_scores,
     supplied_scores,
+    saved_models,
     publishing,
+    daily_runs,
     score_history,
     comparisons,
     ingestion,

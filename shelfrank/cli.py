@@ -12,9 +12,12 @@ from pyspark.sql import SparkSession
 
 from shelfrank.catalog import JOBS
 from shelfrank.errors import ShelfrankError
+from shelfrank.plans.defaults import SAMPLE_BRAND
 from shelfrank.runtime import remove_intermediate_tables
 from shelfrank.session import build_session
 from shelfrank.sources.csv_files import write_csv
+from shelfrank.sources.feeds import FeedPaths
+from shelfrank.sources.schemas import CSV_RECORDS, EVENT_FEEDS, IMPORTANCE_PROFILES
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
@@ -28,6 +31,9 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder that holds each feed as NAME.parquet or NAME.csv")
+        command.add_argument(
+            "--feed", type=_feed_path, action="append", default=[], metavar="NAME=PATH", help="a feed's own path"
+        )
         command.add_argument("--master", help="Spark master; by default the one given to spark-submit")
         command.add_argument("--save-to", metavar="FOLDER", help="write the result to a new folder, not the screen")
         command.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format for --save-to")
@@ -40,7 +46,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job, and save or show its result."""
     job = JOBS[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
-    result = job(spark, arguments.data_dir, **options)
+    result = job(spark, FeedPaths(arguments.data_dir, dict(arguments.feed)), **options)
     if arguments.save_to is None:
         result.show()
     elif arguments.format == "csv":
@@ -71,9 +77,16 @@ def _argument_settings(option: inspect.Parameter) -> dict:
     if option.annotation is bool:
         return {"action": "store_true"}
     kind = next((inner for inner in get_args(option.annotation) if inner is not NoneType), option.annotation)
-    return {
-        "type": _PARSERS.get(kind, kind),
-        "nargs": "+" if get_origin(option.annotation) is Sequence else None,
-        "default": option.default,
-        "help": "default: %(default)s",
-    }
+    settings = {"type": _PARSERS.get(kind, kind), "nargs": "+" if get_origin(option.annotation) is Sequence else None}
+    # The dates and the brand that jobs assume are those of the sample feeds, which no real run should fall back on.
+    if option.default in (option.empty, SAMPLE_BRAND) or isinstance(option.default, date):
+        return {**settings, "required": True}
+    return {**settings, "default": option.default, "help": "default: %(default)s"}
+
+
+def _feed_path(text: str) -> tuple[str, str]:
+    name, _, path = text.partition("=")
+    names = [feed.name for feed in (*EVENT_FEEDS, CSV_RECORDS, IMPORTANCE_PROFILES)]
+    if name not in names or not path:
+        raise argparse.ArgumentTypeError(f"expected NAME=PATH, where NAME is one of {', '.join(names)}")
+    return name, path

@@ -30,7 +30,9 @@ def brand_category_details(views: DataFrame) -> DataFrame:
 
 def fill_line_categories(events: DataFrame, lookup: DataFrame) -> DataFrame:
     """Give order lines without a category that of their brand, or 'not set'. Rows of other feeds are unchanged."""
-    joined = join_lookup(events, lookup.select("brand", F.col("category").alias("_brand_category")), ["brand"])
+    asking = events.withColumn("_asked", F.when(F.col("category").isNull(), F.col("brand")))
+    answers = lookup.select(F.col("brand").alias("_asked"), F.col("category").alias("_brand_category"))
+    joined = join_lookup(asking, answers, ["_asked"])
     by_brand = F.when(F.col("feed") == ORDERS.name, F.coalesce("_brand_category", F.lit(NO_CATEGORY)))
     return joined.withColumn("category", F.coalesce("category", by_brand)).select(*events.columns)
 

@@ -1,10 +1,13 @@
 """The five feeds as one table of events, and the filters and weights that apply to all of them alike."""
 
 import logging
-from collections.abc import Sequence
-from datetime import date, timedelta
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from datetime import date, datetime, timedelta
+from threading import Thread
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import nan_to_null
@@ -84,6 +87,20 @@ def within_dates(feeds: Feeds, first: date, last: date | None = None) -> Feeds:
     return {feed: feed.require(rows, "original_timestamp").where(kept) for feed, rows in feeds.items()}
 
 
+def arrived_between(feeds: Feeds, start: datetime | None, end: datetime | None, undated: bool = False) -> Feeds:
+    """Keep the rows that arrived from ``start`` until before ``end``, and if ``undated`` those with no such time."""
+    text, arrived = F.col("timestamp"), parse_event_time(F.col("timestamp"))
+    kept = arrived.isNotNull()
+    # The comparisons on the stored text decide nothing, but let the scan skip files.
+    if start:
+        kept &= (text >= start.date().isoformat()) & (arrived >= F.lit(start.isoformat()).cast("timestamp_ntz"))
+    if end:
+        kept &= (text < f"{end.date().isoformat()}~") & (arrived < F.lit(end.isoformat()).cast("timestamp_ntz"))
+    if undated:
+        kept |= arrived.isNull()
+    return {feed: feed.require(rows, "timestamp").where(kept) for feed, rows in feeds.items()}
+
+
 def with_recency(events: DataFrame, decay: Decay) -> DataFrame:
     """Add ``age_days`` and ``recency_weight`` to events that have an ``event_time``."""
     aged = events.withColumn("age_days", age_in_days(F.col("event_time"), decay.as_of))
@@ -110,6 +127,32 @@ def log_unreadable_times(feeds: Feeds, fields: Sequence[str] = ("event_date",))
             log_unreadable(f"times in {feed}.{_TIME_FIELDS[field][0]}", count)
 
 
+def watch_unreadable_times(feeds: Feeds) -> tuple[Feeds, Callable[[], None]]:
+    """Feeds that count their unreadable event times while they are read, and a function to log these afterwards."""
+    watchers = {feed: Observation() for feed in feeds}
+
+    def report() -> None:
+        for feed, watcher in watchers.items():
+            _log_observed(f"times in {feed.name}.original_timestamp", watcher)
+
+    counts = {feed: F.count_if(_field(rows, feed, "event_date").isNull()) for feed, rows in feeds.items()}
+    return {feed: rows.observe(watchers[feed], counts[feed]) for feed, rows in feeds.items()}, report
+
+
+def log_unreadable_when_read(rows: DataFrame, is_unreadable: Column, what: str) -> DataFrame:
+    """``rows``, which count the unreadable ones in the first action on them, and log that number when it ends."""
+    watcher = Observation()
+    watched = rows.observe(watcher, F.count_if(is_unreadable))
+    Thread(target=_log_observed, args=(what, watcher), daemon=True).start()
+    return watched
+
+
+def _log_observed(what: str, watcher: Observation) -> None:
+    # There is no count if the session ends before the rows are read, or if Spark drops a scan that proved empty.
+    with suppress(Py4JError):
+        log_unreadable(what, sum(watcher.get.values()))
+
+
 def log_unreadable(what: str, count: int) -> None:
     """Log how many values had to be skipped, as a warning if there were any."""
     log.log(logging.WARNING if count else logging.INFO, "skipped %d unreadable %s", count, what)

@@ -1,7 +1,7 @@
 """The feature table: one row of signals per product, brand or category that occurs in all four feeds."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
@@ -95,14 +95,19 @@ def signals_per_mode(feeds: Feeds, modes: Sequence[Mode], key: str) -> DataFrame
     """
     if all(mode.first_date for mode in modes):
         feeds = within_dates(feeds, min(mode.first_date for mode in modes))
-    events = shop_events(feeds, [key, "event_time"])
+    return signals_of_tallies(shop_events(feeds, [key, "event_time"]).withColumn("event_count", F.lit(1)), modes, key)
+
+
+def signals_of_tallies(events: DataFrame, modes: Sequence[Mode], key: str) -> DataFrame:
+    """:func:`signals_per_mode` for shop events of which each row stands for ``event_count`` alike."""
     if decays := {mode.decay for mode in modes} - {None}:
-        events = with_recency(events, *decays)
+        events = with_recency(events, *decays).withColumn("recency_weight", F.expr("recency_weight * event_count"))
+    summed = {name: replace(measure, field=measure.field or "event_count") for name, measure in MEASURES.items()}
 
     def totals_in(mode: Mode) -> Column:
         counts = F.col("event_time").cast("date") >= mode.first_date if mode.first_date else F.lit(True)
         names = [*plain_measures(mode.feeds), *(WEIGHT_SUMS if mode.decay else ())]
-        totals = {name: MEASURES[name].aggregate(counts) for name in names}
+        totals = {name: summed[name].aggregate(counts) for name in names}
         if mode.decay:
             totals |= {name: totals[volume] * totals[weight] for name, (volume, weight) in WEIGHTED_SIGNALS.items()}
         return F.struct(

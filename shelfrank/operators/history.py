@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import replace
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,6 +44,23 @@ def daily_totals(feeds: Feeds, key: str) -> DataFrame:
     return totals.where(F.col(key).isNotNull() & F.col("event_date").isNotNull())
 
 
+def half_day_tallies(feeds: Feeds, key: str, run_time: time) -> DataFrame:
+    """Shop events counted per feed, ``key`` and half of a date, the halves meeting at ``run_time``.
+
+    Each ``event_time`` is moved to the end of its half. That changes neither its date nor its age at ``run_time`` on
+    any day, so the tallies give the same signals as the events in every mode.
+    """
+
+    def on_its_date(moment: time) -> Column:
+        since_midnight = datetime.combine(date.min, moment) - datetime.min
+        return F.col("event_time").cast("date").cast("timestamp_ntz") + F.lit(since_midnight)
+
+    turn = on_its_date(run_time)
+    half = F.when(F.col("event_time") <= turn, turn).otherwise(on_its_date(time.max)).alias("event_time")
+    sums = F.count("*").alias("event_count"), F.sum("units_sold").alias("units_sold")
+    return shop_events(feeds, [key, "event_time"]).groupBy("feed", key, half).agg(*sums)
+
+
 def fortnight_totals(daily: DataFrame, key: str, as_of_dates: Collection[date]) -> DataFrame:
     """Sum :func:`daily_totals` over the 14 dates that end on each of ``as_of_dates``."""
     sums = [F.sum(column).alias(column) for column in daily.columns if column not in (key, "event_date")]

@@ -14,6 +14,7 @@ ROWS_PER_SALT = 2_000_000
 
 # Any key outside the 4096 most frequent holds less than a 4096th of the rows, and is joined without salt.
 _SALTED_KEYS = 4096
+_STREAM_SALTS = 32
 _BYTES_PER_VALUE = 16
 
 
@@ -36,15 +37,24 @@ def join_lookup(
 ) -> DataFrame:
     """Left-join ``lookup`` to ``rows`` without sending a frequent key to a single task.
 
-    The lookup is measured, and broadcast if it is small. Otherwise the frequent keys are salted. A stream can't be
-    counted in advance, so its skew is left to adaptive execution.
+    The lookup is measured, and broadcast if it is small. Otherwise the frequent keys are salted, and rows with a null
+    key aren't shuffled at all. A stream can't be counted in advance, so all its keys get a few salts.
     """
     lookup = materialize(lookup)
     if _size_in_bytes(lookup) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(on), "left")
+    has_key = reduce(operator.and_, (F.col(column).isNotNull() for column in on))
     if rows.isStreaming:
-        return rows.join(lookup.hint("merge"), list(on), "left")
+        lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        spread = rows.withColumn("_salt", F.when(has_key, F.pmod(lot, F.lit(_STREAM_SALTS))).otherwise(lot))
+        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
+        return spread.join(repeated.hint("merge"), [*on, "_salt"], "left").drop("_salt")
+    rows = materialize(rows)
+    joined = _join_salted(rows.where(has_key), lookup, on, rows_per_salt)
+    return joined.unionByName(rows.where(~has_key), allowMissingColumns=True)
 
+
+def _join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
     busiest = rows.groupBy(*on).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows")).limit(_SALTED_KEYS)
     salt_count = F.ceil(F.col("_rows") / rows_per_salt)
     salts = materialize(busiest.select(F.struct(*on).alias("_key"), salt_count.alias("_salts")))

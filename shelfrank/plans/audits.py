@@ -1,14 +1,15 @@
 """Jobs that check the feeds for what would distort a score."""
 
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.operators.accounting import row_outcomes
 from shelfrank.operators.events import conform, conform_all, line_events
 from shelfrank.operators.features import entity_totals
 from shelfrank.operators.joins import union_labelled
-from shelfrank.operators.modes import ALL_TIME, fortnight
+from shelfrank.operators.modes import ALL_TIME, fortnight, month, recency
 from shelfrank.operators.order_lines import ITEM_COUNTS, inspect_orders, item_key_profile
 from shelfrank.operators.quality import delay_profile, profile_columns, repeat_profile, spelling_variants
 from shelfrank.operators.ranking import top_rows, with_position
@@ -67,6 +68,12 @@ def unscored_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return unscored.withColumn("missing_signals", missing)
 
 
+def scoring_row_accounting(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF_DATE) -> DataFrame:
+    """Show for each mode and feed how many records reach a product's score, and at which stage the others are lost."""
+    modes = [ALL_TIME, fortnight(as_of), month(as_of), recency(datetime.combine(as_of, time.max))]
+    return row_outcomes(read_feeds(spark, data_dir, EVENT_FEEDS), modes)
+
+
 def distinct_brands_viewed(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF_DATE) -> DataFrame:
     """Count the brands that were viewed at all, and in the last 14 days. A missing brand counts as one."""
     views = conform(read_feed(spark, data_dir, VIEWS), VIEWS, ["brand", "event_date"])

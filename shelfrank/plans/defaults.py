@@ -1,9 +1,16 @@
-"""What a job assumes when it isn't told otherwise. No job reads the clock: a scheduler passes the dates."""
+"""What a job assumes when it isn't told otherwise.
+
+No job reads the clock. The dates and the brand below are those of the sample feeds, so the command line never falls
+back on them.
+"""
 
 from datetime import date, datetime
 
+SAMPLE_BRAND = "Velmorrix"
+
 AS_OF_DATE = date(2023, 7, 1)
 AS_OF_TIME = datetime(2023, 7, 1, 12)
+TRAINING_CUTOFF = datetime(2023, 6, 24)
 
 # The clickstream starts on 5 April 2023, so this is the first date with a whole fortnight behind it.
 FIRST_AS_OF_DATE = date(2023, 4, 18)
@@ -11,4 +18,4 @@ FIRST_AS_OF_DATE = date(2023, 4, 18)
 # Importances of clicks, wishlist and cart for scoring without training.
 HOUSE_IMPORTANCES = (0.1, 0.6, 0.3)
 
-EFFORT = "quick"
+EFFORT = "full"

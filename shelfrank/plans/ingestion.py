@@ -12,8 +12,8 @@ from shelfrank.operators.events import (
     UNREADABLE_ORDER,
     conform,
     conform_all,
-    log_unreadable,
     log_unreadable_times,
+    log_unreadable_when_read,
     whole_lines,
     with_recency,
 )
@@ -69,16 +69,14 @@ def feed_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_items_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every readable order to one row per item, with main and fallback keys side by side and unrepaired."""
     orders = conform(read_feed(spark, data_dir, ORDERS), ORDERS, ["id", "original_timestamp", "products"]).drop("feed")
-    items = materialize(explode_items(orders.withColumnRenamed("id", "order_id"), LINE_FIELDS))
-    log_unreadable("order payloads", items.where(F.col("item").isNull()).count())
-    return flat_items(items)
+    items = explode_items(orders.withColumnRenamed("id", "order_id"), LINE_FIELDS)
+    return flat_items(log_unreadable_when_read(items, F.col("item").isNull(), "order payloads"))
 
 
 def order_lines_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw orders into repaired lines: fallback keys, typed numbers, defaults, and a category from the brand."""
     feeds = read_feeds(spark, data_dir, [ORDERS, VIEWS])
-    lines = materialize(whole_lines(feeds[ORDERS]))
-    log_unreadable("order payloads", lines.where(F.col("feed") == UNREADABLE_ORDER).count())
+    lines = log_unreadable_when_read(whole_lines(feeds[ORDERS]), F.col("feed") == UNREADABLE_ORDER, "order payloads")
     return clean_order_lines(lines, brand_categories(feeds[VIEWS]))
 
 

@@ -1,17 +1,26 @@
 """Jobs that tune, compare and cross-validate the product models."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.models.datasets import deal_folds
 from shelfrank.models.grids import effort_named
-from shelfrank.models.regressors import Huber
+from shelfrank.models.regressors import UNLIMITED_DEPTH, Huber
 from shelfrank.models.reports import leaderboard, search_table, stability_table
-from shelfrank.models.selection import choose_model, selection_values, tune_contenders
+from shelfrank.models.saved import on_named_inputs
+from shelfrank.models.selection import Contest, choose_model, selection_values, tune_contenders
+from shelfrank.models.validation import Search
+from shelfrank.operators.modes import ALL_TIME
+from shelfrank.operators.scoring import best_first, score_features
 from shelfrank.plans.defaults import EFFORT
-from shelfrank.plans.steps import load_product_split
+from shelfrank.plans.steps import load_product_features, load_product_split
 from shelfrank.runtime import small_frame
 from shelfrank.sources.outputs import Outputs
 
+# Trees stop short of both, so the forests of these depths share their fits.
+_FOREST_DEPTHS = (UNLIMITED_DEPTH, 80)
+
 
 def forest_grid_search(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, effort: str = EFFORT
@@ -58,6 +67,36 @@ def best_model_selection(spark: SparkSession, data_dir: str, *, effort: str = EF
     )
 
 
+def full_model_search_job(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Tune the main job's three regressors over their whole grids, and show every candidate's R2 on every fold.
+
+    This takes hours. Each fit's results are stored as it ends, so a run into the same ``output_dir`` goes on where
+    the last one stopped. Delivers each regressor's best model, and the products' scores by the chosen one.
+    """
+    full, outputs = effort_named("full"), Outputs(spark, output_dir)
+    forests = [replace(forest, max_depth=depth) for depth in _FOREST_DEPTHS for forest in full.forest.candidates]
+    full = replace(full, forest=replace(full.forest, candidates=forests))
+    contest = Contest.hold(load_product_features(spark, data_dir), full, journal_dir=outputs.path("fold_results"))
+
+    rows = []
+    for name, tuned in contest.searches.items():
+        _deliver(outputs, name, tuned)
+        for candidate_no, trial in enumerate(tuned.trials, start=1):
+            is_best = trial is tuned.best
+            verdict = trial.mean("r2"), is_best, tuned.test.r2 if is_best else None, is_best and name == contest.chosen
+            for fold_no, fold in enumerate(trial.folds, start=1):
+                rows.append((name, candidate_no, fold_no, fold.row_count, fold.r2, *verdict))
+    outputs.snapshot("model_report").replace(contest.report())
+    scores = score_features(contest.features, contest.weights)
+    outputs.export_csv("product_scores_csv", best_first(scores, "product_id"))
+    return small_frame(
+        spark,
+        rows,
+        "model string, candidate_no int, fold_no int, product_count bigint, r2 double, "
+        "mean_r2 double, is_best boolean, test_r2 double, chosen boolean",
+    )
+
+
 def regressor_leaderboard(spark: SparkSession, data_dir: str, *, effort: str = EFFORT) -> DataFrame:
     """Compare eight kinds of regressor on the same folds, as a second opinion on the choice of model."""
     searches = effort_named(effort)
@@ -73,7 +112,13 @@ def huber_repeated_cross_validation(
 
 
 def _grid_search(spark: SparkSession, data_dir: str, model: str, effort: str, output_dir: str | None) -> DataFrame:
-    searches = effort_named(effort)
-    tuned = tune_contenders(load_product_split(spark, data_dir), searches, [model])[model]
-    Outputs(spark, output_dir).snapshot(f"{model}_model").replace_with(tuned.model.save)
+    searches, outputs = effort_named(effort), Outputs(spark, output_dir)
+    journal_dir = output_dir and outputs.path("fold_results")
+    tuned = tune_contenders(load_product_split(spark, data_dir), searches, [model], journal_dir)[model]
+    _deliver(outputs, model, tuned)
     return search_table(spark, tuned, "r2")
+
+
+def _deliver(outputs: Outputs, name: str, tuned: Search) -> None:
+    """Save the winner as a ``PipelineModel`` that needs nothing but the three scaled input columns."""
+    outputs.snapshot(f"{name}_model").replace_with(on_named_inputs(tuned.model, ALL_TIME.signals.inputs).save)

@@ -1,14 +1,12 @@
 """Jobs that follow signals and fortnightly scores from day to day."""
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import comparable
-from shelfrank.functions.times import parse_event_date
-from shelfrank.operators.history import daily_totals, date_range, score_fortnights, view_peaks
+from shelfrank.operators.history import date_range, score_fortnights, view_peaks
 from shelfrank.operators.modes import FORTNIGHT_DAYS, RECENT_PURCHASE_WEIGHT, fortnight
 from shelfrank.operators.ranking import with_score_position
 from shelfrank.operators.scoring import SCORE, Importances, fixed_weights, importance_shares
@@ -17,11 +15,9 @@ from shelfrank.operators.statistics import rank_correlation_matrix
 from shelfrank.plans.defaults import AS_OF_DATE, FIRST_AS_OF_DATE, HOUSE_IMPORTANCES
 from shelfrank.plans.steps import fortnight_scores, load_brand_fortnights
 from shelfrank.runtime import materialize
-from shelfrank.sources import files
-from shelfrank.sources.feeds import read_feed, read_feeds
+from shelfrank.sources.feeds import read_feed
 from shelfrank.sources.outputs import Outputs
-from shelfrank.sources.schemas import EVENT_FEEDS, VIEWS, Feeds
-from shelfrank.sources.tables import BatchId
+from shelfrank.sources.schemas import VIEWS
 
 _FORTNIGHT = timedelta(days=FORTNIGHT_DAYS)
 
@@ -100,33 +96,3 @@ def seasonal_peak_products(spark: SparkSession, data_dir: str, *, as_of: date =
     """Find each product's busiest week, to expose the festival surges that inflate all-time scores."""
     peaks = view_peaks(read_feed(spark, data_dir, VIEWS), days, fortnight(as_of).first_date)
     return peaks.withColumnRenamed("recent_clicks", "fortnight_clicks")
-
-
-def daily_signals_incremental_merge(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    output_dir: str | None = None,
-    cutoffs: Sequence[date] = (date(2023, 6, 1), date(2023, 6, 24)),
-) -> DataFrame:
-    """Bring the stored table of daily product signals up to date with the delivery in ``data_dir``.
-
-    The delivery is merged in batches cut at the given arrival dates; rows without one go with the last. Late events
-    raise earlier days. The table remembers how far each folder has been merged, so a stopped run resumes where it
-    was and a repeated one adds nothing. New rows must therefore come in a new folder.
-    """
-    feeds, delivery = read_feeds(spark, data_dir, EVENT_FEEDS), files.qualified(spark, data_dir)
-    table = Outputs(spark, output_dir).dated("daily_product_signals", "event_date")
-    for end in [*sorted(cutoffs), date.max]:
-        merged_until = date.fromordinal(table.last_batch(delivery) or 1)
-        if merged_until < end:
-            increments = materialize(daily_totals(_arrived_between(feeds, merged_until, end), "product_id"))
-            table.accumulate(increments, ["product_id"], BatchId(delivery, end.toordinal()))
-    return table.read()
-
-
-def _arrived_between(feeds: Feeds, start: date, end: date) -> Feeds:
-    text = F.col("timestamp")
-    readable, from_start = parse_event_date(text).isNotNull(), text >= start.isoformat()
-    kept = from_start | ~readable if end == date.max else from_start & (text < end.isoformat()) & readable
-    return {feed: feed.require(rows, "timestamp").where(kept) for feed, rows in feeds.items()}

@@ -11,6 +11,7 @@ from shelfrank.operators.events import within_dates
 from shelfrank.operators.features import Features, build_features, entity_totals, scorable_signals, signals_per_mode
 from shelfrank.operators.history import daily_totals, fortnight_start, fortnight_totals, score_fortnights
 from shelfrank.operators.modes import ALL_TIME, RECENT_FEEDS, RECENT_PURCHASE_WEIGHT, Mode, Signals
+from shelfrank.operators.ranking import with_position
 from shelfrank.operators.scaling import min_max_scale
 from shelfrank.operators.scoring import (
     SCORE,
@@ -22,6 +23,7 @@ from shelfrank.operators.scoring import (
     score_features,
 )
 from shelfrank.runtime import materialize
+from shelfrank.sources.csv_files import read_csv
 from shelfrank.sources.feeds import read_feeds
 
 
@@ -83,3 +85,12 @@ def fortnight_scores(
     """The brand scores of the fortnights that end on ``as_of_dates``."""
     weights = fixed_weights(importance_shares(importances), RECENT_PURCHASE_WEIGHT)
     return score_fortnights(load_brand_fortnights(spark, data_dir, as_of_dates), "brand", weights)
+
+
+def read_ranking(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """A CSV export, with each row's ``position`` in its files taken in name order."""
+    exported = read_csv(spark, folder, schema).select(
+        "*", "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line")
+    )
+    place = ["file_name", "file_block_start", "line"]
+    return with_position(exported, place).drop(*place)

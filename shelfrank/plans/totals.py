@@ -11,7 +11,7 @@ from shelfrank.operators.events import conform, line_events, shop_events, with_r
 from shelfrank.operators.modes import RECENT_FEEDS, fortnight
 from shelfrank.operators.ranking import with_position
 from shelfrank.operators.signals import COUNTS, GRAINS, UNITS, feed_totals, per_grain, signal_totals
-from shelfrank.plans.defaults import AS_OF_DATE, AS_OF_TIME
+from shelfrank.plans.defaults import AS_OF_DATE, AS_OF_TIME, SAMPLE_BRAND
 from shelfrank.sources.feeds import read_feed, read_feeds
 from shelfrank.sources.schemas import CART_ADDS, EVENT_FEEDS, ORDERS, VIEWS, WISHLIST_ADDS, WISHLIST_MOVES, Feed
 
@@ -50,7 +50,7 @@ def purchase_totals_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_purchase_lookup(
-    spark: SparkSession, data_dir: str, *, brand: str = "Velmorrix", as_of: date = AS_OF_DATE
+    spark: SparkSession, data_dir: str, *, brand: str = SAMPLE_BRAND, as_of: date = AS_OF_DATE
 ) -> DataFrame:
     """Spot-check one brand's purchase totals, over all time and over the last 14 days."""
     lines = line_events(read_feed(spark, data_dir, ORDERS), ["brand", "price", "quantity", "event_date"])

@@ -55,8 +55,8 @@ def test_publishing_twice_equals_publishing_once(spark, sample_dir, tmp_path, jo
 def test_the_database_serves_the_published_scores_and_keeps_other_brands(spark, planted_dir, dirty_dir):
     database = Database.embedded(spark)
     for data_dir in (planted_dir, dirty_dir):
-        publishing.scores_database_upload(spark, data_dir, url=database.url)
-    served = [(brand, *map(float, values)) for brand, *values in rows_of(database.read("brand_scores"))]
+        read_back = publishing.scores_database_upload(spark, data_dir, url=database.url)
+    served = [(brand, *map(float, values)) for brand, *values in rows_of(read_back)]
     expected = [row for shop in (planted_dir, dirty_dir) for row in run_statement("brand_scores_publish", shop)[1]]
     assert_same_rows(served, expected)
 
@@ -70,21 +70,3 @@ def test_rebuilding_some_days_replaces_only_those(spark, dirty_dir, empty_dir, t
     assert_same_rows(rows_of(history.read()), [row for row in whole if row[0] not in days.values()])
     score_history.fortnight_scores_backfill(spark, dirty_dir, **days)
     assert_same_rows(rows_of(history.read()), whole)
-
-
-def test_the_daily_merge_resumes_with_the_first_unapplied_batch(spark, dirty_dir, tmp_path, monkeypatch):
-    replace_dates = DatedTable.replace_dates
-
-    def stop_at_second_batch(table, rows, dates, batch):
-        if table.exists():
-            raise OSError("stopped by the test")
-        replace_dates(table, rows, dates, batch)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped by the test"):
-        patch.setattr(DatedTable, "replace_dates", stop_at_second_batch)
-        score_history.daily_signals_incremental_merge(spark, dirty_dir, output_dir=str(tmp_path))
-
-    for folder, cutoffs in [(dirty_dir, [date(2023, 5, 1), date(2023, 6, 10)]), (f"{dirty_dir}/", [])]:
-        table = score_history.daily_signals_incremental_merge(spark, folder, output_dir=str(tmp_path), cutoffs=cutoffs)
-        assert_matches_statement(table, "daily_signals_incremental_merge", dirty_dir)
-    assert DatedTable(spark, f"{tmp_path}/daily_product_signals", "event_date").version().number == 3

@@ -1,16 +1,21 @@
 """The jobs that learn their weights, on a shop whose purchases follow the wishlist alone."""
 
 import logging
-from pathlib import Path
+import os
 
 import pandas as pd
 import pytest
 
 from shelfrank.errors import SettingError, TrainingError
+from shelfrank.operators.events import count_unreadable_times
+from shelfrank.operators.modes import RECENT_FEEDS
+from shelfrank.operators.time_audit import AUDIT_DIR_SETTING, log_unreadable_times_per_file
 from shelfrank.plans import learned_scores
-from shelfrank.sources.schemas import ORDERS
+from shelfrank.sources.database import Database
+from shelfrank.sources.feeds import read_feeds
+from shelfrank.sources.schemas import ORDERS, VIEWS
 from shelfrank.sources.tables import KeyedTable, Snapshot
-from tests.helpers import assert_same_rows, min_max, rows_of, statement_table
+from tests.helpers import assert_same_rows, min_max, rows_of, scans_during, session_setting, statement_table
 from tests.shops import dirty_shop, land_files, planted_counts, planted_shop, shop_from_counts, write_shop
 
 WEIGHTS = ["w_clicks", "w_wishlist", "w_cart"]
@@ -31,12 +36,17 @@ def checked_signals(scores, data_dir, mode, grain):
 
 
 @pytest.fixture(scope="module")
-def published(spark, tmp_path_factory):
+def database(spark):
+    return Database.embedded(spark)
+
+
+@pytest.fixture(scope="module")
+def published(spark, tmp_path_factory, database):
     """The main job run twice into the same places, over feeds with one order that is made up to be unreadable."""
     folder, shop = tmp_path_factory.mktemp("main"), planted_shop()
     shop[ORDERS].append({"products": "[{"})
     data_dir = write_shop(folder / "data", shop)
-    places = {"output_dir": f"{folder}/out", "table_dir": f"{folder}/table"}
+    places = {"output_dir": f"{folder}/out", "table_dir": f"{folder}/table", "url": database.url, "effort": "quick"}
     runs = [learned_scores.all_time_product_scoring_job(spark, data_dir, **places).toPandas() for _ in range(2)]
     return folder, *runs
 
@@ -49,6 +59,7 @@ def test_the_main_job_weighs_products_by_the_chosen_model(spark, published):
     report = Snapshot(spark, f"{folder}/out/model_report").read().toPandas().set_index("model")
     assert sorted(report.index) == ["boosting", "forest", "huber"]
     assert (report.unreadable_payloads == 1).all()
+    assert report.loc["forest", ["effort", "candidate_count", "fold_count"]].tolist() == ["quick", 2, 3]
     assert set(scores.model) == set(report.index[report.chosen]) == {report.test_r2.idxmax()}
 
     learned = report[report.chosen].filter(like="_importance").to_numpy()[0]
@@ -63,7 +74,7 @@ def test_the_main_job_weighs_products_by_the_chosen_model(spark, published):
 def test_a_rerun_of_the_main_job_leaves_complete_outputs_without_repeats(spark, published):
     folder, scores, _ = published
     served = scores.drop(columns=["model", "w_purchase", *WEIGHTS])
-    parts = sorted(Path(Snapshot(spark, f"{folder}/out/product_scores_csv").folder()).glob("*.csv"))
+    parts = sorted(folder.glob("out/product_scores_csv/*.csv"))
     exported = pd.concat((pd.read_csv(part, float_precision="round_trip") for part in parts), ignore_index=True)
     pd.testing.assert_frame_equal(exported, served, check_exact=True)
 
@@ -72,6 +83,14 @@ def test_a_rerun_of_the_main_job_leaves_complete_outputs_without_repeats(spark,
     assert sorted(table.toPandas().astype(float).to_numpy().tolist()) == sorted(served.to_numpy().tolist())
 
 
+def test_learned_scores_uploaded_twice_are_served_once(published, database):
+    _, scores, _ = published
+    expected = scores.drop(columns=["model", "w_purchase", *WEIGHTS])
+    served = database.read("product_scores").toPandas().astype(float)
+    assert sorted(served[expected.columns].to_numpy().tolist()) == sorted(expected.to_numpy().tolist())
+    assert served.no_of_unique_purchases.agg(["min", "max"]).tolist() == [0, 1]
+
+
 def test_the_main_job_publishes_nothing_when_it_cannot_learn(spark, flat_dir, tmp_path):
     few_dir = write_shop(tmp_path / "few", shop_from_counts(planted_counts(7)))
     for data_dir, reason in [(few_dir, "only 7 occur"), (flat_dir, "constant signal clicks")]:
@@ -81,7 +100,7 @@ def test_the_main_job_publishes_nothing_when_it_cannot_learn(spark, flat_dir, tm
 
 
 def test_brands_are_scored_three_ways(spark, planted_dir):
-    result = learned_scores.all_time_brand_scoring_job(spark, planted_dir, rounds=3).toPandas()
+    result = learned_scores.all_time_brand_scoring_job(spark, planted_dir, effort="quick", rounds=3).toPandas()
     assert set(result.model) == {"forest", "boosting", "huber"}
     for model, scores in result.groupby("model"):
         assert_best_first(scores, "brand")
@@ -115,6 +134,36 @@ def test_split_counts_weigh_the_recent_scores(spark, dirty_dir, caplog, job, mod
     assert scores.popularity_score.between(0, 1).all()
 
 
+def test_a_recency_job_scans_each_feed_once_and_still_counts_its_bad_times(spark, dirty_dir, caplog):
+    with caplog.at_level(logging.INFO, "shelfrank"), scans_during(spark) as scanned:
+        learned_scores.recency_brand_scoring_job(spark, dirty_dir, rounds=1).collect()
+    for feed, counts in count_unreadable_times(read_feeds(spark, dirty_dir, RECENT_FEEDS)).items():
+        assert sum(f"{feed}.parquet" in scan for scan in scanned) == 1
+        assert f"skipped {counts['event_date']} unreadable times in {feed}.original_timestamp" in caplog.text
+
+
+def test_a_recency_job_on_empty_feeds_is_refused(spark, empty_dir):
+    with pytest.raises(TrainingError, match="only 0 occur"):
+        learned_scores.recency_brand_scoring_job(spark, empty_dir)
+
+
+def test_stored_counts_of_bad_times_spare_old_files(spark, tmp_path, caplog):
+    def audit_after_landing(file_name, times):
+        data_dir = land_files(tmp_path / "a b", {VIEWS: [{"original_timestamp": time} for time in times]}, file_name)
+        with caplog.at_level(logging.INFO, "shelfrank"), session_setting(spark, AUDIT_DIR_SETTING, f"{tmp_path}/audit"):
+            log_unreadable_times_per_file(spark, data_dir, [VIEWS])
+        return caplog.records[-1].args[0]
+
+    assert audit_after_landing("old", ["2023-04-05 10:00:00", "never", None]) == 2
+    # The old file is deliberately corrupted without a trace in its listing, so reading it again would fail.
+    old = tmp_path / "a b/product_viewed.parquet/old.parquet"
+    listed = old.stat()
+    old.write_bytes(bytes(listed.st_size))
+    os.utime(old, ns=(listed.st_atime_ns, listed.st_mtime_ns))
+    assert audit_after_landing("new", [""]) == 3
+    assert audit_after_landing("new", ["2023-07-01 10:00:00"]) == 2
+
+
 def test_learned_scores_depend_on_neither_row_order_nor_file_layout(spark, dirty_dir, tmp_path):
     for part in range(3):
         land_files(tmp_path, {feed: rows[::-1][part::3] for feed, rows in dirty_shop().items()}, f"part-{part}")

@@ -4,13 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.ml import PipelineModel
 
 from shelfrank.errors import TrainingError
-from shelfrank.models.huber import HuberModel
-from shelfrank.models.metrics import evaluate
+from shelfrank.models.grids import EFFORTS
 from shelfrank.plans import brand_models, feature_tables, product_models, product_tuning
-from shelfrank.plans.steps import load_product_split
 from shelfrank.sources.tables import Snapshot
 from tests.helpers import huber_by_hand, huber_loss, min_max, r2_by_hand, ridge_by_hand, statement_table
 
@@ -26,15 +24,15 @@ JOB_OPTIONS = {
     product_models.holdout_regression_metrics: {"trees": TREES, "rounds": ROUNDS},
     product_models.forest_signal_importance: {"trees": TREES},
     product_models.boosted_signal_importance: {"rounds": ROUNDS},
-    product_tuning.best_model_selection: {},
-    product_tuning.regressor_leaderboard: {},
+    product_tuning.best_model_selection: {"effort": "quick"},
+    product_tuning.regressor_leaderboard: {"effort": "quick"},
     feature_tables.product_fold_assignment: {"folds": 3, "repeats": 2},
     product_tuning.huber_repeated_cross_validation: {"folds": 3, "repeats": 2},
     brand_models.brand_boosting_cross_validation: {"folds": 4, "rounds": ROUNDS},
     brand_models.boosting_learning_curve: {"rounds": ROUNDS},
-    brand_models.brand_boosting_mae_search: {},
+    brand_models.brand_boosting_mae_search: {"effort": "quick"},
     brand_models.recency_huber_random_search: {"draws": 2, "folds": 3},
-    brand_models.brand_regressor_leaderboard: {},
+    brand_models.brand_regressor_leaderboard: {"effort": "quick"},
     brand_models.recency_huber_repeated_cross_validation: {},
 }
 
@@ -175,22 +173,33 @@ def test_the_linear_model_is_selected(run):
     assert set(selection.test_count) == {18}
 
 
-@pytest.mark.parametrize(
-    ("name", "job", "model_class"),
-    [
-        ("forest", product_tuning.forest_grid_search, RandomForestRegressionModel),
-        ("boosting", product_tuning.boosting_grid_search, GBTRegressionModel),
-        ("huber", product_tuning.huber_grid_search, HuberModel),
-    ],
-)
-def test_a_search_delivers_the_model_that_competes(spark, run, planted_dir, tmp_path, name, job, model_class):
-    best = best_of(job(spark, planted_dir, output_dir=str(tmp_path)).toPandas(), "r2")
-    delivered = model_class.load(Snapshot(spark, f"{tmp_path}/{name}_model").folder())
-    assert evaluate(delivered, load_product_split(spark, planted_dir).test).r2 == pytest.approx(best.test_r2)
+@pytest.mark.parametrize("name", ["forest", "boosting", "huber"])
+def test_a_search_delivers_the_model_that_competes(spark, run, split, planted_dir, tmp_path, name):
+    job = getattr(product_tuning, f"{name}_grid_search")
+    best = best_of(job(spark, planted_dir, output_dir=str(tmp_path), effort="quick").toPandas(), "r2")
+    delivered, test = PipelineModel.load(Snapshot(spark, f"{tmp_path}/{name}_model").folder()), split[split.is_test]
+    predicted = delivered.transform(spark.createDataFrame(test[INPUTS].to_numpy().tolist(), INPUTS)).toPandas()
+    assert r2_by_hand(test.label, predicted.prediction) == pytest.approx(best.test_r2)
     entered = run(product_tuning.best_model_selection).set_index("model").loc[name]
     assert (best.mean_r2, best.test_r2) == (entered.cv_r2, entered.test_r2)
 
 
+def test_the_whole_search_lists_every_fold_of_every_candidate(spark, run, planted_dir, tmp_path, monkeypatch):
+    # The real grids take hours, so the small ones stand in for them.
+    monkeypatch.setitem(EFFORTS, "full", EFFORTS["quick"])
+    result = product_tuning.full_model_search_job(spark, planted_dir, output_dir=str(tmp_path)).toPandas()
+    sizes = result.groupby("model")[["candidate_no", "fold_no"]].max()
+    assert sizes.T.to_dict("list") == {"forest": [4, 3], "boosting": [2, 3], "huber": [54, 10]}
+    assert set(result.groupby(["model", "candidate_no"]).product_count.sum()) == {42}
+
+    verdict = ["test_r2", "chosen"]
+    best = result[result.is_best & (result.fold_no == 1)].set_index("model")
+    assert best[verdict].equals(run(product_tuning.best_model_selection).set_index("model")[verdict])
+    assert best.candidate_no["forest"] <= 2
+    assert len(list(tmp_path.glob("fold_results/*/*.json"))) == 2 * 3 + 2 * 3 + 1
+    assert spark.read.csv(f"{tmp_path}/product_scores_csv", header=True).count() == 60
+
+
 def test_linear_models_lead_where_purchases_are_linear(run):
     board = run(product_tuning.regressor_leaderboard).sort_values("position")
     assert board.position.tolist() == list(range(1, 9))

@@ -1,16 +1,19 @@
 """The properties of physical plans that the jobs rely on at scale."""
 
+import logging
+import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.operators.events import whole_lines
 from shelfrank.operators.order_lines import inspect_orders, item_key_profile, unreadable_orders
-from shelfrank.plans import audits, feature_tables, supplied_scores, totals
+from shelfrank.plans import audits, feature_tables, ingestion, supplied_scores, totals
 from shelfrank.sources.feeds import read_feed
 from shelfrank.sources.schemas import ORDERS
-from tests.helpers import physical_plan
+from tests.helpers import physical_plan, scans_during
 from tests.shops import dirty_shop, land_files
 
 
@@ -22,9 +25,27 @@ def test_a_feature_table_takes_one_shuffle_and_no_join(spark, tmp_path):
     assert "Join" not in plan and "Python" not in plan
 
 
-def test_orders_in_a_single_file_are_parsed_on_all_cores(spark, dirty_dir):
-    lines = whole_lines(read_feed(spark, dirty_dir, ORDERS))
-    assert lines.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+@pytest.mark.parametrize("file_count", [1, 2])
+def test_orders_in_few_files_are_parsed_on_all_cores(spark, tmp_path, file_count):
+    cores, rng = spark.sparkContext.defaultParallelism, random.Random(0)
+    for number in range(min(file_count, cores // 2)):
+        orders = [{"products": f'[{{"name": "{rng.randbytes(2000).hex()}"}}]'} for _ in range(80 * cores)]
+        data_dir = land_files(tmp_path, {ORDERS: orders}, f"part-{number}")
+    lines = whole_lines(read_feed(spark, data_dir, ORDERS))
+    assert lines.select(F.spark_partition_id()).distinct().count() == cores
+
+
+@pytest.mark.parametrize("job", [ingestion.order_items_flat, ingestion.order_lines_clean])
+def test_unreadable_orders_are_counted_in_the_one_pass_that_gives_the_lines(spark, dirty_dir, caplog, job):
+    expected = f"skipped {unreadable_orders(read_feed(spark, dirty_dir, ORDERS)).count()} unreadable order payloads"
+    with caplog.at_level(logging.INFO, "shelfrank"), scans_during(spark) as scanned:
+        job(spark, dirty_dir).collect()
+        deadline = time.monotonic() + 30
+        while expected not in caplog.text and time.monotonic() < deadline:
+            time.sleep(0.05)
+    assert expected in caplog.text
+    assert sum(f"{ORDERS.name}.parquet" in scan for scan in scanned) == 1
+    assert not any("item_no" in scan for scan in scanned)
 
 
 def test_the_window_and_the_needed_columns_reach_the_scans(spark, dirty_dir):
