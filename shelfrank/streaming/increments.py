@@ -1,29 +1,41 @@
 """Working out what one batch changes, so that nothing else has to be counted or written again."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.operators.events import conform, in_trailing_windows
-from shelfrank.sources.schemas import VIEWS
+from shelfrank.operators.events import in_trailing_windows
+from shelfrank.runtime import materialize
+from shelfrank.sources import files
 
+_VIEW = ["event_date", "product_id", "id"]
 
-def new_views(views: DataFrame) -> DataFrame:
-    """A streaming aggregate whose changed rows tell, as ``new_views``, how many views a batch added.
 
-    ``dropDuplicates`` would shuffle every copy of a view to one task; an aggregate combines the copies first. A view
-    is new if only the current batch has held it. Views without an id can't be repeats, so each batch counts its own.
-    """
-    dated = conform(views, VIEWS, ["id", "product_id", "event_date"]).dropna(subset=["product_id", "event_date"])
-    anonymous = F.col("id").isNull()
-    stamped = dated.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy("event_date", "product_id", "id", F.when(anonymous, F.col("batch_time")).alias("batch")).agg(
-        F.count("*").alias("copies"), (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    )
-    added = F.when(anonymous, F.col("copies")).otherwise(F.col("is_new").cast("bigint"))
-    return seen.select("event_date", "product_id", added.alias("new_views"))
+@dataclass(frozen=True)
+class SeenViews:
+    """The views that have been counted, in a folder per date. A batch reads and adds to its own dates only."""
+
+    spark: SparkSession
+    folder: str
+
+    def take_in(self, views: DataFrame, batch_no: int) -> DataFrame:
+        """Remember a batch's views, and count as ``clicks`` per date and product those that no earlier batch had.
+
+        Views without an id can't be repeats. A batch that is taken in again gives the same counts.
+        """
+        distinct = materialize(views.groupBy(*_VIEW).agg(F.count("*").alias("copies")))
+        touched = {f"event_date={day}" for (day,) in distinct.select("event_date").distinct().collect()}
+        if stored := sorted(touched.intersection(files.list_names(self.spark, self.folder))):
+            reader = self.spark.read.schema("event_date date, product_id bigint, id string, batch_no bigint")
+            seen = reader.option("basePath", self.folder).parquet(*(f"{self.folder}/{name}" for name in stored))
+            distinct = materialize(distinct.join(seen.where(F.col("batch_no") < batch_no), _VIEW, "left_anti"))
+        named = distinct.where(F.col("id").isNotNull()).select(*_VIEW, F.lit(batch_no).cast("bigint").alias("batch_no"))
+        named.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(self.folder, mode="append")
+        clicks = F.sum(F.when(F.col("id").isNull(), F.col("copies")).otherwise(1))
+        return distinct.groupBy("event_date", "product_id").agg(clicks.alias("clicks"))
 
 
 def sharing_a_window(dates: Iterable[date], touched: Iterable[date], days: int) -> list[date]:
@@ -32,14 +44,18 @@ def sharing_a_window(dates: Iterable[date], touched: Iterable[date], days: int)
     return [day for day in dates if day.toordinal() in in_reach]
 
 
-def changed_windows(daily: DataFrame, increments: DataFrame, key: str, days: int) -> DataFrame:
-    """The ``clicks`` of every window of ``days`` dates that ``increments`` fall into, once ``daily`` includes them."""
-    marks = increments.withColumns({"clicks": F.lit(0), "changed": F.lit(True)})
-    marked = daily.withColumn("changed", F.lit(False)).unionByName(marks).repartition(key)
+def window_ends(touched: Iterable[date], days: int) -> list[date]:
+    """The last dates of the windows of ``days`` dates that hold a touched date."""
+    ends = {day.toordinal() + offset for day in touched for offset in range(days)}
+    return [date.fromordinal(end) for end in sorted(ends) if end <= date.max.toordinal()]
+
+
+def window_clicks(daily: DataFrame, key: str, last_dates: Collection[date], days: int) -> DataFrame:
+    """The ``clicks`` of each ``key`` in the windows of ``days`` dates that end on ``last_dates``."""
     return (
-        in_trailing_windows(marked, days, "last_date")
+        in_trailing_windows(daily.repartition(key), days, "last_date")
+        .where(F.col("last_date").isin([F.lit(day.isoformat()).cast("date") for day in last_dates]))
         .groupBy("last_date", key)
-        .agg(F.sum("clicks").alias("clicks"), F.bool_or("changed").alias("changed"))
-        .where("changed")
+        .agg(F.sum("clicks").alias("clicks"))
         .select(F.date_sub("last_date", days - 1).alias("first_date"), "last_date", key, "clicks")
     )

@@ -12,17 +12,19 @@ from shelfrank.operators.features import Features, entity_totals, scorable_signa
 from shelfrank.operators.modes import ALL_TIME, FORTNIGHT_DAYS, recency
 from shelfrank.operators.order_lines import unreadable_orders
 from shelfrank.operators.ranking import top_rows
-from shelfrank.operators.scoring import Importances, fixed_weights, importance_shares, score_features
+from shelfrank.operators.scoring import Importances, adaptive_weights, fixed_weights, importance_shares, score_features
 from shelfrank.operators.signals import in_every_feed
 from shelfrank.plans.defaults import AS_OF_TIME, HOUSE_IMPORTANCES
 from shelfrank.runtime import materialize, run_concurrently
-from shelfrank.sources.feeds import read_feed
+from shelfrank.sources.feeds import read_feed, read_feeds
+from shelfrank.sources.files import digest_of, qualified
 from shelfrank.sources.outputs import Outputs
 from shelfrank.sources.schemas import ORDERS, VIEWS
 from shelfrank.sources.tables import BatchId
-from shelfrank.streaming.increments import changed_windows, new_views, sharing_a_window
+from shelfrank.streaming.deliveries import DeliveryScores
+from shelfrank.streaming.increments import SeenViews, sharing_a_window, window_clicks, window_ends
 from shelfrank.streaming.sinks import append_rows, apply_changes, upsert_changes
-from shelfrank.streaming.sources import stream_feeds
+from shelfrank.streaming.sources import stream_feeds, stream_file_paths
 
 BATCHES = 3
 
@@ -71,17 +73,19 @@ def stream_sliding_fortnight_clicks(
 ) -> DataFrame:
     """Keep each brand's clicks over a 14-day window that slides daily.
 
-    A view is counted once, into its day. Only the daily totals are spread over the 14 windows they belong to.
+    A view is counted once, into its day. Only the daily totals are spread over the 14 windows they belong to. The
+    windows are stored by their last date, and a batch replaces only those that its views fall into.
     """
     outputs = Outputs(spark, output_dir)
     daily = outputs.dated("daily_brand_clicks", "event_date")
-    windows = outputs.keyed("fortnight_clicks", ["last_date", "brand"])
+    windows = outputs.dated("fortnight_window_clicks", "last_date")
 
     def refresh(batch: DataFrame, batch_no: int) -> None:
         increments = materialize(batch.groupBy("event_date", "brand").agg(F.count("*").alias("clicks")).dropna())
         dates = daily.accumulate(increments, ["brand"], BatchId(VIEWS.name, batch_no))
         nearby = daily.read(sharing_a_window(daily.dates(), dates, FORTNIGHT_DAYS))
-        windows.upsert(changed_windows(nearby, increments, "brand", FORTNIGHT_DAYS))
+        last_dates = window_ends(dates, FORTNIGHT_DAYS)
+        windows.replace_dates(window_clicks(nearby, "brand", last_dates, FORTNIGHT_DAYS), last_dates)
 
     views = stream_feeds(spark, data_dir, [VIEWS], outputs, batches)[VIEWS]
     apply_changes(conform(views, VIEWS, ["brand", "event_date"]), refresh, outputs.path("progress/fortnight_clicks"))
@@ -124,16 +128,43 @@ def stream_daily_top_products(
 ) -> DataFrame:
     """Keep a live list of each day's most viewed products, counting a view that is sent again only once."""
     outputs = Outputs(spark, output_dir)
+    seen = SeenViews(spark, outputs.path("seen_views"))
     clicks = outputs.dated("daily_product_clicks", "event_date")
     lists = outputs.dated("daily_top_products", "event_date")
 
-    def refresh(touched: DataFrame, batch_no: int) -> None:
-        new = touched.where(F.col("new_views") > 0).groupBy("event_date", "product_id")
-        increments = materialize(new.agg(F.sum("new_views").alias("clicks")))
+    def refresh(batch: DataFrame, batch_no: int) -> None:
+        increments = seen.take_in(batch, batch_no)
         dates = clicks.accumulate(increments, ["product_id"], BatchId(VIEWS.name, batch_no))
         top = top_rows(clicks.read(dates), [F.desc("clicks"), "product_id"], count, by=["event_date"])
         lists.replace_dates(top.select("event_date", "position", "product_id", "clicks"), dates)
 
     views = stream_feeds(spark, data_dir, [VIEWS], outputs, batches)[VIEWS]
-    apply_changes(new_views(views), refresh, outputs.path("progress/daily_top_products"))
+    dated = conform(views, VIEWS, ["id", "product_id", "event_date"]).dropna(subset=["product_id", "event_date"])
+    apply_changes(dated, refresh, outputs.path("progress/daily_top_products"))
     return lists.read()
+
+
+def stream_csv_delivery_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = 1000,
+    importances: Importances = HOUSE_IMPORTANCES,
+) -> DataFrame:
+    """Add the CSV deliveries that have landed to the stored totals, and republish all product scores after each batch.
+
+    The first run starts the totals from the feeds in ``data_dir``; later ones don't read them. A delivery is a headed
+    file at any depth under ``landing_dir``, in a folder named after its feed. One that lands again adds nothing.
+    """
+    outputs = Outputs(spark, output_dir)
+    scores = DeliveryScores(outputs, adaptive_weights(importance_shares(importances)))
+    scores.start(lambda: read_feeds(spark, data_dir, ALL_TIME.feeds))
+
+    def take_in(landed: DataFrame, _: int) -> None:
+        scores.take_in([row.path for row in landed.collect()])
+
+    landed = stream_file_paths(spark, landing_dir, files_per_batch)
+    apply_changes(landed, take_in, outputs.path(f"progress/deliveries-{digest_of(qualified(spark, landing_dir))}"))
+    return scores.published.read()

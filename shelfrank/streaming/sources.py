@@ -1,44 +1,68 @@
-"""Feeds as streams of Parquet files."""
+"""Feeds as streams of files."""
 
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.errors import SettingError
+from shelfrank.errors import FeedError, SettingError
 from shelfrank.runtime import input_file_count, run_concurrently
 from shelfrank.sources import files
-from shelfrank.sources.feeds import read_feed
+from shelfrank.sources.feeds import StoredFeed, find_feed
+from shelfrank.sources.intake import Intake, by_version
 from shelfrank.sources.outputs import Outputs
 from shelfrank.sources.schemas import Feed, Feeds
 
 MAX_FILES_PER_BATCH = 10_000
 
+# By default a stream passes over a file whose time is a week older than the newest, as that of a late copy can be.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def read_feed_stream(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int) -> DataFrame:
-    """The Parquet files that are or will be in ``folder``, as a stream with the feed's declared schema."""
-    return spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The Parquet files that are or will be under ``folder``, as a stream with the feed's declared schema."""
+    reader = spark.readStream.schema(feed.schema).options(**_ANY_AGE, maxFilesPerTrigger=files_per_batch)
+    return reader.parquet(folder, recursiveFileLookup=True)
+
+
+def stream_file_paths(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The ``path`` of each file that is or will be under ``folder``, as a stream. No file is opened."""
+    reader = spark.readStream.format("binaryFile").options(**_ANY_AGE, maxFilesPerTrigger=files_per_batch)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.load(folder, schema=schema, recursiveFileLookup=True).select("path")
 
 
 def stream_feeds(spark: SparkSession, data_dir: str, feeds: Sequence[Feed], outputs: Outputs, batches: int) -> Feeds:
     """The feeds of a data folder as streams that take in what is stored in about ``batches`` batches.
 
-    A feed that is a folder of Parquet files is read in place, so files that land later are picked up. A single file
-    or a CSV export can't be taken in parts; it is replayed from a copy in several files, which is made once.
+    A folder of Parquet files is read in place. CSV files, whose headers may differ, and a single file, which can't be
+    taken in parts, are first copied to such a folder, each file once. Either way a later run picks up later files.
     """
     if batches < 1:
         raise SettingError(f"a stream needs one batch or more, not {batches}")
 
     def stream(feed: Feed) -> DataFrame:
-        stored, folder = feed.require(read_feed(spark, data_dir, feed)), f"{data_dir}/{feed.name}.parquet"
-        file_count = input_file_count(stored)
-        if not files.is_folder(spark, folder):
-            file_count = max(file_count, batches)
-            replay = outputs.snapshot(f"replay/{feed.name}")
-            if not replay.exists():
-                replay.replace(stored.repartition(file_count))
-            folder = replay.folder()
+        stored = find_feed(spark, data_dir, feed)
+        if stored.is_parquet and files.is_folder(spark, stored.path):
+            folder, file_count = stored.path, input_file_count(feed.require(stored.read(spark)))
+        else:
+            folder = outputs.path(f"staged/{feed.name}")
+            file_count = _stage(Intake(spark, outputs.path(f"intake/{feed.name}")), stored, folder, batches)
         files_per_batch = min(max(1, math.ceil(file_count / batches)), MAX_FILES_PER_BATCH)
         return read_feed_stream(spark, folder, feed, files_per_batch)
 
     return dict(zip(feeds, run_concurrently(spark, stream, feeds), strict=True))
+
+
+def _stage(intake: Intake, stored: StoredFeed, folder: str, min_files: int) -> int:
+    """Copy each lot of new files to a subfolder of its own, and tell how many files the latest copy has."""
+    spark, copy = intake.spark, None
+    for number, lot in enumerate(intake.admit([stored], by_version), start=1):
+        if not files.exists(spark, copy := f"{folder}/lot-{number}"):
+            rows = stored.feed.require(stored.read(spark, lot[stored.feed.name]))
+            if input_file_count(rows) < min_files:
+                rows = rows.repartition(max(rows.rdd.getNumPartitions(), min_files))
+            files.create_folder(spark, copy, rows.write.parquet)
+    if copy is None:
+        raise FeedError(f"feed {stored.feed.name} has no file at {stored.path}")
+    return input_file_count(spark.read.schema(stored.feed.schema).parquet(copy))

@@ -1,10 +1,14 @@
 """Streams that are stopped, resumed and fed late files end where a batch job over all rows would."""
 
+import csv
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfrank.errors import FeedError
 from shelfrank.operators.categories import brand_categories
 from shelfrank.operators.joins import join_lookup
+from shelfrank.operators.modes import ALL_TIME
 from shelfrank.operators.order_lines import unreadable_orders
 from shelfrank.sources.feeds import read_feed
 from shelfrank.sources.schemas import EVENT_FEEDS, ORDERS, VIEWS
@@ -12,8 +16,8 @@ from shelfrank.sources.tables import VersionedStore
 from shelfrank.streaming import jobs
 from shelfrank.streaming.sinks import append_rows
 from shelfrank.streaming.sources import read_feed_stream
-from tests.helpers import assert_matches_statement, assert_same_rows, rows_of
-from tests.shops import dirty_shop, land_files
+from tests.helpers import assert_matches_statement, assert_same_rows, rows_of, run_statement
+from tests.shops import dirty_shop, feed_table, land_files, write_shop
 
 TABLE_KEEPING_JOBS = [
     jobs.stream_product_signals,
@@ -82,10 +86,44 @@ def test_a_late_view_rewrites_only_its_own_windows(spark, tmp_path):
     windows = land("late", ("A", "05-15")).collect()
     assert sum(window.clicks for window in windows) == 6 * 14
 
-    last_write = VersionedStore(spark, f"{tmp_path}/out/fortnight_clicks").version().writes[-1]
-    (folder,) = tmp_path.glob(f"out/fortnight_clicks/data/*{last_write}")
+    version = VersionedStore(spark, f"{tmp_path}/out/fortnight_window_clicks").version()
+    last_write = version.write_of_date["2023-05-15"]
+    own_dates = [f"2023-05-{day}" for day in range(15, 29)]
+    assert sorted(day for day, write in version.write_of_date.items() if write == last_write) == own_dates
+    (folder,) = tmp_path.glob(f"out/fortnight_window_clicks/data/*{last_write}")
     rewritten = sorted(spark.read.parquet(str(folder)).collect())
-    assert [(window.brand, window.clicks) for window in rewritten] == [("A", 2), *[("A", 1)] * 12, ("A", 2)]
+    assert sorted({str(window.last_date) for window in rewritten}) == own_dates
+    assert [window.clicks for window in rewritten if window.brand == "A"] == [2, *[1] * 12, 2]
+
+
+def test_repeats_are_known_without_stream_state_and_only_touched_dates_change(spark, tmp_path):
+    def land(file_name, *views):
+        rows = [{"id": view, "product_id": 7, "original_timestamp": f"2023-{day} 10:00:00"} for view, day in views]
+        data_dir = land_files(tmp_path / "data", {VIEWS: rows}, file_name)
+        lists = jobs.stream_daily_top_products(spark, data_dir, output_dir=f"{tmp_path}/out")
+        return [row.clicks for row in sorted(lists.collect())], set(tmp_path.glob("out/seen_views/*/*.parquet"))
+
+    clicks, before = land("first", ("a", "05-01"), ("a", "05-01"), (None, "05-01"), ("b", "06-01"))
+    assert clicks == [2, 1]
+    clicks, after = land("late", ("a", "05-01"), (None, "05-01"), ("b", "05-01"))
+    assert clicks == [4, 1]
+    assert {file.parent.name for file in before ^ after} == {"event_date=2023-05-01"}
+    assert not list(tmp_path.glob("out/progress/*/state"))
+
+
+def test_a_csv_file_that_lands_after_a_run_is_picked_up(spark, tmp_path):
+    folder = tmp_path / f"{VIEWS.name}.csv"
+    folder.mkdir()
+
+    def land(file_name, columns, **cells):
+        (folder / file_name).write_text(f"{','.join(columns)}\n{','.join(cells.get(name, '') for name in columns)}\n")
+        lookup = jobs.stream_brand_category_lookup(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+        return dict(rows_of(lookup.select("brand", "category")))
+
+    assert land("a.csv", VIEWS.columns, brand="A", category="skin") == {"A": "skin"}
+    assert land("b.csv", VIEWS.columns[::-1], brand="B", category="hair") == {"A": "skin", "B": "hair"}
+    with pytest.raises(FeedError, match="a.csv has changed"):
+        land("a.csv", VIEWS.columns, brand="A", category="hands")
 
 
 def test_a_stream_joins_a_lookup_that_is_too_large_to_broadcast(spark, tmp_path):
@@ -96,3 +134,36 @@ def test_a_stream_joins_a_lookup_that_is_too_large_to_broadcast(spark, tmp_path)
     append_rows(joined, f"{tmp_path}/joined", f"{tmp_path}/progress")
     expected = views.select("brand", "id").join(brand_categories(views), "brand", "left")
     assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/joined")), rows_of(expected))
+
+
+def deliver_csv(folder, shop, file_name):
+    for feed in ALL_TIME.feeds:
+        (folder / feed.name).mkdir(parents=True, exist_ok=True)
+        with (folder / feed.name / file_name).open("w", newline="") as file:
+            writer = csv.DictWriter(file, feed.columns[::-1], lineterminator="\n")
+            writer.writeheader()
+            writer.writerows(feed_table(feed, shop[feed]).to_pylist())
+
+
+def test_each_csv_delivery_counts_once_across_repeats_and_stops(spark, dirty_dir, tmp_path, monkeypatch):
+    history, first, second = ({feed: rows[part::3] for feed, rows in dirty_shop().items()} for part in range(3))
+    history_dir, landing = write_shop(tmp_path / "history", history), tmp_path / "landing"
+    places = {"landing_dir": str(landing), "output_dir": f"{tmp_path}/out", "files_per_batch": 5}
+    deliver_csv(landing / "monday", first, "1.csv")
+    jobs.stream_csv_delivery_scores(spark, history_dir, **places)
+
+    deliver_csv(landing / "tuesday", first, "1.csv")
+    deliver_csv(landing / "tuesday", second, "2.csv")
+    commit = VersionedStore._commit
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        patch.setattr(VersionedStore, "_commit", lambda *args, **kwargs: commit(*args, **kwargs) or 1 / 0)
+        jobs.stream_csv_delivery_scores(spark, "the history isn't read again", **places)
+    published = jobs.stream_csv_delivery_scores(spark, "the history isn't read again", **places)
+
+    before, after = (
+        {row[0]: row[5] for row in run_statement("product_scores_csv_export", data_dir)[1]}
+        for data_dir in (history_dir, dirty_dir)
+    )
+    totals = [row for row in run_statement("product_totals", dirty_dir)[1] if row[0] in after]
+    assert len(before) < len(after)
+    assert_same_rows(rows_of(published), [(*row[:4], row[5], before.get(row[0]), after[row[0]]) for row in totals])
