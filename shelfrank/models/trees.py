@@ -32,11 +32,15 @@ class SavedForest:
         MLlib has no such setting, but as trees grow from the top, turning those nodes into leaves is the same thing.
         """
         read, target = self.spark.read, scratch_dir(self.spark, "cut-forest")
-        node, is_kept = F.col("nodeData"), F.col("treeID") < tree_count
+        node = F.col("nodeData")
         as_leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
         pruned = F.when(node["rawCount"] < min_samples_split, as_leaf).otherwise(node)
-        _nodes(self.spark, self.folder).where(is_kept).withColumn("nodeData", pruned).write.parquet(f"{target}/data")
-        read.parquet(f"{self.folder}/treesMetadata").where(is_kept).write.parquet(f"{target}/treesMetadata")
+        tables = {
+            "data": _nodes(self.spark, self.folder).withColumn("nodeData", pruned),
+            "treesMetadata": read.parquet(f"{self.folder}/treesMetadata"),
+        }
+        for name, table in tables.items():
+            table.where(table[0] < tree_count).write.parquet(f"{target}/{name}")
         recounted = F.regexp_replace("value", r'"numTrees":\d+', f'"numTrees":{tree_count}')
         read.text(f"{self.folder}/metadata").select(recounted).write.text(f"{target}/metadata")
         return RandomForestRegressionModel.load(target)
