@@ -146,7 +146,7 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """``values`` cut into one list between each two ``bounds``."""
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+    return pa.ListArray.from_arrays(np.asarray(bounds, np.int32), values)
 
 
 def first_id_of_task() -> int:

@@ -12,7 +12,6 @@ import struct
 from dataclasses import astuple, dataclass
 
 import numpy as np
-import pyarrow as pa
 
 from shelfrank.errors import ShelfrankError
 from shelfrank.llm.batches import bounds_of, lists, run_starts
@@ -26,7 +25,7 @@ _NUMBER = np.dtype("<u4")
 _SYMBOLS_PER_MARK = 256
 _COUNT_DIVISOR = 8
 _MIN_SAVING_PER_PASS = 0.02
-_TABLE_BITS = 20
+_TABLE_BITS = 18
 _HASH_FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -55,7 +54,7 @@ class Grammar:
         symbol = np.dtype("<u2" if len(terminals) <= 3 << 14 else "<u4")
         symbol_of_id = np.zeros(ids.max(initial=0) + 1, symbol)
         symbol_of_id[terminals] = np.arange(len(terminals))
-        sequence, rules, lengths = symbol_of_id[ids], np.empty((0, 2), symbol), np.ones(len(terminals), _NUMBER)
+        sequence, rules, lengths = symbol_of_id.take(ids), np.empty((0, 2), symbol), np.ones(len(terminals), _NUMBER)
 
         needed = len(ids) >> 11
         while len(sequence) > 1:
@@ -125,11 +124,11 @@ def _replace_pairs(sequence: np.ndarray, next_symbol: int, needed: int) -> tuple
     chosen = ranks[places]
     is_used = np.bincount(chosen, minlength=len(frequent) + 1) >= min(needed, MIN_PAIR_COUNT - 1)
     symbols = (next_symbol - 1 + np.cumsum(is_used)).astype(sequence.dtype)
-    worthwhile = np.flatnonzero(is_used[chosen])
-    places, chosen = places[worthwhile], chosen[worthwhile]
+    worthwhile = np.flatnonzero(is_used.take(chosen))
+    places, chosen = places.take(worthwhile), chosen.take(worthwhile)
 
     replaced, stays = sequence.copy(), np.ones(len(sequence), bool)
-    replaced[places], stays[1:][places] = symbols[chosen], False
+    replaced[places], stays[1:][places] = symbols.take(chosen), False
     return replaced.compress(stays), frequent[is_used[1:]].view(sequence.dtype).reshape(-1, 2)
 
 
@@ -148,8 +147,8 @@ def _ranks(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     factor = pairs.dtype.type(_HASH_FACTOR >> (64 - bits) | 1)
     table = np.zeros(1 << _TABLE_BITS, np.uint16)
     np.maximum.at(table, frequent * factor >> (bits - _TABLE_BITS), np.arange(1, len(frequent) + 1, dtype=np.uint16))
-    ranks = table[pairs * factor >> (bits - _TABLE_BITS)]
-    return ranks * (np.insert(frequent, 0, 0)[ranks] == pairs)
+    ranks = table.take(pairs * factor >> (bits - _TABLE_BITS))
+    return ranks * (np.insert(frequent, 0, 0).take(ranks) == pairs)
 
 
 def _without_overlaps(ranks: np.ndarray) -> np.ndarray:

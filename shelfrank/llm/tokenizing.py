@@ -7,12 +7,14 @@ pieces that it hasn't met yet. A tokenizer that gives other ids for a probe text
 
 import os
 import uuid
+from array import array
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -27,10 +29,12 @@ ENCODED_BYTES = 9 << 20
 
 _CACHE_BYTES = 72 << 20
 _PIECES_AT_ONCE = 200
-_PROBE = "It's  a test.\n\nOf  words,  don't\nstop...\t 12 345, ΟΔΟΣ. é! x   y ́z\r\nwww.a.b/c;\n 日本 語: a?b "
+_PROBE = "It's  a test.\n\nOf  words,  don't\nstop...\t 12 345, ΟΔΟΣ. e\u0301! x \u00a0 y \u0301z\r\nwww.a.b/c;\n 日本 語: a?b "
 
 # The bytes with which a white space character beyond ASCII can begin.
 _WHITE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# The letters of the Latin and Cyrillic scripts, none of which changes with its neighbours.
+_PLAIN_LETTERS = [chr(code) for code in (*range(0x180), *range(0x400, 0x460)) if chr(code).isalpha()]
 _GAP, _WORD_START, _LETTER, _PUNCTUATION = 1, 2, 4, 8
 
 _current_encoder: dict[str, "PieceEncoder"] = {}
@@ -78,6 +82,7 @@ class PieceEncoder:
             for byte in range(256)
         )
         probes = pa.array([_PROBE, *(f"a  {token}  b{token}." for token in added)])
+        self._word_start, self._spellings = _plain_spellings(tokenizer)
         self.cuts_texts = np.array_equal(self._encode_by_piece(probes)[0], self._encode_whole(probes)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,8 +102,7 @@ class PieceEncoder:
         known = len(self._pieces)
         numbered = pa.concat_arrays([self._pieces, strings(data, cuts)]).dictionary_encode()
         self._pieces = numbered.dictionary
-        groups = (self._pieces[at : at + _PIECES_AT_ONCE] for at in range(known, len(self._pieces), _PIECES_AT_ONCE))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_pieces, groups)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(self._pieces[known:])])
         ids = self._ids.take(numbered.indices[known:])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)].astype(np.int64)
 
@@ -113,12 +117,42 @@ class PieceEncoder:
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
+    def _encode_new(self, pieces: pa.Array) -> pa.ListArray:
+        """A space and plain letters need no splitting, and go straight to the tokenizer's model."""
+        letters = "".join(map(chr, self._spellings))
+        is_plain = pc.match_substring_regex(pieces, f"^ [{letters}]+$" if letters else "^$")
+        plain, others = pieces.filter(is_plain), pieces.filter(pc.invert(is_plain))
+        words = "".join(plain.to_numpy(zero_copy_only=False)).translate(self._spellings).split(" ")[1:]
+        tokenize, ids, bounds = self._tokenizer.model.tokenize, array("I"), array("I", [0])
+        for word in words:
+            ids.extend([token.id for token in tokenize(self._word_start + word)])
+            bounds.append(len(ids))
+        groups = (others[at : at + _PIECES_AT_ONCE] for at in range(0, len(others), _PIECES_AT_ONCE))
+        encoded = pa.concat_arrays([*map(self._encode_pieces, groups), lists(np.asarray(ids), np.asarray(bounds))])
+        return encoded.take(np.argsort(pc.sort_indices(is_plain)))
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         encoded = self._tokenizer.encode(pieces.to_pylist(), is_pretokenized=True, add_special_tokens=False)
         sizes = np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(pieces))
         return lists(np.array(encoded.ids, TOKEN_ID), bounds_of(sizes))
 
 
+def _plain_spellings(tokenizer: Tokenizer) -> tuple[str, dict[int, str]]:
+    """How the tokenizer presents a word to its model: what leads it, and each letter that doesn't split it."""
+
+    def presented(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)] if tokenizer.pre_tokenizer else []
+
+    word_start, spellings = "".join(presented(" a")).removesuffix("a"), {}
+    if not any(token.content.strip().isalpha() for token in tokenizer.get_added_tokens_decoder().values()):
+        for letter in _PLAIN_LETTERS:
+            spelled = "".join(presented(f" {letter}")).removeprefix(word_start)
+            if presented(f" a{letter}{letter}a") == [f"{word_start}a{spelled}{spelled}a"] and " " not in spelled:
+                spellings[ord(letter)] = spelled
+    return word_start, spellings
+
+
 def packed_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The ids between each two ``bounds`` as a binary value of little-endian unsigned 32-bit integers."""
     return strings(np.ascontiguousarray(ids, TOKEN_ID), bounds * TOKEN_ID.itemsize).view(pa.binary())

@@ -18,8 +18,9 @@ from shelfrank.llm.tokenizing import PieceEncoder, TextEncoder
 from tests.llm.corpora import ODD_TEXTS, frame, odd_rows, plain_rows, prose
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-FRAGMENTS = [*"aZé日1.,!'<\n\t\r\x1c\x00", " ", " ", "'s", "'ll", " ", "\u0085", " ", "　", "́", "Σ", "İ"]
-FRAGMENTS += ["<|endoftext|>", "word"]
+FRAGMENTS = [*"aZé日1.,!'<\n\t\r\x1c\x00", " ", " ", "'s", "'ll", "Σ", "İ"]
+FRAGMENTS += ["\u00a0", "\u0085", "\u2003", "\u3000", "\u0301"]
+FRAGMENTS += ["<|endoftext|>", "word", " word", " Дом", "ß", "ĳ", "ª"]
 
 
 def library_tokenizer(file):
