@@ -116,14 +116,14 @@ def _rarest_terms(uses: DataFrame, homes: DataFrame) -> DataFrame:
 def _invert(batches: Batches, segment_bytes: int) -> Batches:
     for segment, batch in enumerate(text_batches(batches, segment_bytes), first_id_of_task()):
         words = alphanumeric_words(batch["text"])
-        by_term = np.sort(words.codes.astype(np.int64) << 32 | np.arange(len(words.codes)))
+        by_term = np.sort(words.codes.astype(np.int64) << 32 | np.arange(len(words.codes))).astype(np.int32)
         sizes = np.append(np.bincount(words.codes), len(words.bounds))
         yield pa.record_batch(
             {
                 "segment": np.full(len(sizes), segment),
                 "term": pa.concat_arrays([words.vocabulary, pa.array([_DIRECTORY])]),
                 "frequency": sizes.astype(np.int32),
-                "positions": lists(np.append(by_term.astype(np.int32), words.bounds.astype(np.int32)), bounds_of(sizes)),
+                "positions": lists(np.append(by_term, words.bounds.astype(np.int32)), bounds_of(sizes)),
                 "doc_ids": lists(batch["doc_id"], np.append(np.zeros(len(sizes), int), len(batch))),
             }
         )

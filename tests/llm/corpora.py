@@ -41,7 +41,7 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "1234 5678 !!! ### <|endoftext|>",
-    "ÉCOLE İstanbul straße ΟΔΟΣ no-break em\u0085next é ́",
+    "ÉCOLE İstanbul straße ΟΔΟΣ\u00a0no-break\u2003em\u0085next e\u0301 \u0301",
     "日本語のテキスト \U0001f338 nul\x00byte \x1f unit",
     "same line\nsame line\n SAME LINE \r\n\nsame line\n",
     "again " * 40,

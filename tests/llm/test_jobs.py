@@ -30,7 +30,7 @@ def odd_corpus(tmp_path_factory):
     return write_corpus(
         tmp_path_factory.mktemp("corpus"),
         documents=documents,
-        labels=[(number, number % 2, number % 3 % 2) for number in range(40)] + [(9000, 1, 1), (41, None), (None, 1, 1)],
+        labels=[(n, n % 2, n % 3 % 2) for n in range(40)] + [(9000, 1, 1), (41, None), (None, 1, 1)],
         benchmark=[(10, LEAK), (9, LEAK), (9, "two words"), (3, None), (4, "..."), (None, "again again")],
         pages=pages,
     )
@@ -63,7 +63,8 @@ def test_empty_tables_give_no_rows(spark, no_corpus, job):
 
 def test_each_stage_removes_what_it_should_and_nothing_else(spark, odd_corpus):
     long_text = prose("original", 2000)
-    planted = [(500, long_text), (501, long_text), (502, f"{long_text} vinga"), (503, "12 34"), (504, None), (505, "日本語")]
+    planted = [(500, long_text), (501, long_text), (502, f"{long_text} vinga")]
+    planted += [(503, "12 34"), (504, None), (505, "日本語")]
     planted += [(506, f"{prose(506)} {LEAK}"), (507, prose(507)), (507, prose(507)), (None, prose("no id"))]
     planted += [(600 + number, f"{prose(600 + number)}\n{FOOTER}", None, 0) for number in range(10)]
     docs = frame(spark, plain_rows() + planted)
@@ -75,7 +76,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, odd_corpus):
         docs = kept
     assert list(removed.values()) == [[503, 504, 505], [], [501, 502, 507], [506]]
     cleaned = docs.where("doc_id = 600").first()
-    assert (cleaned.text, cleaned.n_chars, cleaned.score, cleaned.n_lines) == (prose(600), len(prose(600)), *["extra"] * 2)
+    assert (cleaned.text, cleaned.n_chars) == (prose(600), len(prose(600)))
+    assert cleaned.score == cleaned.n_lines == "extra"
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, odd_corpus)
     whole = pieces.groupBy("doc_id", "doc_tokens").agg(F.sum("length").alias("packed")).where("packed = doc_tokens")

@@ -62,7 +62,7 @@ def test_a_long_text_is_judged_as_a_whole(spark, identifier):
 
 
 def test_texts_without_evidence(spark, identifier):
-    texts = [None, "", "12 + 3", "́", "日本語"]
+    texts = [None, "", "12 + 3", "\u0301", "日本語"]
     assert predictions(spark, identifier, texts) == [("und", 0.0)] * 4 + [("east", 0.0)]
     assert predictions(spark, LanguageIdentifier.fit(frame(spark, [(1, "no label")])), ["words"]) == [("und", 0.0)]
 

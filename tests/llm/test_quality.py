@@ -19,8 +19,8 @@ def counts_by_hand(text):
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     uses = Counter(windows)
     repeated = len({at + offset for at, window in enumerate(windows) if uses[window] > 1 for offset in range(8)})
-    counts = len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), repeated
-    return *counts, len(words) < 20 or 100 * repeated > 30 * len(words)
+    counts = len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines))
+    return *counts, repeated, len(words) < 20 or 100 * repeated > 30 * len(words)
 
 
 def spoiled(number):

@@ -75,7 +75,7 @@ def test_components_of_long_paths_and_large_stars(spark):
 def test_groups_and_survivors(spark):
     base = prose("base", 300).split()
     rows = [(n, " ".join([*base[:n], "edit", *base[n + 1 :]])) for n in range(40)]
-    rows += [(100 + n, prose("copied")) for n in range(60)] + [row[:2] for row in odd_rows()] + [(None, prose("copied"))]
+    rows += [(n, prose("copied")) for n in (*range(100, 160), None)] + [row[:2] for row in odd_rows()]
     prints = [fingerprint((text or "").encode()) for _, text in rows]
     root = smallest_reachable(set(prints), near_pairs(set(prints), 4))
     first = dict.fromkeys(root.values())
