@@ -32,7 +32,8 @@ def test_signals_are_scaled_by_the_earlier_extremes_and_never_clamped(saved):
     clicks = [counts[0] for counts in planted_counts().values()]
     assert scores.clicks["forest", 1] == pytest.approx((clicks[0] + 400 - min(clicks)) / (max(clicks) - min(clicks)))
     assert scores[WEIGHTS].sum(axis=1).to_numpy() == pytest.approx(1)
-    assert scores.popularity_score.to_numpy() == pytest.approx((scores[SIGNALS] * scores[WEIGHTS].to_numpy()).sum(axis=1))
+    weighted = scores[SIGNALS] * scores[WEIGHTS].to_numpy()
+    assert scores.popularity_score.to_numpy() == pytest.approx(weighted.sum(axis=1))
 
 
 def test_later_arrivals_change_no_other_products_rows(spark, saved, planted_dir):

@@ -55,13 +55,14 @@ def test_repeated_event_inflation(check):
 def test_late_event_profile(check):
     sent = ["06-20 12:00:00", "06-20 12:00:00.5", "06-19 12:00:00.5", "06-19 12:00:00", "06-06 12:00:00", "13-01"]
     carts = [event(f"2023-{time}", timestamp="2023-06-20 12:00:00 UTC") for time in sent] + [event(timestamp="")]
-    expected = [(CART_ADDS.name, date(2023, 6, 20), 6, 1, 1, 2, 1, 1209600.0), (CART_ADDS.name, None, 1, 1, 0, 0, 0, None)]
-    check("late_event_profile", {CART_ADDS: carts}, expected)
+    expected = [(CART_ADDS.name, date(2023, 6, 20), 6, 1, 1, 2, 1, 1209600.0)]
+    check("late_event_profile", {CART_ADDS: carts}, [*expected, (CART_ADDS.name, None, 1, 1, 0, 0, 0, None)])
 
 
 def test_brand_spelling_variants(check):
-    brands = ["Café", "Café", " café ", " café ", "CAFÉ", "Cafe", "ca fé", "", " ", None]
-    expected = [(brand, "café", " café ", clicks, 5) for brand, clicks in {"Café": 2, " café ": 2, "CAFÉ": 1}.items()]
+    spellings = {"Cafe\u0301": 2, " café ": 2, "CAFÉ": 1}
+    brands = [*(brand for brand, clicks in spellings.items() for _ in range(clicks)), "Cafe", "ca fé", "", " ", None]
+    expected = [(brand, "café", " café ", clicks, 5) for brand, clicks in spellings.items()]
     check("brand_spelling_variants", {VIEWS: [event(brand=brand) for brand in brands]}, expected)
 
 
@@ -73,13 +74,15 @@ def test_distinct_brands_viewed(check):
 
 def test_largest_order_lines(check):
     five = {"product_id": 1, "quantity": 5, "price": 2}
-    orders = [order(five), order({"quantity": 0}, five, id="b"), *[order(five, id="a")] * 2, order({**five, "price": 3})]
+    orders = [order(five), order({"quantity": 0}, five, id="b"), order({**five, "price": 3})]
+    orders += [order(five, id="a")] * 2
     places = [(1, None, 1, 3.0), (2, "a", 1, 2.0), (3, "a", 1, 2.0), (4, "b", 2, 2.0), (5, None, 1, 2.0)]
     check("largest_order_lines", {ORDERS: orders}, [(*line, 1, None, price, 5.0) for *line, price in places], count=5)
 
 
 @pytest.mark.parametrize(
-    ("job", "feed"), [("wishlist_move_totals_by_grain", WISHLIST_MOVES), ("wishlist_add_totals_by_grain", WISHLIST_ADDS)]
+    ("job", "feed"),
+    [("wishlist_move_totals_by_grain", WISHLIST_MOVES), ("wishlist_add_totals_by_grain", WISHLIST_ADDS)],
 )
 def test_wishlist_totals_by_grain(check, job, feed):
     rows = [event(product_id=2**40, brand="A", price=1.5)] * 2 + [event(None, brand="A", category="", price=NAN)]
@@ -141,7 +144,7 @@ def test_recency_product_scores(check):
 
 def test_category_scores(check):
     skin, blank, unset = ({"category": name} for name in ("skin", "", "not set"))
-    shop = trade((skin, MAY, 3, 1, 2, 1), (blank, None, 1, 5, 1, 2), (unset, TODAY, 2, 2, 3, 0), ({}, TODAY, 9, 9, 9, 5))
+    shop = trade((skin, MAY, 3, 1, 2, 1), (blank, None, 1, 5, 1, 2), (unset, MAY, 2, 2, 3, 0), ({}, TODAY, 9, 9, 9, 5))
     expected = [("skin", 1.0, 0.0, 0.5, 0.0, 0.125), ("", 0.0, 1.0, 0.0, 0.25, 0.425)]
     check("category_scores", shop, [*expected, ("not set", 0.5, 0.25, 1.0, 1.0, 0.75)])
 
