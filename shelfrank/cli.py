@@ -3,12 +3,12 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType
 from typing import get_args, get_origin
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.catalog import JOBS
 from shelfrank.errors import ShelfrankError
@@ -19,18 +19,21 @@ from shelfrank.sources.csv_files import write_csv
 from shelfrank.sources.feeds import FeedPaths
 from shelfrank.sources.schemas import CSV_RECORDS, EVENT_FEEDS, IMPORTANCE_PROFILES
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="shelfrank", description="Popularity scores from shop clickstream.")
+    parser = argparse.ArgumentParser(prog="shelfrank", description="Run a job on the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", help="folder that holds each feed as NAME.parquet or NAME.csv")
+        command.set_defaults(function=job)
+        command.add_argument("data_dir", help="folder that holds each table as NAME.parquet, or a feed as NAME.csv")
         command.add_argument(
             "--feed", type=_feed_path, action="append", default=[], metavar="NAME=PATH", help="a feed's own path"
         )
@@ -44,7 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job, and save or show its result."""
-    job = JOBS[arguments.job]
+    job = arguments.function
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     result = job(spark, FeedPaths(arguments.data_dir, dict(arguments.feed)), **options)
     if arguments.save_to is None:
@@ -55,9 +58,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.write.parquet(arguments.save_to)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run a job in a session of its own. A job that refuses its input exits with the reason and status 1."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfrank").setLevel(logging.INFO)
     with build_session(arguments.master) as spark:

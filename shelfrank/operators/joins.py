@@ -50,14 +50,22 @@ def join_lookup(
         repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
         return spread.join(repeated.hint("merge"), [*on, "_salt"], "left").drop("_salt")
     rows = materialize(rows)
-    joined = _join_salted(rows.where(has_key), lookup, on, rows_per_salt)
+    joined = join_salted(rows.where(has_key), lookup, on, "left", rows_per_salt)
     return joined.unionByName(rows.where(~has_key), allowMissingColumns=True)
 
 
-def _join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
-    busiest = rows.groupBy(*on).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows")).limit(_SALTED_KEYS)
-    salt_count = F.ceil(F.col("_rows") / rows_per_salt)
-    salts = materialize(busiest.select(F.struct(*on).alias("_key"), salt_count.alias("_salts")))
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """Join by a shuffle in which a key of ``rows`` gets one task per ``rows_per_salt``. Neither side is broadcast.
+
+    ``how`` is 'inner', 'left' or 'left_semi'. The rows are counted first, so pass a materialized table.
+    """
+    if rows.count() <= rows_per_salt:
+        return rows.join(lookup.hint("merge"), list(on), how)
+    frequent = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts")).where("_salts > 1")
+    busiest = frequent.orderBy(F.desc("_salts")).limit(_SALTED_KEYS)
+    salts = materialize(busiest.select(F.struct(*on).alias("_key"), "_salts"))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         counted = side.withColumn("_key", F.struct(*on)).join(F.broadcast(salts), "_key", "left").fillna({"_salts": 1})
@@ -65,7 +73,7 @@ def _join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], rows_per
 
     spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_salts"))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return spread.join(repeated.hint("merge"), [*on, "_salt"], "left").drop("_salt")
+    return spread.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def repeat_for_each(rows: DataFrame, settings: DataFrame, key: str) -> DataFrame:

@@ -13,7 +13,7 @@ from shelfrank.errors import SettingError
 from shelfrank.operators.categories import brand_categories, clean_order_lines
 from shelfrank.operators.events import count_unreadable_times, whole_lines, within_dates
 from shelfrank.operators.features import build_features, entity_totals
-from shelfrank.operators.joins import join_lookup
+from shelfrank.operators.joins import join_lookup, join_salted
 from shelfrank.operators.modes import ALL_TIME, fortnight, month, recency, trailing
 from shelfrank.operators.quality import profile_columns
 from shelfrank.operators.ranking import with_mean_rank, with_position
@@ -209,6 +209,14 @@ def test_a_large_lookup_is_joined_with_its_frequent_key_spread_over_tasks(spark,
     assert max(Counter(row[2] for row in joined).values()) < len(keys) / 3
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
+    rows = spark.range(300).select("id", F.expr("if(id % 3 = 0, 7, nullif(id % 11, 0)) AS key"))
+    lookup = spark.range(20).select(F.expr("id % 9 AS key"), F.col("id").alias("value"))
+    salted = join_salted(rows, lookup, ["key"], how, rows_per_salt=25)
+    assert_same_rows(rows_of(salted), rows_of(rows.join(lookup, "key", how)))
+
+
 @pytest.fixture
 def measured():
     rng = np.random.default_rng(4)
