@@ -112,3 +112,17 @@ def packed_pieces(documents: DataFrame) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_over_cores(read_table(spark, data_dir, "documents"))
+
+
+JOBS = (
+    page_archive,
+    toxicity_scores,
+    benchmark_contamination,
+    document_languages,
+    simhash_groups,
+    quality_verdicts,
+    common_line_removal,
+    language_model_scores,
+    compressed_token_shards,
+    sequence_packing,
+)
