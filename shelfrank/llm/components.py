@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.operators.joins import join_salted
 from shelfrank.runtime import materialize
 
 
@@ -12,18 +13,17 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     Roots themselves have no row. In each pass a node's smaller neighbours are hooked onto the smallest of them, and
     every link then skips one generation, until the graph is a set of stars. Paths halve in a pass, and no pass adds
-    links. Neighbours are reduced by partial aggregation, never gathered, and both sides of each join are stored
-    tables, which lets adaptive execution split the rows of a large star.
+    links. Neighbours are reduced by partial aggregation, never gathered, and the joins salt a large star.
     """
     edges = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("parent"))
     edges = materialize(edges.where("node != parent").distinct())
     while True:
         lowest = materialize(edges.groupBy("node").agg(F.min("parent").alias("root"), F.count("*").alias("parents")))
         above = lowest.select(F.col("node").alias("root"), F.col("root").alias("ancestor"))
-        hooks = materialize(lowest.join(above, "root", "left"))
+        hooks = materialize(join_salted(lowest, above, ["root"], "left"))
         if hooks.where("parents > 1 OR ancestor IS NOT NULL").isEmpty():
             return lowest.select("node", "root")
-        moved = edges.join(hooks, "node").select(
+        moved = join_salted(edges, hooks, ["node"]).select(
             F.when(F.col("parent") == F.col("root"), F.col("node")).otherwise(F.col("parent")).alias("node"),
             F.coalesce("ancestor", "root").alias("parent"),
         )

@@ -28,7 +28,8 @@ from shelfrank.llm.batches import (
     text_batches,
 )
 from shelfrank.llm.words import alphanumeric_words
-from shelfrank.runtime import materialize
+from shelfrank.operators.joins import join_lookup, join_salted
+from shelfrank.runtime import materialize, small_frame
 
 SEGMENT_BYTES = 12 << 20
 PHRASES_PER_BLOCK = 250_000
@@ -89,16 +90,15 @@ class PositionalIndex:
         numbered = materialize(distinct_phrases.withColumn("phrase", F.monotonically_increasing_id()))
         blocks = max(1, math.ceil(numbered.count() / phrases_per_block))
         uses = numbered.select("phrase", F.posexplode("terms").alias("offset", "term"))
-        wanted = materialize(uses.select("term").where(F.col("term") != _DIRECTORY).distinct())
-        term_lists = self.postings.join(wanted, "term", "left_semi")
+        wanted = uses.select("term").union(small_frame(phrases.sparkSession, [(_DIRECTORY,)], "term string")).distinct()
+        term_lists = join_lookup(self.postings, wanted.withColumn("wanted", F.lit(True)), ["term"]).where("wanted")
 
-        homes = materialize(term_lists.select("term", "segment", "frequency"))
-        probes = numbered.join(_rarest_terms(uses, homes), "phrase").join(homes, "term")
+        homes = materialize(term_lists.select("term", "segment", "frequency").where(F.col("term") != _DIRECTORY))
+        probes = join_salted(homes, numbered.join(_rarest_terms(uses, homes), "phrase"), ["term"])
         block = F.pmod(F.hash("phrase"), F.lit(blocks)).alias("block")
         probes = probes.select("segment", block, "query_id", "terms", "anchor")
 
-        needed = term_lists.unionByName(self.postings.where(F.col("term") == _DIRECTORY))
-        needed = needed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        needed = term_lists.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         grouped = needed.groupBy("segment", "block").cogroup(probes.groupBy("segment", "block"))
         found = grouped.applyInArrow(lambda postings, asked: _search_segment(postings, asked, slop), _FOUND)
         matches = F.sort_array(F.array_distinct(F.flatten(F.collect_list("matches")))).alias("matches")
@@ -107,9 +107,9 @@ class PositionalIndex:
 
 def _rarest_terms(uses: DataFrame, homes: DataFrame) -> DataFrame:
     """Each phrase's ``term`` with the fewest occurrences in the corpus, and its offset as ``anchor``."""
-    totals = materialize(homes.groupBy("term").agg(F.sum("frequency").alias("total")))
+    totals = homes.groupBy("term").agg(F.sum("frequency").alias("total"))
     rarity = F.struct(F.coalesce("total", F.lit(0)), "offset", "term")
-    rarest = uses.join(totals, "term", "left").groupBy("phrase").agg(F.min(rarity).alias("rarest"))
+    rarest = join_lookup(uses, totals, ["term"]).groupBy("phrase").agg(F.min(rarity).alias("rarest"))
     return rarest.select("phrase", "rarest.term", F.col("rarest.offset").alias("anchor"))
 
 

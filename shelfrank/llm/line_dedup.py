@@ -18,6 +18,7 @@ from xxhash import xxh3_128_digest
 from shelfrank.errors import SettingError
 from shelfrank.llm.batches import byte_lengths, from_text, lists, run_starts, ship_package, unused_name
 from shelfrank.llm.cuckoo import CuckooFilter
+from shelfrank.operators.joins import join_salted
 from shelfrank.runtime import materialize, small_frame
 
 MIN_DOCUMENTS = 10
@@ -108,8 +109,7 @@ class LineIndex:
         version, dropped, lines = (unused_name(documents, name) for name in ("version", "dropped", "lines"))
         versioned = documents.withColumn(version, F.struct("doc_id", F.xxhash64("text").alias("digest")))
         suspects = materialize(self._passing_lines(versioned.select(version, "text"), max_broadcast_bytes))
-        # Both sides are stored tables, which lets adaptive execution split the rows of a very common line.
-        confirmed = suspects.join(materialize(self._common(self._changes_of(suspects))), _KEY, "left_semi")
+        confirmed = join_salted(suspects, self._common(self._changes_of(suspects)), _KEY, "left_semi")
         drops = materialize(confirmed.groupBy(version).agg(F.collect_set("line_no").alias(dropped)))
 
         split = versioned.join(drops, version, "left").withColumn(lines, F.split(F.coalesce("text", F.lit("")), "\n"))
@@ -136,7 +136,7 @@ class LineIndex:
         keys = lines.select(*_KEY).distinct().select(*_KEY, self._shard(), F.pmod("low", F.lit(copies)).alias("copy"))
         filters = self.filters.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1).cast("bigint"))))
         grouped = keys.groupBy("shard", "copy").cogroup(filters.groupBy("shard", "copy"))
-        return lines.join(grouped.applyInArrow(_probe_shard, "high bigint, low bigint"), _KEY, "left_semi")
+        return join_salted(lines, grouped.applyInArrow(_probe_shard, "high bigint, low bigint"), _KEY, "left_semi")
 
     def _counting(self, references: DataFrame, sign: int) -> "LineIndex":
         """Count ``references`` up or down, and move the keys that cross the threshold into or out of the filters."""

@@ -24,6 +24,7 @@ from xxhash import xxh64_intdigest
 from shelfrank.errors import SettingError
 from shelfrank.llm.batches import Batches, from_text, map_batches, ranges, run_starts, slices, unused_name
 from shelfrank.llm.components import as_stars, component_roots
+from shelfrank.operators.joins import join_salted
 from shelfrank.runtime import materialize
 
 SHINGLE_WORDS = 4
@@ -34,6 +35,7 @@ _SEED = 42
 _LARGEST_DISTANCE = 6
 _MIN_BUCKET_BITS = 12
 _VARIANTS_AT_ONCE = 1 << 17
+_EMITTED_PER_TASK = 1 << 22
 _SHINGLES_AT_ONCE = (1 << 16) - 1
 _LINKS_AT_ONCE = 1 << 19
 
@@ -84,10 +86,10 @@ def with_group_minimum(prints: DataFrame, value: str, name: str, max_distance: i
     """Add as ``name`` the smallest ``value`` among the rows whose ``fingerprint`` is reachable from a row's own."""
     firsts = materialize(prints.groupBy("fingerprint").agg(F.min(value).alias(name)))
     roots = component_roots(near_links(firsts, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = firsts.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    rooted = materialize(rooted)
-    smallest = materialize(rooted.groupBy("root").agg(F.min(name).alias(name)))
-    return prints.join(rooted.drop(name).join(smallest, "root").drop("root"), "fingerprint")
+    rooted = firsts.join(roots.hint("merge"), "fingerprint", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    smallest = rooted.groupBy("root").agg(F.min(name).alias(name))
+    return join_salted(prints, join_salted(rooted.drop(name), smallest, ["root"]).drop("root"), ["fingerprint"])
 
 
 def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -95,15 +97,18 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
     if not 0 <= max_distance <= _LARGEST_DISTANCE:
         raise SettingError(f"ball hashing serves distances from 0 to {_LARGEST_DISTANCE}, not {max_distance}")
     radius = math.ceil(max_distance / 2)
-    variant_count = prints.count() * sum(math.comb(_BITS, flips) for flips in range(radius + 1))
+    count = prints.count()
+    variant_count = count * sum(math.comb(_BITS, flips) for flips in range(radius + 1))
     bucket_bits = max(_MIN_BUCKET_BITS, (variant_count // _VARIANTS_AT_ONCE).bit_length())
+    steps = np.unique(_ball(radius, bucket_bits)[1]).astype(np.int64)
 
     own_bucket = F.lit(0)
     for shift in range(0, _BITS, bucket_bits):
         own_bucket = own_bucket.bitwiseXOR(F.shiftrightunsigned("fingerprint", shift))
-    homes = prints.select("fingerprint", own_bucket.bitwiseAND((1 << bucket_bits) - 1).alias("home"))
-    steps = F.lit(np.unique(_ball(radius, bucket_bits)[1]).astype(np.int64))
-    emitted = homes.withColumn("step", F.explode(steps)).selectExpr("home ^ step AS bucket", "fingerprint")
+    # Tasks are sized by the rows they emit, which are a hundred times those they read.
+    homes = prints.select("fingerprint").repartition(1 + count * len(steps) // _EMITTED_PER_TASK, "fingerprint")
+    homes = homes.withColumn("home", own_bucket.bitwiseAND((1 << bucket_bits) - 1))
+    emitted = homes.withColumn("step", F.explode(F.lit(steps))).selectExpr("home ^ step AS bucket", "fingerprint")
     shuffled = emitted.repartition("bucket").sortWithinPartitions("bucket")
     return map_batches(shuffled, lambda rows: _link(rows, max_distance, bucket_bits), "node bigint, other bigint")
 
