@@ -7,6 +7,7 @@ as Parquet and read again, so a lost executor never repeats more than a part of
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.cli import main
 from shelfrank.llm.decontamination import drop_contaminated
 from shelfrank.llm.jobs import packed_pieces, read_table
 from shelfrank.llm.language_id import LanguageIdentifier
@@ -62,3 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
