@@ -1,48 +1,40 @@
 """Dealing sizes into windows of nearly equal load by multiway differencing (Karmarkar and Karp, 1982)."""
 
-import heapq
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from heapq import heappop, heappush, heappushpop
 
-
-@dataclass
-class _Partial:
-    """A partition of some of the items. Only its filled windows are held, in a heap of (load, items)."""
-
-    windows: list[tuple[int, list[int]]]
-    heaviest: int
-
-    def imbalance(self, count: int) -> int:
-        return self.heaviest - (self.windows[0][0] if len(self.windows) == count else 0)
-
-    def absorb(self, other: "_Partial", count: int) -> None:
-        """Join the lightest windows of each to the heaviest of the other. Empty windows are the lightest of all."""
-        overlap = max(len(self.windows) + len(other.windows) - count, 0)
-        mine = [heapq.heappop(self.windows) for _ in range(overlap)]
-        theirs = sorted(other.windows)
-        opposed = zip(mine, reversed(theirs[:overlap]), strict=True)
-        joined = [(load + more, items + others) for (load, items), (more, others) in opposed]
-        for window in joined + theirs[overlap:]:
-            heapq.heappush(self.windows, window)
-            self.heaviest = max(self.heaviest, window[0])
+_CUTTING_ROUNDS = 7
 
 
 def balanced_windows(sizes: Sequence[int], count: int) -> list[list[int]]:
     """The item numbers in each of up to ``count`` windows.
 
-    Every item starts as a partition of its own. The two most unbalanced partitions are merged so that their
-    imbalances oppose each other, until one is left.
+    Every item starts as a partition of its own. The two most unbalanced partitions are merged so that the lightest
+    windows of each meet the heaviest of the other, until one is left. A partition holds only its filled windows, in
+    a heap of (load, items), so a merge costs no more than the smaller partition has windows.
     """
-    partials = [(-size, item, _Partial([(size, [item])], size)) for item, size in enumerate(sizes)]
-    heapq.heapify(partials)
-    while len(partials) > 1:
-        (_, name, larger), (_, _, smaller) = heapq.heappop(partials), heapq.heappop(partials)
-        if len(larger.windows) < len(smaller.windows):
-            larger, smaller = smaller, larger
-        larger.absorb(smaller, count)
-        heapq.heappush(partials, (-larger.imbalance(count), name, larger))
-    return sorted(sorted(items) for _, _, whole in partials for _, items in whole.windows)
+    if not sizes:
+        return []
+    # Each entry is (minus the imbalance, a name that breaks ties, the heaviest load, the windows).
+    partitions = sorted((-size, item, size, [(size, [item])]) for item, size in enumerate(sizes))
+    _, name, heaviest, windows = heappop(partitions)
+    while partitions:
+        _, _, other_heaviest, others = heappop(partitions)
+        if len(windows) < len(others):
+            windows, others = others, windows
+        others.sort()
+        # Empty windows are the lightest of all, so filled ones meet only if there are more than ``count``.
+        for place in reversed(range(len(windows) + len(others) - count)):
+            (load, items), (other_load, other_items) = heappop(windows), others[place]
+            items += other_items
+            others[place] = (load + other_load, items)
+        for window in others:
+            heappush(windows, window)
+        heaviest = max(heaviest, other_heaviest, max(others)[0])
+        lightest = windows[0][0] if len(windows) == count else 0
+        _, name, heaviest, windows = heappushpop(partitions, (lightest - heaviest, name, heaviest, windows))
+    return [items for _, items in windows]
 
 
 def fitting_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
@@ -57,3 +49,22 @@ def fitting_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
         if not excess:
             return windows
         count += max(math.ceil(excess / capacity), count // 500)
+
+
+def cut_to_balance(sizes: Sequence[int], capacity: int, count: int) -> list[tuple[int, int, int]]:
+    """Cut items into parts (item, start, size) that differencing can fit into about ``count`` windows.
+
+    A window that comes out overfull has the excess cut off its largest part, and all parts are dealt again.
+    """
+    parts = [(item, 0, size) for item, size in enumerate(sizes)]
+    for _ in range(_CUTTING_ROUNDS):
+        sizes = [size for _, _, size in parts]
+        for members in balanced_windows(sizes, count):
+            largest = max(members, key=sizes.__getitem__)
+            item, start, size = parts[largest]
+            if (offcut := min(sum(sizes[member] for member in members) - capacity, size // 2)) > 0:
+                parts[largest] = (item, start, size - offcut)
+                parts.append((item, start + size - offcut, offcut))
+        if len(parts) == len(sizes):
+            break
+    return parts

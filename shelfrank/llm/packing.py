@@ -1,10 +1,12 @@
-"""Packing documents into training sequences of a fixed length, with few cuts and little padding.
+"""Packing documents into training sequences of a fixed length, with little padding.
 
-A document is cut only if it is longer than a sequence: into full sequences and a rest. The rests of a few thousand
-documents at a time are dealt into nearly equal windows by multiway differencing. That many fill their windows to about
-99%, so each task packs what it reads, and nothing is shuffled.
+A long document is cut into full sequences and a rest. The rests and the short documents, a few thousand at a time, are
+dealt into nearly equal windows by multiway differencing. That many balance well enough, so each task packs what it
+reads, and nothing is shuffled.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,10 +14,11 @@ from pyspark.sql import functions as F
 
 from shelfrank.errors import SettingError
 from shelfrank.llm.batches import Batches, bounds_of, first_id_of_task, lists, map_batches, owners, ranges, text_batches
-from shelfrank.llm.differencing import fitting_windows
+from shelfrank.llm.differencing import cut_to_balance, fitting_windows
 from shelfrank.llm.tokenizing import ENCODED_BYTES, TOKEN_ID, TextEncoder, packed_ids
 
 SEQUENCE_TOKENS = 2048
+TARGET_PADDING = 0.004
 
 _SEQUENCES = (
     "sequence_id bigint, n_tokens bigint, token_ids binary, "
@@ -23,17 +26,25 @@ _SEQUENCES = (
 )
 
 
-def pack_documents(documents: DataFrame, encoder: TextEncoder, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(
+    documents: DataFrame,
+    encoder: TextEncoder,
+    sequence_tokens: int = SEQUENCE_TOKENS,
+    target_padding: float = TARGET_PADDING,
+) -> DataFrame:
     """One row per sequence: a unique ``sequence_id``, ``n_tokens``, the ``token_ids`` and their ``pieces``.
 
     The ids are little-endian 32-bit integers, not yet padded. A piece tells its document, where it starts there, its
     length, the document's length with its end id, and its offset in the sequence. An empty text is just the end id.
+
+    Documents are cut further where that is needed to come near ``target_padding``, a share of the tokens. From 1 up,
+    none that fits into a sequence is cut.
     """
-    if sequence_tokens < 1:
-        raise SettingError(f"a sequence needs room for one token at least, not {sequence_tokens}")
+    if sequence_tokens < 1 or target_padding < 0:
+        raise SettingError("a sequence needs room for one token at least, and the padding can't be negative")
     # A fixed order lets a repeated task pack the same sequences, and a hashed one mixes long and short documents.
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").sortWithinPartitions(F.xxhash64("doc_id"), "text")
-    return map_batches(texts, lambda batches: _pack(batches, encoder, sequence_tokens), _SEQUENCES)
+    return map_batches(texts, lambda batches: _pack(batches, encoder, sequence_tokens, target_padding), _SEQUENCES)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
@@ -50,20 +61,24 @@ def padded(sequences: DataFrame, pad_id: int, sequence_tokens: int = SEQUENCE_TO
     return sequences.withColumn("token_ids", F.rpad("token_ids", size, F.lit(filler)))
 
 
-def _pack(batches: Batches, encoder: TextEncoder, capacity: int) -> Batches:
+def _lay_out(doc_tokens: np.ndarray, capacity: int, target_padding: float) -> tuple[np.ndarray, list[int]]:
+    """The document, start and length of every piece, sequence by sequence, and each sequence's number of pieces."""
+    full_counts, rests = np.divmod(doc_tokens, capacity)
+    full = np.stack([owners(full_counts), ranges(0, full_counts) * capacity, np.full(full_counts.sum(), capacity)])
+    with_rest = np.flatnonzero(rests)
+    allowed = math.ceil((rests.sum() + target_padding * doc_tokens.sum()) / capacity)
+    item, start, length = np.array(cut_to_balance(rests[with_rest].tolist(), capacity, allowed), int).reshape(-1, 3).T
+    parts = np.stack([with_rest[item], full_counts[with_rest[item]] * capacity + start, length])
+    windows = fitting_windows(length.tolist(), capacity)
+    dealt = parts[:, [part for window in windows for part in window]]
+    return np.hstack([dealt, full]), [*map(len, windows), *[1] * full.shape[1]]
+
+
+def _pack(batches: Batches, encoder: TextEncoder, capacity: int, target_padding: float) -> Batches:
     next_id = first_id_of_task()
     for batch in text_batches(batches, ENCODED_BYTES):
         ids, doc_tokens = encoder.encode(batch["text"])
-        piece_counts = -(-doc_tokens // capacity)
-        document, start = owners(piece_counts), ranges(0, piece_counts) * capacity
-        length = np.minimum(doc_tokens[document] - start, capacity)
-
-        rests = np.flatnonzero(length < capacity)
-        windows = [rests[items] for items in fitting_windows(length[rests].tolist(), capacity)]
-        windows += list(np.flatnonzero(length == capacity)[:, None])
-        order, window_sizes = np.concatenate(windows), [len(window) for window in windows]
-        document, start, length = document[order], start[order], length[order]
-
+        (document, start, length), window_sizes = _lay_out(doc_tokens, capacity, target_padding)
         piece_bounds, window_bounds = bounds_of(length), bounds_of(window_sizes)
         token_bounds = piece_bounds[window_bounds]
         firsts = bounds_of(doc_tokens)[document] + start
@@ -77,10 +92,10 @@ def _pack(batches: Batches, encoder: TextEncoder, capacity: int) -> Batches:
         }
         yield pa.record_batch(
             {
-                "sequence_id": next_id + np.arange(len(windows)),
+                "sequence_id": next_id + np.arange(len(window_sizes)),
                 "n_tokens": np.diff(token_bounds),
                 "token_ids": packed_ids(tokens, token_bounds),
                 "pieces": lists(pa.record_batch(pieces).to_struct_array(), window_bounds),
             }
         )
-        next_id += len(windows)
+        next_id += len(window_sizes)

@@ -124,21 +124,22 @@ def test_the_window_count_rises_until_everything_fits():
     assert fitting_windows([], 10) == []
 
 
-@pytest.mark.parametrize("capacity", [64, 2048])
-def test_every_id_lies_in_exactly_one_piece_and_sequences_have_no_gaps(spark, capacity):
+@pytest.mark.parametrize(("capacity", "padding"), [(64, 1), (2048, 1), (512, 0)])
+def test_every_id_lies_in_exactly_one_piece_and_sequences_have_no_gaps(spark, capacity, padding):
     texts = dict(enumerate([*ODD_TEXTS, *(prose(seed, 1 + seed**3 % 211) for seed in range(600)), *["tie"] * 50]))
     encoder, tokenizer = TextEncoder.from_file(spark, FILES[0], 1), library_tokenizer(FILES[0])
-    sequences = pack_documents(frame(spark, list(texts.items())), encoder, capacity)
+    sequences = pack_documents(frame(spark, list(texts.items())), encoder, capacity, padding)
 
     documents, filled = defaultdict(list), defaultdict(list)
     pieces = pieces_of(sequences).collect()
     for piece in sorted(pieces, key=lambda piece: piece.start):
-        assert piece.start == len(documents[piece.doc_id]) and (piece.doc_tokens > capacity or piece.start == 0)
+        assert piece.start == len(documents[piece.doc_id])
         documents[piece.doc_id] += unpacked(piece.token_ids)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == len(filled[piece.sequence_id]) and piece.doc_tokens == len(documents[piece.doc_id])
         filled[piece.sequence_id] += unpacked(piece.token_ids)
     assert documents == {doc_id: [*ids_of(tokenizer, text), 1] for doc_id, text in texts.items()}
+    assert any(piece.start and piece.doc_tokens <= capacity for piece in pieces) == (padding == 0)
     assert sum(map(len, filled.values())) > 0.98 * capacity * len(filled)
 
     whole = {row.sequence_id: unpacked(row.token_ids) for row in padded(sequences, 9, capacity).collect()}
@@ -146,6 +147,12 @@ def test_every_id_lies_in_exactly_one_piece_and_sequences_have_no_gaps(spark, ca
     assert {len(ids) for ids in whole.values()} == {capacity}
 
 
+def test_copies_of_an_awkward_length_are_cut_instead_of_padded(spark):
+    documents = frame(spark, [(number, " word" * 1100) for number in range(600)]).coalesce(1)
+    sizes = [row.n_tokens for row in pack_documents(documents, TextEncoder.from_file(spark, FILES[0], 1)).collect()]
+    assert sum(sizes) == 600 * 1101 > 0.99 * 2048 * len(sizes) and max(sizes) <= 2048
+
+
 def test_repeated_rows_and_null_ids_are_packed_like_any_others(spark):
     rows = [(1, "twice"), (1, "twice"), (None, None)]
     pieces = pieces_of(pack_documents(frame(spark, rows), TextEncoder.from_file(spark, FILES[0], 1)))
