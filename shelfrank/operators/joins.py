@@ -15,6 +15,7 @@ ROWS_PER_SALT = 2_000_000
 # Any key outside the 4096 most frequent holds less than a 4096th of the rows, and is joined without salt.
 _SALTED_KEYS = 4096
 _STREAM_SALTS = 32
+_FEW_ROWS = 5000
 _BYTES_PER_VALUE = 16
 
 
@@ -54,6 +55,14 @@ def join_lookup(
     return joined.unionByName(rows.where(~has_key), allowMissingColumns=True)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
+    """:func:`join_lookup` for an aggregate of a materialized table. If it has few rows, it is never written out."""
+    head = summary.limit(_FEW_ROWS + 1).toArrow()
+    if len(head) > _FEW_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+        return join_lookup(rows, summary, on)
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, summary.schema)), list(on), "left")
+
+
 def join_salted(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import comparable
-from shelfrank.operators.joins import join_lookup
+from shelfrank.operators.joins import join_lookup, join_summary
 from shelfrank.runtime import materialize, small_frame
 
 Order = Sequence[Column | str]
@@ -38,7 +38,7 @@ def with_position(rows: DataFrame, order: Order, by: Sequence[str] = (), name: s
     numbered = sliced.join(F.broadcast(shifts), "_slice").withColumn(name, F.col(name) + F.col("_shift"))
     if by:
         earlier = numbered.groupBy(*by).agg((F.min(name) - 1).alias("_earlier"))
-        numbered = join_lookup(numbered, earlier, by).withColumn(name, F.col(name) - F.col("_earlier"))
+        numbered = join_summary(numbered, earlier, by).withColumn(name, F.col(name) - F.col("_earlier"))
     return numbered.select(*rows.columns, name)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from shelfrank.operators.joins import join_lookup
+from shelfrank.operators.joins import join_summary
 
 
 def min_max_scale(
@@ -25,7 +25,7 @@ def min_max_scale(
     extremes |= {f"_max_{column}": F.max(column) for column in targets}
     bounds = rows.groupBy(*by).agg(*(extreme.cast("double").alias(name) for name, extreme in extremes.items()))
     if by:
-        bounded = join_lookup(rows, bounds, by).select(*rows.columns, *extremes)
+        bounded = join_summary(rows, bounds, by).select(*rows.columns, *extremes)
     else:
         values = bounds.first().asDict()
         bounded = rows.withColumns({name: F.lit(value).cast("double") for name, value in values.items()})

@@ -13,7 +13,7 @@ from shelfrank.errors import SettingError
 from shelfrank.operators.categories import brand_categories, clean_order_lines
 from shelfrank.operators.events import count_unreadable_times, whole_lines, within_dates
 from shelfrank.operators.features import build_features, entity_totals
-from shelfrank.operators.joins import join_lookup, join_salted
+from shelfrank.operators.joins import join_lookup, join_salted, join_summary
 from shelfrank.operators.modes import ALL_TIME, fortnight, month, recency, trailing
 from shelfrank.operators.quality import profile_columns
 from shelfrank.operators.ranking import with_mean_rank, with_position
@@ -217,6 +217,13 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
     assert_same_rows(rows_of(salted), rows_of(rows.join(lookup, "key", how)))
 
 
+@pytest.mark.parametrize("groups", [3, 6000])
+def test_a_summary_of_any_size_is_joined_whole(spark, groups):
+    rows = spark.range(12_000).select((F.col("id") % groups).alias("key"))
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+    assert rows_of(joined.groupBy("count").count()) == [(12_000 // groups, 12_000)]
+
+
 @pytest.fixture
 def measured():
     rng = np.random.default_rng(4)
