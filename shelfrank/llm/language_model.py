@@ -19,6 +19,7 @@ from shelfrank.llm import context_mixing as mixing
 from shelfrank.llm.batches import Batches, lists, map_batches, text_batches
 from shelfrank.llm.sampling import bounded_sample
 from shelfrank.llm.words import spaced_words
+from shelfrank.operators.joins import join_salted
 from shelfrank.runtime import freeze, materialize
 
 SLOT_BITS = 16
@@ -89,7 +90,7 @@ class LanguageModel:
         texts = documents.select(F.col("doc_id").cast("bigint"), "text")
         scored = map_batches(texts, lambda batches: _score(batches, mixer, frequent), _PARTLY_SCORED)
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-        rare = scored.select("row", F.explode("rare").alias("token")).join(self.tokens.hint("shuffle_hash"), "token")
+        rare = join_salted(scored.select("row", F.explode("rare").alias("token")), self.tokens, ["token"])
         rare = rare.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("uses") + 1)).alias("logs"))
         denominators = F.col("n_tokens") * float(np.log10(total + kinds + 1))
         return scored.join(rare, "row", "left").select(
