@@ -29,7 +29,10 @@ ENCODED_BYTES = 9 << 20
 
 _CACHE_BYTES = 72 << 20
 _PIECES_AT_ONCE = 200
-_PROBE = "It's  a test.\n\nOf  words,  don't\nstop...\t 12 345, ΟΔΟΣ. e\u0301! x \u00a0 y \u0301z\r\nwww.a.b/c;\n 日本 語: a?b "
+_PROBE = (
+    "It's  a test.\n\nOf  words,  don't\nstop...\t 12 345, ΟΔΟΣ. e\u0301! x \u00a0 y \u0301z\r\n"
+    "www.a.b/c;\n 日本 語: a?b Straße Дом "
+)
 
 # The bytes with which a white space character beyond ASCII can begin.
 _WHITE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"

@@ -1,7 +1,8 @@
 """The ``warc`` data source: one row per record.
 
-Reading plans partitions of whole files. Predicates on the header columns are pushed into the scan, which parses a
-record's headers first and leaves its payload alone if they fail. Paths are opened with pyarrow's file systems.
+Reading plans partitions of whole files: a payload can look like a record, so a file can't be entered midway, and
+writers roll their files at a bounded size instead. Predicates on the header columns are pushed into the scan, which
+parses a record's headers first and leaves its payload alone if they fail. Paths are opened with pyarrow's file systems.
 """
 
 import heapq
