@@ -18,7 +18,7 @@ from xxhash import xxh3_128_digest
 from shelfrank.errors import SettingError
 from shelfrank.llm.batches import byte_lengths, from_text, lists, run_starts, ship_package, unused_name
 from shelfrank.llm.cuckoo import CuckooFilter
-from shelfrank.operators.joins import join_salted
+from shelfrank.operators.joins import join_lookup, join_salted
 from shelfrank.runtime import materialize, small_frame
 
 MIN_DOCUMENTS = 10
@@ -109,7 +109,9 @@ class LineIndex:
         version, dropped, lines = (unused_name(documents, name) for name in ("version", "dropped", "lines"))
         versioned = documents.withColumn(version, F.struct("doc_id", F.xxhash64("text").alias("digest")))
         suspects = materialize(self._passing_lines(versioned.select(version, "text"), max_broadcast_bytes))
-        confirmed = join_salted(suspects, self._common(self._changes_of(suspects)), _KEY, "left_semi")
+        # The counts are asked once per key. Only the few keys that passed by chance are joined back to the lines.
+        mistaken = suspects.select(*_KEY).distinct().join(self._common(self._changes_of(suspects)), _KEY, "left_anti")
+        confirmed = join_lookup(suspects, mistaken.withColumn("mistaken", F.lit(True)), _KEY).where("mistaken IS NULL")
         drops = materialize(confirmed.groupBy(version).agg(F.collect_set("line_no").alias(dropped)))
 
         split = versioned.join(drops, version, "left").withColumn(lines, F.split(F.coalesce("text", F.lit("")), "\n"))
