@@ -43,9 +43,14 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function of this library."""
+    """``mapInArrow`` for a function of this library. An idle worker doesn't hold on to the memory it used."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(transform, schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from transform(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def from_text(documents: DataFrame, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:

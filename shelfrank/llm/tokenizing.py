@@ -6,9 +6,9 @@ pieces that it hasn't met yet. A tokenizer that gives other ids for a probe text
 """
 
 import os
-import uuid
 from array import array
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -40,7 +40,16 @@ _WHITE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _PLAIN_LETTERS = [chr(code) for code in (*range(0x180), *range(0x400, 0x460)) if chr(code).isalpha()]
 _GAP, _WORD_START, _LETTER, _PUNCTUATION = 1, 2, 4, 8
 
-_current_encoder: dict[str, "PieceEncoder"] = {}
+
+@dataclass(frozen=True)
+class _Definition:
+    """A tokenizer's JSON. A worker keeps a broadcast, and so the encoder, until it gets a task that doesn't use it."""
+
+    json: str
+
+    @cached_property
+    def encoder(self) -> "PieceEncoder":
+        return PieceEncoder(Tokenizer.from_str(self.json))
 
 
 @dataclass(frozen=True)
@@ -49,20 +58,16 @@ class TextEncoder:
 
     definition: Broadcast
     end_id: int
-    name: str
 
     @classmethod
     def from_file(cls, spark: SparkSession, file: str, end_id: int, folder: str | None = None) -> "TextEncoder":
         """Load a tokenizer's JSON file. A relative path starts from ``folder``, by default ``$TOKENIZER_DIR``."""
         path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), file)
-        return cls(spark.sparkContext.broadcast(path.read_text(encoding="utf-8")), end_id, uuid.uuid4().hex)
+        return cls(spark.sparkContext.broadcast(_Definition(path.read_text(encoding="utf-8"))), end_id)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each text followed by the end id, and how many each has with it."""
-        if self.name not in _current_encoder:
-            _current_encoder.clear()
-            _current_encoder[self.name] = PieceEncoder(Tokenizer.from_str(self.definition.value))
-        ids, bounds = _current_encoder[self.name].encode(texts)
+        ids, bounds = self.definition.value.encoder.encode(texts)
         return np.insert(ids, bounds[1:], self.end_id), np.diff(bounds) + 1
 
 
