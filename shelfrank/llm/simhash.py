@@ -78,8 +78,10 @@ def drop_near_duplicates(
     ranked = documents.withColumn(rank, order)
     prints = materialize(ranked.select(rank, _fingerprints(documents, shingle_words)))
     grouped = with_group_minimum(prints, rank, "first", max_distance)
-    winners = materialize(grouped.where(F.col(rank) == F.col("first")).select(rank))
-    return ranked.join(winners, rank, "left_semi").dropDuplicates([rank]).drop(rank)
+    winners = materialize(grouped.where(F.col(rank) == F.col("first")).select(rank).distinct())
+    # Given keys of the very same type, repeats of a winner are dropped in the join's partitions, without a shuffle.
+    ranked = ranked.withColumn(rank, F.col(rank).cast(winners.schema[rank].dataType))
+    return ranked.join(winners.hint("merge"), rank).dropDuplicates([rank]).drop(rank)
 
 
 def with_group_minimum(prints: DataFrame, value: str, name: str, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -88,7 +90,7 @@ def with_group_minimum(prints: DataFrame, value: str, name: str, max_distance: i
     roots = component_roots(near_links(firsts, max_distance)).withColumnRenamed("node", "fingerprint")
     rooted = firsts.join(roots.hint("merge"), "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    smallest = rooted.groupBy("root").agg(F.min(name).alias(name))
+    smallest = materialize(rooted.groupBy("root").agg(F.min(name).alias(name)))
     return join_salted(prints, join_salted(rooted.drop(name), smallest, ["root"]).drop("root"), ["fingerprint"])
 
 

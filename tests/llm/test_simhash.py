@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfrank.errors import SettingError
 from shelfrank.llm.components import as_stars, component_roots
 from shelfrank.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups, near_links
+from tests.helpers import physical_plan
 from tests.llm.corpora import ODD_TEXTS, frame, in_any_order, odd_rows, prose
 
 
@@ -87,4 +88,5 @@ def test_groups_and_survivors(spark):
     assert in_any_order(near_duplicate_groups(documents).collect()) == in_any_order(expected)
     survivors = drop_near_duplicates(documents)
     assert survivors.columns == documents.columns
+    assert len(re.findall(r"Input.* text#.*\nArguments: hashpartitioning", physical_plan(survivors))) == 1
     assert in_any_order(survivors.select("doc_id").collect()) == in_any_order(zip(first.values()))
