@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from shelfrank.llm.batches import run_starts
 from shelfrank.llm.words import utf8_bytes
 
 CONTEXT_ORDERS = (1, 2, 3, 5)
@@ -26,66 +27,60 @@ LEARNING_RATE = 0.002
 # Bytes that UTF-8 never uses: one ends a text, and the other is the history of its first bytes.
 END, _START = 0xFF, 0xFE
 
-_HISTORY = 8
-_TEXTS_AT_ONCE = 24
-_COUNTED_AT_ONCE = 1 << 15
+_HISTORY = 7
+_TEXTS_AT_ONCE = 64
+_COUNTED_AT_ONCE = 1 << 14
 _STEPS_PER_LOG_ODDS = 12
 _PRIOR_COUNT = 0.2
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
+# For each pattern of the bytes in a window that are part of a word, how many such come just before the last byte.
+_WORD_BYTES = np.array([_HISTORY - (~pattern & 0x7F).bit_length() for pattern in range(256)], np.uint8)
+
+# What leads from a slot's first cell to the cells of a byte's halves, 32 bits each. The second half has a slot of its
+# own, which depends on the first half and lies close by, since fetching from memory is most of the cost.
+_CELL_STEPS = np.array([byte >> 4 | (byte + SLOT_CELLS) << 32 for byte in range(256)], np.uint64)
+
 
 def initial_weights() -> np.ndarray:
     """Equal weights for every predictor, gate and bit of a byte."""
     return np.full((PREDICTORS, GATES, 8), 1.2 / PREDICTORS, np.float32)
 
 
-class _Stream:
-    """Texts end to end, each after a blank history and before its end byte."""
-
-    def __init__(self, texts: pa.Array, slot_bits: int) -> None:
-        data, bounds = utf8_bytes(texts)
-        gap = bytes([END, *[_START] * _HISTORY])
-        joined = gap.join([b"", *np.split(data, bounds[1:-1]), bytes(BLOCK_BYTES)])
-        self.bytes = np.frombuffer(joined, np.uint8)[_HISTORY:]
-        self.starts = bounds[:-1] + len(gap) * np.arange(len(texts)) + 1
-        self.sizes = np.diff(bounds) + 1
-        self._history = np.ndarray(len(self.bytes), "<u8", joined, strides=1)
-        self._slot_bits = slot_bits
-
-        # How many bytes of the current word come before each byte, up to the length of the history.
-        self.word_bytes = np.zeros(len(self.bytes), np.uint8)
-        in_word = (self.bytes > ord(" ")) & (self.bytes < _START)
-        unbroken = np.ones(len(self.bytes), bool)
-        for back in range(1, _HISTORY + 1):
-            unbroken[back:] &= in_word[:-back]
-            self.word_bytes += unbroken
-
-        # The second half of a byte has its own slot, which follows from that of the first and the first's value.
-        high, low = np.divmod(np.arange(256, dtype=np.uint64), SLOT_CELLS)
-        self._cells_of_byte = high | (((high + 1) * _HASH_FACTOR >> (64 - slot_bits)) * SLOT_CELLS | low) << 32
-
-    def cells(self, places: np.ndarray) -> np.ndarray:
-        """For each predictor and place, the table cells of the byte's two halves."""
-        history = self._history[places]
-        contexts = np.empty((PREDICTORS, len(places)), np.uint64)
-        for context, order in zip(contexts, CONTEXT_ORDERS, strict=False):
-            np.right_shift(history, 64 - 8 * order, out=context)
-        np.right_shift(history, 64 - 8 * self.word_bytes.take(places), out=contexts[-1])
-        contexts *= _HASH_FACTOR
-        contexts >>= 64 - self._slot_bits
-        contexts += np.arange(PREDICTORS, dtype=np.uint64)[:, None] << self._slot_bits
-        contexts *= SLOT_CELLS * (1 << 32 | 1)
-        contexts ^= self._cells_of_byte.take(self.bytes.take(places))
-        return contexts.view("<u4")
+def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every byte with the seven before it as one number, and where each text starts and how long it is with its end."""
+    data, bounds = utf8_bytes(texts)
+    gap = bytes([END, *[_START] * _HISTORY])
+    joined = gap.join([b"", *np.split(data, bounds[1:-1]), bytes([_START]) * BLOCK_BYTES])
+    windows = np.ndarray(len(joined) - len(gap), "<u8", joined, offset=1, strides=1)
+    return windows, bounds[:-1] + len(gap) * np.arange(len(texts)), np.diff(bounds) + 1
+
+
+def _cells(windows: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each predictor's cells for both halves of every window's last byte, and how far into its word that byte is."""
+    in_word = windows.view(np.uint8) - np.uint8(ord("!")) < _START - ord("!")
+    word_bytes = _WORD_BYTES.take(np.packbits(in_word, bitorder="little"))
+    history, contexts = windows << 8, np.empty((PREDICTORS, len(windows)), np.uint64)
+    for context, order in zip(contexts, (*CONTEXT_ORDERS, word_bytes), strict=True):
+        np.right_shift(history, 64 - 8 * order, out=context)
+    contexts *= _HASH_FACTOR
+    contexts >>= 64 - slot_bits
+    contexts *= SLOT_CELLS * (1 << 32 | 1)
+    contexts ^= _CELL_STEPS.take(windows.view(np.uint8)[_HISTORY::8])
+    return contexts.view("<u4"), word_bytes
 
 
 def count_contexts(texts: pa.Array, counts: np.ndarray, slot_bits: int) -> None:
-    """Add the half bytes of ``texts`` to the ``counts`` of all predictors' cells."""
-    stream = _Stream(texts, slot_bits)
-    is_text = stream.bytes[:-BLOCK_BYTES] != _START
-    for start in range(1, len(is_text), _COUNTED_AT_ONCE):
-        places = start + np.flatnonzero(is_text[start : start + _COUNTED_AT_ONCE])
-        np.add.at(counts, stream.cells(places).ravel().astype(np.intp), counts.dtype.type(1))
+    """Add the half bytes of ``texts`` to the ``counts`` of all predictors' cells. Equal windows are hashed once."""
+    windows = np.sort(_windows(texts)[0])
+    firsts = run_starts(windows)
+    windows, uses = windows[firsts], np.diff(firsts, append=len(windows))
+    uses[windows >> 56 == _START] = 0
+    for start in range(0, len(windows), _COUNTED_AT_ONCE):
+        part = slice(start, start + _COUNTED_AT_ONCE)
+        per_half = uses[part].repeat(2)
+        for table, cells in zip(counts.reshape(PREDICTORS, -1), _cells(windows[part], slot_bits)[0], strict=True):
+            np.add.at(table, cells.astype(np.intp), per_half)
 
 
 def bit_log_odds(counts: np.ndarray, left_out: int = 0) -> np.ndarray:
@@ -124,31 +119,39 @@ class Mixer:
         return sum(weights.sum(axis=1, dtype=float) for _, _, weights in self._runs(texts))
 
     def _runs(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Texts of like size advance side by side, few enough for their blocks to stay in the processor's cache."""
-        stream = _Stream(texts, self.slot_bits)
-        longest_first = np.argsort(-stream.sizes)
+        """Texts of like size advance side by side, so that each numpy call serves many of them."""
+        windows, all_starts, all_sizes = _windows(texts)
+        blocks = np.lib.stride_tricks.sliding_window_view(windows, BLOCK_BYTES)
+        longest_first = np.argsort(-all_sizes)
         for first in range(0, len(texts), _TEXTS_AT_ONCE):
             chosen = longest_first[first : first + _TEXTS_AT_ONCE]
-            starts, sizes = stream.starts[chosen], stream.sizes[chosen]
+            starts, sizes = all_starts[chosen], all_sizes[chosen]
             weights, nats = np.repeat(self.weights[:, None], len(chosen), axis=1), np.zeros(len(chosen))
             for done in range(0, sizes[0], BLOCK_BYTES):
                 active = np.count_nonzero(sizes > done)
-                nats[:active] += self._step(stream, starts[:active] + done, sizes[:active] - done, weights)
+                nats[:active] += self._step(blocks[starts[:active] + done], sizes[:active] - done, weights[:, :active])
             yield chosen, nats / np.log(2), weights
 
-    def _step(self, stream: _Stream, starts: np.ndarray, left: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def _step(self, blocks: np.ndarray, bytes_left: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Predict the next block of each text, update its weights, and return what the block cost in nats."""
-        count, offsets = len(starts), np.arange(BLOCK_BYTES)
-        places, is_text = (starts[:, None] + offsets).ravel(), offsets < left[:, None]
-        shape = (PREDICTORS, count, BLOCK_BYTES, 8)
-        inputs = self.log_odds.take(stream.cells(places), axis=0).astype(np.float32).reshape(shape)
-        gates = np.minimum(stream.word_bytes.take(places), GATES - 1).reshape(count, BLOCK_BYTES)
-        gated = weights.reshape(PREDICTORS, -1, 8).take(gates + GATES * np.arange(count)[:, None], axis=1)
-        mixed = np.einsum("p...,p...->...", inputs, gated)
-
-        odds_against = np.exp(np.minimum(mixed * np.float32(-1 / _STEPS_PER_LOG_ODDS), 60))
+        cells, word_bytes = _cells(blocks.ravel(), self.slot_bits)
+        gates = np.minimum(word_bytes, GATES - 1).reshape(blocks.shape)
+        weight_sets = gates + GATES * np.arange(len(blocks))[:, None]
+        tables = self.log_odds.view(np.int32).reshape(PREDICTORS, -1)
+        factors = (weights / -_STEPS_PER_LOG_ODDS).reshape(PREDICTORS, -1, 8)
+
+        # One predictor at a time keeps the arrays small. No index needs wrapping; that mode just has the fastest loop.
+        inputs, against = [], np.zeros((*blocks.shape, 8), np.float32)
+        for table, own_cells, own_factors in zip(tables, cells, factors, strict=True):
+            inputs.append(table.take(own_cells, mode="wrap").view(np.int8).astype(np.float32).reshape(against.shape))
+            gated = own_factors.take(weight_sets, axis=0, mode="wrap")
+            against += np.multiply(gated, inputs[-1], out=gated)
+
+        odds_against = np.exp(against.clip(-60, 60, out=against), out=against)
         inverse_chance = 1 + odds_against
-        inputs *= odds_against / inverse_chance
-        in_gate = ((gates[:, None] == np.arange(GATES, dtype=np.uint8)[:, None]) & is_text[:, None]).astype(np.float32)
-        weights[:, :count] += np.float32(self.learning_rate / _STEPS_PER_LOG_ODDS) * (in_gate @ inputs)
-        return (in_gate @ np.log(inverse_chance)).sum(axis=(1, 2), dtype=float)
+        errors = np.divide(odds_against, inverse_chance, out=odds_against)
+        gates[np.arange(BLOCK_BYTES) >= bytes_left[:, None]] = GATES
+        in_gate = (gates[:, None] == np.arange(GATES, dtype=np.uint8)[:, None]).astype(np.float32)
+        gradients = np.stack([in_gate @ np.multiply(own, errors, out=own) for own in inputs])
+        weights += gradients * (self.learning_rate / _STEPS_PER_LOG_ODDS)
+        return (in_gate @ np.log(inverse_chance, out=inverse_chance)).sum(axis=(1, 2), dtype=float)

@@ -28,7 +28,7 @@ FREQUENT_WORDS = 2_000_000
 
 _END_TOKEN = ""
 _LONGEST_FREQUENT_WORD = 24
-_BATCH_BYTES = 12 << 20
+_BATCH_BYTES = 9 << 20
 _STRIPE_CELLS = 1 << 14
 _TASKS_PER_SUM = 256
 _WARM_UP_RATES = (0.008, 0.008, 0.004, 0.004, 0.002)
@@ -117,7 +117,7 @@ def _count_tokens(batches: Batches) -> Batches:
 
 def _count_contexts(batches: Batches, slot_bits: int) -> Batches:
     counts = np.zeros(_cell_count(slot_bits), np.int64)
-    for batch in text_batches(batches):
+    for batch in text_batches(batches, _BATCH_BYTES // 2):
         mixing.count_contexts(pc.ascii_lower(batch["text"]), counts, slot_bits)
     for stripe, stripe_counts in enumerate(counts.reshape(-1, _STRIPE_CELLS)):
         if stripe_counts.any():

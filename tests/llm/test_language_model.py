@@ -28,12 +28,12 @@ def steps_by_hand(text):
     """For each byte, its gate and the two cells of each predictor."""
     history = b"\xfe" * 8
     for byte in text.encode().lower() + b"\xff":
-        word = next((back for back in range(8) if not 32 < history[-1 - back] < 0xFE), 8)
+        word = next((back for back in range(7) if not 32 < history[-1 - back] < 0xFE), 7)
         high, low = divmod(byte, 16)
         cells = []
         for predictor, order in enumerate([*mixing.CONTEXT_ORDERS, word]):
             slot = slot_of(int.from_bytes(history[8 - order :], "little")) + (predictor << SLOT_BITS)
-            cells.append([slot * 16 + high, (slot ^ slot_of(high + 1)) * 16 + low])
+            cells.append([slot * 16 + high, (slot ^ (high + 1)) * 16 + low])
         yield min(word, mixing.GATES - 1), cells
         history = history[1:] + bytes([byte])
 
