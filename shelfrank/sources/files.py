@@ -70,11 +70,16 @@ def first_line(spark: SparkSession, path: str) -> str | None:
 
 
 def create_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Like :func:`create_file`, for text in UTF-8."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears whole or not at all. An existing one is never replaced."""
     file_system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(file_system.create(draft, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     move(spark, draft.toString(), path)
 
 
