@@ -1,5 +1,6 @@
 """Writing and reading WARC records, plain or with one gzip member per record."""
 
+import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -12,9 +13,13 @@ _HEAD_BYTES = 1 << 10
 _MAX_HEAD_BYTES = 16 << 20
 _BLANK_LINE = b"\r\n\r\n"
 
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+# Deflate leaves no more bytes than this as they are before it puts in a block header.
+_LONGEST_VERBATIM_RUN = (1 << 16) - 1
+
 # A gzip header whose extra field 'sl' (skip lengths) holds the member's size, stored and inflated.
 _SIZED_HEADER = struct.Struct("<4s6x6sII")
-_GZIP_WITH_EXTRA = b"\x1f\x8b\x08\x04"
+_GZIP_WITH_EXTRA = _GZIP_MAGIC + b"\x04"
 _SKIP_LENGTHS_FIELD = b"\x0c\x00sl\x08\x00"
 _GZIP_TRAILER = struct.Struct("<II")
 
@@ -45,20 +50,39 @@ def split_http(block: bytes) -> tuple[str, bytes]:
     return block[:at].decode(errors="replace"), block[at + gap :]
 
 
+def first_record(file: BinaryIO, start: int, stop: int) -> int:
+    """The first position from ``start`` on at which reading can begin, or ``stop`` if there is none before that.
+
+    A payload can look like a record, so a plain file is entered only at its beginning. In a gzip file, the members
+    of an archive within a payload break off at the next block header of the member around them. A position therefore
+    counts only if sound records follow it for longer than that, or up to the end of the file.
+    """
+    if start == 0:
+        return 0
+    if _is_gzip(file):
+        for offset in range(start, stop, _READ_BYTES):
+            file.seek(offset)
+            stored = file.read(min(_READ_BYTES, stop - offset) + len(_GZIP_MAGIC) - 1)
+            for magic in re.finditer(_GZIP_MAGIC, stored):
+                if _leads_sound_records(file, offset + magic.start()):
+                    return offset + magic.start()
+    return stop
+
+
 class RecordReader:
-    """Gives the headers of each record of a seekable file. A record's block is decoded only if it is asked for.
+    """Gives the headers of each record between two positions of a file. A block is decoded only if it is asked for.
 
     An unwanted block is jumped over in a plain file and in a gzip member that states its size. In other gzip files
     it has to be inflated, which is done piece by piece without keeping it.
     """
 
-    def __init__(self, file: BinaryIO) -> None:
+    def __init__(self, file: BinaryIO, start: int = 0, stop: int | None = None) -> None:
         self._file = file
-        self._size = file.seek(0, 2)
-        file.seek(0)
-        self._is_gzip = file.read(2) == _GZIP_WITH_EXTRA[:2]
-        self._jump(0)
+        self._stop = file.seek(0, 2) if stop is None else stop
+        self._is_gzip = _is_gzip(file)
+        self._jump(start)
         self._unread = 0
+        self.member_start = start
 
     def __iter__(self) -> Iterator[dict[str, str]]:
         """The headers of each record, by their names in lower case."""
@@ -69,8 +93,11 @@ class RecordReader:
             self._skip_block()
 
     def block(self) -> bytes:
-        """The block of the record whose headers came last."""
-        return b"".join(self._block_pieces())
+        """The block of the record whose headers came last. If it ends a gzip member, the checksum is tested first."""
+        block = b"".join(self._block_pieces())
+        while self._inflater and len(self._decoded) < _HEAD_BYTES:
+            self._decoded += self._inflate(_HEAD_BYTES)
+        return block
 
     def _block_pieces(self) -> Iterator[bytes]:
         while self._unread:
@@ -92,7 +119,7 @@ class RecordReader:
                 pass
 
     def _jump(self, position: int) -> None:
-        if position > self._size:
+        if position > self._stop:
             raise ArchiveError("the file ends inside a record")
         self._file.seek(position)
         self._stored = self._decoded = b""
@@ -114,35 +141,59 @@ class RecordReader:
     def _decode(self, limit: int) -> bytes:
         """Up to ``limit`` further bytes of the records; none at the end of the file."""
         if not self._is_gzip:
-            return self._file.read(limit)
+            return self._read(limit)
         while self._inflater or self._open_member():
-            stored = self._stored or self._file.read(_READ_BYTES)
-            try:
-                data = self._inflater.decompress(stored, limit)
-            except zlib.error as error:
-                raise ArchiveError(f"a gzip member is damaged: {error}") from error
-            self._stored = self._inflater.unconsumed_tail
-            self._member_left -= len(data)
-            if self._inflater.eof:
-                self._stored, self._inflater = self._inflater.unused_data, None
-            elif not stored and not data:
-                raise ArchiveError("the file ends inside a gzip member")
-            if data:
+            if data := self._inflate(limit):
                 return data
         return b""
 
+    def _inflate(self, limit: int) -> bytes:
+        """One step through the open member, which may give no bytes yet."""
+        stored = self._stored or self._read(_READ_BYTES)
+        try:
+            data = self._inflater.decompress(stored, limit)
+        except zlib.error as error:
+            raise ArchiveError(f"a gzip member is damaged: {error}") from error
+        self._stored = self._inflater.unconsumed_tail
+        self._member_left -= len(data)
+        if self._inflater.eof:
+            self._stored, self._inflater = self._inflater.unused_data, None
+        elif not stored and not data:
+            raise ArchiveError("the file ends inside a gzip member")
+        return data
+
+    def _read(self, limit: int) -> bytes:
+        return self._file.read(min(limit, self._stop - self._file.tell()))
+
     def _open_member(self) -> bool:
         if len(self._stored) < _SIZED_HEADER.size:
-            self._stored += self._file.read(_HEAD_BYTES)
+            self._stored += self._read(_HEAD_BYTES)
         if not self._stored:
             return False
         magic, field, size, self._member_left = _SIZED_HEADER.unpack_from(self._stored.ljust(_SIZED_HEADER.size))
         is_sized = (magic, field) == (_GZIP_WITH_EXTRA, _SKIP_LENGTHS_FIELD) and size > _SIZED_HEADER.size
-        self._member_end = self._file.tell() - len(self._stored) + size if is_sized else None
+        self.member_start = self._file.tell() - len(self._stored)
+        self._member_end = self.member_start + size if is_sized else None
         self._inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
         return True
 
 
+def _is_gzip(file: BinaryIO) -> bool:
+    file.seek(0)
+    return file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+
+
+def _leads_sound_records(file: BinaryIO, position: int) -> bool:
+    records = RecordReader(file, position)
+    try:
+        for _ in records:
+            if records.member_start > position + _LONGEST_VERBATIM_RUN:
+                break
+    except ArchiveError:
+        return False
+    return True
+
+
 def _parse_head(head: bytes) -> dict[str, str]:
     unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
     version, *lines = unfolded.split("\r\n")

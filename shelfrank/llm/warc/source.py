@@ -1,8 +1,11 @@
 """The ``warc`` data source: one row per record.
 
-Reading plans partitions of whole files: a payload can look like a record, so a file can't be entered midway, and
-writers roll their files at a bounded size instead. Predicates on the header columns are pushed into the scan, which
-parses a record's headers first and leaves its payload alone if they fail. Paths are opened with pyarrow's file systems.
+Reading plans partitions of like size. Small files are combined, and a large one with a gzip member per record is cut
+into byte ranges. A task reads from the first record in its range up to the first one after it. That must be where its
+last member ends, so a cut in the wrong place shows as damage. Any other file is read by one task.
+
+Predicates on the header columns are pushed into the scan, which parses a record's headers first and leaves its payload
+alone if they fail. Paths are opened with pyarrow's file systems.
 """
 
 import heapq
@@ -12,7 +15,8 @@ import operator
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from shelfrank.errors import SettingError
 from shelfrank.llm.batches import BATCH_BYTES, Batches, ship_package
-from shelfrank.llm.warc.records import ArchiveError, RecordReader, encode_record, gzip_member, split_http
+from shelfrank.llm.warc.records import ArchiveError, RecordReader, encode_record, first_record, gzip_member, split_http
 from shelfrank.sources.files import qualified
 
 log = logging.getLogger(__name__)
@@ -63,6 +67,7 @@ _COMPARISONS = {
 }
 
 _FILE_BYTES = 128 << 20
+_MIN_RANGE_BYTES = 4 << 20
 _BYTES_PER_HEAD = 1 << 10
 
 
@@ -73,7 +78,8 @@ def read_warc(
 
     ``headers`` holds all WARC headers by their names in lower case. The block of an HTTP record is split into
     ``http_head`` and ``payload``; any other block is the payload. Without ``payloads`` no block is decoded.
-    A damaged file fails the job, unless ``skip_damaged`` keeps its records up to the damage and logs a warning.
+    Damage fails the job. With ``skip_damaged`` it is logged, and reading goes on at the next run of sound gzip members;
+    a plain file loses its rest.
 
     Only ``where`` is pushed into the scan. Spark 4.1 keeps the predicates last pushed into a Python source for all
     queries on the same DataFrame, so pushing those that are added later would silently cost other queries their rows.
@@ -124,6 +130,16 @@ class WarcDataSource(api.DataSource):
         return WarcWriter(self.options)
 
 
+class _Range(NamedTuple):
+    path: str
+    start: int
+    stop: int
+
+    @property
+    def size(self) -> int:
+        return self.stop - self.start
+
+
 class WarcReader(api.DataSourceReader):
     """Scans archives for the records that meet the pushed predicates."""
 
@@ -140,15 +156,18 @@ class WarcReader(api.DataSourceReader):
         return [predicate for predicate in filters if not _is_supported(predicate)]
 
     def partitions(self) -> list[api.InputPartition]:
-        """Deal the files, largest first, to the partition that holds the fewest bytes so far."""
-        files = sorted(_archive_files(self.path), key=lambda file: (-file.size, file.path))
-        wanted = max(self.min_partitions, math.ceil(sum(file.size for file in files) / self.partition_bytes))
-        loads = [(0, number, []) for number in range(max(1, min(wanted, len(files))))]
-        for file in files:
-            size, number, paths = loads[0]
-            paths.append(file.path)
-            heapq.heapreplace(loads, (size + file.size, number, paths))
-        return [api.InputPartition(paths) for _, _, paths in loads]
+        """Deal the files' ranges, largest first, to the partition that holds the fewest bytes so far."""
+        files = _archive_files(self.path)
+        total = sum(file.size for file in files)
+        wanted = max(1, self.min_partitions, math.ceil(total / self.partition_bytes))
+        range_bytes = min(self.partition_bytes, max(_MIN_RANGE_BYTES, total // wanted))
+        parts = [part for file in files for part in _ranges(file, range_bytes)]
+        loads = [(0, number, []) for number in range(max(1, min(wanted, len(parts))))]
+        for part in sorted(parts, key=lambda part: (-part.size, part)):
+            size, number, dealt = loads[0]
+            dealt.append(part)
+            heapq.heapreplace(loads, (size + part.size, number, dealt))
+        return [api.InputPartition(dealt) for _, _, dealt in loads]
 
     def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
@@ -161,14 +180,20 @@ class WarcReader(api.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self.schema)
 
-    def _scan(self, path: str) -> Iterator[dict]:
-        with _locate(self.path)[0].open_input_file(path) as file:
-            try:
-                yield from self._wanted_records(RecordReader(file), path)
-            except ArchiveError as error:
-                if not self.skip_damaged:
-                    raise ArchiveError(f"{path}: {error}") from error
-                log.warning("skipping the rest of %s: %s", path, error)
+    def _scan(self, part: _Range) -> Iterator[dict]:
+        with _locate(self.path)[0].open_input_file(part.path) as file:
+            start = first_record(file, part.start, part.stop)
+            stop = first_record(file, part.stop, file.size()) if start < part.stop else start
+            while start < stop:
+                records = RecordReader(file, start, stop)
+                try:
+                    yield from self._wanted_records(records, part.path)
+                    return
+                except ArchiveError as error:
+                    if not self.skip_damaged:
+                        raise ArchiveError(f"{part.path}: {error}") from error
+                    start = first_record(file, records.member_start + 1, stop)
+                    log.warning("skipping to byte %d of %s: %s", start, part.path, error)
 
     def _wanted_records(self, records: RecordReader, path: str) -> Iterator[dict]:
         wants_blocks = any(name in self.schema.names for name, _ in _BLOCK_FIELDS)
@@ -249,6 +274,12 @@ def _archive_files(path: str) -> list[fs.FileInfo]:
     return [file for file in found if file.is_file and file.base_name.endswith((".warc", ".warc.gz"))]
 
 
+def _ranges(file: fs.FileInfo, range_bytes: int) -> list[_Range]:
+    count = max(1, round(file.size / range_bytes)) if file.base_name.endswith(".gz") else 1
+    bounds = (file.size * number // count for number in range(count + 1))
+    return [_Range(file.path, start, stop) for start, stop in pairwise(bounds)]
+
+
 def _is_supported(predicate: api.Filter) -> bool:
     if isinstance(predicate, api.Not):
         return _is_supported(predicate.child)
