@@ -54,10 +54,17 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return sequences.select(F.inline("pieces"), "sequence_id", "token_ids").withColumn("token_ids", own_ids)
 
 
-def padded(sequences: DataFrame, pad_id: int, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """The sequences with their ``token_ids`` filled up to ``sequence_tokens`` with ``pad_id``."""
-    filler = np.array([pad_id], TOKEN_ID).tobytes()
-    size = F.greatest(F.octet_length("token_ids"), F.lit(sequence_tokens * len(filler)))
+def padded(
+    sequences: DataFrame, pad_id: int, sequence_tokens: int = SEQUENCE_TOKENS, *, one_length: bool = False
+) -> DataFrame:
+    """The sequences with their ``token_ids`` filled up to ``sequence_tokens`` with ``pad_id``.
+
+    One whose length is a power of two can be batched with its like and stays as it is, unless all need ``one_length``.
+    """
+    filler, own_size = np.array([pad_id], TOKEN_ID).tobytes(), F.octet_length("token_ids")
+    size = F.greatest(own_size, F.lit(sequence_tokens * len(filler)))
+    if not one_length:
+        size = F.when(F.bit_count("n_tokens") == 1, own_size).otherwise(size)
     return sequences.withColumn("token_ids", F.rpad("token_ids", size, F.lit(filler)))
 
 

@@ -142,11 +142,18 @@ def test_every_id_lies_in_exactly_one_piece_and_sequences_have_no_gaps(spark, ca
     assert any(piece.start and piece.doc_tokens <= capacity for piece in pieces) == (padding == 0)
     assert sum(map(len, filled.values())) > 0.98 * capacity * len(filled)
 
-    whole = {row.sequence_id: unpacked(row.token_ids) for row in padded(sequences, 9, capacity).collect()}
+    alike = padded(sequences, 9, capacity, one_length=True)
+    whole = {row.sequence_id: unpacked(row.token_ids) for row in alike.collect()}
     assert whole == {number: ids + [9] * (capacity - len(ids)) for number, ids in filled.items()}
     assert {len(ids) for ids in whole.values()} == {capacity}
 
 
+def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
+    rows = [(size, np.full(size, 5, "<u4").tobytes()) for size in (1, 3, 4, 6, 8)]
+    filled = padded(spark.createDataFrame(rows, "n_tokens bigint, token_ids binary"), 9, 8).collect()
+    assert [unpacked(row.token_ids) for row in filled] == [[5], [5] * 3 + [9] * 5, [5] * 4, [5] * 6 + [9] * 2, [5] * 8]
+
+
 def test_copies_of_an_awkward_length_are_cut_instead_of_padded(spark):
     documents = frame(spark, [(number, " word" * 1100) for number in range(600)]).coalesce(1)
     sizes = [row.n_tokens for row in pack_documents(documents, TextEncoder.from_file(spark, FILES[0], 1)).collect()]
