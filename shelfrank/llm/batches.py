@@ -2,7 +2,6 @@
 
 import io
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import closing
 from pathlib import Path
 from zipfile import ZipFile
 
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.runtime import scratch_dir
-from shelfrank.sources.files import locate
+from shelfrank.sources.files import create_file, qualified
 
 BATCH_BYTES = 4 << 20
 
@@ -35,10 +34,8 @@ def ship_package(spark: SparkSession) -> None:
         for source in _PACKAGE.rglob("*.py"):
             archive.write(source, source.relative_to(_PACKAGE.parent))
     path = f"{scratch_dir(spark, 'code')}.zip"
-    file_system, location = locate(spark, path)
-    with closing(file_system.create(location, False)) as stream:
-        stream.write(zipped.getvalue())
-    context.addPyFile(file_system.makeQualified(location).toString())
+    create_file(spark, path, zipped.getvalue())
+    context.addPyFile(qualified(spark, path))
     _supplied_applications.add(context.applicationId)
 
 

@@ -2,8 +2,14 @@
 
 The folder holds Parquet tables: ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``benchmark``
 (item_id, text) and ``pages`` (page_id, url, html). Texts and token ids are reported as digests.
+
+A job that learns takes a ``model_dir``. If nothing is there yet, it saves the model it fits. Otherwise it scores with
+the saved model, fits nothing and needs no labels.
 """
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +27,9 @@ from shelfrank.llm.tokenizing import TextEncoder
 from shelfrank.llm.toxicity import ToxicityClassifier
 from shelfrank.llm.warc.pages import archive_pages, archived_pages
 from shelfrank.runtime import scratch_dir, spread_over_cores
+from shelfrank.sources.files import create_folder, exists, qualified
+
+Model = TypeVar("Model", ToxicityClassifier, LanguageIdentifier, QualityModel, LanguageModel)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,10 +44,14 @@ def page_archive(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     return archived_pages(spark, folder).drop("payload")
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Score every document for toxicity. The labels of a fifth of them are held out."""
     documents, held_out = _documents(spark, data_dir), in_fold(0, 5)
-    classifier = ToxicityClassifier.fit(documents, read_table(spark, data_dir, "labels").where(~held_out))
+
+    def fit() -> ToxicityClassifier:
+        return ToxicityClassifier.fit(documents, read_table(spark, data_dir, "labels").where(~held_out))
+
+    classifier = _saved_or_fitted(spark, model_dir, ToxicityClassifier, fit)
     return classifier.score(documents).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
@@ -55,10 +68,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_languages(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Predict every document's language. A quarter of them are held out from learning."""
     documents, held_out = _documents(spark, data_dir), in_fold(2, 4)
-    predicted = LanguageIdentifier.fit(documents.where(~held_out)).predict(documents)
+
+    def fit() -> LanguageIdentifier:
+        return LanguageIdentifier.fit(documents.where(~held_out))
+
+    predicted = _saved_or_fitted(spark, model_dir, LanguageIdentifier, fit).predict(documents)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
@@ -75,17 +92,25 @@ def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_common_lines(documents).select("doc_id", "n_lines", "n_dropped", kept_digest)
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_verdicts(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Judge every document by the base rules and by trees learned from the quality labels."""
     documents = _documents(spark, data_dir)
-    judged = QualityModel.fit(documents, read_table(spark, data_dir, "labels")).judge(documents)
+
+    def fit() -> QualityModel:
+        return QualityModel.fit(documents, read_table(spark, data_dir, "labels"))
+
+    judged = _saved_or_fitted(spark, model_dir, QualityModel, fit).judge(documents)
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "quality_score")
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_model_scores(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Give every document its probability under models of the corpus. A seventh are held out from learning."""
     documents, held_out = _documents(spark, data_dir), in_fold(2, 7)
-    scores = LanguageModel.fit(documents.where(~held_out)).score(documents)
+
+    def fit() -> LanguageModel:
+        return LanguageModel.fit(documents.where(~held_out))
+
+    scores = _saved_or_fitted(spark, model_dir, LanguageModel, fit).score(documents)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
@@ -114,6 +139,14 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_over_cores(read_table(spark, data_dir, "documents"))
 
 
+def _saved_or_fitted(spark: SparkSession, model_dir: str | None, kind: type[Model], fit: Callable[[], Model]) -> Model:
+    if model_dir is None:
+        return fit()
+    if not exists(spark, model_dir):
+        create_folder(spark, qualified(spark, model_dir), lambda draft: fit().save(spark, draft))
+    return kind.load(spark, model_dir)
+
+
 JOBS = (
     page_archive,
     toxicity_scores,

@@ -13,11 +13,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.errors import SettingError, TrainingError
 from shelfrank.llm.batches import Batches, bounds_of, map_batches, owners, ranges, run_starts, text_batches, with_fields
+from shelfrank.llm.saved_arrays import load_arrays, save_arrays
 from shelfrank.llm.words import letter_words, utf8_bytes
 from shelfrank.runtime import materialize, small_frame
 
@@ -31,6 +32,7 @@ _WORD = 0
 _COUNTING_BYTES = 16 << 20
 _SCORES_AT_ONCE = 1 << 22
 _HASH_BASE = 0x9E3779B97F4A7C15
+_TABLE_ARRAYS = ("keys", "bounds", "languages", "gains")
 
 
 class _Spellings:
@@ -120,6 +122,22 @@ class LanguageIdentifier:
             )
         return cls(languages, tables)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageIdentifier":
+        """Open what :meth:`save` wrote."""
+        saved = load_arrays(spark, f"{folder}/languages.npz")
+        tables = {
+            order: _Frequencies(**{name: saved[f"{name}_{order}"] for name in _TABLE_ARRAYS})
+            for order in saved["orders"].tolist()
+        }
+        return cls(tuple(saved["languages"].tolist()), tables)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder."""
+        tables = self.tables.items()
+        arrays = {f"{name}_{order}": getattr(table, name) for order, table in tables for name in _TABLE_ARRAYS}
+        save_arrays(spark, f"{folder}/languages.npz", languages=self.languages, orders=list(self.tables), **arrays)
+
     def predict(self, documents: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and ``score``: the winner's probability times the share of words that gave evidence.
 

@@ -11,13 +11,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.errors import SettingError
 from shelfrank.llm import context_mixing as mixing
 from shelfrank.llm.batches import Batches, lists, map_batches, text_batches
 from shelfrank.llm.sampling import bounded_sample
+from shelfrank.llm.saved_arrays import load_arrays, save_arrays
 from shelfrank.llm.words import spaced_words
 from shelfrank.operators.joins import join_salted
 from shelfrank.runtime import freeze, materialize
@@ -72,6 +73,16 @@ class LanguageModel:
         weights = _warmed_up(untrained, bounded_sample(documents, warm_up_documents))
         return cls(mixing.Mixer(_log_odds(stripes, slot_bits, left_out=0), slot_bits, weights), tokens)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """Open what :meth:`save` wrote."""
+        return cls(mixing.Mixer(**load_arrays(spark, f"{folder}/mixer.npz")), spark.read.parquet(f"{folder}/tokens"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder. The mixer comes last, so an unfinished folder can't be loaded."""
+        self.tokens.write.parquet(f"{folder}/tokens")
+        save_arrays(spark, f"{folder}/mixer.npz", **vars(self.mixer))
+
     def score(self, documents: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
         """One row per document, with both models' log10 probability of its whole text and its end.
 

@@ -10,13 +10,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.errors import SettingError
 from shelfrank.llm.batches import byte_lengths, distinct, owners, run_starts, with_fields
 from shelfrank.llm.monotone_trees import FlatTrees, MonotoneBoosting
 from shelfrank.llm.sampling import labelled_texts
+from shelfrank.llm.saved_arrays import load_arrays, save_arrays
 from shelfrank.llm.words import Words, spaced_words, utf8_bytes
 
 MAX_TRAINING_DOCUMENTS = 50_000
@@ -81,6 +82,16 @@ class QualityModel:
         trees = (boosting or MonotoneBoosting()).fit(rows, table["label"].to_numpy(), list(features.values()))
         return cls(tuple(features), trees)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        """Open what :meth:`save` wrote."""
+        saved = load_arrays(spark, f"{folder}/quality.npz")
+        return cls(tuple(saved.pop("features").tolist()), FlatTrees(**saved))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder."""
+        save_arrays(spark, f"{folder}/quality.npz", features=self.features, **vars(self.trees))
+
     def judge(self, documents: DataFrame, min_score: float = 0.5) -> DataFrame:
         """Add the counts below, the trees' probability ``quality_score``, ``base_failed`` and ``kept``.
 

@@ -19,13 +19,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DoubleType, StructType
 
 from shelfrank.llm.batches import Batches, bounds_of, distinct, lists, map_batches, text_batches, with_fields
 from shelfrank.llm.sampling import labelled_texts
+from shelfrank.llm.saved_arrays import load_arrays, save_arrays
 from shelfrank.llm.words import letter_words
 from shelfrank.runtime import freeze, materialize
 
@@ -99,6 +100,16 @@ class ToxicityClassifier:
         used = np.flatnonzero(weights)
         return cls(tuple(names[number] for number in used), weights[used], bias)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityClassifier":
+        """Open what :meth:`save` wrote."""
+        saved = load_arrays(spark, f"{folder}/toxicity.npz")
+        return cls(tuple(saved.pop("features").tolist()), **saved)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder."""
+        save_arrays(spark, f"{folder}/toxicity.npz", **vars(self))
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Add the probability ``score`` and ``predicted``, which is 1 from 0.5 up. An empty text scores the bias."""
         scored = with_fields(documents, lambda texts: {"score": self.probabilities(texts)}, {"score": "double"})

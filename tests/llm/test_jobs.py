@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shelfrank.errors import SettingError
 from shelfrank.llm import jobs
-from tests.helpers import assert_matches_statement
+from tests.helpers import assert_matches_statement, assert_same_rows, rows_of
 from tests.llm.corpora import frame, odd_rows, plain_rows, prose, write_corpus
 
 PER_DOCUMENT = [
@@ -17,6 +18,7 @@ PER_DOCUMENT = [
     jobs.compressed_token_shards,
 ]
 STATED_IN_SQL = [jobs.page_archive, jobs.benchmark_contamination, jobs.common_line_removal]
+LEARNING = [jobs.toxicity_scores, jobs.document_languages, jobs.quality_verdicts, jobs.language_model_scores]
 LEAK = prose("benchmark item", 25)
 FOOTER = "All rights reserved"
 
@@ -61,6 +63,17 @@ def test_empty_tables_give_no_rows(spark, no_corpus, job):
     assert job(spark, no_corpus).collect() == []
 
 
+@pytest.mark.parametrize("job", LEARNING)
+def test_a_saved_model_scores_an_unlabelled_corpus_as_the_fitted_one_would(spark, odd_corpus, tmp_path, job):
+    model_dir = str(tmp_path / "model")
+    job(spark, odd_corpus, model_dir=model_dir)
+    later = write_corpus(tmp_path, documents=[row[:2] for row in plain_rows(9)])
+    expected = rows_of(job(spark, odd_corpus).where("doc_id BETWEEN 0 AND 8"))
+    assert_same_rows(rows_of(job(spark, later, model_dir=model_dir)), expected)
+    with pytest.raises(SettingError, match="no model"):
+        job(spark, later, model_dir=later)
+
+
 def test_each_stage_removes_what_it_should_and_nothing_else(spark, odd_corpus):
     long_text = prose("original", 2000)
     planted = [(500, long_text), (501, long_text), (502, f"{long_text} vinga")]
