@@ -14,6 +14,9 @@ from shelfrank.llm.language_id import LanguageIdentifier
 from shelfrank.llm.line_dedup import drop_common_lines
 from shelfrank.llm.simhash import drop_near_duplicates
 from shelfrank.runtime import materialize
+from shelfrank.sources.feeds import list_files
+from shelfrank.sources.files import digest_of
+from shelfrank.sources.outputs import Outputs
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,13 +60,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of the data folder."""
+def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of the data folder.
+
+    Given an ``output_dir``, every stage's result is kept there, and a later run on the same files goes on after the
+    last stage that finished. Once a file of ``documents`` or ``benchmark`` changes, all stages run again.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    outputs = output_dir and Outputs(spark, f"{output_dir}/{_input_version(spark, sf_dir)}")
+    for name, stage in STAGES:
+        if outputs:
+            result = outputs.snapshot(name)
+            if not result.exists():
+                result.replace(stage(spark, docs, sf_dir))
+            docs = result.read()
+        else:
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs
 
 
+def _input_version(spark: SparkSession, sf_dir: str) -> str:
+    listed = list_files(spark, f"{sf_dir}/documents.parquet").union(list_files(spark, f"{sf_dir}/benchmark.parquet"))
+    return digest_of(tuple(listed.agg(F.count("*"), F.bit_xor(F.xxhash64(*listed.columns))).first()))
+
+
 if __name__ == "__main__":
     main(jobs={"run": run})

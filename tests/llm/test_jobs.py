@@ -74,6 +74,31 @@ def test_a_saved_model_scores_an_unlabelled_corpus_as_the_fitted_one_would(spark
         job(spark, later, model_dir=later)
 
 
+def test_a_stopped_pipeline_resumes_and_new_input_starts_it_anew(spark, tmp_path, monkeypatch):
+    started = []
+
+    def keep_even(spark, docs, sf_dir):
+        started.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def stop_once(spark, docs, sf_dir):
+        started.append("ids")
+        if started.count("ids") == 1:
+            raise InterruptedError
+        return docs.select("doc_id")
+
+    def run():
+        return sorted(rows_of(corpus_pipeline.run(spark, str(tmp_path), output_dir=str(tmp_path / "stages"))))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("ids", stop_once)])
+    write_corpus(tmp_path, documents=plain_rows(3))
+    with pytest.raises(InterruptedError):
+        run()
+    assert (run(), started) == ([(0,), (2,)], ["even", "ids", "ids"])
+    write_corpus(tmp_path, documents=plain_rows(5))
+    assert (run(), started[3:]) == ([(0,), (2,), (4,)], ["even", "ids"])
+
+
 def test_each_stage_removes_what_it_should_and_nothing_else(spark, odd_corpus):
     long_text = prose("original", 2000)
     planted = [(500, long_text), (501, long_text), (502, f"{long_text} vinga")]
