@@ -46,11 +46,14 @@ class TokenStore:
     ) -> "TokenStore":
         """Encode all documents into the new ``folder``, in shards of whole documents of up to ``shard_tokens`` ids.
 
-        A longer document is a shard of its own. Null ids come first, and rows of one id in the order of their texts.
+        A longer document is a shard of its own. Null ids come first, and rows of one id follow their texts' XXH64.
         """
         spark = documents.sparkSession
-        texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-        ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+        texts = documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+        # With these as further keys, the rows of a frequent id, even equal ones, can be cut into several ranges.
+        ties = {"digest": F.xxhash64("text"), "origin": F.spark_partition_id()}
+        ranged = texts.withColumns(ties).repartitionByRange("doc_id", *ties)
+        ordered = ranged.sortWithinPartitions("doc_id", "digest", "text").drop(*ties)
         shards = map_batches(ordered, lambda batches: _compress(batches, encoder, shard_tokens), _SHARDS)
         shards.write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/shards")
 

@@ -9,12 +9,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
+from xxhash import xxh64_digest
 
 from shelfrank.llm.differencing import balanced_windows, fitting_windows
 from shelfrank.llm.grammar import Grammar, ShardError
 from shelfrank.llm.packing import pack_documents, padded, pieces_of
 from shelfrank.llm.token_shards import TokenStore
 from shelfrank.llm.tokenizing import PieceEncoder, TextEncoder
+from tests.helpers import session_setting
 from tests.llm.corpora import ODD_TEXTS, frame, odd_rows, plain_rows, prose
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
@@ -35,6 +37,10 @@ def unpacked(token_ids):
     return np.frombuffer(token_ids, "<u4").tolist()
 
 
+def digest(text):
+    return int.from_bytes(xxh64_digest((text or "").encode(), 42), "big", signed=True)
+
+
 def assert_encodes_like(encoder, tokenizer, texts):
     ids, bounds = encoder.encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [ids_of(tokenizer, text) for text in texts]
@@ -87,7 +93,7 @@ def test_a_store_holds_all_ids_in_document_order(spark, tmp_path):
     TokenStore.write(frame(spark, rows), TextEncoder.from_file(spark, FILES[1], 2), str(tmp_path), shard_tokens=3000)
     store = TokenStore.open(spark, str(tmp_path))
 
-    rows.sort(key=lambda row: (row[0] is not None, row[0], (row[1] or "").encode()))
+    rows.sort(key=lambda row: (row[0] is not None, row[0], digest(row[1])))
     ids = [[*ids_of(tokenizer, text), 2] for _, text, _ in rows]
     expected = zip((row[0] for row in rows), accumulate(map(len, ids), initial=0), map(len, ids), ids, strict=False)
     read = store.documents().orderBy("start").collect()
@@ -98,6 +104,14 @@ def test_a_store_holds_all_ids_in_document_order(spark, tmp_path):
     assert len(parts) > 2 and unpacked(b"".join(part.token_ids for part in parts)) == stream[2500:9001]
 
 
+def test_the_rows_of_a_frequent_id_are_written_by_several_tasks(spark, tmp_path):
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        copies = frame(spark, [(None, "one word")] * 300)
+        store = TokenStore.write(copies, TextEncoder.from_file(spark, FILES[1], 2), str(tmp_path))
+    assert store.shards.count() > 1
+    assert sorted(row.start for row in store.documents().collect()) == list(range(0, 900, 3))
+
+
 def loads(sizes, windows):
     return sorted(sum(sizes[item] for item in items) for items in windows)
 
