@@ -1,26 +1,26 @@
 """Predicting text bit by bit with online logistic context mixing (Mahoney, 2005).
 
-Each predictor hashes a context, the last few bytes or the current word, to a slot of counts, from which follow the
+Each predictor counts the bytes that follow a context, the last few bytes or the current word, which gives the
 log-odds of the next bit. A mixer adds the predictors' log-odds with a set of weights that a gate chooses by the place
 in the word and in the byte. After each block of a text, the weights take a gradient step on the bits just seen.
 
-A slot counts half bytes, so one lookup serves four bits. Log-odds are stored in favour of the bit that the half byte
-really has, which makes the mixed probability that of the actual bit without the bits ever being unpacked.
+A key spells out a context and the byte after it in 64 bits, so no two contexts share counts, and one lookup serves
+eight bits. Log-odds are stored in favour of the bit that the byte really has, which makes the mixed probability that
+of the actual bit without the bits ever being unpacked.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.llm.batches import run_starts
+from shelfrank.llm.batches import distinct, run_starts
 from shelfrank.llm.words import utf8_bytes
 
 CONTEXT_ORDERS = (1, 2, 3, 5)
 PREDICTORS = len(CONTEXT_ORDERS) + 1
 GATES = 4
-SLOT_CELLS = 16
 BLOCK_BYTES = 256
 LEARNING_RATE = 0.002
 
@@ -29,7 +29,6 @@ END, _START = 0xFF, 0xFE
 
 _HISTORY = 7
 _TEXTS_AT_ONCE = 64
-_COUNTED_AT_ONCE = 1 << 14
 _STEPS_PER_LOG_ODDS = 12
 _PRIOR_COUNT = 0.2
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -37,9 +36,13 @@ _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # For each pattern of the bytes in a window that are part of a word, how many such come just before the last byte.
 _WORD_BYTES = np.array([_HISTORY - (~pattern & 0x7F).bit_length() for pattern in range(256)], np.uint8)
 
-# What leads from a slot's first cell to the cells of a byte's halves, 32 bits each. The second half has a slot of its
-# own, which depends on the first half and lies close by, since fetching from memory is most of the cost.
-_CELL_STEPS = np.array([byte >> 4 | (byte + SLOT_CELLS) << 32 for byte in range(256)], np.uint64)
+_KEY_MASKS = np.array([(256 << 8 * order) - 1 for order in range(_HISTORY + 1)], np.uint64)
+
+# What turns the log-odds of the nearest counted key into a key's own, by the XOR of the two. They agree up to the first
+# bit that differs and are opposite there. Nothing was counted beyond it, nor for a key of another context (256).
+_SIGNS = np.array(
+    [([1] * (8 - apart.bit_length()) + [-1] + [0] * 7)[:8] for apart in range(256)] + [[0] * 8], np.int8
+)
 
 
 def initial_weights() -> np.ndarray:
@@ -52,58 +55,117 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, bounds = utf8_bytes(texts)
     gap = bytes([END, *[_START] * _HISTORY])
     joined = gap.join([b"", *np.split(data, bounds[1:-1]), bytes([_START]) * BLOCK_BYTES])
-    windows = np.ndarray(len(joined) - len(gap), "<u8", joined, offset=1, strides=1)
+    windows = np.ndarray(len(joined) - len(gap), ">u8", joined, offset=1, strides=1).astype(np.uint64)
     return windows, bounds[:-1] + len(gap) * np.arange(len(texts)), np.diff(bounds) + 1
 
 
-def _cells(windows: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each predictor's cells for both halves of every window's last byte, and how far into its word that byte is."""
-    in_word = windows.view(np.uint8) - np.uint8(ord("!")) < _START - ord("!")
-    word_bytes = _WORD_BYTES.take(np.packbits(in_word, bitorder="little"))
-    history, contexts = windows << 8, np.empty((PREDICTORS, len(windows)), np.uint64)
-    for context, order in zip(contexts, (*CONTEXT_ORDERS, word_bytes), strict=True):
-        np.right_shift(history, 64 - 8 * order, out=context)
-    contexts *= _HASH_FACTOR
-    contexts >>= 64 - slot_bits
-    contexts *= SLOT_CELLS * (1 << 32 | 1)
-    contexts ^= _CELL_STEPS.take(windows.view(np.uint8)[_HISTORY::8])
-    return contexts.view("<u4"), word_bytes
+def _word_bytes(windows: np.ndarray) -> np.ndarray:
+    """How far into its word each window's last byte is."""
+    in_word = windows.astype(">u8").view(np.uint8) - np.uint8(ord("!")) < _START - ord("!")
+    return _WORD_BYTES.take(np.packbits(in_word, bitorder="little"))
+
+
+def _keys(windows: np.ndarray) -> Iterator[np.ndarray]:
+    """Each predictor's key for every window's last byte."""
+    return (windows & _KEY_MASKS.take(order) for order in (*CONTEXT_ORDERS, _word_bytes(windows)))
+
+
+def _encoded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values, and where each of ``values`` stands among them."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
+def distinct_keys(texts: pa.Array) -> list[np.ndarray]:
+    """For each predictor, the keys that it looks up for ``texts``, ascending."""
+    return [distinct(keys) for keys in _keys(distinct(_windows(texts)[0]))]
+
+
+def stripe_of(keys: np.ndarray, stripes: int) -> np.ndarray:
+    """Deal keys into ``stripes`` groups by a hash of their context."""
+    return ((keys >> 8) * _HASH_FACTOR >> 32) % stripes
+
+
+def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys, ascending, and the sum of each one's counts."""
+    order = np.argsort(keys)
+    firsts = run_starts(keys[order])
+    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+
+def run_totals(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each element, the sum of the counts in its run of equal values."""
+    firsts = run_starts(values)
+    return np.add.reduceat(counts, firsts).repeat(np.diff(firsts, append=len(values)))
 
 
-def count_contexts(texts: pa.Array, counts: np.ndarray, slot_bits: int) -> None:
-    """Add the half bytes of ``texts`` to the ``counts`` of all predictors' cells. Equal windows are hashed once."""
-    windows = np.sort(_windows(texts)[0])
+def count_contexts(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each predictor, the keys of all bytes of ``texts``, ascending, and how often each occurs."""
+    windows = _windows(texts)[0]
+    windows.sort()
     firsts = run_starts(windows)
     windows, uses = windows[firsts], np.diff(firsts, append=len(windows))
-    uses[windows >> 56 == _START] = 0
-    for start in range(0, len(windows), _COUNTED_AT_ONCE):
-        part = slice(start, start + _COUNTED_AT_ONCE)
-        per_half = uses[part].repeat(2)
-        for table, cells in zip(counts.reshape(PREDICTORS, -1), _cells(windows[part], slot_bits)[0], strict=True):
-            np.add.at(table, cells.astype(np.intp), per_half)
+    in_text = windows & 0xFF != _START
+    return [sum_by_key(keys, uses[in_text]) for keys in _keys(windows[in_text])]
 
 
-def bit_log_odds(counts: np.ndarray, left_out: int = 0) -> np.ndarray:
-    """For each cell of whole slots, the log-odds of its four bits, each given those before it, in a byte each.
+def bit_log_odds(keys: np.ndarray, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
+    """For each key, the log-odds of its last eight bits, each given those before it, in a byte each.
 
-    With ``left_out`` 1, they are as if the half byte at hand had not been counted, as suits a text that was.
+    All keys of a context must stand together, ascending. With ``left_out`` 1, the log-odds are as if the byte at hand
+    had not been counted, as suits a text that was.
     """
-    prefixes = counts.reshape(-1, SLOT_CELLS).astype(float)
-    log_odds = np.empty((len(prefixes), SLOT_CELLS, 4))
-    for bit in reversed(range(4)):
-        siblings = prefixes.reshape(len(prefixes), -1, 2)
-        odds = (np.maximum(siblings - left_out, 0) + _PRIOR_COUNT) / (siblings[:, :, ::-1] + _PRIOR_COUNT)
-        log_odds[:, :, bit] = np.log(odds).reshape(len(prefixes), -1).repeat(8 >> bit, axis=1)
-        prefixes = siblings.sum(axis=2)
-    return np.clip(np.rint(log_odds * _STEPS_PER_LOG_ODDS), -127, 127).astype(np.int8).reshape(-1, 4)
+    log_odds, either = np.empty((len(keys), 8), np.int8), run_totals(keys >> 8, counts)
+    for bit in range(8):
+        same = run_totals(keys >> 7 - bit, counts)
+        odds = (same - left_out + _PRIOR_COUNT) / (either - same + _PRIOR_COUNT)
+        log_odds[:, bit] = np.clip(np.rint(np.log(odds) * _STEPS_PER_LOG_ODDS), -127, 127)
+        either = same
+    return log_odds
 
 
 @dataclass(frozen=True)
-class Mixer:
-    """The predictors' :func:`bit_log_odds`, and the weights with which every text begins."""
+class Predictor:
+    """Ascending keys with their :func:`bit_log_odds`. Contexts that aren't among them are left to ``rest``."""
 
+    keys: np.ndarray
     log_odds: np.ndarray
-    slot_bits: int
+    rest: "Predictor | None" = None
+
+    def backed_by(self, rest: "Predictor") -> "Predictor":
+        """This predictor with further contexts, without a copy of its own."""
+        return replace(self, rest=rest)
+
+    def lacks(self, keys: np.ndarray) -> np.ndarray:
+        """Which of ``keys`` have a context that is left to ``rest``."""
+        return self._nearest(keys)[1] > 0xFF
+
+    def predict(self, keys: np.ndarray) -> np.ndarray:
+        """The log-odds of any keys, fastest if they ascend. A context that was never counted gives even odds."""
+        log_odds, apart = self._nearest(keys)
+        log_odds *= _SIGNS.take(apart, axis=0)
+        if self.rest:
+            log_odds[apart > 0xFF] = self.rest.predict(keys[apart > 0xFF])
+        return log_odds
+
+    def _nearest(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log-odds of the own key that shares most leading bits with each key, and their XOR, at most 256."""
+        if not len(self.keys):
+            return np.zeros((len(keys), 8), np.int8), np.full(len(keys), 256)
+        after = np.searchsorted(self.keys, keys)
+        below, above = (self.keys.take(places, mode="clip") ^ keys for places in (after - 1, after))
+        apart = np.minimum(np.minimum(below, above), 256).astype(np.intp)
+        return self.log_odds.take(after - (below < above), axis=0, mode="clip"), apart
+
+
+Predictors = tuple[Predictor, ...]
+
+
+@dataclass(frozen=True)
+class Mixer:
+    """The predictors, and the weights with which every text begins."""
+
+    predictors: Predictors
     weights: np.ndarray
     learning_rate: float = LEARNING_RATE
 
@@ -121,7 +183,9 @@ class Mixer:
     def _runs(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Texts of like size advance side by side, so that each numpy call serves many of them."""
         windows, all_starts, all_sizes = _windows(texts)
-        blocks = np.lib.stride_tricks.sliding_window_view(windows, BLOCK_BYTES)
+        windows, codes = _encoded(windows)
+        tables, gates = list(self._log_odds(windows)), np.minimum(_word_bytes(windows), GATES - 1)
+        blocks = np.lib.stride_tricks.sliding_window_view(codes, BLOCK_BYTES)
         longest_first = np.argsort(-all_sizes)
         for first in range(0, len(texts), _TEXTS_AT_ONCE):
             chosen = longest_first[first : first + _TEXTS_AT_ONCE]
@@ -129,21 +193,29 @@ class Mixer:
             weights, nats = np.repeat(self.weights[:, None], len(chosen), axis=1), np.zeros(len(chosen))
             for done in range(0, sizes[0], BLOCK_BYTES):
                 active = np.count_nonzero(sizes > done)
-                nats[:active] += self._step(blocks[starts[:active] + done], sizes[:active] - done, weights[:, :active])
+                block = blocks[starts[:active] + done].astype(np.intp)
+                bytes_left = sizes[:active] - done
+                nats[:active] += self._step(tables, block, gates.take(block), bytes_left, weights[:, :active])
             yield chosen, nats / np.log(2), weights
 
-    def _step(self, blocks: np.ndarray, bytes_left: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def _log_odds(self, windows: np.ndarray) -> Iterator[np.ndarray]:
+        """For each predictor, every window's eight log-odds as one number. Equal keys are looked up once."""
+        for predictor, (keys, codes) in zip(self.predictors, map(_encoded, _keys(windows)), strict=True):
+            order, log_odds = np.argsort(keys), np.empty(len(keys), np.int64)
+            log_odds[order] = predictor.predict(keys[order]).view(np.int64).ravel()
+            yield log_odds.take(codes)
+
+    def _step(
+        self, tables: list, blocks: np.ndarray, gates: np.ndarray, bytes_left: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
         """Predict the next block of each text, update its weights, and return what the block cost in nats."""
-        cells, word_bytes = _cells(blocks.ravel(), self.slot_bits)
-        gates = np.minimum(word_bytes, GATES - 1).reshape(blocks.shape)
         weight_sets = gates + GATES * np.arange(len(blocks))[:, None]
-        tables = self.log_odds.view(np.int32).reshape(PREDICTORS, -1)
         factors = (weights / -_STEPS_PER_LOG_ODDS).reshape(PREDICTORS, -1, 8)
 
         # One predictor at a time keeps the arrays small. No index needs wrapping; that mode just has the fastest loop.
         inputs, against = [], np.zeros((*blocks.shape, 8), np.float32)
-        for table, own_cells, own_factors in zip(tables, cells, factors, strict=True):
-            inputs.append(table.take(own_cells, mode="wrap").view(np.int8).astype(np.float32).reshape(against.shape))
+        for table, own_factors in zip(tables, factors, strict=True):
+            inputs.append(table.take(blocks, mode="wrap").view(np.int8).astype(np.float32).reshape(against.shape))
             gated = own_factors.take(weight_sets, axis=0, mode="wrap")
             against += np.multiply(gated, inputs[-1], out=gated)
 

@@ -4,38 +4,34 @@ Two models see each text with A-Z in lower case. Context mixing gives the score
 of the words between ASCII white space and one end token, with one added to every count, gives a baseline beside it.
 """
 
-from dataclasses import dataclass, replace
-from itertools import groupby
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.errors import SettingError
 from shelfrank.llm import context_mixing as mixing
 from shelfrank.llm.batches import Batches, lists, map_batches, text_batches
+from shelfrank.llm.context_counts import FREQUENT_ENTRIES, ContextCounts, PredictedTexts
 from shelfrank.llm.sampling import bounded_sample
 from shelfrank.llm.saved_arrays import load_arrays, save_arrays
 from shelfrank.llm.words import spaced_words
 from shelfrank.operators.joins import join_salted
 from shelfrank.runtime import freeze, materialize
 
-SLOT_BITS = 16
 WARM_UP_DOCUMENTS = 500
 FREQUENT_WORDS = 2_000_000
 
 _END_TOKEN = ""
 _LONGEST_FREQUENT_WORD = 24
 _BATCH_BYTES = 9 << 20
-_STRIPE_CELLS = 1 << 14
-_TASKS_PER_SUM = 256
 _WARM_UP_RATES = (0.008, 0.008, 0.004, 0.004, 0.002)
 _WARM_UP_PARTITIONS = 4
 
-_STRIPES = "stripe bigint, pool bigint, cells binary, counts binary"
 _PARTLY_SCORED = (
     "doc_id bigint, n_bytes bigint, bits double, n_tokens bigint, n_known bigint, log_counts double, rare array<string>"
 )
@@ -43,47 +39,46 @@ _PARTLY_SCORED = (
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What is learned from a corpus: the mixer with its predictors, and a table of each token's ``uses``."""
+    """What is learned from a corpus: the predictors' counts, the mixer's first weights and each token's ``uses``."""
 
-    mixer: mixing.Mixer
+    contexts: ContextCounts
+    weights: np.ndarray
     tokens: DataFrame
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, slot_bits: int = SLOT_BITS, warm_up_documents: int = WARM_UP_DOCUMENTS
+        cls, documents: DataFrame, *, frequent_entries: int = FREQUENT_ENTRIES, warm_up_documents: int = WARM_UP_DOCUMENTS
     ) -> "LanguageModel":
-        """Count the tokens and contexts of all documents. Each predictor has ``2 ** slot_bits`` slots of 64 bytes.
+        """Count the tokens and contexts of all documents. ``frequent_entries`` is as in :meth:`score`.
 
         The mixer learns while it scores. Only the 160 weights with which it begins each text are fitted beforehand,
         on at most ``warm_up_documents`` documents. Without any documents, every bit has even odds.
         """
-        if not 10 <= slot_bits <= 22:
-            raise SettingError(f"slot_bits must be from 10 to 22, not {slot_bits}")
         texts = documents.select("text")
         tokens = map_batches(texts, _count_tokens, "token string, uses bigint")
         tokens = materialize(tokens.groupBy("token").agg(F.sum("uses").alias("uses")))
 
-        stripes = map_batches(texts, lambda batches: _count_contexts(batches, slot_bits), _STRIPES)
-        # Two levels of sums, so that no task has to add up a stripe from every partition of the corpus.
-        for keys in (["stripe", "pool"], ["stripe"]):
-            stripes = map_batches(stripes.repartition(*keys).sortWithinPartitions("stripe"), _sum_stripes, _STRIPES)
-        stripes = materialize(stripes)
-
-        untrained = mixing.Mixer(_log_odds(stripes, slot_bits, left_out=1), slot_bits, mixing.initial_weights())
-        weights = _warmed_up(untrained, bounded_sample(documents, warm_up_documents))
-        return cls(mixing.Mixer(_log_odds(stripes, slot_bits, left_out=0), slot_bits, weights), tokens)
+        text_bytes = tokens.agg(F.sum(F.col("uses") * (F.octet_length("token") + 1))).first()[0] or 0
+        contexts = ContextCounts.count(texts, text_bytes)
+        weights = _warmed_up(contexts, bounded_sample(documents, warm_up_documents), frequent_entries)
+        return cls(contexts, weights, tokens)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
         """Open what :meth:`save` wrote."""
-        return cls(mixing.Mixer(**load_arrays(spark, f"{folder}/mixer.npz")), spark.read.parquet(f"{folder}/tokens"))
+        saved = load_arrays(spark, f"{folder}/weights.npz")
+        contexts = ContextCounts(spark.read.parquet(f"{folder}/contexts"), saved["stripes"])
+        return cls(contexts, saved["weights"], spark.read.parquet(f"{folder}/tokens"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model to a new folder. The mixer comes last, so an unfinished folder can't be loaded."""
+        """Write the model to a new folder. The weights come last, so an unfinished folder can't be loaded."""
         self.tokens.write.parquet(f"{folder}/tokens")
-        save_arrays(spark, f"{folder}/mixer.npz", **vars(self.mixer))
+        self.contexts.table.write.parquet(f"{folder}/contexts")
+        save_arrays(spark, f"{folder}/weights.npz", weights=self.weights, stripes=self.contexts.stripes)
 
-    def score(self, documents: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+    def score(
+        self, documents: DataFrame, frequent_words: int = FREQUENT_WORDS, frequent_entries: int = FREQUENT_ENTRIES
+    ) -> DataFrame:
         """One row per document, with both models' log10 probability of its whole text and its end.
 
         Context mixing gives ``score`` and ``bits_per_byte``, in which the end counts as a byte. The unigram model
@@ -91,15 +86,17 @@ class LanguageModel:
 
         Short words with a share of at least ``1 / frequent_words``, of which there can't be more than that number,
         are broadcast. All others are joined with their counts, so the frequent words can't skew that join.
+        Likewise ``frequent_entries`` bounds the broadcast of the contexts. Neither bound changes a score.
         """
         context = documents.sparkSession.sparkContext
         total, kinds = self.tokens.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
         is_frequent = (F.col("uses") >= total / frequent_words) & (F.octet_length("token") <= _LONGEST_FREQUENT_WORD)
         frequent = self.tokens.where(is_frequent | (F.col("token") == _END_TOKEN)).toArrow().combine_chunks()
-        frequent, mixer = context.broadcast(frequent), context.broadcast(self.mixer)
+        frequent = context.broadcast(frequent)
 
-        texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-        scored = map_batches(texts, lambda batches: _score(batches, mixer, frequent), _PARTLY_SCORED)
+        texts = documents.select(F.col("doc_id").cast("bigint"), "text", F.lit(0).alias("lot"))
+        predicted = self.contexts.predicting(texts, frequent_entries=frequent_entries)
+        scored = predicted.map(partial(_score, weights=self.weights, frequent=frequent), _PARTLY_SCORED)
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
         rare = join_salted(scored.select("row", F.explode("rare").alias("token")), self.tokens, ["token"])
         rare = rare.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("uses") + 1)).alias("logs"))
@@ -115,10 +112,6 @@ class LanguageModel:
         )
 
 
-def _cell_count(slot_bits: int) -> int:
-    return mixing.PREDICTORS * mixing.SLOT_CELLS << slot_bits
-
-
 def _count_tokens(batches: Batches) -> Batches:
     for batch in text_batches(batches, _BATCH_BYTES):
         words = spaced_words(pc.ascii_lower(batch["text"]))
@@ -126,93 +119,51 @@ def _count_tokens(batches: Batches) -> Batches:
         yield pa.record_batch({"token": [_END_TOKEN], "uses": [len(batch)]})
 
 
-def _count_contexts(batches: Batches, slot_bits: int) -> Batches:
-    counts = np.zeros(_cell_count(slot_bits), np.int64)
-    for batch in text_batches(batches, _BATCH_BYTES // 2):
-        mixing.count_contexts(pc.ascii_lower(batch["text"]), counts, slot_bits)
-    for stripe, stripe_counts in enumerate(counts.reshape(-1, _STRIPE_CELLS)):
-        if stripe_counts.any():
-            yield _stripe_row(stripe, stripe_counts)
-
-
-def _stripe_row(stripe: int, counts: np.ndarray) -> pa.RecordBatch:
-    """The filled cells of one range of the table."""
-    cells, pool = np.flatnonzero(counts), TaskContext.get().partitionId() // _TASKS_PER_SUM
-    packed = {"cells": [cells.astype("<u2").tobytes()], "counts": [counts[cells].astype("<i8").tobytes()]}
-    return pa.record_batch({"stripe": [stripe], "pool": [pool], **packed})
-
-
-def _stripe_counts(row: dict) -> np.ndarray:
-    counts = np.zeros(_STRIPE_CELLS, np.int64)
-    counts[np.frombuffer(row["cells"], "<u2")] = np.frombuffer(row["counts"], "<i8")
-    return counts
-
-
-def _sum_stripes(batches: Batches) -> Batches:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for stripe, parts in groupby(rows, lambda row: row["stripe"]):
-        yield _stripe_row(stripe, sum(map(_stripe_counts, parts)))
-
-
-def _log_odds(stripes: DataFrame, slot_bits: int, left_out: int) -> np.ndarray:
-    """Gather the predictors' table, whose size is fixed by ``slot_bits``."""
-
-    def convert(batches: Batches) -> Batches:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            log_odds = mixing.bit_log_odds(_stripe_counts(row), left_out)
-            yield pa.record_batch({"stripe": [row["stripe"]], "log_odds": [log_odds.tobytes()]})
-
-    table = np.zeros((_cell_count(slot_bits) // _STRIPE_CELLS, 4 * _STRIPE_CELLS), np.int8)
-    for stripe, log_odds in map_batches(stripes, convert, "stripe bigint, log_odds binary").collect():
-        table[stripe] = np.frombuffer(log_odds, np.int8)
-    return table.reshape(-1, 4)
-
-
-def _warmed_up(mixer: mixing.Mixer, documents: DataFrame) -> np.ndarray:
+def _warmed_up(contexts: ContextCounts, documents: DataFrame, frequent_entries: int) -> np.ndarray:
     """Let the mixer adapt to each text, start again from the mean of the weights it ends with, and repeat."""
-    texts = freeze(documents.select("text").repartition(_WARM_UP_PARTITIONS))
-    shared, weights = documents.sparkSession.sparkContext.broadcast(mixer), mixer.weights
+    texts = freeze(documents.select("text", F.lit(0).alias("lot")).repartition(_WARM_UP_PARTITIONS))
+    predicted = contexts.predicting(texts, left_out=1, frequent_entries=frequent_entries)
+    weights = mixing.initial_weights()
     for rate in _WARM_UP_RATES:
-        weights = _mean_final_weights(texts, shared, weights, rate)
-    shared.destroy()
+        weights = _mean_final_weights(predicted, 0, weights, rate)
+    predicted.frequent.destroy()
     return weights
 
 
-def _mean_final_weights(texts: DataFrame, mixer: Broadcast, weights: np.ndarray, rate: float) -> np.ndarray:
-    def adapt(batches: Batches) -> Batches:
-        current = replace(mixer.value, weights=weights, learning_rate=rate)
-        for batch in text_batches(batches):
-            sums = current.final_weights(pc.ascii_lower(batch["text"]))
-            yield pa.record_batch({"texts": [len(batch)], "sums": [sums.ravel()]})
+def _mean_final_weights(texts: PredictedTexts, lot: int, weights: np.ndarray, rate: float) -> np.ndarray:
+    def adapt(batch: pa.RecordBatch, predictors: mixing.Predictors) -> pa.RecordBatch:
+        sums = mixing.Mixer(predictors, weights, rate).final_weights(pc.ascii_lower(batch["text"]))
+        return pa.record_batch({"texts": [len(batch)], "sums": [sums.ravel()]})
 
-    parts = map_batches(texts, adapt, "texts bigint, sums array<double>").collect()
+    parts = texts.map(adapt, "texts bigint, sums array<double>", lot).collect()
     if not parts:
         return weights
     mean = np.sum([part.sums for part in parts], axis=0) / sum(part.texts for part in parts)
     return mean.reshape(weights.shape).astype(np.float32)
 
 
-def _score(batches: Batches, mixer: Broadcast, frequent: Broadcast) -> Batches:
+def _score(
+    batch: pa.RecordBatch, predictors: mixing.Predictors, weights: np.ndarray, frequent: Broadcast
+) -> pa.RecordBatch:
     tokens, uses = frequent.value["token"].combine_chunks(), frequent.value["uses"]
 
     def uses_of(words: pa.Array) -> np.ndarray:
         return uses.take(pc.index_in(words, tokens)).fill_null(0).to_numpy()
 
-    for batch in text_batches(batches, _BATCH_BYTES):
-        texts = pc.ascii_lower(batch["text"])
-        words = spaced_words(texts)
-        all_uses = uses_of(pa.concat_arrays([words.vocabulary, pa.array([_END_TOKEN])]))
-        word_uses, end_uses = all_uses[:-1], all_uses[-1]
-        rare = np.flatnonzero((word_uses == 0).take(words.codes))
-        rare_bounds = np.searchsorted(rare, words.bounds)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_bytes": pc.binary_length(texts).to_numpy().astype(np.int64) + 1,
-                "bits": mixer.value.bits(texts),
-                "n_tokens": words.counts + 1,
-                "n_known": words.counts - np.diff(rare_bounds) + (end_uses > 0),
-                "log_counts": words.sum_per_text(np.log10(word_uses + 1)) + np.log10(end_uses + 1),
-                "rare": lists(words.vocabulary.take(words.codes[rare]), rare_bounds),
-            }
-        )
+    texts = pc.ascii_lower(batch["text"])
+    words = spaced_words(texts)
+    all_uses = uses_of(pa.concat_arrays([words.vocabulary, pa.array([_END_TOKEN])]))
+    word_uses, end_uses = all_uses[:-1], all_uses[-1]
+    rare = np.flatnonzero((word_uses == 0).take(words.codes))
+    rare_bounds = np.searchsorted(rare, words.bounds)
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"],
+            "n_bytes": pc.binary_length(texts).to_numpy().astype(np.int64) + 1,
+            "bits": mixing.Mixer(predictors, weights).bits(texts),
+            "n_tokens": words.counts + 1,
+            "n_known": words.counts - np.diff(rare_bounds) + (end_uses > 0),
+            "log_counts": words.sum_per_text(np.log10(word_uses + 1)) + np.log10(end_uses + 1),
+            "rare": lists(words.vocabulary.take(words.codes[rare]), rare_bounds),
+        }
+    )

@@ -2,17 +2,18 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from shelfrank.llm import context_mixing as mixing
+from shelfrank.llm.context_counts import ContextCounts
 from shelfrank.llm.language_model import LanguageModel
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import frame, odd_rows, plain_rows, prose
 
-SLOT_BITS = 14
 TRAINING = [row[:2] for row in plain_rows()] + [(900, None), (901, f"Two two {'y' * 50}")]
 
 
@@ -20,28 +21,36 @@ def tokens_of(text):
     return [*(text or "").encode().lower().split(), None]
 
 
-def slot_of(value):
-    return value * 0x9E3779B97F4A7C15 % 2**64 >> (64 - SLOT_BITS)
-
-
 def steps_by_hand(text):
-    """For each byte, its gate and the two cells of each predictor."""
+    """For each byte, its gate and the key of each predictor."""
     history = b"\xfe" * 8
     for byte in text.encode().lower() + b"\xff":
         word = next((back for back in range(7) if not 32 < history[-1 - back] < 0xFE), 7)
-        high, low = divmod(byte, 16)
-        cells = []
-        for predictor, order in enumerate([*mixing.CONTEXT_ORDERS, word]):
-            slot = slot_of(int.from_bytes(history[8 - order :], "little")) + (predictor << SLOT_BITS)
-            cells.append([slot * 16 + high, (slot ^ (high + 1)) * 16 + low])
-        yield min(word, mixing.GATES - 1), cells
+        keys = [int.from_bytes(history[8 - order :] + bytes([byte]), "big") for order in [*mixing.CONTEXT_ORDERS, word]]
+        yield min(word, mixing.GATES - 1), keys
         history = history[1:] + bytes([byte])
 
 
+@cache
+def counts_by_hand():
+    """How often each predictor saw each context, followed by each beginning of a byte."""
+    keys = (pair for _, text in TRAINING for _, keys in steps_by_hand(text or "") for pair in enumerate(keys))
+    return Counter((predictor, bit, key >> 7 - bit) for predictor, key in keys for bit in range(8))
+
+
+@cache
+def log_odds_by_hand(predictor, key, left_out=0):
+    counts, log_odds = counts_by_hand(), []
+    for bit in range(8):
+        same, other = counts[predictor, bit, key >> 7 - bit], counts[predictor, bit, (key >> 7 - bit) ^ 1]
+        log_odds.append(max(-127, min(127, round(12 * math.log((same - left_out + 0.2) / (other + 0.2))))))
+    return log_odds
+
+
 def bits_by_hand(mixer, text):
     weights, gradient, bits = mixer.weights.astype(float), np.zeros(mixer.weights.shape), 0.0
-    for place, (gate, cells) in enumerate(steps_by_hand(text), 1):
-        inputs = mixer.log_odds[cells].reshape(-1, 8) / 12
+    for place, (gate, keys) in enumerate(steps_by_hand(text), 1):
+        inputs = np.array([log_odds_by_hand(*pair) for pair in enumerate(keys)]) / 12
         chances = 1 / (1 + np.exp(-(weights[:, gate] * inputs).sum(axis=0)))
         bits -= np.log2(chances).sum()
         gradient[:, gate] += (1 - chances) * inputs
@@ -52,7 +61,12 @@ def bits_by_hand(mixer, text):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return LanguageModel.fit(frame(spark, TRAINING), SLOT_BITS, warm_up_documents=60)
+    return LanguageModel.fit(frame(spark, TRAINING), warm_up_documents=60)
+
+
+@pytest.fixture(scope="module")
+def mixer(spark, model):
+    return mixing.Mixer(model.contexts.predicting(frame(spark, [])).frequent.value, model.weights)
 
 
 @pytest.mark.parametrize("frequent_words", [20, 10**6])
@@ -68,20 +82,33 @@ def test_the_baseline_is_exact_however_many_words_are_broadcast(spark, model, fr
     assert all(-math.inf < row.score < 0 for row in scored.collect())
 
 
-def test_the_predictors_hold_the_counts_of_every_training_byte(model):
-    cells = [cells for _, text in TRAINING for _, cells in steps_by_hand(text or "")]
-    counts = np.bincount(np.ravel(cells), minlength=len(model.mixer.log_odds))
-    assert np.array_equal(model.mixer.log_odds, mixing.bit_log_odds(counts))
+@pytest.mark.parametrize("left_out", [0, 1])
+def test_the_predictors_hold_the_counts_of_every_training_byte(spark, model, left_out):
+    for number, predictor in enumerate(model.contexts.predicting(frame(spark, []), left_out).frequent.value):
+        keys = sorted(key for own, bit, key in counts_by_hand() if (own, bit) == (number, 7))
+        assert predictor.keys.tolist() == keys
+        assert predictor.log_odds.tolist() == [log_odds_by_hand(number, key, left_out) for key in keys]
+
+
+@pytest.mark.parametrize("frequent_entries", [0, 2000, 10**6])
+def test_no_contexts_share_counts_however_many_are_broadcast(spark, model, mixer, frequent_entries):
+    striped = replace(model, contexts=ContextCounts.count(frame(spark, TRAINING), text_bytes=20 << 20))
+    texts = [None, "", "Never Seen 日本語", TRAINING[0][1], TRAINING[-1][1], prose("held out", 300), "a", "a"]
+    scored = striped.score(frame(spark, list(enumerate(texts))), frequent_entries=frequent_entries)
+    expected = [-bits_by_hand(mixer, text or "") * math.log10(2) for text in texts]
+    assert [row.score for row in scored.orderBy("doc_id").collect()] == pytest.approx(expected, rel=1e-5)
 
 
-def test_batched_mixing_equals_going_byte_by_byte(model):
+def test_batched_mixing_equals_going_byte_by_byte(mixer):
     texts = ["", "a", "ñ" * 128, "x" * 255, *(prose(seed, 10 * seed, "south") for seed in range(30))]
-    expected = [bits_by_hand(model.mixer, text) for text in texts]
-    assert model.mixer.bits(pa.array(texts)) == pytest.approx(expected, rel=1e-3)
+    expected = [bits_by_hand(mixer, text) for text in texts]
+    assert mixer.bits(pa.array(texts)) == pytest.approx(expected, rel=1e-3)
 
 
-def test_the_chances_of_all_bytes_sum_to_one(model):
-    log_odds = model.mixer.log_odds.reshape(-1, 16, 4)[np.abs(model.mixer.log_odds).reshape(-1, 64).any(axis=1)]
+def test_the_chances_of_all_bytes_sum_to_one(mixer):
+    predictor = mixer.predictors[-1]
+    keys = (np.unique(predictor.keys >> 8)[:200, None] << 8) + np.arange(256, dtype=np.uint64)
+    log_odds = predictor.predict(keys.ravel()).reshape(-1, 256, 8)
     mixed = (0.7 * log_odds[:100] + 0.4 * log_odds[100:200]) / 12
     assert (1 / (1 + np.exp(-mixed))).prod(axis=2).sum(axis=1) == pytest.approx(1)
 
@@ -94,7 +121,7 @@ def test_held_out_prose_costs_far_fewer_bits_than_its_shuffled_letters(spark, mo
     assert real.score == pytest.approx(-real.bits_per_byte * (len(text.encode()) + 1) * math.log10(2))
 
 
-def test_warming_up_and_adapting_both_save_bits(model):
+def test_warming_up_and_adapting_both_save_bits(mixer):
     familiar, foreign = pa.array([prose("familiar")]), pa.array(["the quick brown fox jumps over the lazy dog " * 99])
-    assert model.mixer.bits(familiar) < replace(model.mixer, weights=mixing.initial_weights()).bits(familiar)
-    assert model.mixer.bits(foreign) < replace(model.mixer, learning_rate=0).bits(foreign)
+    assert mixer.bits(familiar) < replace(mixer, weights=mixing.initial_weights()).bits(familiar)
+    assert mixer.bits(foreign) < replace(mixer, learning_rate=0).bits(foreign)
