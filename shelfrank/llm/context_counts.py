@@ -89,6 +89,7 @@ class ContextCounts:
         is_frequent, stripes = F.col("tier").isin(tiers), self.stripes
         gathered = map_batches(self.table.where(is_frequent), lambda rows: _log_odds(rows, left_out), _LOG_ODDS)
         frequent = texts.sparkSession.sparkContext.broadcast(_predictors(gathered.toArrow()))
+        pa.default_memory_pool().release_unused()
         if not has_rare:
             return PredictedTexts(texts, frequent)
 
@@ -155,12 +156,16 @@ def _log_odds(batches: Batches, left_out: int) -> Batches:
 
 
 def _predictors(rows: pa.Table) -> mixing.Predictors:
+    # The cells are read in place: Arrow's pool would hold on to every copy that filtering and joining them makes.
+    def numbers(column: str, places: np.ndarray) -> np.ndarray:
+        return np.frombuffer(b"".join(rows[column][place].as_buffer() for place in places), "<u8")
+
     predictors = []
     for predictor in range(mixing.PREDICTORS):
-        own = rows.filter(pc.field("predictor") == predictor)
-        keys = _numbers(own["keys"])
+        own = np.flatnonzero(rows["predictor"].to_numpy() == predictor)
+        keys = numbers("keys", own)
         order = np.argsort(keys)
-        predictors.append(mixing.Predictor(keys[order], _numbers(own["log_odds"])[order].view(np.int8).reshape(-1, 8)))
+        predictors.append(mixing.Predictor(keys[order], numbers("log_odds", own)[order].view(np.int8).reshape(-1, 8)))
     return tuple(predictors)
 
 

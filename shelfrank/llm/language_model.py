@@ -17,20 +17,17 @@ from pyspark.sql import functions as F
 from shelfrank.llm import context_mixing as mixing
 from shelfrank.llm.batches import Batches, lists, map_batches, text_batches
 from shelfrank.llm.context_counts import FREQUENT_ENTRIES, ContextCounts, PredictedTexts
-from shelfrank.llm.sampling import bounded_sample
 from shelfrank.llm.saved_arrays import load_arrays, save_arrays
 from shelfrank.llm.words import spaced_words
 from shelfrank.operators.joins import join_salted
-from shelfrank.runtime import freeze, materialize
+from shelfrank.runtime import materialize
 
-WARM_UP_DOCUMENTS = 500
 FREQUENT_WORDS = 2_000_000
 
 _END_TOKEN = ""
 _LONGEST_FREQUENT_WORD = 24
 _BATCH_BYTES = 9 << 20
 _WARM_UP_RATES = (0.008, 0.008, 0.004, 0.004, 0.002)
-_WARM_UP_PARTITIONS = 4
 
 _PARTLY_SCORED = (
     "doc_id bigint, n_bytes bigint, bits double, n_tokens bigint, n_known bigint, log_counts double, rare array<string>"
@@ -46,13 +43,11 @@ class LanguageModel:
     tokens: DataFrame
 
     @classmethod
-    def fit(
-        cls, documents: DataFrame, *, frequent_entries: int = FREQUENT_ENTRIES, warm_up_documents: int = WARM_UP_DOCUMENTS
-    ) -> "LanguageModel":
+    def fit(cls, documents: DataFrame, *, frequent_entries: int = FREQUENT_ENTRIES) -> "LanguageModel":
         """Count the tokens and contexts of all documents. ``frequent_entries`` is as in :meth:`score`.
 
-        The mixer learns while it scores. Only the 160 weights with which it begins each text are fitted beforehand,
-        on at most ``warm_up_documents`` documents. Without any documents, every bit has even odds.
+        The mixer learns while it scores. The 160 weights with which it begins each text are fitted beforehand,
+        also on all documents. Without any documents, every bit has even odds.
         """
         texts = documents.select("text")
         tokens = map_batches(texts, _count_tokens, "token string, uses bigint")
@@ -60,8 +55,7 @@ class LanguageModel:
 
         text_bytes = tokens.agg(F.sum(F.col("uses") * (F.octet_length("token") + 1))).first()[0] or 0
         contexts = ContextCounts.count(texts, text_bytes)
-        weights = _warmed_up(contexts, bounded_sample(documents, warm_up_documents), frequent_entries)
-        return cls(contexts, weights, tokens)
+        return cls(contexts, _warmed_up(contexts, texts, frequent_entries), tokens)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
@@ -119,13 +113,16 @@ def _count_tokens(batches: Batches) -> Batches:
         yield pa.record_batch({"token": [_END_TOKEN], "uses": [len(batch)]})
 
 
-def _warmed_up(contexts: ContextCounts, documents: DataFrame, frequent_entries: int) -> np.ndarray:
-    """Let the mixer adapt to each text, start again from the mean of the weights it ends with, and repeat."""
-    texts = freeze(documents.select("text", F.lit(0).alias("lot")).repartition(_WARM_UP_PARTITIONS))
-    predicted = contexts.predicting(texts, left_out=1, frequent_entries=frequent_entries)
+def _warmed_up(contexts: ContextCounts, texts: DataFrame, frequent_entries: int) -> np.ndarray:
+    """Let the mixer adapt to each text of a lot, and start the next lot from the mean of the weights it ends with.
+
+    A hash deals every text into one of the lots, so the weights don't depend on how the corpus is partitioned.
+    """
+    dealt = texts.withColumn("lot", F.pmod(F.xxhash64("text"), F.lit(len(_WARM_UP_RATES))))
+    predicted = contexts.predicting(dealt, left_out=1, frequent_entries=frequent_entries)
     weights = mixing.initial_weights()
-    for rate in _WARM_UP_RATES:
-        weights = _mean_final_weights(predicted, 0, weights, rate)
+    for lot, rate in enumerate(_WARM_UP_RATES):
+        weights = _mean_final_weights(predicted, lot, weights, rate)
     predicted.frequent.destroy()
     return weights
 
@@ -135,11 +132,11 @@ def _mean_final_weights(texts: PredictedTexts, lot: int, weights: np.ndarray, ra
         sums = mixing.Mixer(predictors, weights, rate).final_weights(pc.ascii_lower(batch["text"]))
         return pa.record_batch({"texts": [len(batch)], "sums": [sums.ravel()]})
 
-    parts = texts.map(adapt, "texts bigint, sums array<double>", lot).collect()
-    if not parts:
+    parts = texts.map(adapt, "texts bigint, sums array<double>", lot).select("texts", F.posexplode("sums"))
+    means = sorted(parts.groupBy("pos").agg(F.sum("col") / F.sum("texts")).collect())
+    if not means:
         return weights
-    mean = np.sum([part.sums for part in parts], axis=0) / sum(part.texts for part in parts)
-    return mean.reshape(weights.shape).astype(np.float32)
+    return np.array([mean for _, mean in means], np.float32).reshape(weights.shape)
 
 
 def _score(

@@ -61,7 +61,7 @@ def bits_by_hand(mixer, text):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return LanguageModel.fit(frame(spark, TRAINING), warm_up_documents=60)
+    return LanguageModel.fit(frame(spark, TRAINING))
 
 
 @pytest.fixture(scope="module")
@@ -125,3 +125,14 @@ def test_warming_up_and_adapting_both_save_bits(mixer):
     familiar, foreign = pa.array([prose("familiar")]), pa.array(["the quick brown fox jumps over the lazy dog " * 99])
     assert mixer.bits(familiar) < replace(mixer, weights=mixing.initial_weights()).bits(familiar)
     assert mixer.bits(foreign) < replace(mixer, learning_rate=0).bits(foreign)
+
+
+def test_the_first_weights_are_learned_from_every_document(spark):
+    documents = frame(spark, [(number, prose(number, 6)) for number in range(700)])
+    model = LanguageModel.fit(documents.repartition(3), frequent_entries=2000)
+    predictors = model.contexts.predicting(frame(spark, []), left_out=1).frequent.value
+    dealt, weights = documents.selectExpr("text", "pmod(xxhash64(text), 5) AS lot").collect(), mixing.initial_weights()
+    for lot, rate in enumerate([0.008, 0.008, 0.004, 0.004, 0.002]):
+        texts = pa.array([row.text for row in dealt if row.lot == lot])
+        weights = (mixing.Mixer(predictors, weights, rate).final_weights(texts) / len(texts)).astype(np.float32)
+    assert model.weights == pytest.approx(weights, abs=1e-6)
