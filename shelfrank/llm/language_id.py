@@ -4,22 +4,36 @@ A word that any language is known to use scores its log frequency in each langua
 frequency of its longest n-grams that some language is known to use. A language that lacks a known word or n-gram gets
 a fixed low frequency for it. The language with the highest total over a text's words wins (Jauhiainen and others,
 2016).
+
+Every counted feature is kept. The most frequent are broadcast, and if others remain, they are joined.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.errors import SettingError, TrainingError
-from shelfrank.llm.batches import Batches, bounds_of, map_batches, owners, ranges, run_starts, text_batches, with_fields
+from shelfrank.llm.batches import (
+    Batches,
+    bounds_of,
+    lists,
+    map_batches,
+    owners,
+    ranges,
+    text_batches,
+    unused_name,
+    with_fields,
+)
 from shelfrank.llm.saved_arrays import load_arrays, save_arrays
+from shelfrank.llm.tiers import fitting_tiers
 from shelfrank.llm.words import letter_words, utf8_bytes
+from shelfrank.operators.joins import join_lookup, join_salted
 from shelfrank.runtime import materialize, small_frame
 
 UNDETERMINED = "und"
@@ -29,10 +43,14 @@ MIN_CONFIDENCE = 0.5
 MAX_LANGUAGES = 1000
 
 _WORD = 0
+_FLOOR_PER_TABLE = 5e-8
 _COUNTING_BYTES = 16 << 20
 _SCORES_AT_ONCE = 1 << 22
 _HASH_BASE = 0x9E3779B97F4A7C15
 _TABLE_ARRAYS = ("keys", "bounds", "languages", "gains")
+_PARTLY_SCORED = (
+    "digest string, has_letter boolean, n_words bigint, n_known bigint, totals array<double>, rare array<string>"
+)
 
 
 class _Spellings:
@@ -77,10 +95,14 @@ class _Frequencies:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A fitted model. ``tables`` has the words first, then the n-grams from the longest to the shortest."""
+    """A fitted model. ``tables`` has the words first, then the n-grams from the longest to the shortest.
+
+    If they hold only the most frequent features, ``features`` is the table of all.
+    """
 
     languages: tuple[str, ...]
     tables: dict[int, _Frequencies]
+    features: DataFrame | None = None
 
     @classmethod
     def fit(
@@ -88,8 +110,8 @@ class LanguageIdentifier:
     ) -> "LanguageIdentifier":
         """Count the words and n-grams of all documents whose ``lang`` isn't null.
 
-        The model keeps the features whose relative frequency is so high that there can't be over ``model_size`` of
-        them, at 22 bytes each. Rarer words are scored through their n-grams.
+        At most ``model_size`` pairs of a feature and a language are broadcast, at 22 bytes each. The others stay in a
+        table, so that bound changes no prediction.
         """
         if longest_ngram < 1 or model_size < 1:
             raise SettingError("longest_ngram and model_size must be positive")
@@ -105,22 +127,28 @@ class LanguageIdentifier:
         if len(totals) > most_tables:
             raise TrainingError(f"lang has more than {MAX_LANGUAGES} values")
         languages = tuple(sorted({row.lang for row in totals}))
-        min_frequency = len(totals) / model_size
-        totals = small_frame(documents.sparkSession, totals, "lang string, order bigint, total bigint")
+        # However large the corpus, a language that lacks a feature must score below one that has used it once.
+        floor = min([len(totals) * _FLOOR_PER_TABLE, *(0.5 / total for _, _, total in totals)])
+        numbered = [(*row, languages.index(row.lang)) for row in totals]
+        totals = small_frame(documents.sparkSession, numbered, "lang string, order bigint, total bigint, language int")
         shares = counts.join(F.broadcast(totals), ["lang", "order"]).withColumn("share", F.expr("uses / total"))
-        kept = shares.where(F.col("share") >= min_frequency).select("order", "key", "lang", "share").toArrow()
+        entry = F.struct("language", F.log(F.col("share") / floor).cast("float").alias("gain"))
+        entries, tier = F.sort_array(F.collect_list(entry)), F.floor(4 * F.log2(F.avg("share")))
+        features = materialize(shares.groupBy("order", "key").agg(entries.alias("entries"), tier.alias("tier")))
+        tiers, has_rare = fitting_tiers(features, F.size("entries"), model_size)
+        frequent = features.where(F.col("tier").isin(tiers)).drop("tier").toArrow()
 
         tables = {}
         for order in (_WORD, *range(longest_ngram, 0, -1)):
-            rows = kept.filter(pc.field("order") == order).sort_by([("key", "ascending"), ("lang", "ascending")])
-            firsts = run_starts(rows["key"].to_numpy())
+            rows = frequent.filter(pc.field("order") == order)
+            own = pc.list_flatten(rows["entries"])
             tables[order] = _Frequencies(
-                keys=rows["key"].to_numpy()[firsts],
-                bounds=np.append(firsts, len(rows)),
-                languages=pc.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy().astype(np.int16),
-                gains=np.log(rows["share"].to_numpy() / (min_frequency / 10)).astype(np.float32),
+                keys=rows["key"].to_numpy(),
+                bounds=bounds_of(pc.list_value_length(rows["entries"]).to_numpy()),
+                languages=pc.struct_field(own, "language").to_numpy().astype(np.int16),
+                gains=pc.struct_field(own, "gain").to_numpy(),
             )
-        return cls(languages, tables)
+        return cls(languages, tables, features if has_rare else None)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageIdentifier":
@@ -130,12 +158,16 @@ class LanguageIdentifier:
             order: _Frequencies(**{name: saved[f"{name}_{order}"] for name in _TABLE_ARRAYS})
             for order in saved["orders"].tolist()
         }
-        return cls(tuple(saved["languages"].tolist()), tables)
+        features = spark.read.parquet(f"{folder}/features") if saved.get("has_rare") else None
+        return cls(tuple(saved["languages"].tolist()), tables, features)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model to a new folder."""
+        """Write the model to a new folder. The arrays come last, so an unfinished folder can't be loaded."""
+        if self.features is not None:
+            self.features.write.parquet(f"{folder}/features")
         tables = self.tables.items()
         arrays = {f"{name}_{order}": getattr(table, name) for order, table in tables for name in _TABLE_ARRAYS}
+        arrays["has_rare"] = self.features is not None
         save_arrays(spark, f"{folder}/languages.npz", languages=self.languages, orders=list(self.tables), **arrays)
 
     def predict(self, documents: DataFrame) -> DataFrame:
@@ -144,6 +176,8 @@ class LanguageIdentifier:
         A text without a letter, and every text if no language was learned, is 'und' with score 0. A tie goes to the
         language that sorts first; so does a text in a script that was never seen, with score 0.
         """
+        if self.features is not None:
+            return self._predict_by_joins(documents)
         model = documents.sparkSession.sparkContext.broadcast(self)
         fields = {"lang_pred": "string", "score": "double"}
         return with_fields(documents, lambda texts: model.value._identify(texts), fields)
@@ -154,6 +188,75 @@ class LanguageIdentifier:
         is_accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_confidence)
         return predicted.where(is_accepted).select("document.*")
 
+    def _predict_by_joins(self, documents: DataFrame) -> DataFrame:
+        """Sum the broadcast words of each different text, and add what ``features`` says of its other words."""
+        model = documents.sparkSession.sparkContext.broadcast(replace(self, features=None))
+        digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+        texts = documents.select(digest.alias("digest"), "text")
+        scored = map_batches(texts, lambda batches: model.value._sum_frequent_words(batches), _PARTLY_SCORED)
+        scored = materialize(scored.groupBy("digest").agg(*(F.first(name).alias(name) for name in scored.columns[1:])))
+
+        rare = scored.select("digest", F.explode("rare").alias("text"))
+        words = map_batches(rare.select("text").distinct(), _word_keys, "text string, word bigint")
+        counted = self.features.where(F.col("order") == _WORD).select(F.col("key").alias("word"), "entries")
+        words = materialize(words.join(counted.hint("merge"), "word", "left"))
+        unseen, schema = words.where("entries IS NULL").drop("entries"), "word bigint, order bigint, key bigint"
+        ngrams = materialize(map_batches(unseen, lambda batches: model.value._ngram_keys(batches), schema))
+        backed_off = unseen.join(_longest_known(join_salted(ngrams, self.features, ["order", "key"])), "word")
+        gains = words.where("entries IS NOT NULL").withColumn("hits", F.lit(1)).unionByName(backed_off)
+
+        name = unused_name(documents, "digest")
+        verdicts = scored.join(_sum_gains(join_salted(rare, gains, ["text"])), "digest", "left")
+        verdicts = verdicts.select(F.col("digest").alias(name), *self._verdict())
+        return join_lookup(documents.drop("lang_pred", "score").withColumn(name, digest), verdicts, [name]).drop(name)
+
+    def _sum_frequent_words(self, batches: Batches) -> Batches:
+        table = self.tables[_WORD]
+        for batch in text_batches(batches):
+            words = letter_words(batch["text"])
+            found = table.index.get_indexer(_keys_of(words.vocabulary))
+            known = np.flatnonzero(found >= 0)
+            sizes = table.bounds[found[known] + 1] - table.bounds[found[known]]
+            entries = ranges(table.bounds[found[known]], sizes)
+            gains = np.zeros((len(self.languages), len(found)), np.float32)
+            gains[table.languages[entries], known.repeat(sizes)] = table.gains[entries]
+            totals = np.stack([words.sum_per_text(gain) for gain in gains], axis=1)
+            rare = np.flatnonzero((found < 0).take(words.codes))
+            rare_bounds = np.searchsorted(rare, words.bounds)
+            yield pa.record_batch(
+                {
+                    "digest": batch["digest"],
+                    "has_letter": pc.match_substring_regex(batch["text"], r"\pL"),
+                    "n_words": words.counts,
+                    "n_known": words.counts - np.diff(rare_bounds),
+                    "totals": lists(totals.ravel(), len(self.languages) * np.arange(len(batch) + 1)),
+                    "rare": lists(words.vocabulary.take(words.codes[rare]), rare_bounds),
+                }
+            )
+
+    def _ngram_keys(self, unseen_words: Batches) -> Batches:
+        """Each word's n-grams, down to the first order in which ``tables`` knows one. Shorter ones can't count."""
+        for batch in text_batches(unseen_words):
+            spellings, unknown = _Spellings(batch["text"]), np.arange(len(batch))
+            for order, table in list(self.tables.items())[1:]:
+                keys, owner = spellings.features(unknown, order)
+                words = batch["word"].take(unknown[owner])
+                yield pa.record_batch({"word": words, "order": np.full(len(keys), order), "key": keys})
+                unknown = np.delete(unknown, owner[table.index.get_indexer(keys) >= 0])
+
+    def _verdict(self) -> list[Column]:
+        """What :meth:`_identify` gives, from the sums over a text's frequent and rare words."""
+        totals = F.transform("totals", lambda own, at: own + F.coalesce(F.try_element_at("rare_totals", at), F.lit(0)))
+        best = F.array_max(totals)
+        winner = F.element_at(F.lit(list(self.languages)), F.array_position(totals, best).cast("int"))
+        gaps = F.zip_with(totals, F.array_repeat(best, len(self.languages)), lambda own, most: own - most)
+        probability = 1 / F.aggregate(gaps, F.lit(0.0), lambda odds, gap: odds + F.exp(gap))
+        evidence = (F.col("n_known") + F.coalesce("rare_known", F.lit(0))) / F.greatest("n_words", F.lit(1))
+        return [
+            F.when(F.col("has_letter"), winner).otherwise(UNDETERMINED).alias("lang_pred"),
+            F.when(F.col("has_letter"), probability * evidence).otherwise(0.0).alias("score"),
+        ]
+
     def _identify(self, texts: pa.Array) -> dict:
         if not self.languages:
             return {"lang_pred": pa.repeat(UNDETERMINED, len(texts)), "score": np.zeros(len(texts))}
@@ -188,6 +291,31 @@ class LanguageIdentifier:
         return gains
 
 
+def _keys_of(words: pa.Array) -> np.ndarray:
+    return _Spellings(words).features(np.arange(len(words)), _WORD)[0]
+
+
+def _word_keys(words: Batches) -> Batches:
+    return (batch.append_column("word", pa.array(_keys_of(batch["text"]))) for batch in text_batches(words))
+
+
+def _longest_known(ngrams: DataFrame) -> DataFrame:
+    """For each word, how many ``hits`` the highest order with any has, and all their ``entries``."""
+    known = F.struct(F.count("*").alias("hits"), F.flatten(F.collect_list("entries")).alias("entries"))
+    orders = ngrams.groupBy("word", "order").agg(known.alias("known"))
+    return orders.groupBy("word").agg(F.max_by("known", "order").alias("known")).select("word", "known.*")
+
+
+def _sum_gains(words: DataFrame) -> DataFrame:
+    """For each text, how many of its rare words gave evidence, and their total for each language."""
+    gains = words.select("digest", "hits", F.posexplode("entries").alias("place", "entry"))
+    totals = gains.groupBy("digest", "entry.language").agg(
+        F.count_if(F.col("place") == 0).alias("known"), F.sum(F.col("entry.gain") / F.col("hits")).alias("total")
+    )
+    by_language = F.map_from_entries(F.collect_list(F.struct("language", "total")))
+    return totals.groupBy("digest").agg(F.sum("known").alias("rare_known"), by_language.alias("rare_totals"))
+
+
 def _count_words(batches: Batches) -> Batches:
     for batch in text_batches(batches, _COUNTING_BYTES):
         for language in batch["lang"].unique():

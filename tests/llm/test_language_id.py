@@ -57,6 +57,20 @@ def test_held_out_texts_are_identified_even_by_a_small_model(spark):
     assert [lang for lang, _ in predictions(spark, small, texts)] == languages
 
 
+@pytest.mark.parametrize("model_size", [1, 2000])
+def test_rare_words_keep_their_scores_however_few_are_broadcast(spark, identifier, tmp_path, model_size):
+    LanguageIdentifier.fit(frame(spark, plain_rows()), model_size=model_size).save(spark, str(tmp_path))
+    texts = ["ga", "ga", "la ga", "GALA", "lamipedoraso", "zoz", "a o e", "vinla dosk кола", "ee", "la 日本語", "日本語"]
+    texts += [None, "", "12 + 3", prose(1000), *plain_rows()[0][1].split()]
+    expected = [(lang, pytest.approx(score, abs=1e-5)) for lang, score in predictions(spark, identifier, texts)]
+    assert predictions(spark, LanguageIdentifier.load(spark, str(tmp_path)), texts) == expected
+
+
+def test_a_word_used_once_in_a_large_corpus_speaks_for_its_language(spark):
+    rows = [(0, "a " * 3_000_000 + "bob", "north"), (1, "bobo abob", "south")]
+    assert predictions(spark, LanguageIdentifier.fit(frame(spark, rows)), ["bob"])[0][0] == "north"
+
+
 def test_a_long_text_is_judged_as_a_whole(spark, identifier):
     assert predictions(spark, identifier, [f"{prose(1, 3000)} {prose(2, 9000, 'south')}"]) == [("south", 1.0)]
 
@@ -72,3 +86,9 @@ def test_filtering_leaves_the_kept_rows_as_they_are(spark, identifier):
     kept = identifier.keep_identified(documents)
     assert kept.exceptAll(documents).isEmpty()
     assert [row.doc_id for row in kept.where("doc_id IN (9000, 9001, 9002, 9100)").collect()] == [9100, 9100]
+
+
+def test_filtering_keeps_the_same_rows_when_rare_words_are_joined(spark, identifier):
+    documents, small = frame(spark, odd_rows()), LanguageIdentifier.fit(frame(spark, plain_rows()), model_size=2000)
+    kept, expected = small.keep_identified(documents), identifier.keep_identified(documents)
+    assert Counter(kept.collect()) == Counter(expected.collect())
