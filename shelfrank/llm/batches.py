@@ -1,42 +1,21 @@
 """Running numpy and Arrow code in tasks, on batches whose size in bytes is bounded."""
 
-import io
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.runtime import scratch_dir
-from shelfrank.sources.files import create_file, qualified
+from shelfrank.runtime import ship_package
 
 BATCH_BYTES = 4 << 20
 
 Batches = Iterable[pa.RecordBatch]
 
 _BYTES_PER_ROW = 32
-_PACKAGE = Path(__file__).parents[1]
-_supplied_applications: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on the executors. One that was submitted as an archive is there already."""
-    context = spark.sparkContext
-    if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():
-        return
-    zipped = io.BytesIO()
-    with ZipFile(zipped, "w", strict_timestamps=False) as archive:
-        for source in _PACKAGE.rglob("*.py"):
-            archive.write(source, source.relative_to(_PACKAGE.parent))
-    path = f"{scratch_dir(spark, 'code')}.zip"
-    create_file(spark, path, zipped.getvalue())
-    context.addPyFile(qualified(spark, path))
-    _supplied_applications.add(context.applicationId)
 
 
 def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:

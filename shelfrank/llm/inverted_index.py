@@ -23,13 +23,12 @@ from shelfrank.llm.batches import (
     map_batches,
     owners,
     ranges,
-    ship_package,
     slices,
     text_batches,
 )
 from shelfrank.llm.words import alphanumeric_words
 from shelfrank.operators.joins import join_lookup, join_salted
-from shelfrank.runtime import materialize, small_frame
+from shelfrank.runtime import materialize, ship_package, small_frame
 
 SEGMENT_BYTES = 12 << 20
 PHRASES_PER_BLOCK = 250_000

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shelfrank.errors import SettingError
-from shelfrank.llm.batches import byte_lengths, from_text, lists, run_starts, ship_package, unused_name
+from shelfrank.llm.batches import byte_lengths, from_text, lists, run_starts, unused_name
 from shelfrank.llm.cuckoo import CuckooFilter
 from shelfrank.operators.joins import join_lookup, join_salted
-from shelfrank.runtime import materialize, small_frame
+from shelfrank.runtime import materialize, ship_package, small_frame
 
 MIN_DOCUMENTS = 10
 KEYS_PER_SHARD = 1 << 20

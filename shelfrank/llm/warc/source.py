@@ -28,8 +28,9 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfrank.errors import SettingError
-from shelfrank.llm.batches import BATCH_BYTES, Batches, ship_package
+from shelfrank.llm.batches import BATCH_BYTES, Batches
 from shelfrank.llm.warc.records import ArchiveError, RecordReader, encode_record, first_record, gzip_member, split_http
+from shelfrank.runtime import ship_package
 from shelfrank.sources.files import qualified
 
 log = logging.getLogger(__name__)
