@@ -130,6 +130,19 @@ def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.asarray(bounds, np.int32), values)
 
 
+def packed(batch: pa.RecordBatch) -> bytes:
+    """Rows as one compressed cell, in which they cross a shuffle together."""
+    cell, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(cell, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return cell.getvalue().to_pybytes()
+
+
+def unpacked(cell: pa.BinaryScalar) -> pa.RecordBatch:
+    """The reverse of :func:`packed`."""
+    return pa.ipc.open_stream(cell.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+
+
 def first_id_of_task() -> int:
     """The first of 2**32 ids that belong to the running task's partition, the same in every attempt."""
     return TaskContext.get().partitionId() << 32

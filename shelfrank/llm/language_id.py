@@ -5,7 +5,8 @@ frequency of its longest n-grams that some language is known to use. A language
 a fixed low frequency for it. The language with the highest total over a text's words wins (Jauhiainen and others,
 2016).
 
-Every counted feature is kept. The most frequent are broadcast, and if others remain, they are joined.
+Every counted feature is kept. The most frequent are broadcast. If others remain, each parcel of texts asks their table
+once for those it lacks.
 """
 
 from dataclasses import dataclass, replace
@@ -15,25 +16,30 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.errors import SettingError, TrainingError
 from shelfrank.llm.batches import (
     Batches,
     bounds_of,
+    distinct,
+    first_id_of_task,
     lists,
     map_batches,
     owners,
+    packed,
     ranges,
+    run_starts,
     text_batches,
+    unpacked,
     unused_name,
     with_fields,
 )
 from shelfrank.llm.saved_arrays import load_arrays, save_arrays
 from shelfrank.llm.tiers import fitting_tiers
-from shelfrank.llm.words import letter_words, utf8_bytes
-from shelfrank.operators.joins import join_lookup, join_salted
+from shelfrank.llm.words import Words, letter_words, spaced_words, utf8_bytes
+from shelfrank.operators.joins import join_lookup
 from shelfrank.runtime import materialize, small_frame
 
 UNDETERMINED = "und"
@@ -48,9 +54,12 @@ _COUNTING_BYTES = 16 << 20
 _SCORES_AT_ONCE = 1 << 22
 _HASH_BASE = 0x9E3779B97F4A7C15
 _TABLE_ARRAYS = ("keys", "bounds", "languages", "gains")
-_PARTLY_SCORED = (
-    "digest string, has_letter boolean, n_words bigint, n_known bigint, totals array<double>, rare array<string>"
-)
+_BYTES_PER_STRIPE = 4 << 20
+_BYTES_PER_FEATURE = 14
+
+_STRIPE = ("order", "stripe")
+_ENTRIES = "keys array<bigint>, languages array<smallint>, gains array<float>"
+_REQUESTS = "parcel bigint, order bigint, stripe bigint, keys array<bigint>"
 
 
 class _Spellings:
@@ -88,16 +97,43 @@ class _Frequencies:
     languages: np.ndarray
     gains: np.ndarray
 
+    @classmethod
+    def of_features(cls, rows: pa.Table | pa.RecordBatch) -> "_Frequencies":
+        """From one row per ``key``, with its ``entries``."""
+        entries = pc.list_flatten(rows["entries"])
+        return cls(
+            keys=rows["key"].to_numpy(),
+            bounds=bounds_of(pc.list_value_length(rows["entries"]).to_numpy()),
+            languages=pc.struct_field(entries, "language").to_numpy().astype(np.int16),
+            gains=pc.struct_field(entries, "gain").to_numpy(),
+        )
+
+    @classmethod
+    def of_entries(cls, rows: pa.Table) -> "_Frequencies":
+        """From lists that have a key once for each of its languages."""
+        keys, languages, gains = (pc.list_flatten(rows[name]).to_numpy() for name in ("keys", "languages", "gains"))
+        order = np.argsort(keys)
+        firsts = run_starts(keys[order])
+        return cls(keys[order[firsts]], np.append(firsts, len(keys)), languages[order], gains[order])
+
     @cached_property
     def index(self) -> pd.Index:
         return pd.Index(self.keys)
 
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of the known ones among ``keys``, how many entries each has, and where all those entries stand."""
+        found = self.index.get_indexer(keys)
+        known = np.flatnonzero(found >= 0)
+        starts = self.bounds[found[known]]
+        sizes = self.bounds[found[known] + 1] - starts
+        return known, sizes, ranges(starts, sizes)
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """A fitted model. ``tables`` has the words first, then the n-grams from the longest to the shortest.
 
-    If they hold only the most frequent features, ``features`` is the table of all.
+    If they hold only the most frequent features, ``features`` is a table with all others.
     """
 
     languages: tuple[str, ...]
@@ -138,17 +174,9 @@ class LanguageIdentifier:
         tiers, has_rare = fitting_tiers(features, F.size("entries"), model_size)
         frequent = features.where(F.col("tier").isin(tiers)).drop("tier").toArrow()
 
-        tables = {}
-        for order in (_WORD, *range(longest_ngram, 0, -1)):
-            rows = frequent.filter(pc.field("order") == order)
-            own = pc.list_flatten(rows["entries"])
-            tables[order] = _Frequencies(
-                keys=rows["key"].to_numpy(),
-                bounds=bounds_of(pc.list_value_length(rows["entries"]).to_numpy()),
-                languages=pc.struct_field(own, "language").to_numpy().astype(np.int16),
-                gains=pc.struct_field(own, "gain").to_numpy(),
-            )
-        return cls(languages, tables, features if has_rare else None)
+        orders = (_WORD, *range(longest_ngram, 0, -1))
+        tables = {order: _Frequencies.of_features(frequent.filter(pc.field("order") == order)) for order in orders}
+        return cls(languages, tables, features.where(~F.col("tier").isin(tiers)) if has_rare else None)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageIdentifier":
@@ -189,103 +217,106 @@ class LanguageIdentifier:
         return predicted.where(is_accepted).select("document.*")
 
     def _predict_by_joins(self, documents: DataFrame) -> DataFrame:
-        """Sum the broadcast words of each different text, and add what ``features`` says of its other words."""
+        """Sum the broadcast words of each text, and add what ``features`` says of its other words.
+
+        Keys and entries cross the shuffles as lists, one per stripe of the keys, and no text crosses them at all.
+        """
         model = documents.sparkSession.sparkContext.broadcast(replace(self, features=None))
         digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-        texts = documents.select(digest.alias("digest"), "text")
-        scored = map_batches(texts, lambda batches: model.value._sum_frequent_words(batches), _PARTLY_SCORED)
-        scored = materialize(scored.groupBy("digest").agg(*(F.first(name).alias(name) for name in scored.columns[1:])))
-
-        rare = scored.select("digest", F.explode("rare").alias("text"))
-        words = map_batches(rare.select("text").distinct(), _word_keys, "text string, word bigint")
-        counted = self.features.where(F.col("order") == _WORD).select(F.col("key").alias("word"), "entries")
-        words = materialize(words.join(counted.hint("merge"), "word", "left"))
-        unseen, schema = words.where("entries IS NULL").drop("entries"), "word bigint, order bigint, key bigint"
-        ngrams = materialize(map_batches(unseen, lambda batches: model.value._ngram_keys(batches), schema))
-        backed_off = unseen.join(_longest_known(join_salted(ngrams, self.features, ["order", "key"])), "word")
-        gains = words.where("entries IS NOT NULL").withColumn("hits", F.lit(1)).unionByName(backed_off)
-
-        name = unused_name(documents, "digest")
-        verdicts = scored.join(_sum_gains(join_salted(rare, gains, ["text"])), "digest", "left")
-        verdicts = verdicts.select(F.col("digest").alias(name), *self._verdict())
+        texts = documents.select(F.unhex(digest).alias("digest"), "text")
+        parcels = materialize(map_batches(texts, lambda rows: model.value._pack(rows), "parcel bigint, texts binary"))
+
+        parcel_bytes = parcels.agg(F.sum(F.octet_length("texts"))).first()[0] or 0
+        # An odd number, so that all bits of a key decide its stripe.
+        stripes = (parcel_bytes + _BYTES_PER_FEATURE * self.features.count()) // _BYTES_PER_STRIPE | 1
+        requests = map_batches(parcels, lambda rows: model.value._requests(rows, stripes), _REQUESTS)
+        schema = f"order bigint, stripe bigint, {_ENTRIES}"
+        rare = map_batches(self.features, lambda rows: _striped_entries(rows, stripes), schema)
+        asked = requests.groupBy(*_STRIPE).cogroup(rare.groupBy(*_STRIPE))
+        answers = asked.applyInArrow(_answer, f"parcel bigint, order bigint, {_ENTRIES}")
+
+        answered = parcels.groupBy("parcel").cogroup(answers.groupBy("parcel"))
+        schema, name = "digest binary, lang_pred string, score double", unused_name(documents, "digest")
+        verdicts = answered.applyInArrow(lambda parcel, own: model.value._identify_parcel(parcel, own), schema)
+        verdicts = verdicts.dropDuplicates(["digest"])
+        verdicts = verdicts.select(F.lower(F.hex("digest")).alias(name), "lang_pred", "score")
         return join_lookup(documents.drop("lang_pred", "score").withColumn(name, digest), verdicts, [name]).drop(name)
 
-    def _sum_frequent_words(self, batches: Batches) -> Batches:
+    def _pack(self, batches: Batches) -> Batches:
+        """One row per parcel, in which each text has the totals of its broadcast words, and its other words."""
         table = self.tables[_WORD]
-        for batch in text_batches(batches):
+        for parcel, batch in enumerate(text_batches(batches), first_id_of_task()):
             words = letter_words(batch["text"])
-            found = table.index.get_indexer(_keys_of(words.vocabulary))
-            known = np.flatnonzero(found >= 0)
-            sizes = table.bounds[found[known] + 1] - table.bounds[found[known]]
-            entries = ranges(table.bounds[found[known]], sizes)
-            gains = np.zeros((len(self.languages), len(found)), np.float32)
+            known, sizes, entries = table.look_up(_keys_of(words.vocabulary))
+            gains = np.zeros((len(self.languages), len(words.vocabulary)), np.float32)
             gains[table.languages[entries], known.repeat(sizes)] = table.gains[entries]
             totals = np.stack([words.sum_per_text(gain) for gain in gains], axis=1)
-            rare = np.flatnonzero((found < 0).take(words.codes))
-            rare_bounds = np.searchsorted(rare, words.bounds)
-            yield pa.record_batch(
-                {
-                    "digest": batch["digest"],
-                    "has_letter": pc.match_substring_regex(batch["text"], r"\pL"),
-                    "n_words": words.counts,
-                    "n_known": words.counts - np.diff(rare_bounds),
-                    "totals": lists(totals.ravel(), len(self.languages) * np.arange(len(batch) + 1)),
-                    "rare": lists(words.vocabulary.take(words.codes[rare]), rare_bounds),
-                }
-            )
-
-    def _ngram_keys(self, unseen_words: Batches) -> Batches:
-        """Each word's n-grams, down to the first order in which ``tables`` knows one. Shorter ones can't count."""
-        for batch in text_batches(unseen_words):
-            spellings, unknown = _Spellings(batch["text"]), np.arange(len(batch))
-            for order, table in list(self.tables.items())[1:]:
-                keys, owner = spellings.features(unknown, order)
-                words = batch["word"].take(unknown[owner])
-                yield pa.record_batch({"word": words, "order": np.full(len(keys), order), "key": keys})
-                unknown = np.delete(unknown, owner[table.index.get_indexer(keys) >= 0])
-
-    def _verdict(self) -> list[Column]:
-        """What :meth:`_identify` gives, from the sums over a text's frequent and rare words."""
-        totals = F.transform("totals", lambda own, at: own + F.coalesce(F.try_element_at("rare_totals", at), F.lit(0)))
-        best = F.array_max(totals)
-        winner = F.element_at(F.lit(list(self.languages)), F.array_position(totals, best).cast("int"))
-        gaps = F.zip_with(totals, F.array_repeat(best, len(self.languages)), lambda own, most: own - most)
-        probability = 1 / F.aggregate(gaps, F.lit(0.0), lambda odds, gap: odds + F.exp(gap))
-        evidence = (F.col("n_known") + F.coalesce("rare_known", F.lit(0))) / F.greatest("n_words", F.lit(1))
-        return [
-            F.when(F.col("has_letter"), winner).otherwise(UNDETERMINED).alias("lang_pred"),
-            F.when(F.col("has_letter"), probability * evidence).otherwise(0.0).alias("score"),
-        ]
+            rare = np.flatnonzero((~gains.any(axis=0)).take(words.codes))
+            texts = {
+                "digest": batch["digest"],
+                "has_letter": pc.match_substring_regex(batch["text"], r"\pL"),
+                "n_words": words.counts,
+                "totals": lists(totals.ravel(), len(self.languages) * np.arange(len(batch) + 1)),
+                "rare": pc.binary_join(
+                    lists(words.vocabulary.take(words.codes[rare]), np.searchsorted(rare, words.bounds)), " "
+                ),
+            }
+            yield pa.record_batch({"parcel": [parcel], "texts": [packed(pa.record_batch(texts))]})
+
+    def _requests(self, parcels: Batches, stripes: int) -> Batches:
+        """The keys that ``tables`` lacks, for each word down to the first order that it knows. No later one counts."""
+        for batch in parcels:
+            for parcel, texts in zip(batch["parcel"], batch["texts"], strict=True):
+                words = spaced_words(unpacked(texts)["rare"]).vocabulary
+                spellings, unknown = _Spellings(words), np.arange(len(words))
+                for order, table in self.tables.items():
+                    keys, owner = spellings.features(unknown, order)
+                    is_frequent = table.index.get_indexer(keys) >= 0
+                    yield _by_stripe({"parcel": parcel, "order": order}, stripes, keys=distinct(keys[~is_frequent]))
+                    unknown = np.delete(unknown, owner[is_frequent])
+
+    def _identify_parcel(self, parcel: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = unpacked(parcel["texts"][0])
+        rest = {order: _Frequencies.of_entries(answers.filter(pc.field("order") == order)) for order in self.tables}
+        rare, n_words = spaced_words(texts["rare"]), texts["n_words"].to_numpy()
+        totals, n_known = self._sums(rare, rest)
+        totals += texts["totals"].flatten().to_numpy().reshape(len(texts), -1).T
+        verdicts = self._verdicts(totals, n_words - rare.counts + n_known, n_words, texts["has_letter"])
+        return pa.table({"digest": texts["digest"], **verdicts})
 
     def _identify(self, texts: pa.Array) -> dict:
         if not self.languages:
             return {"lang_pred": pa.repeat(UNDETERMINED, len(texts)), "score": np.zeros(len(texts))}
         words = letter_words(texts)
+        return self._verdicts(*self._sums(words), words.counts, pc.match_substring_regex(texts, r"\pL"))
+
+    def _sums(self, words: Words, *rest: dict[int, _Frequencies]) -> tuple[np.ndarray, np.ndarray]:
+        """Each language's total for each text, and how many of each text's words gave evidence."""
         spellings, numbers = _Spellings(words.vocabulary), np.arange(len(words.vocabulary))
         parts = np.array_split(numbers, 1 + len(numbers) * len(self.languages) // _SCORES_AT_ONCE)
-        gains = np.hstack([self._word_gains(spellings, part) for part in parts])
-        totals = np.stack([words.sum_per_text(gain) for gain in gains])
+        gains = np.hstack([self._word_gains(spellings, part, *rest) for part in parts])
+        return np.stack([words.sum_per_text(gain) for gain in gains]), words.sum_per_text(gains.any(axis=0))
+
+    def _verdicts(self, totals: np.ndarray, n_known: np.ndarray, n_words: np.ndarray, has_letter: pa.Array) -> dict:
         probability = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-        evidence = words.sum_per_text(gains.any(axis=0)) / np.maximum(words.counts, 1)
-        has_letter = pc.match_substring_regex(texts, r"\pL")
+        evidence = n_known / np.maximum(n_words, 1)
         return {
             "lang_pred": pc.if_else(has_letter, pa.array(self.languages).take(totals.argmax(axis=0)), UNDETERMINED),
             "score": pc.if_else(has_letter, probability * evidence, 0.0),
         }
 
-    def _word_gains(self, spellings: _Spellings, words: np.ndarray) -> np.ndarray:
-        """For each language and word, the log frequency above the floor, from the first table that knows the word."""
+    def _word_gains(self, spellings: _Spellings, words: np.ndarray, *rest: dict[int, _Frequencies]) -> np.ndarray:
+        """For each language and word, the log frequency above the floor, from the first order that knows the word."""
         gains = np.zeros((len(self.languages), len(words)), np.float32)
         unknown = np.arange(len(words))
-        for order, table in self.tables.items():
+        for order in self.tables:
             keys, owner = spellings.features(words[unknown], order)
-            found = table.index.get_indexer(keys)
-            found, owner = found[found >= 0], owner[found >= 0]
-            sizes = table.bounds[found + 1] - table.bounds[found]
-            entries = ranges(table.bounds[found], sizes)
-            cells = np.repeat(owner, sizes) * len(self.languages) + table.languages[entries]
-            sums = np.bincount(cells, table.gains[entries], len(unknown) * len(self.languages))
-            hits = np.bincount(owner, minlength=len(unknown))
+            sums, hits = np.zeros(len(unknown) * len(self.languages)), np.zeros(len(unknown), np.int64)
+            for table in (tables[order] for tables in (self.tables, *rest)):
+                known, sizes, entries = table.look_up(keys)
+                cells = np.repeat(owner[known], sizes) * len(self.languages) + table.languages[entries]
+                sums += np.bincount(cells, table.gains[entries], len(sums))
+                hits += np.bincount(owner[known], minlength=len(hits))
             gains[:, unknown] = sums.reshape(-1, len(self.languages)).T / np.maximum(hits, 1)
             unknown = unknown[hits == 0]
         return gains
@@ -295,25 +326,33 @@ def _keys_of(words: pa.Array) -> np.ndarray:
     return _Spellings(words).features(np.arange(len(words)), _WORD)[0]
 
 
-def _word_keys(words: Batches) -> Batches:
-    return (batch.append_column("word", pa.array(_keys_of(batch["text"]))) for batch in text_batches(words))
-
-
-def _longest_known(ngrams: DataFrame) -> DataFrame:
-    """For each word, how many ``hits`` the highest order with any has, and all their ``entries``."""
-    known = F.struct(F.count("*").alias("hits"), F.flatten(F.collect_list("entries")).alias("entries"))
-    orders = ngrams.groupBy("word", "order").agg(known.alias("known"))
-    return orders.groupBy("word").agg(F.max_by("known", "order").alias("known")).select("word", "known.*")
-
-
-def _sum_gains(words: DataFrame) -> DataFrame:
-    """For each text, how many of its rare words gave evidence, and their total for each language."""
-    gains = words.select("digest", "hits", F.posexplode("entries").alias("place", "entry"))
-    totals = gains.groupBy("digest", "entry.language").agg(
-        F.count_if(F.col("place") == 0).alias("known"), F.sum(F.col("entry.gain") / F.col("hits")).alias("total")
-    )
-    by_language = F.map_from_entries(F.collect_list(F.struct("language", "total")))
-    return totals.groupBy("digest").agg(F.sum("known").alias("rare_known"), by_language.alias("rare_totals"))
+def _by_stripe(fixed: dict, stripes: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per stripe of the column ``keys``: the ``fixed`` values, the stripe, and its share of each column."""
+    own = columns["keys"] % stripes
+    order = np.argsort(own, kind="stable")
+    firsts = run_starts(own[order])
+    cells = {name: lists(values[order], np.append(firsts, len(order))) for name, values in columns.items()}
+    repeated = {name: pa.repeat(value, len(firsts)) for name, value in fixed.items()}
+    return pa.record_batch({**repeated, "stripe": own[order[firsts]], **cells})
+
+
+def _striped_entries(features: Batches, stripes: int) -> Batches:
+    for batch in features:
+        for order in batch["order"].unique():
+            table = _Frequencies.of_features(batch.filter(pc.equal(batch["order"], order)))
+            keys = table.keys.repeat(np.diff(table.bounds))
+            yield _by_stripe({"order": order}, stripes, keys=keys, languages=table.languages, gains=table.gains)
+
+
+def _answer(requests: pa.Table, rare: pa.Table) -> pa.Table:
+    """For each request, the entries of those of its keys that were counted."""
+    table, wanted = _Frequencies.of_entries(rare), pc.list_flatten(requests["keys"]).to_numpy()
+    known, sizes, entries = table.look_up(wanted)
+    asked = known.repeat(sizes)
+    bounds = np.searchsorted(asked, bounds_of(pc.list_value_length(requests["keys"]).to_numpy()))
+    columns = {"keys": wanted[asked], "languages": table.languages[entries], "gains": table.gains[entries]}
+    cells = {name: lists(values, bounds) for name, values in columns.items()}
+    return pa.table({"parcel": requests["parcel"], "order": requests["order"], **cells})
 
 
 def _count_words(batches: Batches) -> Batches:

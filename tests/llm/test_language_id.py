@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import regex
 
@@ -92,3 +93,17 @@ def test_filtering_keeps_the_same_rows_when_rare_words_are_joined(spark, identif
     documents, small = frame(spark, odd_rows()), LanguageIdentifier.fit(frame(spark, plain_rows()), model_size=2000)
     kept, expected = small.keep_identified(documents), identifier.keep_identified(documents)
     assert Counter(kept.collect()) == Counter(expected.collect())
+
+
+def test_a_parcel_asks_once_for_a_rare_word_and_stripes_change_no_score(spark, identifier, monkeypatch):
+    small, texts = LanguageIdentifier.fit(frame(spark, plain_rows()), model_size=2000), [prose(7, 2), "lamipedoraso"]
+
+    def keys_asked_for(times):
+        rows = pa.record_batch({"digest": [b""] * times, "text": ["lamipedoraso"] * times})
+        return [key for batch in small._requests(small._pack([rows]), 3) for key in batch["keys"].flatten().to_pylist()]
+
+    monkeypatch.setattr("shelfrank.llm.language_id.first_id_of_task", lambda: 0)
+    assert keys_asked_for(500) == keys_asked_for(1) != []
+    monkeypatch.setattr("shelfrank.llm.language_id._BYTES_PER_STRIPE", 10_000)
+    expected = [(lang, pytest.approx(score, abs=1e-6)) for lang, score in predictions(spark, identifier, texts)]
+    assert predictions(spark, small, texts) == expected
