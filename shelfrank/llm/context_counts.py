@@ -4,6 +4,7 @@ The counts are a table that grows with the corpus. Its most used contexts are br
 of texts asks the table for those it lacks, so the bound on the broadcast has no effect on any prediction.
 """
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -16,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm import context_mixing as mixing
-from shelfrank.llm.batches import Batches, first_id_of_task, map_batches, run_starts, text_batches
+from shelfrank.llm.batches import Batches, first_id_of_task, map_batches, packed, run_starts, text_batches, unpacked
 from shelfrank.llm.tiers import fitting_tiers
 from shelfrank.llm.words import utf8_bytes
 from shelfrank.operators.joins import MAX_BROADCAST_BYTES
-from shelfrank.runtime import materialize
+from shelfrank.runtime import discard, materialize
 
 # An entry is a context with one byte that follows it. Its key and its log-odds take eight bytes each.
 FREQUENT_ENTRIES = MAX_BROADCAST_BYTES // 16
@@ -55,8 +56,8 @@ class PredictedTexts:
             return (compute(batch, frequent.value) for batch in text_batches(batches, _PARCEL_BYTES))
 
         def of_parcel(parcel: pa.Table, answers: pa.Table) -> pa.Table:
-            batch = pa.ipc.open_stream(parcel["texts"][0].as_py()).read_next_batch()
-            predictors = tuple(map(mixing.Predictor.backed_by, frequent.value, _predictors(answers)))
+            batch = unpacked(parcel["texts"][0])
+            predictors = tuple(map(mixing.Predictor.backed_by, frequent.value, _predictors(_expanded(answers))))
             result = pa.table(compute(batch, predictors))
             pa.default_memory_pool().release_unused()
             return result
@@ -66,6 +67,13 @@ class PredictedTexts:
         answers = self.answers.where(F.col("lot") == lot)
         return texts.groupBy("parcel").cogroup(answers.groupBy("parcel")).applyInArrow(of_parcel, schema)
 
+    def release(self) -> None:
+        """Free the broadcast, the parcels and their answers, once every result of :meth:`map` has been computed."""
+        self.frequent.destroy()
+        if self.answers is not None:
+            discard(self.texts)
+            discard(self.answers)
+
 
 @dataclass(frozen=True)
 class ContextCounts:
@@ -178,19 +186,30 @@ def _batches_by_lot(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
 def _pack(batches: Batches, frequent: mixing.Predictors, stripes: int) -> Batches:
     """For each parcel, its texts in a row with predictor -1, and rows of the keys that it needs from each stripe."""
     for parcel, (lot, batch) in enumerate(_batches_by_lot(batches), first_id_of_task()):
-        packed, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-        with pa.ipc.new_stream(packed, batch.schema, options=options) as writer:
-            writer.write_batch(batch)
-        row = {"lot": lot, "parcel": parcel, "texts": packed.getvalue().to_pybytes(), "predictor": -1}
+        row = {"lot": lot, "parcel": parcel, "texts": packed(batch), "predictor": -1}
         yield pa.RecordBatch.from_pylist([{**row, "stripe": -1, "keys": b""}])
         for predictor, keys in enumerate(mixing.distinct_keys(pc.ascii_lower(batch["text"]))):
             keys = keys[frequent[predictor].lacks(keys)]
             request = {**row, "texts": b"", "predictor": predictor}
-            yield _rows_by(request, "stripe", mixing.stripe_of(keys, stripes), keys=keys)
+            yield _squeezed(_rows_by(request, "stripe", mixing.stripe_of(keys, stripes), keys=keys))
+
+
+def _squeezed(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Compress each cell of ascending ``keys``. Bytes of the same rank go together, since the high ones repeat."""
+    planes = (np.frombuffer(cell, np.uint8).reshape(-1, 8).T.tobytes() for cell in rows["keys"].to_pylist())
+    cells = pa.array([zlib.compress(own, 1) for own in planes], pa.binary())
+    return rows.set_column(rows.schema.get_field_index("keys"), "keys", cells)
+
+
+def _expanded(rows: pa.Table) -> pa.Table:
+    """The reverse of :func:`_squeezed`."""
+    planes = (np.frombuffer(zlib.decompress(cell), np.uint8) for cell in rows["keys"].to_pylist())
+    cells = pa.array([own.reshape(8, -1).T.tobytes() for own in planes], pa.binary())
+    return rows.set_column(rows.schema.get_field_index("keys"), "keys", cells)
 
 
 def _answer(requests: pa.Table, rare: pa.Table, left_out: int) -> pa.Table:
     keys, counts = mixing.sum_by_key(_numbers(rare["keys"]), _numbers(rare["counts"]))
-    wanted, bounds = utf8_bytes(requests["keys"].combine_chunks())
+    wanted, bounds = utf8_bytes(_expanded(requests)["keys"].combine_chunks())
     log_odds = mixing.Predictor(keys, mixing.bit_log_odds(keys, counts, left_out)).predict(wanted.view("<u8"))
     return requests.drop_columns("stripe").append_column("log_odds", _cells(log_odds, bounds // 8))

@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.llm.batches import distinct, run_starts
+from shelfrank.llm.batches import byte_lengths, distinct, run_starts, slices
 from shelfrank.llm.words import utf8_bytes
 
 CONTEXT_ORDERS = (1, 2, 3, 5)
@@ -29,6 +29,8 @@ END, _START = 0xFF, 0xFE
 
 _HISTORY = 7
 _TEXTS_AT_ONCE = 64
+_WINDOWS_AT_ONCE = 1 << 15
+_MIXED_BYTES_AT_ONCE = 3 << 19
 _STEPS_PER_LOG_ODDS = 12
 _PRIOR_COUNT = 0.2
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -51,23 +53,51 @@ def initial_weights() -> np.ndarray:
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every byte with the seven before it as one number, and where each text starts and how long it is with its end."""
+    """Every byte with the seven before it as one number, and where each text starts and how long it is with its end.
+
+    The numbers overlap in memory, so they take no more of it than the texts.
+    """
     data, bounds = utf8_bytes(texts)
     gap = bytes([END, *[_START] * _HISTORY])
     joined = gap.join([b"", *np.split(data, bounds[1:-1]), bytes([_START]) * BLOCK_BYTES])
-    windows = np.ndarray(len(joined) - len(gap), ">u8", joined, offset=1, strides=1).astype(np.uint64)
+    windows = np.ndarray(len(joined) - len(gap), ">u8", joined, offset=1, strides=1)
     return windows, bounds[:-1] + len(gap) * np.arange(len(texts)), np.diff(bounds) + 1
 
 
 def _word_bytes(windows: np.ndarray) -> np.ndarray:
     """How far into its word each window's last byte is."""
-    in_word = windows.astype(">u8").view(np.uint8) - np.uint8(ord("!")) < _START - ord("!")
-    return _WORD_BYTES.take(np.packbits(in_word, bitorder="little"))
+    depths = np.empty(len(windows), np.uint8)
+    for piece in _pieces(windows):
+        in_word = windows[piece].copy().view(np.uint8) - np.uint8(ord("!")) < _START - ord("!")
+        depths[piece] = _WORD_BYTES.take(np.packbits(in_word, bitorder="little"))
+    return depths
+
+
+def _pieces(windows: np.ndarray) -> Iterator[slice]:
+    return (slice(first, first + _WINDOWS_AT_ONCE) for first in range(0, len(windows), _WINDOWS_AT_ONCE))
+
 
+def _long_keys(windows: np.ndarray, word_bytes: np.ndarray) -> Iterator[np.ndarray]:
+    """Every window's key of the highest order and then, in the same array, its key of the current word."""
+    keys = windows & _KEY_MASKS[CONTEXT_ORDERS[-1]]
+    yield keys
+    for piece in _pieces(windows):
+        np.bitwise_and(windows[piece], _KEY_MASKS.take(word_bytes[piece]), out=keys[piece])
+    yield keys
 
-def _keys(windows: np.ndarray) -> Iterator[np.ndarray]:
-    """Each predictor's key for every window's last byte."""
-    return (windows & _KEY_MASKS.take(order) for order in (*CONTEXT_ORDERS, _word_bytes(windows)))
+
+def _short_keys(longest: np.ndarray) -> Iterator[np.ndarray]:
+    """The keys of each lower order, which are the ends of those of the highest."""
+    return (longest & _KEY_MASKS[order] for order in CONTEXT_ORDERS[:-1])
+
+
+def _count_long_keys(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The different :func:`_long_keys`, ascending, with their counts. Those between the texts are among them."""
+    windows = _windows(texts)[0]
+    for keys in _long_keys(windows, _word_bytes(windows)):
+        keys.sort()
+        firsts = run_starts(keys)
+        yield keys[firsts], np.diff(firsts, append=len(keys))
 
 
 def _encoded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +108,8 @@ def _encoded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def distinct_keys(texts: pa.Array) -> list[np.ndarray]:
     """For each predictor, the keys that it looks up for ``texts``, ascending."""
-    return [distinct(keys) for keys in _keys(distinct(_windows(texts)[0]))]
+    (longest, _), (words, _) = _count_long_keys(texts)
+    return [*map(distinct, _short_keys(longest)), longest, words]
 
 
 def stripe_of(keys: np.ndarray, stripes: int) -> np.ndarray:
@@ -101,12 +132,9 @@ def run_totals(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def count_contexts(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each predictor, the keys of all bytes of ``texts``, ascending, and how often each occurs."""
-    windows = _windows(texts)[0]
-    windows.sort()
-    firsts = run_starts(windows)
-    windows, uses = windows[firsts], np.diff(firsts, append=len(windows))
-    in_text = windows & 0xFF != _START
-    return [sum_by_key(keys, uses[in_text]) for keys in _keys(windows[in_text])]
+    counted = [(keys[keys & 0xFF != _START], uses[keys & 0xFF != _START]) for keys, uses in _count_long_keys(texts)]
+    longest, uses = counted[0]
+    return [*(sum_by_key(keys, uses) for keys in _short_keys(longest)), *counted]
 
 
 def bit_log_odds(keys: np.ndarray, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
@@ -181,40 +209,50 @@ class Mixer:
         return sum(weights.sum(axis=1, dtype=float) for _, _, weights in self._runs(texts))
 
     def _runs(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Texts of like size advance side by side, so that each numpy call serves many of them."""
+        """Mix the texts a part at a time, the longest first: their keys and log-odds take many times their size."""
+        sizes = byte_lengths(texts) + _HISTORY + 1
+        longest_first = np.argsort(-sizes)
+        for part in slices(sizes[longest_first], _MIXED_BYTES_AT_ONCE):
+            for chosen, bits, weights in self._side_by_side(texts.take(longest_first[part])):
+                yield longest_first[part][chosen], bits, weights
+
+    def _side_by_side(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Texts of falling size advance side by side, so that each numpy call serves many of them."""
         windows, all_starts, all_sizes = _windows(texts)
-        windows, codes = _encoded(windows)
-        tables, gates = list(self._log_odds(windows)), np.minimum(_word_bytes(windows), GATES - 1)
-        blocks = np.lib.stride_tricks.sliding_window_view(codes, BLOCK_BYTES)
-        longest_first = np.argsort(-all_sizes)
+        word_bytes = _word_bytes(windows)
+        (longest, context_codes), (words, word_codes) = map(_encoded, _long_keys(windows, word_bytes))
+        tables = list(self._log_odds(longest, words))
+        per_byte = context_codes, word_codes, np.minimum(word_bytes, GATES - 1)
+        blocks = [np.lib.stride_tricks.sliding_window_view(values, BLOCK_BYTES) for values in per_byte]
         for first in range(0, len(texts), _TEXTS_AT_ONCE):
-            chosen = longest_first[first : first + _TEXTS_AT_ONCE]
+            chosen = slice(first, first + _TEXTS_AT_ONCE)
             starts, sizes = all_starts[chosen], all_sizes[chosen]
-            weights, nats = np.repeat(self.weights[:, None], len(chosen), axis=1), np.zeros(len(chosen))
+            weights, nats = np.repeat(self.weights[:, None], len(sizes), axis=1), np.zeros(len(sizes))
             for done in range(0, sizes[0], BLOCK_BYTES):
                 active = np.count_nonzero(sizes > done)
-                block = blocks[starts[:active] + done].astype(np.intp)
-                bytes_left = sizes[:active] - done
-                nats[:active] += self._step(tables, block, gates.take(block), bytes_left, weights[:, :active])
+                of_context, of_word, gates = (own[starts[:active] + done] for own in blocks)
+                codes = [*[of_context.astype(np.intp)] * len(CONTEXT_ORDERS), of_word.astype(np.intp)]
+                nats[:active] += self._step(tables, codes, gates, sizes[:active] - done, weights[:, :active])
             yield chosen, nats / np.log(2), weights
 
-    def _log_odds(self, windows: np.ndarray) -> Iterator[np.ndarray]:
-        """For each predictor, every window's eight log-odds as one number. Equal keys are looked up once."""
-        for predictor, (keys, codes) in zip(self.predictors, map(_encoded, _keys(windows)), strict=True):
+    def _log_odds(self, longest: np.ndarray, words: np.ndarray) -> Iterator[np.ndarray]:
+        """For each predictor, the eight log-odds of each long key as one number. Equal keys are looked up once."""
+        encoded = [*map(_encoded, _short_keys(longest)), (longest, slice(None)), (words, slice(None))]
+        for predictor, (keys, codes) in zip(self.predictors, encoded, strict=True):
             order, log_odds = np.argsort(keys), np.empty(len(keys), np.int64)
             log_odds[order] = predictor.predict(keys[order]).view(np.int64).ravel()
-            yield log_odds.take(codes)
+            yield log_odds[codes]
 
     def _step(
-        self, tables: list, blocks: np.ndarray, gates: np.ndarray, bytes_left: np.ndarray, weights: np.ndarray
+        self, tables: list, codes: list, gates: np.ndarray, bytes_left: np.ndarray, weights: np.ndarray
     ) -> np.ndarray:
         """Predict the next block of each text, update its weights, and return what the block cost in nats."""
-        weight_sets = gates + GATES * np.arange(len(blocks))[:, None]
+        weight_sets = gates + GATES * np.arange(len(gates))[:, None]
         factors = (weights / -_STEPS_PER_LOG_ODDS).reshape(PREDICTORS, -1, 8)
 
         # One predictor at a time keeps the arrays small. No index needs wrapping; that mode just has the fastest loop.
-        inputs, against = [], np.zeros((*blocks.shape, 8), np.float32)
-        for table, own_factors in zip(tables, factors, strict=True):
+        inputs, against = [], np.zeros((*gates.shape, 8), np.float32)
+        for table, blocks, own_factors in zip(tables, codes, factors, strict=True):
             inputs.append(table.take(blocks, mode="wrap").view(np.int8).astype(np.float32).reshape(against.shape))
             gated = own_factors.take(weight_sets, axis=0, mode="wrap")
             against += np.multiply(gated, inputs[-1], out=gated)

@@ -92,6 +92,7 @@ class LanguageModel:
         predicted = self.contexts.predicting(texts, frequent_entries=frequent_entries)
         scored = predicted.map(partial(_score, weights=self.weights, frequent=frequent), _PARTLY_SCORED)
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+        predicted.release()
         rare = join_salted(scored.select("row", F.explode("rare").alias("token")), self.tokens, ["token"])
         rare = rare.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("uses") + 1)).alias("logs"))
         denominators = F.col("n_tokens") * float(np.log10(total + kinds + 1))
@@ -123,7 +124,7 @@ def _warmed_up(contexts: ContextCounts, texts: DataFrame, frequent_entries: int)
     weights = mixing.initial_weights()
     for lot, rate in enumerate(_WARM_UP_RATES):
         weights = _mean_final_weights(predicted, lot, weights, rate)
-    predicted.frequent.destroy()
+    predicted.release()
     return weights
 
 

@@ -1,8 +1,11 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from functools import cache
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -136,3 +139,27 @@ def test_the_first_weights_are_learned_from_every_document(spark):
         texts = pa.array([row.text for row in dealt if row.lot == lot])
         weights = (mixing.Mixer(predictors, weights, rate).final_weights(texts) / len(texts)).astype(np.float32)
     assert model.weights == pytest.approx(weights, abs=1e-6)
+
+
+@pytest.mark.parametrize(("step", "bytes_per_byte"), [("counting", 13), ("mixing", 6)])
+def test_a_parcel_takes_a_small_multiple_of_its_size_in_memory(mixer, step, bytes_per_byte):
+    # Made-up texts of random letters.
+    letters = np.random.default_rng(0).choice(np.frombuffer(b"abcd  ", np.uint8), (3000, 2000))
+    texts = pa.array([row.tobytes().decode() for row in letters])
+    tracemalloc.start()
+    try:
+        {"counting": mixing.count_contexts, "mixing": mixer.bits}[step](texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < bytes_per_byte * letters.size
+
+
+def test_released_parcels_leave_the_disk_and_the_corpus_stays(spark, model, tmp_path):
+    frame(spark, TRAINING[:5]).selectExpr("text", "0L AS lot").write.parquet(f"{tmp_path}/texts")
+    texts = spark.read.parquet(f"{tmp_path}/texts")
+    predicted = model.contexts.predicting(texts, frequent_entries=2000)
+    files = [Path(urlparse(file).path) for table in (predicted.texts, predicted.answers) for file in table.inputFiles()]
+    predicted.release()
+    assert files and not any(file.exists() for file in files)
+    assert texts.count() == 5 and model.contexts.table.count() > 0
