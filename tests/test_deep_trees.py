@@ -8,6 +8,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 
 from shelfrank.models.datasets import INPUT_VECTOR, LABEL, trainable
 from shelfrank.models.deep_trees import DeepTrees
+from shelfrank.models.importance import importances
 from shelfrank.models.node_table import ROOT, TRUNK
 from shelfrank.models.regressors import Forest
 from tests.helpers import r2_by_hand
@@ -72,3 +73,14 @@ def test_neither_the_size_of_branches_nor_the_layout_changes_a_forest(split):
     assert predictions_of(parted, split.test) == pytest.approx(predictions_of(whole, split.test))
     cut = [predictions_of(model.cut(2, 1500), split.test) for model in (parted, whole)]
     assert cut[0] == pytest.approx(cut[1])
+
+
+def test_importances_are_the_mean_shares_of_each_trees_fall_in_squared_error(spark, forest):
+    nodes, falls = {(row.tree, row.node): row for row in forest.nodes.collect()}, np.zeros((4, 3))
+    for node in (node for node in nodes.values() if node.input >= 0):
+        children = (nodes[node.tree, 2 * node.node + side] for side in (0, 1))
+        falls[node.tree, node.input] += sum(child.weight * (child.value - node.value) ** 2 for child in children)
+    found = importances(spark, forest)
+    assert found == pytest.approx((falls / falls.sum(axis=1, keepdims=True)).mean(axis=0))
+    assert found[1] > 0.5
+    assert importances(spark, forest.cut(4, 10**6)) == [0, 0, 0]
