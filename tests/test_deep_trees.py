@@ -9,6 +9,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from shelfrank.models.datasets import INPUT_VECTOR, LABEL, trainable
 from shelfrank.models.deep_trees import DeepTrees
 from shelfrank.models.importance import importances
+from shelfrank.models.metrics import evaluate
 from shelfrank.models.node_table import ROOT, TRUNK
 from shelfrank.models.regressors import Forest
 from tests.helpers import r2_by_hand
@@ -84,3 +85,10 @@ def test_importances_are_the_mean_shares_of_each_trees_fall_in_squared_error(spa
     assert found == pytest.approx((falls / falls.sum(axis=1, keepdims=True)).mean(axis=0))
     assert found[1] > 0.5
     assert importances(spark, forest.cut(4, 10**6)) == [0, 0, 0]
+
+
+def test_metrics_of_a_large_forest_count_repeated_rows_each_time(forest, split):
+    model, twice = forest.cut(3, 2), replace(split.test, rows=split.test.rows.union(split.test.rows))
+    count, *errors = evaluate(model, split.test)
+    assert count == split.test.count
+    assert evaluate(model, twice) == pytest.approx((2 * count, *errors))
