@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor
 
 from shelfrank.models.datasets import INPUT_VECTOR, LABEL, trainable
@@ -12,6 +13,7 @@ from shelfrank.models.importance import importances
 from shelfrank.models.metrics import evaluate
 from shelfrank.models.node_table import ROOT, TRUNK
 from shelfrank.models.regressors import Forest
+from shelfrank.models.saved import on_named_inputs
 from tests.helpers import r2_by_hand
 from tests.test_models import INPUTS, features_from, predictions_of, table_of
 
@@ -92,3 +94,11 @@ def test_metrics_of_a_large_forest_count_repeated_rows_each_time(forest, split):
     count, *errors = evaluate(model, split.test)
     assert count == split.test.count
     assert evaluate(model, twice) == pytest.approx((2 * count, *errors))
+
+
+def test_a_large_forest_is_saved_with_its_nodes_and_predicts_as_before(forest, split, tmp_path):
+    on_named_inputs(forest, INPUTS).save(f"{tmp_path}/model")
+    loaded = PipelineModel.load(f"{tmp_path}/model")
+    assert all(f"{tmp_path}/model" in file for file in loaded.stages[-1].nodes.inputFiles())
+    bare = replace(split.test, rows=split.test.rows.drop(INPUT_VECTOR))
+    assert predictions_of(loaded, bare).tolist() == predictions_of(forest, split.test).tolist()
