@@ -12,7 +12,7 @@ from shelfrank.models.deep_trees import DeepTrees
 from shelfrank.models.importance import importances
 from shelfrank.models.metrics import evaluate
 from shelfrank.models.node_table import ROOT, TRUNK
-from shelfrank.models.regressors import Forest
+from shelfrank.models.regressors import Forest, Tree
 from shelfrank.models.saved import on_named_inputs
 from tests.helpers import r2_by_hand
 from tests.test_models import INPUTS, features_from, predictions_of, table_of
@@ -102,3 +102,8 @@ def test_a_large_forest_is_saved_with_its_nodes_and_predicts_as_before(forest, s
     assert all(f"{tmp_path}/model" in file for file in loaded.stages[-1].nodes.inputFiles())
     bare = replace(split.test, rows=split.test.rows.drop(INPUT_VECTOR))
     assert predictions_of(loaded, bare).tolist() == predictions_of(forest, split.test).tolist()
+
+
+def test_a_large_single_tree_is_a_table_whose_leaves_hold_every_row_once(split):
+    leaves = Tree(max_depth=4).fit(split.train).nodes.where("input < 0").collect()
+    assert (len(leaves), sum(leaf.weight for leaf in leaves)) == (16, split.train.count)
