@@ -7,13 +7,14 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor
 
-from shelfrank.models.datasets import INPUT_VECTOR, LABEL, trainable
+from shelfrank.models.datasets import INPUT_VECTOR, LABEL, deal_folds, trainable
 from shelfrank.models.deep_trees import DeepTrees
 from shelfrank.models.importance import importances
 from shelfrank.models.metrics import evaluate
 from shelfrank.models.node_table import ROOT, TRUNK
 from shelfrank.models.regressors import Forest, Tree
 from shelfrank.models.saved import on_named_inputs
+from shelfrank.models.validation import cross_validate
 from tests.helpers import r2_by_hand
 from tests.test_models import INPUTS, features_from, predictions_of, table_of
 
@@ -107,3 +108,12 @@ def test_a_large_forest_is_saved_with_its_nodes_and_predicts_as_before(forest, s
 def test_a_large_single_tree_is_a_table_whose_leaves_hold_every_row_once(split):
     leaves = Tree(max_depth=4).fit(split.train).nodes.where("input < 0").collect()
     assert (len(leaves), sum(leaf.weight for leaf in leaves)) == (16, split.train.count)
+
+
+def test_forests_cut_from_one_table_score_as_if_grown_alone(split, monkeypatch):
+    monkeypatch.setattr("shelfrank.models.regressors.MAX_MLLIB_ROWS", 100)
+    small, folds = Forest(max_features=2, min_samples_split=40, tree_count=2), deal_folds(split.train, 2)
+    cut, whole = cross_validate([small, Forest(max_features=2, tree_count=3)], folds)
+    fold = folds.split(1, 2)
+    assert cut.folds[1] == pytest.approx(evaluate(small.fit(fold.train), fold.test))
+    assert cut.folds[1] != pytest.approx(whole.folds[1])
