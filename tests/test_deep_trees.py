@@ -5,14 +5,14 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 
 from shelfrank.models.datasets import INPUT_VECTOR, LABEL, deal_folds, trainable
 from shelfrank.models.deep_trees import DeepTrees
 from shelfrank.models.importance import importances
 from shelfrank.models.metrics import evaluate
 from shelfrank.models.node_table import ROOT, TRUNK
-from shelfrank.models.regressors import Forest, Tree
+from shelfrank.models.regressors import Boosting, Forest, Tree
 from shelfrank.models.saved import on_named_inputs
 from shelfrank.models.validation import cross_validate
 from tests.helpers import r2_by_hand
@@ -117,3 +117,8 @@ def test_forests_cut_from_one_table_score_as_if_grown_alone(split, monkeypatch):
     fold = folds.split(1, 2)
     assert cut.folds[1] == pytest.approx(evaluate(small.fit(fold.train), fold.test))
     assert cut.folds[1] != pytest.approx(whole.folds[1])
+
+
+def test_boosting_adds_partitions_only_when_the_rows_outweigh_their_histograms(split, monkeypatch):
+    monkeypatch.setattr(GBTRegressor, "fit", lambda _, cells: cells.rdd.getNumPartitions())
+    assert [Boosting().fit(replace(split.train, count=count)) for count in (40_000, 250_000, 5_000_000)] == [1, 2, 10]
