@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.sql import functions as F
 
 from shelfrank.models.datasets import INPUT_VECTOR, LABEL, deal_folds, trainable
 from shelfrank.models.deep_trees import DeepTrees
 from shelfrank.models.importance import importances
 from shelfrank.models.metrics import evaluate
-from shelfrank.models.node_table import ROOT, TRUNK
+from shelfrank.models.node_table import ROOT, TRUNK, NodeTableModel
 from shelfrank.models.regressors import Boosting, Forest, Tree
 from shelfrank.models.saved import on_named_inputs
 from shelfrank.models.validation import cross_validate
@@ -122,3 +123,9 @@ def test_forests_cut_from_one_table_score_as_if_grown_alone(split, monkeypatch):
 def test_boosting_adds_partitions_only_when_the_rows_outweigh_their_histograms(split, monkeypatch):
     monkeypatch.setattr(GBTRegressor, "fit", lambda _, cells: cells.rdd.getNumPartitions())
     assert [Boosting().fit(replace(split.train, count=count)) for count in (40_000, 250_000, 5_000_000)] == [1, 2, 10]
+
+
+def test_predicting_never_reads_the_training_statistics_of_the_nodes(forest, split):
+    unreadable = F.raise_error(F.col("node").cast("string")).cast("double")
+    model = NodeTableModel(forest.nodes.withColumns({"weight": unreadable, "fall": unreadable}), 4, 3)
+    assert predictions_of(model, split.test).tolist() == predictions_of(forest, split.test).tolist()
