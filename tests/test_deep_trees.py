@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
@@ -129,3 +130,23 @@ def test_predicting_never_reads_the_training_statistics_of_the_nodes(forest, spl
     unreadable = F.raise_error(F.col("node").cast("string")).cast("double")
     model = NodeTableModel(forest.nodes.withColumns({"weight": unreadable, "fall": unreadable}), 4, 3)
     assert predictions_of(model, split.test).tolist() == predictions_of(forest, split.test).tolist()
+
+
+@pytest.mark.parametrize("unit", [1e-9, 1e13])
+def test_importances_depend_on_neither_the_order_of_the_nodes_nor_the_unit_of_their_falls(forest, unit):
+    nodes = forest.nodes.withColumn("fall", F.col("fall") * unit)
+    found = NodeTableModel(nodes, 4, 3).importances()
+    assert NodeTableModel(nodes.repartition(7), 4, 3).importances() == found
+    assert found == pytest.approx(forest.importances(), rel=1e-12)
+
+
+def test_the_cells_of_a_branch_are_not_sorted_again_at_every_level(monkeypatch):
+    draw, sorts, lexsort = np.random.default_rng(2), [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: sorts.append(keys) or lexsort(keys))
+    drawn = {name: draw.random(500) for name in (*INPUTS, "total")}
+    cells = pa.table({"tree": [0] * 500, "branch": [ROOT] * 500, "weight": [1.0] * 500, **drawn})
+    nodes = DeepTrees(30, 4096, 3)._grow_branch(cells, INPUTS).to_pandas()
+    leaves = nodes[nodes.input < 0]
+    assert len(leaves) > 100 and leaves.weight.sum() == 500
+    assert leaves.weight @ leaves.value == pytest.approx(drawn["total"].sum())
+    assert len(sorts) == 1
