@@ -13,7 +13,7 @@ from shelfrank.models.datasets import INPUT_VECTOR, LABEL, deal_folds, trainable
 from shelfrank.models.deep_trees import DeepTrees
 from shelfrank.models.importance import importances
 from shelfrank.models.metrics import evaluate
-from shelfrank.models.node_table import ROOT, TRUNK, NodeTableModel
+from shelfrank.models.node_table import ROOT, TRUNK, NodeTableModel, _Splits
 from shelfrank.models.regressors import Boosting, Forest, Tree
 from shelfrank.models.saved import on_named_inputs
 from shelfrank.models.validation import cross_validate
@@ -150,3 +150,15 @@ def test_the_cells_of_a_branch_are_not_sorted_again_at_every_level(monkeypatch):
     assert len(leaves) > 100 and leaves.weight.sum() == 500
     assert leaves.weight @ leaves.value == pytest.approx(drawn["total"].sum())
     assert len(sorts) == 1
+
+
+def test_rows_of_all_trees_descend_together_after_a_single_search(monkeypatch):
+    # Tree t is a chain of t splits to the right, at 0, 1, 2 and so on.
+    trees, depths = np.tril_indices(31, -1)
+    splits = _Splits(pa.table({"tree": trees, "node": (2 << depths) - 1, "input": 0 * trees, "threshold": depths / 1}))
+    searches, search = [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda *given: searches.append(given) or search(*given))
+    rows = [{"tree": tree, "clicks": clicks} for tree in range(31) for clicks in range(35)]
+    expected = [(2 << tree) - 1 if clicks >= tree else (4 << clicks) - 2 for tree, clicks in map(dict.values, rows)]
+    assert splits.descend(pa.Table.from_pylist(rows), ["clicks"], ROOT).tolist() == expected
+    assert len(searches) == 1
