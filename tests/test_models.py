@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.errors import SettingError, TrainingError
 from shelfrank.models.datasets import LABEL, PLACE, deal_folds, prepare, trainable
 from shelfrank.models.grids import EFFORTS, effort_named, random_hubers
+from shelfrank.models.huber import HuberFit, solve_hubers, with_held_out_predictions
 from shelfrank.models.importance import importances, positions, require_usable, shares
 from shelfrank.models.metrics import evaluate, huber_objective, regression_metrics, rmse_per_round
 from shelfrank.models.regressors import Boosting, ElasticNet, Forest, Huber, Ridge, Tree
@@ -291,3 +292,28 @@ def test_random_candidates_are_distinct_and_reproducible():
     assert max(Counter(drawn).values()) == 1
     assert all(1 < huber.epsilon <= 2 and 0 < huber.alpha <= 1 for huber in drawn)
     assert random_hubers(10)[1:] == drawn != random_hubers(10, seed=1)[1:]
+
+
+def test_many_huber_fits_share_passes_that_repeat_no_row(split, monkeypatch):
+    folds = deal_folds(split.train, folds=2, repeats=2)
+    rows, inputs = folds.dealt.rows, folds.dealt.inputs
+    fits = [HuberFit(0.001, epsilon, 3, 0.0, *number) for epsilon in (1.2, 1.35, 1.9) for number in folds.numbers]
+    alone = [solve_hubers(rows, inputs, [fit])[0] for fit in (fits[0], fits[-1])]
+    plans, collect = [], type(rows).collect
+
+    def recording(frame):
+        plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return collect(frame)
+
+    monkeypatch.setattr(type(rows), "collect", recording)
+    first, *_, last = solve_hubers(rows, inputs, fits)
+    assert np.array([first, last]) == pytest.approx(np.array(alone))
+    assert len(plans) == 4 and not any("Generate" in plan for plan in plans)
+
+
+def test_a_row_is_predicted_only_by_the_planes_that_held_it_out(split):
+    folds = deal_folds(split.train, 3)
+    planes = [(HuberFit(0.0, 1.35, 1, 0.0, 1, fold_no), np.array([0, 0, 0, fold_no, 1.0])) for fold_no in (1, 2, 3)]
+    predicted = with_held_out_predictions(folds.dealt.rows, folds.dealt.inputs, planes).collect()
+    assert len(predicted) == split.train.count
+    assert all(row.prediction == row.fold_no == row.plane + 1 for row in predicted)
