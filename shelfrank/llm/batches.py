@@ -29,6 +29,12 @@ def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema
     return rows.mapInArrow(run, schema)
 
 
+def return_memory() -> None:
+    """Hand freed memory back to the system. Arrow's pool keeps it, and so does the C heap, where numpy's arrays lie."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def from_text(documents: DataFrame, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """The column that ``compute`` derives from ``text``. It is given a few megabytes at a time, and no nulls."""
     ship_package(documents.sparkSession)

@@ -17,7 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.llm import context_mixing as mixing
-from shelfrank.llm.batches import Batches, first_id_of_task, map_batches, packed, run_starts, text_batches, unpacked
+from shelfrank.llm.batches import (
+    Batches,
+    first_id_of_task,
+    map_batches,
+    packed,
+    return_memory,
+    run_starts,
+    text_batches,
+    unpacked,
+)
 from shelfrank.llm.tiers import fitting_tiers
 from shelfrank.llm.words import utf8_bytes
 from shelfrank.operators.joins import MAX_BROADCAST_BYTES
@@ -27,8 +36,11 @@ from shelfrank.runtime import discard, materialize
 FREQUENT_ENTRIES = MAX_BROADCAST_BYTES // 16
 
 _PARCEL_BYTES = 6 << 20
+# Texts that ask for no contexts gain nothing from being handled in batches as large as a parcel.
+_LOOSE_BATCH_BYTES = 3 << 20
 _TEXT_BYTES_PER_STRIPE = 8 << 20
 _ENTRIES_AT_ONCE = 1 << 22
+_ENTRIES_PER_BATCH = 1 << 18
 
 _STRIPE = ("predictor", "stripe")
 _PARTIAL_COUNTS = "predictor bigint, stripe bigint, keys binary, counts binary"
@@ -53,13 +65,15 @@ class PredictedTexts:
         frequent, texts = self.frequent, self.texts.where(F.col("lot") == lot)
 
         def of_batches(batches: Batches) -> Batches:
-            return (compute(batch, frequent.value) for batch in text_batches(batches, _PARCEL_BYTES))
+            for batch in text_batches(batches, _LOOSE_BATCH_BYTES):
+                yield compute(batch, frequent.value)
+                return_memory()
 
         def of_parcel(parcel: pa.Table, answers: pa.Table) -> pa.Table:
-            batch = unpacked(parcel["texts"][0])
             predictors = tuple(map(mixing.Predictor.backed_by, frequent.value, _predictors(_expanded(answers))))
-            result = pa.table(compute(batch, predictors))
-            pa.default_memory_pool().release_unused()
+            return_memory()
+            result = pa.table(compute(unpacked(parcel["texts"][0]), predictors))
+            return_memory()
             return result
 
         if self.answers is None:
@@ -97,7 +111,7 @@ class ContextCounts:
         is_frequent, stripes = F.col("tier").isin(tiers), self.stripes
         gathered = map_batches(self.table.where(is_frequent), lambda rows: _log_odds(rows, left_out), _LOG_ODDS)
         frequent = texts.sparkSession.sparkContext.broadcast(_predictors(gathered.toArrow()))
-        pa.default_memory_pool().release_unused()
+        return_memory()
         if not has_rare:
             return PredictedTexts(texts, frequent)
 
@@ -130,20 +144,35 @@ def _rows_by(fixed: dict, name: str, groups: np.ndarray, **numbers: np.ndarray)
 
 
 def _count(batches: Batches, stripes: int) -> Batches:
-    def summed(parts: list) -> Batches:
-        for predictor, own in enumerate(zip(*parts, strict=True)):
-            keys, counts = mixing.sum_by_key(*map(np.concatenate, zip(*own, strict=True)))
-            yield _rows_by(
-                {"predictor": predictor}, "stripe", mixing.stripe_of(keys, stripes), keys=keys, counts=counts
-            )
-
-    waiting = []
-    for batch in text_batches(batches, _PARCEL_BYTES):
-        waiting.append(mixing.count_contexts(pc.ascii_lower(batch["text"])))
-        if sum(len(keys) for part in waiting for keys, _ in part) >= _ENTRIES_AT_ONCE:
-            yield from summed(waiting)
-            waiting = []
-    yield from summed(waiting)
+    """Add each batch to running sums, which hold an entry once however many batches have it."""
+    sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def emptied() -> Batches:
+        while sums:
+            return_memory()
+            predictor, (keys, counts) = sums.popitem()
+            for first in range(0, len(keys), _ENTRIES_PER_BATCH):
+                own, uses = (values[first : first + _ENTRIES_PER_BATCH] for values in (keys, counts))
+                dealt = mixing.stripe_of(own, stripes)
+                yield _rows_by({"predictor": predictor}, "stripe", dealt, keys=own, counts=uses)
+
+    for batch in text_batches(batches, _LOOSE_BATCH_BYTES):
+        for predictor, counted in enumerate(mixing.count_contexts(pc.ascii_lower(batch["text"]))):
+            sums[predictor] = _added(*sums[predictor], *counted) if predictor in sums else counted
+        if sum(len(keys) for keys, _ in sums.values()) >= _ENTRIES_AT_ONCE:
+            yield from emptied()
+    yield from emptied()
+    return_memory()
+
+
+def _added(
+    keys: np.ndarray, counts: np.ndarray, more_keys: np.ndarray, more_counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Merge two sets of different, ascending keys with their counts, without sorting. ``counts`` is used up."""
+    places = np.searchsorted(keys, more_keys)
+    is_new = keys.take(places, mode="clip") != more_keys
+    counts[places[~is_new]] += more_counts[~is_new]
+    return np.insert(keys, places[is_new], more_keys[is_new]), np.insert(counts, places[is_new], more_counts[is_new])
 
 
 def _sum_stripe(rows: pa.Table) -> pa.Table:
@@ -192,6 +221,7 @@ def _pack(batches: Batches, frequent: mixing.Predictors, stripes: int) -> Batche
             keys = keys[frequent[predictor].lacks(keys)]
             request = {**row, "texts": b"", "predictor": predictor}
             yield _squeezed(_rows_by(request, "stripe", mixing.stripe_of(keys, stripes), keys=keys))
+        return_memory()
 
 
 def _squeezed(rows: pa.RecordBatch) -> pa.RecordBatch:

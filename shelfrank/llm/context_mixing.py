@@ -101,9 +101,27 @@ def _count_long_keys(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def _encoded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different values, and where each of ``values`` stands among them."""
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    """The different values, and where each of ``values`` stands among them.
+
+    Each value claims a slot of a hash table that is smaller than the values. Those that lose theirs are sorted.
+    """
+    slot_bits = max(len(values).bit_length() - 2, 1)
+    table, is_claimed = np.zeros(1 << slot_bits, np.uint64), np.zeros(1 << slot_bits, bool)
+    codes, has_lost = np.empty(len(values), np.int32), np.empty(len(values), bool)
+
+    def slots_of(piece: slice) -> np.ndarray:
+        return (values[piece] * _HASH_FACTOR >> 64 - slot_bits).view(np.int64)
+
+    for piece in _pieces(values):
+        slots = slots_of(piece)
+        table[slots], is_claimed[slots] = values[piece], True
+    places = np.cumsum(is_claimed, dtype=np.int32) - 1
+    for piece in _pieces(values):
+        slots = slots_of(piece)
+        codes[piece], has_lost[piece] = places.take(slots), table.take(slots) != values[piece]
+    winners, (losers, loser_codes) = table[is_claimed], np.unique(values[has_lost], return_inverse=True)
+    codes[has_lost] = len(winners) + loser_codes
+    return np.concatenate([winners, losers]), codes
 
 
 def distinct_keys(texts: pa.Array) -> list[np.ndarray]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm import context_mixing as mixing
-from shelfrank.llm.batches import Batches, lists, map_batches, text_batches
+from shelfrank.llm.batches import Batches, lists, map_batches, return_memory, text_batches
 from shelfrank.llm.context_counts import FREQUENT_ENTRIES, ContextCounts, PredictedTexts
 from shelfrank.llm.saved_arrays import load_arrays, save_arrays
 from shelfrank.llm.words import spaced_words
@@ -149,6 +149,8 @@ def _score(
         return uses.take(pc.index_in(words, tokens)).fill_null(0).to_numpy()
 
     texts = pc.ascii_lower(batch["text"])
+    bits = mixing.Mixer(predictors, weights).bits(texts)
+    return_memory()
     words = spaced_words(texts)
     all_uses = uses_of(pa.concat_arrays([words.vocabulary, pa.array([_END_TOKEN])]))
     word_uses, end_uses = all_uses[:-1], all_uses[-1]
@@ -158,7 +160,7 @@ def _score(
         {
             "doc_id": batch["doc_id"],
             "n_bytes": pc.binary_length(texts).to_numpy().astype(np.int64) + 1,
-            "bits": mixing.Mixer(predictors, weights).bits(texts),
+            "bits": bits,
             "n_tokens": words.counts + 1,
             "n_known": words.counts - np.diff(rare_bounds) + (end_uses > 0),
             "log_counts": words.sum_per_text(np.log10(word_uses + 1)) + np.log10(end_uses + 1),

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from shelfrank.llm import context_mixing as mixing
-from shelfrank.llm.context_counts import ContextCounts
+from shelfrank.llm.context_counts import ContextCounts, _count
 from shelfrank.llm.language_model import LanguageModel
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import frame, odd_rows, plain_rows, prose
@@ -163,3 +163,23 @@ def test_released_parcels_leave_the_disk_and_the_corpus_stays(spark, model, tmp_
     predicted.release()
     assert files and not any(file.exists() for file in files)
     assert texts.count() == 5 and model.contexts.table.count() > 0
+
+
+def test_counting_holds_a_context_once_however_many_batches_have_it():
+    # Made-up texts of random letters.
+    letters = np.random.default_rng(0).choice(np.frombuffer(b"abcdefg ", np.uint8), (200, 2000))
+    batch = pa.record_batch({"text": [row.tobytes().decode() for row in letters]})
+
+    def peak_and_uses(copies):
+        tracemalloc.start()
+        try:
+            cells = (cell for rows in _count([batch] * copies, 3) for cell in rows["counts"].to_pylist())
+            uses = sum(int(np.frombuffer(cell, "<u8").sum()) for cell in cells)
+            return tracemalloc.get_traced_memory()[1], uses
+        finally:
+            tracemalloc.stop()
+
+    peak_and_uses(1)
+    (few, _), (many, uses) = peak_and_uses(24), peak_and_uses(96)
+    assert uses == mixing.PREDICTORS * 96 * (letters.size + len(letters))
+    assert many < 1.1 * few
