@@ -1,10 +1,10 @@
 """Counting which bytes follow each context of a corpus, and bringing texts together with the counts they need.
 
 The counts are a table that grows with the corpus. Its most used contexts are broadcast. If others remain, each parcel
-of texts asks the table for those it lacks, so the bound on the broadcast has no effect on any prediction.
+of texts asks the table for those it lacks, so the bound on the broadcast has no effect on any prediction. The answers
+are shuffled to the parcels, which stay where they were written.
 """
 
-import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -30,7 +30,7 @@ from shelfrank.llm.batches import (
 from shelfrank.llm.tiers import fitting_tiers
 from shelfrank.llm.words import utf8_bytes
 from shelfrank.operators.joins import MAX_BROADCAST_BYTES
-from shelfrank.runtime import discard, materialize
+from shelfrank.runtime import discard, materialize, materialize_bucketed
 
 # An entry is a context with one byte that follows it. Its key and its log-odds take eight bytes each.
 FREQUENT_ENTRIES = MAX_BROADCAST_BYTES // 16
@@ -116,7 +116,8 @@ class ContextCounts:
             return PredictedTexts(texts, frequent)
 
         by_lot = texts.sortWithinPartitions("lot")
-        parcels = materialize(map_batches(by_lot, lambda batches: _pack(batches, frequent.value, stripes), _PARCELS))
+        parcels = map_batches(by_lot, lambda batches: _pack(batches, frequent.value, stripes), _PARCELS)
+        parcels = materialize_bucketed(parcels, "parcel", int(stripes))
         requests = parcels.where(F.col("predictor") >= 0).drop("texts").groupBy(*_STRIPE)
         asked = requests.cogroup(self.table.where(~is_frequent).groupBy(*_STRIPE))
         answers = materialize(asked.applyInArrow(lambda wanted, rare: _answer(wanted, rare, left_out), _ANSWERS))
@@ -227,14 +228,16 @@ def _pack(batches: Batches, frequent: mixing.Predictors, stripes: int) -> Batche
 def _squeezed(rows: pa.RecordBatch) -> pa.RecordBatch:
     """Compress each cell of ascending ``keys``. Bytes of the same rank go together, since the high ones repeat."""
     planes = (np.frombuffer(cell, np.uint8).reshape(-1, 8).T.tobytes() for cell in rows["keys"].to_pylist())
-    cells = pa.array([zlib.compress(own, 1) for own in planes], pa.binary())
+    codec = pa.Codec("zstd")
+    cells = pa.array([len(own).to_bytes(4, "little") + codec.compress(own) for own in planes], pa.binary())
     return rows.set_column(rows.schema.get_field_index("keys"), "keys", cells)
 
 
 def _expanded(rows: pa.Table) -> pa.Table:
     """The reverse of :func:`_squeezed`."""
-    planes = (np.frombuffer(zlib.decompress(cell), np.uint8) for cell in rows["keys"].to_pylist())
-    cells = pa.array([own.reshape(8, -1).T.tobytes() for own in planes], pa.binary())
+    codec = pa.Codec("zstd")
+    planes = (codec.decompress(cell[4:], int.from_bytes(cell[:4], "little")) for cell in rows["keys"].to_pylist())
+    cells = pa.array([np.frombuffer(own, np.uint8).reshape(8, -1).T.tobytes() for own in planes], pa.binary())
     return rows.set_column(rows.schema.get_field_index("keys"), "keys", cells)
 
 

@@ -7,15 +7,20 @@ in the word and in the byte. After each block of a text, the weights take a grad
 A key spells out a context and the byte after it in 64 bits, so no two contexts share counts, and one lookup serves
 eight bits. Log-odds are stored in favour of the bit that the byte really has, which makes the mixed probability that
 of the actual bit without the bits ever being unpacked.
+
+All keys of a byte are ends of its widest one. So only widest keys are handled byte by byte, and the predictors' own
+keys are derived from the far fewer different ones.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.llm.batches import byte_lengths, distinct, run_starts, slices
+from shelfrank.llm.batches import bounds_of, byte_lengths, distinct, run_starts, slices
+from shelfrank.llm.numbering import HASH_FACTOR, Numbering
 from shelfrank.llm.words import utf8_bytes
 
 CONTEXT_ORDERS = (1, 2, 3, 5)
@@ -28,12 +33,15 @@ LEARNING_RATE = 0.002
 END, _START = 0xFF, 0xFE
 
 _HISTORY = 7
-_TEXTS_AT_ONCE = 64
-_WINDOWS_AT_ONCE = 1 << 15
-_MIXED_BYTES_AT_ONCE = 3 << 19
+_GATE_BITS = 2
+# So few that the numbers of one step stay in the processor's cache.
+_TEXTS_AT_ONCE = 20
+_BLOCKS_AT_ONCE = 256
+_KEYS_AT_ONCE = 1 << 16
+_MIXED_BYTES_AT_ONCE = 3 << 20
 _STEPS_PER_LOG_ODDS = 12
+_MAX_LOG_ODDS = 60
 _PRIOR_COUNT = 0.2
-_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 # For each pattern of the bytes in a window that are part of a word, how many such come just before the last byte.
 _WORD_BYTES = np.array([_HISTORY - (~pattern & 0x7F).bit_length() for pattern in range(256)], np.uint8)
@@ -52,69 +60,66 @@ def initial_weights() -> np.ndarray:
     return np.full((PREDICTORS, GATES, 8), 1.2 / PREDICTORS, np.float32)
 
 
-def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every byte with the seven before it as one number, and where each text starts and how long it is with its end.
-
-    The numbers overlap in memory, so they take no more of it than the texts.
-    """
+def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts, each between its history and its end; where each history starts; and each size with the end."""
     data, bounds = utf8_bytes(texts)
     gap = bytes([END, *[_START] * _HISTORY])
     joined = gap.join([b"", *np.split(data, bounds[1:-1]), bytes([_START]) * BLOCK_BYTES])
-    windows = np.ndarray(len(joined) - len(gap), ">u8", joined, offset=1, strides=1)
-    return windows, bounds[:-1] + len(gap) * np.arange(len(texts)), np.diff(bounds) + 1
+    return np.frombuffer(joined, np.uint8)[1:], bounds[:-1] + len(gap) * np.arange(len(texts)), np.diff(bounds) + 1
 
 
-def _word_bytes(windows: np.ndarray) -> np.ndarray:
-    """How far into its word each window's last byte is."""
-    depths = np.empty(len(windows), np.uint8)
-    for piece in _pieces(windows):
-        in_word = windows[piece].copy().view(np.uint8) - np.uint8(ord("!")) < _START - ord("!")
-        depths[piece] = _WORD_BYTES.take(np.packbits(in_word, bitorder="little"))
-    return depths
+def _in_word(data: np.ndarray) -> np.ndarray:
+    return data - np.uint8(ord("!")) < _START - ord("!")
 
 
-def _pieces(windows: np.ndarray) -> Iterator[slice]:
-    return (slice(first, first + _WINDOWS_AT_ONCE) for first in range(0, len(windows), _WINDOWS_AT_ONCE))
+def _pieces(values: np.ndarray) -> Iterator[slice]:
+    return (slice(first, first + _KEYS_AT_ONCE) for first in range(0, len(values), _KEYS_AT_ONCE))
 
 
-def _long_keys(windows: np.ndarray, word_bytes: np.ndarray) -> Iterator[np.ndarray]:
-    """Every window's key of the highest order and then, in the same array, its key of the current word."""
-    keys = windows & _KEY_MASKS[CONTEXT_ORDERS[-1]]
-    yield keys
-    for piece in _pieces(windows):
-        np.bitwise_and(windows[piece], _KEY_MASKS.take(word_bytes[piece]), out=keys[piece])
-    yield keys
+def _widest_keys(joined: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For one piece after another of the bytes beyond the first history, their widest keys and places in the word."""
+    for piece in _pieces(joined[_HISTORY:]):
+        data = joined[piece.start : piece.stop + _HISTORY]
+        size, in_word = len(data) - _HISTORY, _in_word(data).view(np.uint8)
+        word_bytes = np.zeros(size, np.uint8)
+        for place in range(_HISTORY):
+            word_bytes += 1
+            word_bytes *= in_word[place : place + size]
+        keys = np.ndarray(size, ">u8", data, strides=1).astype("<u8")
+        for back in range(CONTEXT_ORDERS[-1] + 1, _HISTORY + 1):
+            keys.view(np.uint8)[back::8] = data[_HISTORY - back : -back] * (word_bytes >= back)
+        yield piece, keys, word_bytes
 
 
-def _short_keys(longest: np.ndarray) -> Iterator[np.ndarray]:
-    """The keys of each lower order, which are the ends of those of the highest."""
-    return (longest & _KEY_MASKS[order] for order in CONTEXT_ORDERS[:-1])
+def _count_widest_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The different widest keys, ascending, with their counts. Those between the texts are among them."""
+    joined = _joined(texts)[0]
+    keys = np.empty(len(joined) - _HISTORY, np.uint64)
+    for piece, own, _ in _widest_keys(joined):
+        keys[piece] = own
+    keys.sort()
+    firsts = run_starts(keys)
+    return keys[firsts], np.diff(firsts, append=len(keys))
 
 
-def _count_long_keys(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The different :func:`_long_keys`, ascending, with their counts. Those between the texts are among them."""
-    windows = _windows(texts)[0]
-    for keys in _long_keys(windows, _word_bytes(windows)):
-        keys.sort()
-        firsts = run_starts(keys)
-        yield keys[firsts], np.diff(firsts, append=len(keys))
-
-
-def _encoded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different values, and where each of ``values`` stands among them."""
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+def _word_keys(widest: np.ndarray) -> np.ndarray:
+    in_word = _in_word(widest.astype(">u8").view(np.uint8))
+    return widest & _KEY_MASKS[_WORD_BYTES].take(np.packbits(in_word, bitorder="little"))
 
 
 def distinct_keys(texts: pa.Array) -> list[np.ndarray]:
     """For each predictor, the keys that it looks up for ``texts``, ascending."""
-    (longest, _), (words, _) = _count_long_keys(texts)
-    return [*map(distinct, _short_keys(longest)), longest, words]
+    keys = _count_widest_keys(texts)[0]
+    found = [distinct(_word_keys(keys))]
+    for order in reversed(CONTEXT_ORDERS):
+        keys = distinct(keys & _KEY_MASKS[order])
+        found.insert(0, keys)
+    return found
 
 
 def stripe_of(keys: np.ndarray, stripes: int) -> np.ndarray:
     """Deal keys into ``stripes`` groups by a hash of their context."""
-    return ((keys >> 8) * _HASH_FACTOR >> 32) % stripes
+    return ((keys >> 8) * HASH_FACTOR >> 32) % stripes
 
 
 def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,9 +137,14 @@ def run_totals(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def count_contexts(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each predictor, the keys of all bytes of ``texts``, ascending, and how often each occurs."""
-    counted = [(keys[keys & 0xFF != _START], uses[keys & 0xFF != _START]) for keys, uses in _count_long_keys(texts)]
-    longest, uses = counted[0]
-    return [*(sum_by_key(keys, uses) for keys in _short_keys(longest)), *counted]
+    keys, uses = _count_widest_keys(texts)
+    in_text = keys & 0xFF != _START
+    keys, uses = keys[in_text], uses[in_text]
+    counted = [sum_by_key(_word_keys(keys), uses)]
+    for order in reversed(CONTEXT_ORDERS):
+        keys, uses = sum_by_key(keys & _KEY_MASKS[order], uses)
+        counted.insert(0, (keys, uses))
+    return counted
 
 
 def bit_log_odds(keys: np.ndarray, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
@@ -188,6 +198,8 @@ class Predictor:
 
 Predictors = tuple[Predictor, ...]
 
+_Steps = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Mixer:
@@ -199,69 +211,112 @@ class Mixer:
 
     def bits(self, texts: pa.Array) -> np.ndarray:
         """How many bits each text and its end cost. Each text refines its own copy of the weights."""
-        bits = np.zeros(len(texts))
-        for chosen, costs, _ in self._runs(texts):
-            bits[chosen] = costs
-        return bits
+        nats = np.zeros(len(texts))
+        for chosen, weights, steps in self._runs(texts):
+            for log_odds, weight_sets, in_gate in steps:
+                inverse_chance = self._step(log_odds, weight_sets, in_gate, weights)
+                costs = in_gate @ np.log(inverse_chance, out=inverse_chance)
+                nats[chosen[: len(costs)]] += costs.sum(axis=(1, 2), dtype=float)
+        return nats / np.log(2)
 
     def final_weights(self, texts: pa.Array) -> np.ndarray:
         """The sum over the texts of the weights with which each ends."""
-        return sum(weights.sum(axis=1, dtype=float) for _, _, weights in self._runs(texts))
-
-    def _runs(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        sums = np.zeros(self.weights.shape)
+        for _, weights, steps in self._runs(texts):
+            for step in steps:
+                self._step(*step, weights)
+            sums += weights.sum(axis=1, dtype=float)
+        return sums
+
+    def _runs(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, _Steps]]:
         """Mix the texts a part at a time, the longest first: their keys and log-odds take many times their size."""
         sizes = byte_lengths(texts) + _HISTORY + 1
         longest_first = np.argsort(-sizes)
         for part in slices(sizes[longest_first], _MIXED_BYTES_AT_ONCE):
-            for chosen, bits, weights in self._side_by_side(texts.take(longest_first[part])):
-                yield longest_first[part][chosen], bits, weights
-
-    def _side_by_side(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Texts of falling size advance side by side, so that each numpy call serves many of them."""
-        windows, all_starts, all_sizes = _windows(texts)
-        word_bytes = _word_bytes(windows)
-        (longest, context_codes), (words, word_codes) = map(_encoded, _long_keys(windows, word_bytes))
-        tables = list(self._log_odds(longest, words))
-        per_byte = context_codes, word_codes, np.minimum(word_bytes, GATES - 1)
-        blocks = [np.lib.stride_tricks.sliding_window_view(values, BLOCK_BYTES) for values in per_byte]
+            for group, steps in self._side_by_side(texts.take(longest_first[part])):
+                chosen = longest_first[part][group]
+                yield chosen, np.repeat(self.weights[:, None], len(chosen), axis=1), steps
+
+    def _side_by_side(self, texts: pa.Array) -> Iterator[tuple[slice, _Steps]]:
+        """Texts of falling size advance side by side, so that each numpy call serves several of them."""
+        joined, starts, sizes = _joined(texts)
+        widest, codes = _encoded(joined)
+        del joined
+        table, blocks = self._log_odds(widest), np.lib.stride_tricks.sliding_window_view(codes, BLOCK_BYTES)
         for first in range(0, len(texts), _TEXTS_AT_ONCE):
-            chosen = slice(first, first + _TEXTS_AT_ONCE)
-            starts, sizes = all_starts[chosen], all_sizes[chosen]
-            weights, nats = np.repeat(self.weights[:, None], len(sizes), axis=1), np.zeros(len(sizes))
-            for done in range(0, sizes[0], BLOCK_BYTES):
-                active = np.count_nonzero(sizes > done)
-                of_context, of_word, gates = (own[starts[:active] + done] for own in blocks)
-                codes = [*[of_context.astype(np.intp)] * len(CONTEXT_ORDERS), of_word.astype(np.intp)]
-                nats[:active] += self._step(tables, codes, gates, sizes[:active] - done, weights[:, :active])
-            yield chosen, nats / np.log(2), weights
-
-    def _log_odds(self, longest: np.ndarray, words: np.ndarray) -> Iterator[np.ndarray]:
-        """For each predictor, the eight log-odds of each long key as one number. Equal keys are looked up once."""
-        encoded = [*map(_encoded, _short_keys(longest)), (longest, slice(None)), (words, slice(None))]
-        for predictor, (keys, codes) in zip(self.predictors, encoded, strict=True):
-            order, log_odds = np.argsort(keys), np.empty(len(keys), np.int64)
-            log_odds[order] = predictor.predict(keys[order]).view(np.int64).ravel()
-            yield log_odds[codes]
+            group = slice(first, first + _TEXTS_AT_ONCE)
+            yield group, _steps(table, blocks, starts[group], sizes[group])
+
+    def _log_odds(self, widest: np.ndarray) -> np.ndarray:
+        """For each widest key and predictor, the eight log-odds as one number."""
+        *of_lower_orders, of_highest_order, of_words = self.predictors
+        table, short = np.empty((len(widest), PREDICTORS), np.int64), Numbering(2 * _KEYS_AT_ONCE)
+        table[:, -1] = _looked_up(of_words, _word_keys(widest))
+        table[:, -2] = _looked_up(of_highest_order, widest & _KEY_MASKS[CONTEXT_ORDERS[-1]])
+        numbers = [short.numbers(widest[piece] & _KEY_MASKS[CONTEXT_ORDERS[-2]]) for piece in _pieces(widest)]
+        lower = zip(of_lower_orders, CONTEXT_ORDERS[:-1], strict=True)
+        log_odds = np.column_stack([_looked_up(own, short.keys & _KEY_MASKS[order]) for own, order in lower])
+        for piece, own in zip(_pieces(widest), numbers, strict=True):
+            table[piece, :-2] = log_odds.take(own, axis=0)
+        return table
 
     def _step(
-        self, tables: list, codes: list, gates: np.ndarray, bytes_left: np.ndarray, weights: np.ndarray
+        self, log_odds: np.ndarray, weight_sets: np.ndarray, in_gate: np.ndarray, weights: np.ndarray
     ) -> np.ndarray:
-        """Predict the next block of each text, update its weights, and return what the block cost in nats."""
-        weight_sets = gates + GATES * np.arange(len(gates))[:, None]
+        """Predict the next block of each unfinished text, update its weights, and return each bit's inverse chance."""
+        weights = weights[:, : len(log_odds)]
+        inputs = log_odds.transpose(2, 0, 1).copy()[..., None].view(np.int8).astype(np.float32)
         factors = (weights / -_STEPS_PER_LOG_ODDS).reshape(PREDICTORS, -1, 8)
 
         # One predictor at a time keeps the arrays small. No index needs wrapping; that mode just has the fastest loop.
-        inputs, against = [], np.zeros((*gates.shape, 8), np.float32)
-        for table, blocks, own_factors in zip(tables, codes, factors, strict=True):
-            inputs.append(table.take(blocks, mode="wrap").view(np.int8).astype(np.float32).reshape(against.shape))
-            gated = own_factors.take(weight_sets, axis=0, mode="wrap")
-            against += np.multiply(gated, inputs[-1], out=gated)
-
-        odds_against = np.exp(against.clip(-60, 60, out=against), out=against)
-        inverse_chance = 1 + odds_against
-        errors = np.divide(odds_against, inverse_chance, out=odds_against)
-        gates[np.arange(BLOCK_BYTES) >= bytes_left[:, None]] = GATES
-        in_gate = (gates[:, None] == np.arange(GATES, dtype=np.uint8)[:, None]).astype(np.float32)
-        gradients = np.stack([in_gate @ np.multiply(own, errors, out=own) for own in inputs])
-        weights += gradients * (self.learning_rate / _STEPS_PER_LOG_ODDS)
-        return (in_gate @ np.log(inverse_chance, out=inverse_chance)).sum(axis=(1, 2), dtype=float)
+        against = factors[0].take(weight_sets, axis=0, mode="wrap")
+        against *= inputs[0]
+        gated = np.empty_like(against)
+        for own_inputs, own_factors in zip(inputs[1:], factors[1:], strict=True):
+            own_factors.take(weight_sets, axis=0, mode="wrap", out=gated)
+            against += np.multiply(gated, own_inputs, out=gated)
+
+        if max(against.max(), -against.min()) > _MAX_LOG_ODDS:
+            against.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS, out=against)
+        odds_against = np.exp(against, out=against)
+        inverse_chance = np.add(odds_against, 1, out=gated)
+        inputs *= np.divide(odds_against, inverse_chance, out=odds_against)
+        weights += in_gate @ inputs * (self.learning_rate / _STEPS_PER_LOG_ODDS)
+        return inverse_chance
+
+
+def _encoded(joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different widest keys, and for every byte a code: its own's place among them and, below that, its gate."""
+    codes, numbering = np.empty(len(joined) - _HISTORY, np.uint32), Numbering(len(joined) // 5 + _KEYS_AT_ONCE)
+    for piece, keys, word_bytes in _widest_keys(joined):
+        gates = np.minimum(word_bytes, np.full_like(word_bytes, GATES - 1))
+        codes[piece] = numbering.numbers(keys) << _GATE_BITS | gates
+    return numbering.keys.copy(), codes
+
+
+def _looked_up(predictor: Predictor, keys: np.ndarray) -> np.ndarray:
+    """The eight log-odds of each key as one number. Equal keys are looked up once."""
+    order, log_odds = np.argsort(keys), np.empty(len(keys), np.int64)
+    keys = keys.take(order)
+    firsts = run_starts(keys)
+    log_odds[order] = predictor.predict(keys.take(firsts)).view(np.int64).repeat(np.diff(firsts, append=len(keys)))
+    return log_odds
+
+
+def _steps(table: np.ndarray, blocks: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> _Steps:
+    """For each step, the next block of every unfinished text: its log-odds, its sets of weights, each gate's bytes.
+
+    None of these depends on the weights, so they are gathered for many steps at once.
+    """
+    bytes_at_once = _BLOCKS_AT_ONCE // len(sizes) * BLOCK_BYTES
+    for first in range(0, sizes[0], bytes_at_once):
+        done = np.arange(first, min(first + bytes_at_once, sizes[0]), BLOCK_BYTES)
+        step, text = np.nonzero(sizes > done[:, None])
+        codes, bytes_left = blocks[starts[text] + done[step]], sizes[text] - done[step]
+        log_odds, gates = table.take(codes >> _GATE_BITS, axis=0, mode="wrap"), codes.astype(np.uint8) & GATES - 1
+        weight_sets = gates + GATES * text[:, None]
+        for block in np.flatnonzero(bytes_left < BLOCK_BYTES):
+            gates[block, bytes_left[block] :] = GATES
+        in_gate = (gates[:, None] == np.arange(GATES, dtype=np.uint8)[:, None]).view(np.int8)
+        for start, stop in pairwise(bounds_of(np.bincount(step)).tolist()):
+            yield log_odds[start:stop], weight_sets[start:stop], in_gate[start:stop].astype(np.float32)

@@ -18,19 +18,22 @@ from shelfrank.llm import context_mixing as mixing
 from shelfrank.llm.batches import Batches, lists, map_batches, return_memory, text_batches
 from shelfrank.llm.context_counts import FREQUENT_ENTRIES, ContextCounts, PredictedTexts
 from shelfrank.llm.saved_arrays import load_arrays, save_arrays
-from shelfrank.llm.words import spaced_words
-from shelfrank.operators.joins import join_salted
+from shelfrank.operators.joins import MAX_BROADCAST_BYTES, join_salted
 from shelfrank.runtime import materialize
 
 FREQUENT_WORDS = 2_000_000
 
 _END_TOKEN = ""
 _LONGEST_FREQUENT_WORD = 24
+# A word that no batch has more often than this is too small a share of the words to skew their join.
+_FEW_USES_PER_BATCH = 32
+_BYTES_PER_HASHED_TOKEN = 96
 _BATCH_BYTES = 9 << 20
 _WARM_UP_RATES = (0.008, 0.008, 0.004, 0.004, 0.002)
 
 _PARTLY_SCORED = (
-    "doc_id bigint, n_bytes bigint, bits double, n_tokens bigint, n_known bigint, log_counts double, rare array<string>"
+    "doc_id bigint, n_bytes bigint, bits double, n_tokens bigint, n_known bigint, log_counts double, "
+    "rare array<string>, repeating array<string>"
 )
 
 
@@ -83,7 +86,8 @@ class LanguageModel:
         Likewise ``frequent_entries`` bounds the broadcast of the contexts. Neither bound changes a score.
         """
         context = documents.sparkSession.sparkContext
-        total, kinds = self.tokens.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
+        sums = self.tokens.agg(F.sum("uses"), F.count("*"), F.sum(F.octet_length("token"))).first()
+        total, kinds, token_bytes = (value or 0 for value in sums)
         is_frequent = (F.col("uses") >= total / frequent_words) & (F.octet_length("token") <= _LONGEST_FREQUENT_WORD)
         frequent = self.tokens.where(is_frequent | (F.col("token") == _END_TOKEN)).toArrow().combine_chunks()
         frequent = context.broadcast(frequent)
@@ -93,7 +97,7 @@ class LanguageModel:
         scored = predicted.map(partial(_score, weights=self.weights, frequent=frequent), _PARTLY_SCORED)
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
         predicted.release()
-        rare = join_salted(scored.select("row", F.explode("rare").alias("token")), self.tokens, ["token"])
+        rare = self._with_uses(scored, token_bytes + kinds * _BYTES_PER_HASHED_TOKEN)
         rare = rare.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("uses") + 1)).alias("logs"))
         denominators = F.col("n_tokens") * float(np.log10(total + kinds + 1))
         return scored.join(rare, "row", "left").select(
@@ -106,11 +110,18 @@ class LanguageModel:
             (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
         )
 
+    def _with_uses(self, scored: DataFrame, hashed_bytes: int) -> DataFrame:
+        """Each known word of ``rare`` with its ``uses``. They are sorted only if the tokens are too many to hash."""
+        words, repeating = (scored.select("row", F.explode(name).alias("token")) for name in ("rare", "repeating"))
+        fit = hashed_bytes <= MAX_BROADCAST_BYTES * int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        strategy = "shuffle_hash" if fit else "merge"
+        return join_salted(words, self.tokens, ["token"], repeating=repeating, strategy=strategy)
+
 
 def _count_tokens(batches: Batches) -> Batches:
     for batch in text_batches(batches, _BATCH_BYTES):
-        words = spaced_words(pc.ascii_lower(batch["text"]))
-        yield pa.record_batch({"token": words.vocabulary, "uses": np.bincount(words.codes)})
+        pieces, uses = pc.ascii_split_whitespace(pc.ascii_lower(batch["text"])).flatten().value_counts().flatten()
+        yield pa.record_batch({"token": pieces, "uses": uses}).filter(pc.not_equal(pieces, ""))
         yield pa.record_batch({"token": [_END_TOKEN], "uses": [len(batch)]})
 
 
@@ -143,27 +154,33 @@ def _mean_final_weights(texts: PredictedTexts, lot: int, weights: np.ndarray, ra
 def _score(
     batch: pa.RecordBatch, predictors: mixing.Predictors, weights: np.ndarray, frequent: Broadcast
 ) -> pa.RecordBatch:
-    tokens, uses = frequent.value["token"].combine_chunks(), frequent.value["uses"]
-
-    def uses_of(words: pa.Array) -> np.ndarray:
-        return uses.take(pc.index_in(words, tokens)).fill_null(0).to_numpy()
-
     texts = pc.ascii_lower(batch["text"])
     bits = mixing.Mixer(predictors, weights).bits(texts)
     return_memory()
-    words = spaced_words(texts)
-    all_uses = uses_of(pa.concat_arrays([words.vocabulary, pa.array([_END_TOKEN])]))
-    word_uses, end_uses = all_uses[:-1], all_uses[-1]
-    rare = np.flatnonzero((word_uses == 0).take(words.codes))
-    rare_bounds = np.searchsorted(rare, words.bounds)
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"],
-            "n_bytes": pc.binary_length(texts).to_numpy().astype(np.int64) + 1,
-            "bits": bits,
-            "n_tokens": words.counts + 1,
-            "n_known": words.counts - np.diff(rare_bounds) + (end_uses > 0),
-            "log_counts": words.sum_per_text(np.log10(word_uses + 1)) + np.log10(end_uses + 1),
-            "rare": lists(words.vocabulary.take(words.codes[rare]), rare_bounds),
-        }
-    )
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
+    unigrams = _unigrams(texts, frequent.value)
+    return pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": sizes, "bits": bits, **unigrams})
+
+
+def _unigrams(texts: pa.Array, frequent: pa.Table) -> dict[str, np.ndarray | pa.Array]:
+    """Each text's sums over its ``frequent`` tokens, its ``rare`` words, and those of them that the batch repeats."""
+    tokens, uses = frequent["token"].combine_chunks(), np.append(frequent["uses"].to_numpy(), 0)
+    end_uses = uses[tokens.index(_END_TOKEN).as_py()]
+
+    # Every text has a piece at least. An empty one, as at either end, is no word.
+    split = pc.ascii_split_whitespace(texts)
+    pieces, bounds = split.flatten(), split.offsets.to_numpy()
+    is_word = pc.binary_length(pieces).to_numpy() > 0
+    places = np.where(is_word, pc.index_in(pieces, tokens).fill_null(-1).to_numpy(), -1)
+    rare = np.flatnonzero(is_word & (places < 0))
+    words, rare_bounds = pieces.take(rare), np.searchsorted(rare, bounds)
+    codes = words.dictionary_encode().indices.to_numpy()
+    repeating = rare[np.bincount(codes)[codes] > _FEW_USES_PER_BATCH]
+    word_counts = np.diff(bounds - np.searchsorted(np.flatnonzero(~is_word), bounds))
+    return {
+        "n_tokens": word_counts + 1,
+        "n_known": word_counts - np.diff(rare_bounds) + (end_uses > 0),
+        "log_counts": np.add.reduceat(np.log10(uses + 1).take(places), bounds[:-1]) + np.log10(end_uses + 1),
+        "rare": lists(words, rare_bounds),
+        "repeating": lists(pieces.take(repeating), np.searchsorted(repeating, bounds)),
+    }

@@ -13,7 +13,8 @@ import pytest
 
 from shelfrank.llm import context_mixing as mixing
 from shelfrank.llm.context_counts import ContextCounts, _count
-from shelfrank.llm.language_model import LanguageModel
+from shelfrank.llm.language_model import LanguageModel, _unigrams
+from shelfrank.llm.numbering import Numbering
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import frame, odd_rows, plain_rows, prose
 
@@ -183,3 +184,36 @@ def test_counting_holds_a_context_once_however_many_batches_have_it():
     (few, _), (many, uses) = peak_and_uses(24), peak_and_uses(96)
     assert uses == mixing.PREDICTORS * 96 * (letters.size + len(letters))
     assert many < 1.1 * few
+
+
+def test_only_the_answers_are_shuffled_to_meet_the_parcels(spark, model):
+    tables = spark.catalog.listTables()
+    predicted = model.contexts.predicting(frame(spark, TRAINING).selectExpr("text", "0L AS lot"), frequent_entries=2000)
+    sizes = predicted.map(lambda batch, _: pa.record_batch({"texts": [len(batch)]}), "texts bigint")
+    assert sizes._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sum(row.texts for row in sizes.collect()) == len(TRAINING)
+    assert spark.catalog.listTables() == tables
+
+
+def test_a_long_word_that_fills_the_texts_is_counted_and_watched_for_skew(spark, model):
+    texts = [f" {'y' * 50} unheard-of-{number} " for number in range(40)]
+    frequent = model.tokens.where("length(token) < 25").toArrow()
+    assert _unigrams(pa.array(texts), frequent)["repeating"].to_pylist() == [["y" * 50]] * 40
+    scored = model.score(frame(spark, list(enumerate(texts))))
+    assert [(row.n_tokens, row.n_known) for row in scored.collect()] == [(3, 2)] * 40
+
+
+def test_texts_longer_than_a_piece_and_with_control_bytes_are_mixed_like_others(mixer, monkeypatch):
+    monkeypatch.setattr(mixing, "_KEYS_AT_ONCE", 100)
+    monkeypatch.setattr(mixing, "_BLOCKS_AT_ONCE", 6)
+    # The second text is made up, with stray control bytes around words of every length.
+    texts = [prose("long", 400), "\x00".join("abcdefghi"[:length] for length in range(10)) + "\x1f 日本語です"]
+    assert mixer.bits(pa.array(texts)) == pytest.approx([bits_by_hand(mixer, text) for text in texts], rel=1e-4)
+
+
+def test_keys_keep_their_numbers_while_the_table_grows():
+    keys = np.random.default_rng(0).integers(0, 3000, 20_000).astype(np.uint64) ** 5
+    numbering = Numbering(expected_keys=1)
+    numbers = np.concatenate([numbering.numbers(piece) for piece in np.array_split(keys, 70)])
+    assert numbering.keys[numbers].tolist() == keys.tolist()
+    assert sorted(numbering.keys.tolist()) == sorted(set(keys.tolist()))
