@@ -15,11 +15,13 @@ from shelfrank.models.metrics import regression_metrics, rmse_per_round
 from shelfrank.models.regressors import Boosting, Huber
 from shelfrank.models.reports import leaderboard, search_table, stability_table
 from shelfrank.models.validation import mean_of_known, out_of_fold_predictions, search
+from shelfrank.operators.features import build_features_per_mode
 from shelfrank.operators.joins import union_labelled
-from shelfrank.operators.modes import Mode, fortnight, recency
+from shelfrank.operators.modes import RECENT_FEEDS, Mode, fortnight, recency
 from shelfrank.plans.defaults import AS_OF_TIME, EFFORT
 from shelfrank.plans.steps import load_features
 from shelfrank.runtime import materialize, run_concurrently, small_frame
+from shelfrank.sources.feeds import read_feeds
 
 log = logging.getLogger(__name__)
 
@@ -123,7 +125,6 @@ def _for_both_modes(
     spark: SparkSession, data_dir: str, as_of: datetime, study: Callable[[Mode, Dataset], DataFrame]
 ) -> DataFrame:
     modes = [fortnight(as_of.date()), recency(as_of)]
-    results = run_concurrently(
-        spark, lambda mode: study(mode, trainable(load_features(spark, data_dir, mode, "brand"))), modes
-    )
+    tables = build_features_per_mode(read_feeds(spark, data_dir, RECENT_FEEDS), modes, "brand")
+    results = run_concurrently(spark, lambda features: study(features.mode, trainable(features)), tables)
     return union_labelled("mode", {mode.name: result for mode, result in zip(modes, results, strict=True)})

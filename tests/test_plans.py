@@ -9,11 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.operators.events import whole_lines
+from shelfrank.operators.features import build_features, build_features_per_mode
+from shelfrank.operators.modes import RECENT_FEEDS, fortnight, recency
 from shelfrank.operators.order_lines import inspect_orders, item_key_profile, unreadable_orders
-from shelfrank.plans import audits, feature_tables, ingestion, supplied_scores, totals
-from shelfrank.sources.feeds import read_feed
+from shelfrank.plans import audits, brand_models, feature_tables, ingestion, supplied_scores, totals
+from shelfrank.plans.defaults import AS_OF_TIME
+from shelfrank.runtime import small_frame
+from shelfrank.sources.feeds import read_feed, read_feeds
 from shelfrank.sources.schemas import ORDERS
-from tests.helpers import physical_plan, scans_during
+from tests.helpers import assert_same_rows, physical_plan, rows_of, scans_during
 from tests.shops import dirty_shop, land_files
 
 
@@ -48,6 +52,24 @@ def test_unreadable_orders_are_counted_in_the_one_pass_that_gives_the_lines(spar
     assert not any("item_no" in scan for scan in scanned)
 
 
+def test_a_study_of_both_brand_modes_scans_each_feed_once(spark, planted_dir):
+    with scans_during(spark) as scanned:
+        brand_models.boosting_learning_curve(spark, planted_dir, rounds=1)
+    assert [sum(f"{feed.name}.parquet" in scan for scan in scanned) for feed in RECENT_FEEDS] == [1, 1, 1, 1]
+
+
+def test_feature_tables_that_share_a_pass_equal_those_built_alone(spark, dirty_dir):
+    feeds, modes = read_feeds(spark, dirty_dir, RECENT_FEEDS), [fortnight(AS_OF_TIME.date()), recency(AS_OF_TIME)]
+    # A cut-off payload, made up so that the fortnight has an unreadable order too.
+    broken = small_frame(spark, [(str(AS_OF_TIME), "[{")], "original_timestamp string, products string")
+    feeds[ORDERS] = feeds[ORDERS].unionByName(broken, allowMissingColumns=True)
+    for mode, shared in zip(modes, build_features_per_mode(feeds, modes, "brand"), strict=True):
+        alone = build_features(feeds, mode, "brand")
+        assert shared.raw.dtypes == alone.raw.dtypes and shared.raw.count() > 0
+        assert shared.unreadable_payloads == alone.unreadable_payloads > 0
+        assert_same_rows(rows_of(shared.raw), rows_of(alone.raw))
+
+
 def test_the_window_and_the_needed_columns_reach_the_scans(spark, dirty_dir):
     plan = physical_plan(feature_tables.fortnight_brand_signals(spark, dirty_dir))
     assert plan.count("GreaterThanOrEqual(original_timestamp,2023-06-18)") == 4
