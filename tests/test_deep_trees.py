@@ -17,7 +17,7 @@ from shelfrank.models.node_table import ROOT, TRUNK, NodeTableModel, _Splits
 from shelfrank.models.regressors import Boosting, Forest, Tree
 from shelfrank.models.saved import on_named_inputs
 from shelfrank.models.validation import cross_validate
-from tests.helpers import r2_by_hand
+from tests.helpers import r2_by_hand, scans_during
 from tests.test_models import INPUTS, features_from, predictions_of, table_of
 
 
@@ -81,6 +81,19 @@ def test_neither_the_size_of_branches_nor_the_layout_changes_a_forest(split):
     assert cut[0] == pytest.approx(cut[1])
 
 
+def test_a_level_of_the_trunk_takes_one_pass_and_the_trunk_ends_where_branches_fit(spark, split):
+    with scans_during(spark) as scanned:
+        model = DeepTrees(30, 4096, 3, cells_per_branch=300).fit(split.train)
+    trunk = {row.node: row for row in model.nodes.where(f"branch = {TRUNK}").collect()}
+    assert len(scanned) == max(trunk).bit_length() + 2
+
+    cells = {ROOT: table_of(split.train)[INPUTS].drop_duplicates().to_numpy()}
+    for number, node in sorted(trunk.items()):
+        goes_right = cells[number][:, node.input] > node.threshold
+        cells[2 * number], cells[2 * number + 1] = cells[number][~goes_right], cells[number][goes_right]
+    assert {number for number, own in cells.items() if len(own) > 300} == set(trunk)
+
+
 def test_importances_are_the_mean_shares_of_each_trees_fall_in_squared_error(spark, forest):
     nodes, falls = {(row.tree, row.node): row for row in forest.nodes.collect()}, np.zeros((4, 3))
     for node in (node for node in nodes.values() if node.input >= 0):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.errors import SettingError
 from shelfrank.functions.numbers import comparable, finite_number, whole_number
-from shelfrank.functions.payloads import payload_items, payload_value_kinds
+from shelfrank.functions.payloads import _as_json, payload_items, payload_value_kinds
 from shelfrank.functions.recency import Decay, age_in_days, recency_weight
 from shelfrank.functions.text import csv_cells, fold_spelling, unquote_cell
 from shelfrank.functions.times import parse_event_date, parse_event_time
@@ -132,6 +132,13 @@ def test_random_texts_survive_both_spellings(apply):
     assert items_of(apply, map(repr, orders)) == expected
 
 
+def test_a_payload_gets_only_the_respelling_that_it_needs(apply):
+    plain, fragile = '[{"a": "Mist, None Such", "b": 1.5}]', '[{"a": "True Plum", "b": 1.50}]'
+    assert apply(_as_json, [plain, fragile]) == [plain, fragile.replace("1.50", '"1.50"')]
+    spaced = ["[{'a': 1.50, 'b': None\n}]", "[{'a':False , 'b':\t-0}]", "[{'a': 1, 'c': [True ]}]"]
+    assert items_of(apply, spaced) == [[("1.50", None)], [("false", "-0")], [("1", None)]]
+
+
 def test_a_huge_payload_is_read_whole(apply):
     order = [{"a": "x\\'" * 100_000, "b": None}, *[{"a": 1.5, "b": None}] * 20_000]
     (items,) = items_of(apply, [repr(order)])
