@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.errors import SettingError, TrainingError
 from shelfrank.models.datasets import LABEL, PLACE, deal_folds, prepare, trainable
 from shelfrank.models.grids import EFFORTS, effort_named, random_hubers
-from shelfrank.models.huber import HuberFit, solve_hubers, with_held_out_predictions
+from shelfrank.models.huber import HuberFit, _measure, solve_hubers, with_held_out_predictions
 from shelfrank.models.importance import importances, positions, require_usable, shares
 from shelfrank.models.metrics import evaluate, huber_objective, regression_metrics, rmse_per_round
 from shelfrank.models.regressors import Boosting, ElasticNet, Forest, Huber, Ridge, Tree
@@ -311,6 +311,23 @@ def test_many_huber_fits_share_passes_that_repeat_no_row(split, monkeypatch):
     assert len(plans) == 4 and not any("Generate" in plan for plan in plans)
 
 
+@pytest.mark.parametrize("epsilons", [(1.35,), (1.35, 1.5, 1.9)])
+def test_huber_passes_read_equal_rows_once_and_count_them_all(spark, monkeypatch, epsilons):
+    repeated = [signals for product, signals in planted_counts(40).items() for _ in range(1 + product % 7)]
+    data, read = trainable(features_from(spark, dict(enumerate(repeated)))), set()
+
+    def recording(rows, *given):
+        read.add(rows.count())
+        return _measure(rows, *given)
+
+    monkeypatch.setattr("shelfrank.models.huber._measure", recording)
+    rows = data.rows.withColumns({"repeat_no": F.lit(1), "fold_no": F.lit(1)})
+    found, *_ = solve_hubers(rows, INPUTS, [HuberFit(0.0001, epsilon, 100, 1e-12) for epsilon in epsilons])
+    table = table_of(data)
+    assert found[:-1] == pytest.approx(huber_by_hand(table[INPUTS], table[LABEL])[0], abs=1e-6)
+    assert read == {len(set(map(tuple, repeated)))}
+
+
 def test_a_row_is_predicted_only_by_the_planes_that_held_it_out(split):
     folds = deal_folds(split.train, 3)
     planes = [(HuberFit(0.0, 1.35, 1, 0.0, 1, fold_no), np.array([0, 0, 0, fold_no, 1.0])) for fold_no in (1, 2, 3)]
